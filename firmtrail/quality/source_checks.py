@@ -1,0 +1,155 @@
+"""What the publishers' files and our own bookkeeping are expected to look like."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from firmtrail.functions.calendar import QUARTERS, quarter_end
+from firmtrail.functions.text import all_known, empty_to_null, full_match, is_filled, listed
+from firmtrail.operators.expectations import (
+    RowCheck,
+    accepted_values,
+    check_rows,
+    failing_rows,
+    repeated_keys,
+)
+from firmtrail.operators.frames import aggregate, union_all
+from firmtrail.operators.joins import lookup
+from firmtrail.plans.sections import with_section_code
+from firmtrail.plans.staging import IS_LABELLED
+from firmtrail.plans.tax import IS_COMPANY
+from firmtrail.sources.families import ELEMENTS, REGISTER, REPORTS, TAX, TAX_METRICS
+from firmtrail.sources.tables import ROW_KEY, SNAPSHOT_KEY
+
+# The taxpayer types and register statuses that the publishers document.
+TAXPAYER_TYPES = (
+    "Company",
+    "Non-profit association",
+    "Foundation",
+    "Government or state authority",
+    "International organisation located in Estonia",
+)
+STATUS_CODES = ("R", "L", "N")
+
+
+def _none_negative(*metrics: str) -> str:
+    figures = listed(f"{metric}_q{quarter}" for metric in metrics for quarter in QUARTERS)
+    return f"least(0, {figures}) = 0"
+
+
+def _published_or_empty(quarter: int) -> str:
+    figures = listed(f"{metric}_q{quarter}" for metric in TAX_METRICS)
+    return f"({quarter_end('tax_year', quarter)} < release_date OR coalesce({figures}) IS NULL)"
+
+
+# On typed tax rows that have their `section_code`.
+TAX_CHECKS = (
+    RowCheck("company_code_format", full_match("registry_code", "[0-9]{8}"), scope=IS_COMPANY),
+    accepted_values("taxpayer_type", TAXPAYER_TYPES, "type_accepted"),
+    RowCheck("activity_known", "section_code IS NOT NULL", scope="activity_name IS NOT NULL"),
+    RowCheck("county_parsed", f"county_text IS NULL OR {all_known(['county', 'municipality'])}"),
+    RowCheck("taxes_not_negative", _none_negative("state_taxes", "labour_taxes")),
+    RowCheck("employees_not_negative", _none_negative("employees")),
+    RowCheck("unpublished_quarters_empty", " AND ".join(map(_published_or_empty, QUARTERS))),
+)
+
+# On text rows, before typing sets any of them aside.
+TEXT_CHECKS = {
+    REGISTER: (
+        RowCheck("register_code_filled", is_filled("registry_code")),
+        RowCheck("legal_form_filled", is_filled("legal_form")),
+        accepted_values(empty_to_null("status_code"), STATUS_CODES, "status_accepted"),
+    ),
+    REPORTS: (
+        RowCheck(
+            "element_report_id_filled",
+            f"{is_filled('report_id')} OR {is_filled('filled_report_id')}",
+        ),
+        RowCheck("fiscal_year_filled", is_filled("fiscal_year")),
+    ),
+    ELEMENTS: (
+        RowCheck("report_id_filled", is_filled("report_id")),
+        RowCheck("value_filled", is_filled("value_text")),
+        RowCheck("value_format", full_match("value_text", r"-?[0-9]+(?:\.[0-9]{1,2})?")),
+        RowCheck("element_code_filled", is_filled("element_code"), scope=IS_LABELLED),
+    ),
+}
+
+# On catalogue rows that know how many rows share their snapshot and their content.
+CATALOGUE_CHECKS = (
+    RowCheck("repeated_snapshot", "n_of_snapshot IS NULL"),
+    RowCheck("repeated_content", "n_of_content IS NULL"),
+    RowCheck("not_converted", "is_converted"),
+    RowCheck("counts_disagree", "rows_total = try_add(rows_kept, rows_dropped)"),
+)
+
+
+def check_tax_rows(tax_years: DataFrame, sections: DataFrame) -> DataFrame:
+    """The result of each of the `TAX_CHECKS`."""
+    return check_rows(with_section_code(tax_years, sections), TAX_CHECKS)
+
+
+def check_text_rows(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The result of each of the `TEXT_CHECKS`, on the tables that `read` gives by name."""
+    return union_all(
+        check_rows(read(family.table).where(family.keep), checks).selectExpr(
+            "check_name", f"'{family.table}' AS table_name", "* EXCEPT (check_name)"
+        )
+        for family, checks in TEXT_CHECKS.items()
+    )
+
+
+def failing_source_rows(
+    read: Callable[[str], DataFrame], tax_years: DataFrame, sections: DataFrame
+) -> DataFrame:
+    """The file and row behind every failure of the tax checks and the text checks."""
+    failures = {TAX: failing_rows(with_section_code(tax_years, sections), TAX_CHECKS)}
+    for family, checks in TEXT_CHECKS.items():
+        failures[family] = failing_rows(read(family.table).where(family.keep), checks)
+    return union_all(
+        rows.selectExpr("check_name", f"'{family.table}' AS table_name", *ROW_KEY)
+        for family, rows in failures.items()
+    )
+
+
+def grain_violations(tax_years: DataFrame, register: DataFrame, reports: DataFrame) -> DataFrame:
+    """Keys that several typed rows hold where the source should have one, agreeing or not."""
+    company = "registry_code AS entity_id"
+    grains = {
+        "taxpayer_year": (tax_years, [company, "tax_year AS key_year", "release_date", "source_name"]),
+        "register_entity": (register, [company, "snapshot_id"]),
+        "report": (reports, ["report_id AS entity_id", "snapshot_id"]),
+        "company_year": (reports, [company, "fiscal_year AS key_year", "snapshot_id"]),
+    }
+    repeated = union_all(
+        repeated_keys(rows, key).selectExpr(f"'{grain}' AS grain", "*")
+        for grain, (rows, key) in grains.items()
+    )
+    return repeated.selectExpr("* EXCEPT (n_rows)", "n_rows")
+
+
+def unknown_activities(tax_years: DataFrame, sections: DataFrame) -> DataFrame:
+    """Activity names that the sector list lacks, which a changed classification would cause."""
+    unknown = with_section_code(tax_years, sections).where(
+        "activity_name IS NOT NULL AND section_code IS NULL"
+    )
+    return aggregate(
+        unknown,
+        ["activity_name"],
+        "count(*) AS n_rows",
+        "count(DISTINCT registry_code) AS n_taxpayers",
+        "min(release_date) AS first_release_date",
+        "max(release_date) AS last_release_date",
+    )
+
+
+def catalogue_failures(catalogue: DataFrame) -> DataFrame:
+    """One row per catalogue row and each of the `CATALOGUE_CHECKS` that it fails."""
+    entries = catalogue.selectExpr("*", "coalesce(snapshot_id, '') AS snapshot")
+    counted = entries
+    for count, column in (("n_of_snapshot", "snapshot"), ("n_of_content", "sha256")):
+        key = ["source_name", column]
+        counted = lookup(counted, repeated_keys(entries, key).toDF(*key, count), key)
+    return failing_rows(counted, CATALOGUE_CHECKS).selectExpr("local_path", "check_name", *SNAPSHOT_KEY)
