@@ -72,8 +72,9 @@ def accuracy_measures() -> dict[str, str]:
 
 
 def _examples(dimension: DataFrame) -> DataFrame:
-    # Going through upper case first also folds letters such as 'ß', which have no capital.
-    words = f"array_remove(split(lower(upper(coalesce(company_name, ''))), {literal(NOT_A_WORD)}), '')"
+    # Only both conversions make 'ß' and 'SS' equal. Spark drops one if nothing stands between.
+    folded = "upper(concat_ws('', lower(company_name)))"
+    words = f"array_remove(split({folded}, {literal(NOT_A_WORD)}), '')"
     attributes = "array('form: ' || legal_form, 'county: ' || register_county)"
     role = first_label(
         {"impute": "section_code IS NULL", "test": "right(registry_code, 1) IN ('0', '5')"}, "train"

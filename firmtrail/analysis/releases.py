@@ -93,16 +93,17 @@ def reports_as_of_releases(latest_reports: DataFrame, attributes: DataFrame) ->
         right_time="release_date",
         matches=Match,
     )
-    modes = {match.value: {"nearest": match.value} for match in Match}
-    return unpivot_groups(matched, [*REPORT_KEY, "period_end"], "match_mode", modes).selectExpr(
-        *REPORT_KEY,
-        "match_mode",
-        "period_end",
-        "nearest.release_date",
-        "datediff(nearest.release_date, period_end) AS lag_days",
-        "nearest.section_code",
-        "nearest.region_group",
-    )
+    modes = {
+        mode: {
+            "period_end": "period_end",
+            "release_date": f"{mode}_release_date",
+            "lag_days": f"datediff({mode}_release_date, period_end)",
+            "section_code": f"{mode}_section_code",
+            "region_group": f"{mode}_region_group",
+        }
+        for mode in (match.value for match in Match)
+    }
+    return unpivot_groups(matched, REPORT_KEY, "match_mode", modes)
 
 
 def _panel_measures(panel: DataFrame, by: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firmtrail.functions.parsing import utc_time
+from firmtrail.functions.parsing import UTC_TIME
 from firmtrail.operators.asof import Match, asof_join
 from firmtrail.operators.frames import aggregate
 from firmtrail.operators.latest import latest_per_key
@@ -19,7 +19,7 @@ def content_reversions(check_log: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     checks = check_log.selectExpr(
         "source_name",
-        f"{utc_time('checked_at_utc')} AS checked_at",
+        f"{UTC_TIME.parse('checked_at_utc')} AS checked_at",
         "sha256 AS served_sha256",
         "local_path AS served_path",
     ).distinct()

@@ -1,76 +1,94 @@
 """Strict conversions from text.
 
-Spark's casts trim spaces, accept signs and complete partial dates. These conversions check the
-exact written form first and give null for anything else, so a caller can tell bad text from good.
+Spark's casts trim spaces, accept signs and complete partial dates. Each format here has a pattern
+that matches exactly the texts that are valid, range and calendar included, so that bad text can be
+told from good without converting it.
 """
 
 from __future__ import annotations
 
-from firmtrail.functions.text import full_match, literal
-
-YEAR = r"(?!0000)[0-9]{4}"
-ISO_DATE = YEAR + r"-[0-9]{2}-[0-9]{2}"
-UTC_TIME = ISO_DATE + r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
-DOTTED_DATE = rf"([0-9]{{1,2}})\.([0-9]{{1,2}})\.({YEAR})"
-COMPACT_DATE = rf"([0-9]{{2}})([0-9]{{2}})({YEAR})"
-
-
-def _cast_if(column: str, pattern: str, data_type: str, text: str | None = None) -> str:
-    converted = f"try_cast({text or column} AS {data_type})"
-    return f"CASE WHEN {full_match(column, pattern)} THEN {converted} END"
-
-
-def _day_month_year(column: str, pattern: str) -> str:
-    reordered = f"regexp_replace({column}, {literal(pattern)}, '$3-$2-$1')"
-    return _cast_if(column, pattern, "date", reordered)
-
-
-def whole_number(column: str, data_type: str = "bigint") -> str:
-    """An optional minus and digits that fit the type."""
-    return _cast_if(column, "-?[0-9]+", data_type)
-
-
-def plain_count(column: str) -> str:
-    """Digits only, as a bigint."""
-    return _cast_if(column, "[0-9]+", "bigint")
-
-
-def amount(column: str) -> str:
-    """A number that decimal(18,2) holds without rounding."""
-    return _cast_if(column, r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?", "decimal(18,2)")
-
-
-def calendar_year(column: str) -> str:
-    """Four digits, from 1000 up."""
-    return _cast_if(column, "[1-9][0-9]{3}", "int")
-
-
-def dotted_date(column: str) -> str:
-    """A real d.m.yyyy date; day and month may be zero-padded."""
-    return _day_month_year(column, DOTTED_DATE)
-
-
-def compact_date(column: str) -> str:
-    """A real ddMMyyyy date."""
-    return _day_month_year(column, COMPACT_DATE)
-
-
-def iso_date(column: str) -> str:
-    """A real yyyy-MM-dd date."""
-    return _cast_if(column, ISO_DATE, "date")
-
-
-def utc_time(column: str) -> str:
-    """A real yyyy-MM-ddTHH:mm:ssZ time, as a timestamp without zone."""
-    return _cast_if(column, UTC_TIME, "timestamp_ntz", f"left({column}, 19)")
+from dataclasses import dataclass
+
+from firmtrail.functions.text import full_match
+
+
+@dataclass(frozen=True)
+class Format:
+    """A way to write values of `data_type`. `castable` rewrites a text `{0}` as Spark expects it."""
+
+    pattern: str
+    data_type: str
+    castable: str = "{0}"
+
+    def parse(self, column: str) -> str:
+        """The value, or null unless the text is exactly in this format."""
+        return f"CASE WHEN {full_match(column, self.pattern)} THEN {self.convert(column)} END"
+
+    def convert(self, column: str) -> str:
+        """The value of a text that is already known to be null or to match."""
+        return f"try_cast({self.castable.format(column)} AS {self.data_type})"
+
+
+def _integers(bits: int) -> str:
+    """An optional minus and digits that fit a signed integer. Short numbers are tried first."""
+
+    def of_full_length_up_to(limit: int) -> str:
+        digits = str(limit)
+        below = [
+            f"{digits[:position]}[0-{int(digit) - 1}][0-9]{{{len(digits) - position - 1}}}"
+            for position, digit in enumerate(digits)
+            if digit != "0"
+        ]
+        return "|".join([*below, digits])
+
+    limit = 2 ** (bits - 1)
+    short = f"[0-9]{{1,{len(str(limit)) - 1}}}+"
+    return f"-?+{short}|-?0*(?=[0-9])(?:{of_full_length_up_to(limit - 1)})|-0*{limit}"
+
+
+def _dates(layout: str, zero: str = "0") -> str:
+    """The real dates of the years 1 to 9999 in a layout; `zero` is how a day or month is padded."""
+    year = "(?!0000)[0-9]{4}"
+    multiple_of_four = "(?:0[48]|[2468][048]|[13579][26])"
+    leap_year = f"[0-9]{{2}}{multiple_of_four}|{multiple_of_four}00"
+    days_months_years = [
+        (f"{zero}[1-9]|1[0-9]|2[0-8]", f"{zero}[1-9]|1[0-2]", year),
+        ("29|30", f"{zero}[13-9]|1[0-2]", year),
+        ("31", f"{zero}[13578]|1[02]", year),
+        ("29", f"{zero}2", leap_year),
+    ]
+    choices = (layout.format(d=f"(?:{d})", m=f"(?:{m})", y=f"(?:{y})") for d, m, y in days_months_years)
+    return f"(?:{'|'.join(choices)})"
+
+
+INT = Format(_integers(32), "int")
+BIGINT = Format(_integers(64), "bigint")
+COUNT = Format(f"(?!-)(?:{BIGINT.pattern})", "bigint")
+AMOUNT = Format(r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?", "decimal(18,2)")
+YEAR = Format("[1-9][0-9]{3}", "int")
+
+ISO_DATE = Format(_dates("{y}-{m}-{d}"), "date")
+DOTTED_DATE = Format(
+    _dates(r"{d}\.{m}\.{y}", zero="0?"),
+    "date",
+    "concat(substring_index({0}, '.', -1), '-', substring_index(substring_index({0}, '.', 2), '.', -1),"
+    " '-', substring_index({0}, '.', 1))",
+)
+COMPACT_DATE = Format(
+    _dates("{d}{m}{y}"), "date", "concat(right({0}, 4), '-', substr({0}, 3, 2), '-', left({0}, 2))"
+)
+UTC_TIME = Format(
+    ISO_DATE.pattern + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z", "timestamp_ntz", "left({0}, 19)"
+)
 
 
 def utc_text(column: str) -> str:
-    """The inverse of `utc_time`; fractions of a second are cut off."""
+    """A time in the format `UTC_TIME`; fractions of a second are cut off."""
     return f"concat(replace(left(cast({column} AS string), 19), ' ', 'T'), 'Z')"
 
 
 def snapshot_time(column: str) -> str:
     """The time in a snapshot id: yyyy-MM-ddTHHmmssZ, or midnight for a plain yyyy-MM-dd."""
     with_colons = f"regexp_replace(left({column}, 18), 'T(..)(..)(..)Z', 'T$1:$2:$3Z')"
-    return f"coalesce({utc_time(with_colons)}, cast({iso_date(column)} AS timestamp_ntz))"
+    midnight = f"cast({ISO_DATE.parse(column)} AS timestamp_ntz)"
+    return f"coalesce({UTC_TIME.parse(with_colons)}, {midnight})"

@@ -6,8 +6,9 @@ from collections.abc import Iterable, Mapping
 
 
 def literal(value: str) -> str:
-    """Quote any text as a SQL string."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote any text as a SQL string, in a form where Spark substitutes no `${variable}`."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def listed(expressions: Iterable[str]) -> str:

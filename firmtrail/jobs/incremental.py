@@ -81,8 +81,7 @@ class LatestQuartersTable(IncrementalTable):
     date_column = "release_date"
 
     def _start(self, rows: DataFrame) -> DataFrame:
-        latest = tax.quarters_latest(tax.latest_years(rows), rows)
-        return latest.selectExpr("*", "'inserted' AS merge_action")
+        return tax.quarters_latest(rows).selectExpr("*", "'inserted' AS merge_action")
 
     def _merge(self, stored: DataFrame, rows: DataFrame, first_date: date) -> DataFrame:
         def side(quarters: DataFrame, name: str) -> DataFrame:

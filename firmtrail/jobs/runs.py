@@ -49,13 +49,20 @@ class Workspace:
     """Everything that the runs keep under one shared folder, and the steps that work on it.
 
     `earlier` may hold a manifest, stored files and a check log from before the first run here.
+    `header_names` maps the publishers' own headers to field names, where the two differ.
     """
 
-    def __init__(self, spark: SparkSession, root: str, earlier: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        earlier: Mapping[str, DataFrame] | None = None,
+        header_names: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.snapshots = SnapshotStore(spark, f"{root}/snapshots", earlier)
-        self.lake = Lake(spark, f"{root}/lake")
+        self.lake = Lake(spark, f"{root}/lake", header_names=header_names)
         self.warehouse = TableGroup(spark, f"{root}/warehouse")
         self.serving = TableGroup(spark, f"{root}/serving")
         self.status = TableGroup(spark, f"{root}/status")

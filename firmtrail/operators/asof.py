@@ -11,7 +11,6 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from firmtrail.functions.measures import only_if
 from firmtrail.functions.text import all_known, listed
 from firmtrail.operators.frames import aggregate, union_all
 
@@ -25,9 +24,9 @@ class Match(Enum):
     BACKWARD_INCLUSIVE = "backward_inclusive"
 
     @property
-    def direction(self) -> str:
-        """The time order in which candidates come before the row that looks for them."""
-        return "DESC" if self in (Match.FORWARD_STRICT, Match.FORWARD_INCLUSIVE) else "ASC"
+    def is_forward(self) -> bool:
+        """Whether the match lies after the left row."""
+        return self in (Match.FORWARD_STRICT, Match.FORWARD_INCLUSIVE)
 
     @property
     def is_inclusive(self) -> bool:
@@ -46,18 +45,19 @@ def asof_join(
 ) -> DataFrame:
     """Every left row, with the other columns of its nearest right row, or nulls.
 
-    `right` must hold one row per key and time. All columns come from that one row, nulls included.
-    A null key or time matches nothing.
+    The tables share no column but the key, and `right` holds one row per key and time. All columns
+    come from that one row, nulls included. A null key or time matches nothing.
 
     By default a key is sorted in one task, which suits tables with one row per key and period. Set
     `split_by_day` where a key can have any number of rows: each of its days is then a group of its
     own, which starts from the right row that the days before it end with.
     """
+    columns = [column for column in right.columns if column not in on]
     timeline, groups = _timeline(left, right, on, left_time, right_time), list(on)
     if split_by_day:
-        timeline, groups = _split_by_day(timeline, on, match), [*on, "_day"]
-    matched = timeline.selectExpr("*", f"{_nearest(groups, match)} AS _nearest")
-    return matched.where("_is_left").selectExpr(*left.columns, "_nearest.*")
+        timeline, groups = _split_by_day(timeline, on, columns, right_time, match), [*on, "_day"]
+    nearest = [f"{_nearest(column, right_time, groups, match)} AS {column}" for column in columns]
+    return _left_rows(timeline, *left.columns, *nearest)
 
 
 def asof_matches(
@@ -68,45 +68,63 @@ def asof_matches(
     right_time: str,
     matches: Iterable[Match],
 ) -> DataFrame:
-    """Several as-of joins for one shuffle: adds a struct column named after each kind of match."""
-    nearest = [f"{_nearest(on, match)} AS {match.value}" for match in matches]
-    timeline = _timeline(left, right, on, left_time, right_time)
-    return timeline.selectExpr("*", *nearest).where("_is_left").drop("_time", "_is_left", "_right")
+    """Several as-of joins for one shuffle. The right columns are added as `<match>_<column>`."""
+    nearest = [
+        f"{_nearest(column, right_time, on, match)} AS {match.value}_{column}"
+        for match in matches
+        for column in right.columns
+        if column not in on
+    ]
+    return _left_rows(_timeline(left, right, on, left_time, right_time), *left.columns, *nearest)
 
 
 def _timeline(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_time: str, right_time: str
 ) -> DataFrame:
-    payload = listed(column for column in right.columns if column not in on)
-    candidates = right.where(all_known([*on, right_time])).selectExpr(
-        *on, f"{right_time} AS _time", "false AS _is_left", f"struct({payload}) AS _right"
+    candidates = right.where(all_known([*on, right_time]))
+    return union_all(
+        [
+            left.selectExpr("*", f"{left_time} AS _time", "true AS _is_left"),
+            candidates.selectExpr("*", f"{right_time} AS _time", "false AS _is_left"),
+        ]
     )
-    return union_all([left.selectExpr("*", f"{left_time} AS _time", "true AS _is_left"), candidates])
 
 
-def _nearest(groups: Sequence[str], match: Match) -> str:
-    ties = "ASC" if match.is_inclusive else "DESC"
-    order = f"_time {match.direction} NULLS FIRST, _is_left {ties}"
+def _left_rows(timeline: DataFrame, *columns: str) -> DataFrame:
+    return timeline.selectExpr("_is_left", *columns).where("_is_left").drop("_is_left")
+
+
+def _walk(match: Match) -> tuple[str, str]:
+    """The time order that passes a row's candidates before it, and the aggregate for the last."""
+    return ("DESC", "min_by") if match.is_forward else ("ASC", "max_by")
+
+
+def _nearest(column: str, right_time: str, groups: Sequence[str], match: Match) -> str:
+    """Each column is fetched on its own, so that Spark never reads those that go unused."""
+    direction, last_passed = _walk(match)
+    order = f"_time {direction} NULLS FIRST, _is_left {'ASC' if match.is_inclusive else 'DESC'}"
     window = f"PARTITION BY {listed(groups)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    return only_if(f"last(_right, true) OVER ({window})", "_time IS NOT NULL")
+    return f"{last_passed}({column}, {right_time}) OVER ({window})"
 
 
-def _split_by_day(timeline: DataFrame, on: Sequence[str], match: Match) -> DataFrame:
-    """Add `_day`, and to each key's day an opening right row without a time, which sorts first.
+def _split_by_day(
+    timeline: DataFrame, on: Sequence[str], columns: Sequence[str], right_time: str, match: Match
+) -> DataFrame:
+    """Add `_day`, and open each key's day with a copy of the last right row of the days passed.
 
     Left rows without a time match nothing wherever they go, so they are scattered over many days.
     """
+    direction, last_passed = _walk(match)
     day = "coalesce(unix_date(cast(_time AS date)), pmod(hash(*), 1024)) AS _day"
     timeline = timeline.selectExpr("*", day)
-    closing = "max_by" if match.direction == "ASC" else "min_by"
-    days = aggregate(
-        timeline, [*on, "_day"], f"{closing}(_right, _time) FILTER (WHERE NOT _is_left) AS _closing"
-    )
-    days_before = (
-        f"PARTITION BY {listed(on)} ORDER BY _day {match.direction} "
+    closing = f"{last_passed}(struct(_time, {listed(columns)}), {right_time}) AS _closing"
+    days_passed = (
+        f"PARTITION BY {listed(on)} ORDER BY _day {direction} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    openings = days.selectExpr(
-        *on, "_day", "false AS _is_left", f"last(_closing, true) OVER ({days_before}) AS _right"
+    openings = (
+        aggregate(timeline, [*on, "_day"], closing)
+        .selectExpr(*on, "_day", f"last(_closing, true) OVER ({days_passed}) AS _opening")
+        .selectExpr(*on, "_day", "_opening.*", "false AS _is_left")
     )
     return union_all([timeline, openings])

@@ -21,27 +21,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
+def releases_per_key(rows: DataFrame, key: Sequence[str], release: str) -> DataFrame:
+    """Each key's distinct `releases`: a set that is no larger than the release calendar."""
+    return aggregate(rows, key, f"collect_set({release}) AS releases")
+
+
 def latest_appearance(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    release: str,
-    known: DataFrame | None = None,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], release: str
 ) -> DataFrame:
-    """Like `latest_per_key`, adding `releases`: the distinct releases that hold the key.
+    """`latest_per_key` with `releases_per_key`. A key that later releases drop keeps its last row.
 
-    A key that later releases drop keeps its last row. This is one aggregation with map-side
-    combining, whose state per key is one row and a set no larger than the release calendar. Pass an
-    earlier result as `known` to merge more rows into it, of whatever age.
+    Both sides come out partitioned by the key, so the join adds no shuffle. Where nothing reads
+    `releases`, Spark leaves that side out altogether.
     """
-    others = [column for column in rows.columns if column not in key]
-    appearances = rows.selectExpr("*", f"{release} AS _release")
-    if known is not None:
-        earlier = known.selectExpr(*rows.columns, "explode(releases) AS _release")
-        appearances = appearances.unionByName(earlier)
-    return aggregate(
-        appearances,
-        key,
-        f"max_by(struct({listed(others)}), struct({listed(order)})) AS _newest",
-        "collect_set(_release) AS releases",
-    ).selectExpr(*key, "_newest.*", "releases")
+    releases = releases_per_key(rows, key, release)
+    return latest_per_key(rows, key, order).join(releases, list(key), "left")

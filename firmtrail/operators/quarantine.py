@@ -8,30 +8,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from firmtrail.functions.measures import only_if
-from firmtrail.functions.text import empty_to_null, is_filled, listed, literal
+from firmtrail.functions.parsing import Format
+from firmtrail.functions.text import empty_to_null, full_match, is_filled, listed, literal
+
+# No format allows this character.
+SEPARATOR = ";"
 
 
 @dataclass(frozen=True)
 class FieldRule:
-    """The condition, never null, under which a text column is acceptable."""
+    """A text column must be filled where `required_if` holds and, if filled, be in its format.
 
-    column: str
-    is_valid: str
+    With `part`, the rule applies to that expression of the column and not to all of it.
+    """
 
+    column: str
+    written_as: Format | None = None
+    required_if: str = "true"
+    part: str | None = None
 
-def required(column: str, parsed: str | None = None) -> FieldRule:
-    """The field is filled and, if a conversion is given, converts."""
-    return FieldRule(column, f"{parsed} IS NOT NULL" if parsed else is_filled(column))
+    @property
+    def text(self) -> str:
+        """What the rule looks at."""
+        return self.part or self.column
 
 
-def optional(column: str, parsed: str) -> FieldRule:
-    """The field is null or empty, or converts."""
-    return FieldRule(column, f"(NOT {is_filled(column)} OR {parsed} IS NOT NULL)")
+def optional(column: str, written_as: Format) -> FieldRule:
+    """The field is null, empty or in the format."""
+    return FieldRule(column, written_as, required_if="false")
 
 
 def accepted_rows(rows: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """The rows that break no rule."""
-    return rows.where(_all_valid(rules))
+    return rows.where(_all_hold(rules))
 
 
 def all_rows_or_fail(
@@ -43,18 +52,32 @@ def all_rows_or_fail(
     """
     culprit = f"to_json(struct({listed(lineage)}, {_faults(rules)} AS faults))"
     return rows.where(
-        f"CASE WHEN ({scope}) IS NOT TRUE THEN false WHEN {_all_valid(rules)} THEN true"
+        f"CASE WHEN ({scope}) IS NOT TRUE THEN false WHEN {_all_hold(rules)} THEN true"
         f" ELSE raise_error(concat('Rejected row ', {culprit})) END"
     )
 
 
 def rejected_rows(rows: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """The other rows, whole, with `faults`: `column_name`, `raw_text` and `reason` of each."""
-    return rows.where(f"NOT ({_all_valid(rules)})").selectExpr("*", f"{_faults(rules)} AS faults")
+    return rows.where(f"NOT ({_all_hold(rules)})").selectExpr("*", f"{_faults(rules)} AS faults")
+
 
+def _all_hold(rules: Sequence[FieldRule]) -> str:
+    """Never null. The formats are tested in one match on the joined fields.
 
-def _all_valid(rules: Sequence[FieldRule]) -> str:
-    return " AND ".join(rule.is_valid for rule in rules)
+    A match per field would make the generated code of a wide table too long for the JVM to compile,
+    and reading it several times slower.
+    """
+    tests = [
+        f"(NOT {rule.required_if} OR {is_filled(rule.text)})"
+        for rule in rules
+        if rule.required_if != "false"
+    ]
+    if formatted := [rule for rule in rules if rule.written_as]:
+        texts = listed(f"coalesce({rule.text}, '')" for rule in formatted)
+        pattern = SEPARATOR.join(f"(?:{rule.written_as.pattern}|)" for rule in formatted)
+        tests.append(full_match(f"concat_ws('{SEPARATOR}', {texts})", pattern))
+    return " AND ".join(tests)
 
 
 def _faults(rules: Sequence[FieldRule]) -> str:
@@ -64,6 +87,6 @@ def _faults(rules: Sequence[FieldRule]) -> str:
             f" {empty_to_null(rule.column)} AS raw_text,"
             f" if({is_filled(rule.column)}, 'malformed', 'missing') AS reason)"
         )
-        return only_if(described, f"NOT ({rule.is_valid})")
+        return only_if(described, f"NOT ({_all_hold([rule])})")
 
     return f"array_compact(array({listed(map(fault, rules))}))"

@@ -104,7 +104,7 @@ class Models:
     @model
     def tax_quarters_latest(self) -> DataFrame:
         """Taxpayer x published quarter."""
-        return tax.quarters_latest(tax.latest_years(self.tax_years_typed), self.tax_years_typed)
+        return tax.quarters_latest(self.tax_years_typed)
 
     @model
     def tax_revisions(self) -> DataFrame:

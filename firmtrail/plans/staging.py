@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from firmtrail.functions.measures import only_if
-from firmtrail.functions.parsing import amount, calendar_year, dotted_date, iso_date, whole_number
+from firmtrail.functions.parsing import AMOUNT, DOTTED_DATE, ISO_DATE, YEAR, Format
 from firmtrail.functions.places import register_county, tax_county, tax_municipality
 from firmtrail.functions.text import empty_to_null, full_match, is_filled, literal, trimmed
 from firmtrail.operators import quarantine
-from firmtrail.operators.quarantine import FieldRule, optional, required
-from firmtrail.sources.families import ELEMENTS, REGISTER, REPORTS, TAX, TAX_FIGURE_TYPES, Family
+from firmtrail.operators.quarantine import FieldRule, optional
+from firmtrail.sources.families import ELEMENTS, REGISTER, REPORTS, TAX, TAX_FIGURES, Family
 from firmtrail.sources.tables import ROW_KEY
 
 TYPED_LINEAGE = (*ROW_KEY, "retrieved_at")
@@ -29,7 +29,7 @@ YES = "Jah"
 UNLABELLED_STATEMENT = "PDF"
 
 IS_LABELLED = f"({is_filled('statement_name')} AND statement_name <> '{UNLABELLED_STATEMENT}')"
-SNAPSHOT_DATE = iso_date("left(snapshot_id, 10)")
+SNAPSHOT_DAY = "left(snapshot_id, 10)"
 
 
 @dataclass(frozen=True)
@@ -71,18 +71,17 @@ def _year_in_name(column: str) -> str:
     return only_if(f"try_cast({ending} AS int)", full_match(ending, "[0-9]{4}"))
 
 
-def _number(column: str, data_type: str) -> str:
-    """The rules have vetted the text, so the cast needs no pattern of its own."""
-    return f"try_cast({empty_to_null(column)} AS {data_type})"
+def _value(column: str, written_as: Format, name: str | None = None) -> str:
+    return f"if({column} = '', NULL, {written_as.convert(column)}) AS {name or column}"
 
 
 TAX_YEARS = Staging(
     TAX,
     rules=(
-        required("registry_code"),
-        required("tax_year", calendar_year("tax_year")),
-        required("data_date", dotted_date("data_date")),
-        *(optional(name, whole_number(name, kind)) for name, kind in TAX_FIGURE_TYPES.items()),
+        FieldRule("registry_code"),
+        FieldRule("tax_year", YEAR),
+        FieldRule("data_date", DOTTED_DATE),
+        *(optional(*figure) for figure in TAX_FIGURES.items()),
     ),
     columns=(
         "registry_code",
@@ -90,28 +89,28 @@ TAX_YEARS = Staging(
         *_trimmed_text("taxpayer_name", "activity_name", "county_text"),
         f"{tax_county('county_text')} AS county",
         f"{tax_municipality('county_text')} AS municipality",
-        f"{_number('tax_year', 'int')} AS tax_year",
-        f"{dotted_date('data_date')} AS release_date",
-        *(f"{_number(name, kind)} AS {name}" for name, kind in TAX_FIGURE_TYPES.items()),
+        _value("tax_year", YEAR),
+        _value("data_date", DOTTED_DATE, "release_date"),
+        *(_value(*figure) for figure in TAX_FIGURES.items()),
     ),
 )
 
 REGISTER_ENTRIES = Staging(
     REGISTER,
     rules=(
-        required("registry_code"),
-        optional("first_entry_date", dotted_date("first_entry_date")),
-        required("snapshot_id", SNAPSHOT_DATE),
+        FieldRule("registry_code"),
+        optional("first_entry_date", DOTTED_DATE),
+        FieldRule("snapshot_id", ISO_DATE, part=SNAPSHOT_DAY),
     ),
     columns=(
         "registry_code",
         *_trimmed_text("company_name"),
         *_text("legal_form", "legal_form_subtype", "vat_number", "status_code", "status_name"),
-        f"{dotted_date('first_entry_date')} AS first_entry_date",
+        _value("first_entry_date", DOTTED_DATE),
         *_text("area_code", "area_name"),
         f"{register_county('area_name')} AS county",
         *_text("postal_code", "address"),
-        f"{SNAPSHOT_DATE} AS snapshot_date",
+        _value(SNAPSHOT_DAY, ISO_DATE, "snapshot_date"),
     ),
 )
 
@@ -120,10 +119,10 @@ _REPORT_DATES = ("period_start", "period_end", "submitted_date")
 ANNUAL_REPORTS = Staging(
     REPORTS,
     rules=(
-        required("report_id"),
-        required("registry_code"),
-        required("fiscal_year", calendar_year("fiscal_year")),
-        *(optional(name, dotted_date(name)) for name in _REPORT_DATES),
+        FieldRule("report_id"),
+        FieldRule("registry_code"),
+        FieldRule("fiscal_year", YEAR),
+        *(optional(name, DOTTED_DATE) for name in _REPORT_DATES),
     ),
     columns=(
         "report_id",
@@ -132,9 +131,9 @@ ANNUAL_REPORTS = Staging(
         f"coalesce({empty_to_null('filled_report_id')}, report_id) AS element_report_id",
         "registry_code",
         *_text("legal_form_short", "company_status_name"),
-        f"{_number('fiscal_year', 'int')} AS fiscal_year",
+        _value("fiscal_year", YEAR),
         f"{empty_to_null('consolidated')} = '{YES}' AS is_consolidated",
-        *(f"{dotted_date(name)} AS {name}" for name in _REPORT_DATES),
+        *(_value(name, DOTTED_DATE) for name in _REPORT_DATES),
         f"{empty_to_null('audited')} = '{YES}' AS is_audited",
         *_text("size_category_selected", "size_category_minimum"),
         *_text("audit_engagement_type", "auditor_opinion_type"),
@@ -145,15 +144,15 @@ ANNUAL_REPORTS = Staging(
 REPORT_ELEMENTS = Staging(
     ELEMENTS,
     rules=(
-        required("report_id"),
-        required("value_text", amount("value_text")),
-        FieldRule("element_code", f"({is_filled('element_code')} OR NOT {IS_LABELLED})"),
+        FieldRule("report_id"),
+        FieldRule("value_text", AMOUNT),
+        FieldRule("element_code", required_if=IS_LABELLED),
     ),
     columns=(
         "report_id",
         *_text("statement_name", "element_label", "element_code"),
         "value_text",
-        f"{_number('value_text', 'decimal(18,2)')} AS value",
+        _value("value_text", AMOUNT, "value"),
         f"{_year_in_name('source_name')} AS file_fiscal_year",
         "cutoff_date AS release_cutoff_date",
     ),

@@ -13,19 +13,19 @@ from firmtrail.functions.calendar import QUARTERS, quarter_end, year_quarter
 from firmtrail.functions.places import region_group
 from firmtrail.functions.text import first_label, listed
 from firmtrail.operators.frames import aggregate
-from firmtrail.operators.latest import latest_appearance, latest_per_key
+from firmtrail.operators.latest import latest_appearance, latest_per_key, releases_per_key
 from firmtrail.operators.reshape import unpivot_groups
 from firmtrail.operators.revisions import changed_values
 from firmtrail.plans.sections import with_section_code
 from firmtrail.plans.staging import RECENCY, TYPED_LINEAGE
-from firmtrail.sources.families import TAX_FIGURE_TYPES, TAX_METRICS
+from firmtrail.sources.families import TAX_FIGURES, TAX_METRICS
 from firmtrail.sources.tables import ROW_KEY
 
 IS_COMPANY = "taxpayer_type = 'Company'"
 YEAR_KEY = ("registry_code", "tax_year")
 QUARTER_KEY = (*YEAR_KEY, "quarter")
 PERIOD = ("tax_year", "quarter", "year_quarter", "quarter_end_date")
-YEAR_COLUMNS = (*YEAR_KEY, "taxpayer_type", "release_date", *TAX_FIGURE_TYPES, *TYPED_LINEAGE)
+YEAR_COLUMNS = (*YEAR_KEY, "taxpayer_type", "release_date", *TAX_FIGURES, *TYPED_LINEAGE)
 
 
 def released_years(tax_years: DataFrame) -> DataFrame:
@@ -37,16 +37,18 @@ def latest_years(tax_years: DataFrame, known: DataFrame | None = None) -> DataFr
     """Each taxpayer-year's wide row from its newest release, with all `releases` that hold it.
 
     A quarter stays published once it is, so this row is the latest for each published quarter.
-    `known` is an earlier result to merge the rows into.
+    `known` is an earlier result to merge the rows into, whatever their age.
     """
-    rows, order = tax_years.selectExpr(*YEAR_COLUMNS), ["release_date", *RECENCY]
-    return latest_appearance(rows, YEAR_KEY, order, "release_date", known)
+    rows = tax_years.selectExpr(*YEAR_COLUMNS, "release_date AS seen_on")
+    if known is not None:
+        rows = rows.union(known.selectExpr(*YEAR_COLUMNS, "explode(releases)"))
+    return latest_appearance(rows, YEAR_KEY, ["release_date", *RECENCY], "seen_on").drop("seen_on")
 
 
 def to_quarters(years: DataFrame) -> DataFrame:
     """Four rows per wide row. A quarter `is_published` if it ended before the release."""
     groups = {q: {metric: f"{metric}_q{q}" for metric in TAX_METRICS} for q in QUARTERS}
-    others = [column for column in years.columns if column not in TAX_FIGURE_TYPES]
+    others = [column for column in years.columns if column not in TAX_FIGURES]
     ends = quarter_end("tax_year", "quarter")
     return unpivot_groups(years, others, "quarter", groups).selectExpr(
         "*",
@@ -71,16 +73,22 @@ def quarters_all_releases(tax_years: DataFrame) -> DataFrame:
     )
 
 
-def quarters_latest(newest_years: DataFrame, releases: DataFrame) -> DataFrame:
-    """One row per published quarter of `latest_years`.
+def quarters_latest(tax_years: DataFrame) -> DataFrame:
+    """One row per taxpayer and published quarter, from the newest release that holds it.
 
-    Taxpayers that later releases dropped stay, without `is_in_latest_release`. `releases` is any
-    table that shows which `release_date` values each `tax_year` has.
+    Taxpayers that later releases dropped stay, without `is_in_latest_release`.
     """
+    release_sets = releases_per_key(tax_years, YEAR_KEY, "release_date")
+    return published_quarters(latest_years(tax_years), release_sets)
+
+
+def published_quarters(newest_years: DataFrame, release_sets: DataFrame) -> DataFrame:
+    """Unpivot `latest_years`. `release_sets` has every taxpayer's `releases` by `tax_year`."""
     quarters = to_quarters(newest_years).where("is_published")
     seen = "bigint(size(filter(releases, day -> day > quarter_end_date))) AS n_releases_seen"
     return flag_latest_release(
-        quarters.selectExpr("*", "release_date AS value_release_date", seen), releases
+        quarters.selectExpr("*", "release_date AS value_release_date", seen),
+        release_sets.selectExpr("tax_year", "array_max(releases) AS release_date"),
     )
 
 
@@ -105,7 +113,7 @@ def flag_latest_release(quarters: DataFrame, releases: DataFrame, *extra: str) -
 def revisions(tax_years: DataFrame) -> DataFrame:
     """One row per published figure that differs from the previous release that held it."""
     changes = changed_values(
-        released_years(tax_years), YEAR_KEY, "release_date", list(TAX_FIGURE_TYPES)
+        released_years(tax_years), YEAR_KEY, "release_date", list(TAX_FIGURES)
     )
     kind = first_label(
         {"null_to_value": "previous_value IS NULL", "value_to_null": "value IS NULL"}, "changed"

@@ -15,65 +15,80 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
 BLOCK_BYTES = 4 * 1024 * 1024
-LONGEST_RECORD_BYTES = 1024 * 1024 * 1024
+LONGEST_RECORD_BYTES = 512 * 1024 * 1024
+BZIP2_DAMAGE = "Invalid data stream"
 
-# What `zipfile` raises on bytes that are no sound archive.
-ARCHIVE_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    RuntimeError,
-    ValueError,
-)
+
+class BadArchiveError(Exception):
+    """The bytes are no intact zip of exactly one file."""
 
 
 class BadCsvError(Exception):
     """The text breaks a CSV rule."""
 
 
-def only_member(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
-    """The one file in an archive, folders aside."""
-    members = [member for member in archive.infolist() if not member.filename.endswith("/")]
-    if len(members) != 1:
-        raise zipfile.BadZipFile(f"An archive must hold exactly one file, not {len(members)}.")
-    return members[0]
-
+@contextmanager
+def open_member(file: BinaryIO) -> Iterator[tuple[BinaryIO, int]]:
+    """The one file in an archive, folders aside, inflated as it is read; and its inflated size.
 
-def open_text(file: BinaryIO, is_archive: bool) -> BinaryIO:
-    """The CSV bytes of a file. An archive is inflated as it is read."""
-    if not is_archive:
-        return file
-    archive = zipfile.ZipFile(file)
-    return archive.open(only_member(archive))
+    Damage raises `BadArchiveError`. A failure of the storage is left as it is, for Spark to retry.
+    """
+    try:
+        archive = zipfile.ZipFile(file)
+        [member] = [member for member in archive.infolist() if not member.filename.endswith("/")]
+        if member.header_offset < 0:
+            raise BadArchiveError("The archive has lost its start.")
+        yield archive.open(member), member.file_size
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError) as error:
+        raise BadArchiveError(str(error)) from error
+    except OSError as error:
+        if error.args != (BZIP2_DAMAGE,):
+            raise
+        raise BadArchiveError(BZIP2_DAMAGE) from error
 
 
-def inspect(
-    file: BinaryIO, is_archive: bool, delimiter: str, header: Sequence[str] | None = None
-) -> dict[str, Any]:
-    """Read a file to its end for its `file_status` and, if that is 'ok', `header` and `n_records`."""
-    try:
-        text = open_text(file, is_archive)
+@contextmanager
+def open_text(file: BinaryIO, is_archive: bool) -> Iterator[BinaryIO]:
+    """The CSV bytes of a plain or zipped file."""
+    if not is_archive:
+        yield file
+        return
+    with open_member(file) as (text, _):
         try:
-            n_records = 0
-            for table in read_tables(text, delimiter, header):
-                header, n_records = table.column_names, n_records + table.num_rows
+            yield text
         except BadCsvError:
-            # A broken archive may inflate to nonsense first; its checksum comes at the end.
-            while is_archive and text.read(BLOCK_BYTES):
+            # A damaged archive may inflate to nonsense first; its checksum comes at the end.
+            while text.read(BLOCK_BYTES):
                 pass
-            return {"file_status": "bad_csv"}
-    except ARCHIVE_ERRORS:
-        if not is_archive:
             raise
+
+
+def read_file(
+    file: BinaryIO, is_archive: bool, delimiter: str, header: Sequence[str] | None = None
+) -> Iterator[pa.Table]:
+    """`read_tables` for a plain or zipped file."""
+    with open_text(file, is_archive) as text:
+        yield from read_tables(text, delimiter, header)
+
+
+def inspect(tables: Iterable[pa.Table]) -> dict[str, Any]:
+    """Read a file to its end for its `file_status` and, if 'ok', its `header` and `n_records`."""
+    header, n_records = None, 0
+    try:
+        for table in tables:
+            header, n_records = table.column_names, n_records + table.num_rows
+    except BadArchiveError:
         return {"file_status": "bad_archive"}
+    except BadCsvError:
+        return {"file_status": "bad_csv"}
     return {"file_status": "ok", "header": header, "n_records": n_records}
 
 

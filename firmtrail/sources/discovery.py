@@ -6,10 +6,12 @@ addresses have to be looked up anew before each download.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
-from firmtrail.functions.parsing import compact_date
-from firmtrail.functions.text import captured, listed, literal
+from firmtrail.functions.parsing import COMPACT_DATE
+from firmtrail.functions.text import captured, listed, literal, one_of
 from firmtrail.functions.urls import absolute_url, without_dot_segments
 from firmtrail.operators.frames import aggregate
 
@@ -19,19 +21,23 @@ TAX_LINK = r"/(tax_current|tax_history)\.csv\z"
 REQUIRED_LINKS = {"reports": ("reports", "elements"), "tax": ("tax_current", "tax_history")}
 
 
-def discover_links(pages: DataFrame) -> DataFrame:
+def discover_links(pages: DataFrame, years: Collection[int] | None = None) -> DataFrame:
     """One row per page and `link_kind`; a required kind that the page lacks has `is_missing`.
 
     A report page gives its newest 'reports' link and its newest 'elements_<year>' link per year,
     resolved against the page's address. A tax page gives the first link of each kind, as written.
+    With `years`, element links of other fiscal years do not count.
     """
     kinds = " ".join(
         f"WHEN {literal(page_kind)} THEN array({listed(map(literal, required))})"
         for page_kind, required in REQUIRED_LINKS.items()
     )
     required = pages.selectExpr("page_id", f"explode(CASE page_kind {kinds} END) AS kind")
+    candidates = _candidates(pages)
+    if years is not None:
+        candidates = candidates.where(f"year IS NULL OR {one_of('year', map(str, years))}")
     best = aggregate(
-        _candidates(pages),
+        candidates,
         ["page_id", "kind", "year"],
         "max(struct(cutoff_date, if(cutoff_date IS NULL, -position, 0), url)) AS link",
     )
@@ -65,7 +71,7 @@ def _candidates(pages: DataFrame) -> DataFrame:
     described = links.selectExpr(
         "*",
         f"{year} AS year",
-        f"{compact_date(captured('href', REPORT_LINK, 2))} AS cutoff_date",
+        f"{COMPACT_DATE.parse(captured('href', REPORT_LINK, 2))} AS cutoff_date",
         f"{absolute_url('ltrim(href)', 'page_url')} AS absolute",
     ).where("page_kind = 'tax' OR cutoff_date IS NOT NULL")
     return described.selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firmtrail.functions.parsing import plain_count
+from firmtrail.functions.parsing import COUNT
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.reshape import unpivot_groups
 from firmtrail.sources.families import FAMILIES, Family, family_name
@@ -22,7 +22,7 @@ def schema_drift(lake: Lake) -> DataFrame:
         "max(snapshot_id) AS last_snapshot_id",
     )
     families = aggregate(
-        snapshots, ["family"], "count(*) AS n_files", f"sum({plain_count('rows_kept')}) AS n_rows"
+        snapshots, ["family"], "count(*) AS n_files", f"sum({COUNT.parse('rows_kept')}) AS n_rows"
     )
     filled = union_all(_filled_counts(lake.rows(family), family) for family in FAMILIES)
     return (

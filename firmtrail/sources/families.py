@@ -6,22 +6,23 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from firmtrail.functions.calendar import QUARTERS
+from firmtrail.functions.parsing import BIGINT, INT
 from firmtrail.functions.text import first_label, is_filled, literal, one_of
 
 # The publishers' labels for records that name a natural person or fall outside the country.
 NATURAL_PERSON_FORM = "Füüsilisest isikust ettevõtja"
 EXCLUDED_TAXPAYER_TYPES = ("Self-employed person", "Non-resident")
 
-TAX_METRIC_TYPES = {
-    "state_taxes": "bigint",
-    "labour_taxes": "bigint",
-    "turnover": "bigint",
-    "employees": "int",
+TAX_METRIC_FORMATS = {
+    "state_taxes": BIGINT,
+    "labour_taxes": BIGINT,
+    "turnover": BIGINT,
+    "employees": INT,
 }
-TAX_METRICS = tuple(TAX_METRIC_TYPES)
-TAX_FIGURE_TYPES = {
-    f"{metric}_q{quarter}": data_type
-    for metric, data_type in TAX_METRIC_TYPES.items()
+TAX_METRICS = tuple(TAX_METRIC_FORMATS)
+TAX_FIGURES = {
+    f"{metric}_q{quarter}": written_as
+    for metric, written_as in TAX_METRIC_FORMATS.items()
     for quarter in QUARTERS
 }
 
@@ -80,7 +81,7 @@ TAX = Family(
         "county_text",
         "activity_name",
         "tax_year",
-        *TAX_FIGURE_TYPES,
+        *TAX_FIGURES,
     ),
     warn_days=100,
     error_days=120,

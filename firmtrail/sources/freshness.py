@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from firmtrail.functions.calendar import age_in_days
-from firmtrail.functions.parsing import utc_time
+from firmtrail.functions.parsing import UTC_TIME
 from firmtrail.functions.text import all_known, first_label, literal
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.sources.families import TAX, Family, family_setting
@@ -21,15 +21,15 @@ def source_freshness(manifest: DataFrame, check_log: DataFrame, now: datetime) -
     A high `check_age_days` means that our own schedule has stalled, a high `content_age_days` that
     the publisher has. The worse one decides `freshness`; an unknown age or family is an error.
     """
-    retrieved = utc_time("retrieved_at_utc")
+    retrieved = UTC_TIME.parse("retrieved_at_utc")
     contacts = union_all(
         [
             manifest.selectExpr(
                 "source_name",
                 f"{retrieved} AS checked",
-                f"coalesce({utc_time('last_modified_utc')}, {retrieved}) AS content",
+                f"coalesce({UTC_TIME.parse('last_modified_utc')}, {retrieved}) AS content",
             ),
-            check_log.selectExpr("source_name", f"{utc_time('checked_at_utc')} AS checked"),
+            check_log.selectExpr("source_name", f"{UTC_TIME.parse('checked_at_utc')} AS checked"),
         ]
     )
     newest = aggregate(

@@ -38,12 +38,23 @@ LOG_SCHEMA = (
 
 
 class Lake:
-    """The lake under one folder. `earlier_log` lists conversions made before it was first used."""
+    """The lake under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, earlier_log: DataFrame | None = None):
+    `earlier_log` lists conversions made before it was first used. `header_names` maps the headers of
+    publishers who word them differently, or have renamed one, to our field names.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        earlier_log: DataFrame | None = None,
+        header_names: Mapping[str, str] | None = None,
+    ):
         self._spark = spark
         self._tables = TableGroup(spark, root)
         self._earlier_log = earlier_log
+        self._header_names = dict(header_names or {})
 
     def rows(self, family: Family, extra_columns: Sequence[str] = ()) -> DataFrame:
         """All snapshots of a family as one table, with columns matched by name.
@@ -105,7 +116,8 @@ class Lake:
             # The path range reaches the scan, which then skips the other families' bytes.
             first, last = map(literal, found[family.name])
             files = stored_files.where(f"local_path BETWEEN {first} AND {last}")
-            kept = _store_rows(change, family, raw_files.stored_records(audit, files, family))
+            records = raw_files.stored_records(audit, files, family, self._header_names)
+            kept = _store_rows(change, family, records)
             readable = audit.where(f"file_status = 'ok' AND family = '{family.name}'")
             return _log_entries(change, family, readable, kept)
 
@@ -132,7 +144,7 @@ class Lake:
         if not force:
             files = files.join(_up_to_date(log), list(SNAPSHOT_KEY), "left_anti")
         checked = large_files.check_files(files, family, range_bytes)
-        kept = _store_rows(change, family, checked.records(family))
+        kept = _store_rows(change, family, checked.records(family, self._header_names))
 
         file_key = [*SNAPSHOT_KEY, "file_number"]
         kept_per_file = aggregate(kept, file_key, "count(*) AS n_kept")

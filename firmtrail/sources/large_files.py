@@ -18,8 +18,7 @@ import codecs
 import re
 import shutil
 import uuid
-import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -55,11 +54,11 @@ class CheckedFiles:
         return aggregate(
             self.ranges,
             [*FILE_COLUMNS, "file_number", "file_status", "is_snapshot_whole"],
-            "first(header) AS header",
+            "min_by(header, offset) AS header",
             "sum(n_records) AS n_records",
         )
 
-    def records(self, family: Family) -> DataFrame:
+    def records(self, family: Family, header_names: Mapping[str, str]) -> DataFrame:
         """The records of the snapshots whose files are all sound, before the privacy filter.
 
         `file_row` numbers them within `file_number`, and `source_row` through the whole snapshot.
@@ -67,7 +66,7 @@ class CheckedFiles:
         carried = [*SNAPSHOT_KEY, "retrieved_at", "file_number", "file_offset", "snapshot_offset"]
         readable = self.ranges.where("is_snapshot_whole AND n_records > 0")
         spread = readable.repartitionByRange(self.n_tasks, "file_uri", "start")
-        return read_records(spread, _read_range, carried, family.fields).selectExpr(
+        return read_records(spread, _read_range, carried, family.fields, header_names).selectExpr(
             "* EXCEPT (record_number, file_offset, snapshot_offset)",
             "file_offset + record_number AS file_row",
             "snapshot_offset + record_number AS source_row",
@@ -172,43 +171,45 @@ def _inflate_if_large(folder: str, range_bytes: int, file: File) -> File:
     if not file["is_archive"]:
         return {}
     try:
-        with _open(file["text_uri"]) as source, zipfile.ZipFile(source) as archive:
-            member = delimited.only_member(archive)
-            if member.file_size <= range_bytes:
-                return {"text_bytes": member.file_size}
+        with _open(file["text_uri"]) as source, delimited.open_member(source) as (text, size):
+            if size <= range_bytes:
+                return {"text_bytes": size}
             target = f"{folder}/{uuid.uuid4().hex}.csv"
             file_system, path = arrow_file_system(target)
-            with archive.open(member) as text, file_system.open_output_stream(path) as copy:
+            with file_system.open_output_stream(path) as copy:
                 shutil.copyfileobj(text, copy, delimited.BLOCK_BYTES)
-    except delimited.ARCHIVE_ERRORS:
+    except delimited.BadArchiveError:
+        # As a single range, the archive is opened again and then reported.
         return {"text_bytes": 0}
-    return {"text_uri": target, "text_bytes": member.file_size, "is_archive": False}
+    return {"text_uri": target, "text_bytes": size, "is_archive": False}
 
 
 def _check_range(piece: File) -> File:
-    size, step, delimiter = piece["text_bytes"], piece["range_bytes"], piece["delimiter"]
-    with _open(piece["text_uri"]) as file:
-        if size <= step:
-            return {"start": 0, "end": size} | delimited.inspect(file, piece["is_archive"], delimiter)
+    if piece["text_bytes"] <= piece["range_bytes"]:
+        bounds = {"start": 0, "end": piece["text_bytes"]}
+    else:
         try:
-            head = file.read_at(SAMPLE_BYTES, 0).removeprefix(codecs.BOM_UTF8)
-            header = delimited.first_record(delimited.whole_records(head, delimiter), delimiter)
+            bounds = _guess_bounds(piece)
         except delimited.BadCsvError:
-            header = None
-        if not header:
             return {"file_status": "bad_csv"}
+    return bounds | delimited.inspect(_read_range(piece | bounds))
+
+
+def _guess_bounds(piece: File) -> File:
+    """Where a range's records start and end. Without a start, the range before it reads on."""
+    size, step, delimiter = piece["text_bytes"], piece["range_bytes"], piece["delimiter"]
+    with _open(piece["text_uri"]) as file:
+        head = file.read_at(SAMPLE_BYTES, 0).removeprefix(codecs.BOM_UTF8)
+        header = delimited.first_record(delimited.whole_records(head, delimiter), delimiter)
+        if not header:
+            raise delimited.BadCsvError("The header does not end within the sample.")
         guesses = (
             _guess_record_start(file, offset, min(step, SAMPLE_BYTES), delimiter, header)
             for offset in range(piece["offset"], size, step)
         )
         start = next(guesses)
-        if start is None:
-            # The range before this one reads on to the next guess.
-            return {"file_status": "ok", "header": header, "n_records": 0}
-        end = next(filter(None, guesses), size)
-        text = file.get_stream(start, end - start)
-        verdict = delimited.inspect(text, False, delimiter, header if start else None)
-        return {"start": start, "end": end} | verdict
+        end = None if start is None else next(filter(None, guesses), size)
+    return {"start": start, "end": end, "header": header}
 
 
 def _guess_record_start(
@@ -229,10 +230,10 @@ def _guess_record_start(
 
 
 def _read_range(piece: File) -> Iterator[pa.Table]:
-    start = piece["start"]
+    start, is_zip = piece["start"], piece["is_archive"]
+    if start is None:
+        return
     with _open(piece["text_uri"]) as file:
-        if piece["is_archive"]:
-            text = delimited.open_text(file, is_archive=True)
-        else:
-            text = file.get_stream(start, piece["end"] - start)
-        yield from delimited.read_tables(text, piece["delimiter"], piece["header"] if start else None)
+        part = file if is_zip else file.get_stream(start, piece["end"] - start)
+        header = piece["header"] if start else None
+        yield from delimited.read_file(part, is_zip, piece["delimiter"], header)

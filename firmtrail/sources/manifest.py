@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firmtrail.functions.parsing import iso_date, plain_count, utc_time
+from firmtrail.functions.parsing import ISO_DATE, COUNT, UTC_TIME
 from firmtrail.functions.text import empty_to_null
 from firmtrail.operators.frames import union_all
-from firmtrail.operators.quarantine import optional, rejected_rows, required
+from firmtrail.operators.quarantine import FieldRule, optional, rejected_rows
 from firmtrail.sources.tables import SNAPSHOT_KEY
 
 # Stored files lie at raw/<source_name>/<snapshot_id>/<file name>.
@@ -15,16 +15,16 @@ SNAPSHOT_ID_IN_PATH = empty_to_null("split_part(local_path, '/', 3)")
 ROW_COUNTS = ("rows_total", "rows_kept", "rows_dropped")
 
 MANIFEST_RULES = (
-    required("local_path", SNAPSHOT_ID_IN_PATH),
-    required("retrieved_at_utc", utc_time("retrieved_at_utc")),
-    optional("last_modified_utc", utc_time("last_modified_utc")),
-    optional("cutoff_date", iso_date("cutoff_date")),
-    required("size_bytes", plain_count("size_bytes")),
-    optional("content_length", plain_count("content_length")),
+    FieldRule("local_path", part=SNAPSHOT_ID_IN_PATH),
+    FieldRule("retrieved_at_utc", UTC_TIME),
+    optional("last_modified_utc", UTC_TIME),
+    optional("cutoff_date", ISO_DATE),
+    FieldRule("size_bytes", COUNT),
+    optional("content_length", COUNT),
 )
 CONVERSION_LOG_RULES = (
-    *(required(count, plain_count(count)) for count in ROW_COUNTS),
-    required("converted_at_utc", utc_time("converted_at_utc")),
+    *(FieldRule(count, COUNT) for count in ROW_COUNTS),
+    FieldRule("converted_at_utc", UTC_TIME),
 )
 
 
@@ -35,17 +35,17 @@ def typed_manifest(manifest: DataFrame) -> DataFrame:
         "source_name",
         "url",
         f"{SNAPSHOT_ID_IN_PATH} AS snapshot_id",
-        f"{utc_time('retrieved_at_utc')} AS retrieved_at",
-        f"{utc_time('last_modified_utc')} AS publisher_last_modified_at",
-        f"{iso_date('cutoff_date')} AS cutoff_date",
-        f"{plain_count('size_bytes')} AS size_bytes",
+        f"{UTC_TIME.parse('retrieved_at_utc')} AS retrieved_at",
+        f"{UTC_TIME.parse('last_modified_utc')} AS publisher_last_modified_at",
+        f"{ISO_DATE.parse('cutoff_date')} AS cutoff_date",
+        f"{COUNT.parse('size_bytes')} AS size_bytes",
         "sha256",
     )
 
 
 def typed_row_counts() -> list[str]:
     """The conversion log's three counts as numbers."""
-    return [f"{plain_count(count)} AS {count}" for count in ROW_COUNTS]
+    return [f"{COUNT.parse(count)} AS {count}" for count in ROW_COUNTS]
 
 
 def snapshot_catalogue(manifest: DataFrame, conversion_log: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def snapshot_catalogue(manifest: DataFrame, conversion_log: DataFrame) -> DataFr
     conversions = conversion_log.selectExpr(
         *same_content,
         *typed_row_counts(),
-        f"{utc_time('converted_at_utc')} AS converted_at",
+        f"{UTC_TIME.parse('converted_at_utc')} AS converted_at",
         "true AS is_converted",
     )
     snapshots = typed_manifest(manifest)

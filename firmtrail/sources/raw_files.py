@@ -7,7 +7,7 @@ have to be parsed are first spread evenly over the tasks, whatever source they b
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,12 +87,14 @@ def audit_files(entries: DataFrame, stored_files: DataFrame) -> DataFrame:
     )
 
 
-def stored_records(audited: DataFrame, stored_files: DataFrame, family: Family) -> DataFrame:
+def stored_records(
+    audited: DataFrame, stored_files: DataFrame, family: Family, header_names: Mapping[str, str]
+) -> DataFrame:
     """The records of a family's 'ok' files as text with lineage, before the privacy filter."""
     of_file = [column for column in LINEAGE if column != "source_row"]
     readable = audited.where(f"file_status = 'ok' AND family = '{family.name}'")
     files = _with_content(readable.withColumnRenamed("sha256", "file_sha256"), stored_files, *of_file)
-    records = read_records(files, _read, of_file, family.fields)
+    records = read_records(files, _read, of_file, family.fields, header_names)
     return records.withColumnRenamed("record_number", "source_row")
 
 
@@ -109,11 +111,8 @@ def _with_content(entries: DataFrame, stored_files: DataFrame, *columns: str) ->
 
 
 def _inspect(file: File) -> File:
-    if not file["is_intact"]:
-        return {"file_status": "damaged"}
-    return delimited.inspect(io.BytesIO(file["content"]), file["is_archive"], file["delimiter"])
+    return delimited.inspect(_read(file)) if file["is_intact"] else {"file_status": "damaged"}
 
 
 def _read(file: File) -> Iterator[pa.Table]:
-    text = delimited.open_text(io.BytesIO(file["content"]), file["is_archive"])
-    return delimited.read_tables(text, file["delimiter"])
+    return delimited.read_file(io.BytesIO(file["content"]), file["is_archive"], file["delimiter"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 from urllib.parse import quote
 
@@ -47,11 +47,13 @@ def read_records(
     read: Callable[[File], Iterable[pa.Table]],
     carried: Sequence[str],
     fields: Sequence[str],
+    header_names: Mapping[str, str],
 ) -> DataFrame:
     """One row per record of each file, streamed so that memory does not grow with the file.
 
     A row has the file's `carried` columns, `record_number` from 1, and the `fields`, matched by
     header name and null where the file lacks one. Any other columns go to the map `extra_fields`.
+    `header_names` translates the names that a publisher words differently into field names.
     """
     record_schema = f"record_number bigint, {text_columns(*fields)}, extra_fields map<string,string>"
     schema = _with_columns(files, carried, record_schema)
@@ -59,7 +61,7 @@ def read_records(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for records in _gathered(_numbered_records(batch, read, fields)):
+            for records in _gathered(_numbered_records(batch, read, fields, header_names)):
                 owner, *columns = records.columns
                 of_file = batch.select(carried).take(owner)
                 yield pa.RecordBatch.from_arrays([*of_file.columns, *columns], names)
@@ -77,7 +79,10 @@ def _with_columns(files: DataFrame, carried: Sequence[str], added: str) -> Struc
 
 
 def _numbered_records(
-    files: pa.RecordBatch, read: Callable[[File], Iterable[pa.Table]], fields: Sequence[str]
+    files: pa.RecordBatch,
+    read: Callable[[File], Iterable[pa.Table]],
+    fields: Sequence[str],
+    header_names: Mapping[str, str],
 ) -> Iterator[pa.Table]:
     """The files' records in one layout, each led by its file's position in the batch."""
     names = ["owner", "record_number", *fields, "extra_fields"]
@@ -85,7 +90,8 @@ def _numbered_records(
         n_read = 0
         for table in read(file):
             size = table.num_rows
-            columns = dict(zip(table.column_names, table.columns, strict=True))
+            header = (header_names.get(name, name) for name in table.column_names)
+            columns = dict(zip(header, table.columns, strict=True))
             lacking = pa.nulls(size, pa.string())
             known = [columns.pop(field, lacking) for field in fields]
             owner, numbers = np.full(size, position), np.arange(n_read + 1, n_read + size + 1)

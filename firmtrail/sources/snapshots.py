@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.functions.measures import only_if
-from firmtrail.functions.parsing import compact_date, utc_text
+from firmtrail.functions.parsing import COMPACT_DATE, utc_text
 from firmtrail.functions.text import captured, first_label
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.joins import lookup
@@ -112,7 +112,7 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
         f"{file_name} AS file_name",
         "convert_timezone('UTC', modificationTime) AS retrieved_at",
         "cast(NULL AS timestamp_ntz) AS last_modified_at",
-        f"{compact_date(captured(file_name, '_until_([0-9]{8})'))} AS cutoff_date",
+        f"{COMPACT_DATE.parse(captured(file_name, '_until_([0-9]{8})'))} AS cutoff_date",
         "bigint(NULL) AS content_length",
         "content",
     )

@@ -69,7 +69,19 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the named table from Parquet or, if the path ends in '.csv', from CSV with a header.
+
+    CSV suits the all-text tables that people edit or other tools keep, such as the sector list.
+    """
+    if not path.lower().endswith(".csv"):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.csv(path, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    columns = (column.split() for column in SCHEMAS[name].split(", "))
+    return rows.selectExpr(*(f"cast({column} AS {kind}) AS {column}" for column, kind in columns))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from firmtrail.functions.measures import sum_if
-from firmtrail.functions.parsing import plain_count, utc_time
+from firmtrail.functions.parsing import COUNT, UTC_TIME
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.latest import latest_per_key
 from firmtrail.storage.tables import Change
@@ -33,8 +33,8 @@ class CheckActivityStream(StreamingTable):
             "unhex(sha2(to_json(struct(*)), 256)) AS row_hash",
             "source_name",
             "check_result",
-            f"{plain_count('size_bytes')} AS size_bytes",
-            f"{utc_time('checked_at_utc')} AS checked_at",
+            f"{COUNT.parse('size_bytes')} AS size_bytes",
+            f"{UTC_TIME.parse('checked_at_utc')} AS checked_at",
         )
         return aggregate(
             checks.where("checked_at IS NOT NULL").dropDuplicates(["row_hash"]),

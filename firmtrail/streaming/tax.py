@@ -23,7 +23,7 @@ class LatestQuartersStream(StreamingTable):
     def result(self) -> DataFrame:
         """The latest value of every published taxpayer-quarter."""
         years = self.tables.current().read("latest_years")
-        return tax.quarters_latest(years, releases=years)
+        return tax.published_quarters(years, release_sets=years)
 
     def _apply(self, batch: DataFrame, change: Change) -> None:
         years = tax.latest_years(TAX_YEARS.typed(batch), known=change.base.get("latest_years"))
