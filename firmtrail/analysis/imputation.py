@@ -22,6 +22,13 @@ MIN_COMPANIES_PER_FEATURE = 2
 UNITS_PER_NAT = 1_000_000
 NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
+# Aggregates over the predictions: held-out accuracy beside that of the baseline.
+ACCURACY_MEASURES = {
+    "n_held_out": "count(actual_section_code)",
+    "accuracy": share("predicted_section_code = actual_section_code"),
+    "baseline_accuracy": share("baseline_section_code = actual_section_code"),
+}
+
 
 def impute_sectors(dimension: DataFrame) -> DataFrame:
     """Predict for the companies without a sector ('impute') and for the held-out ones ('test').
@@ -62,15 +69,6 @@ def impute_sectors(dimension: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_measures() -> dict[str, str]:
-    """Aggregates over `impute_sectors`: held-out accuracy beside that of the baseline."""
-    return {
-        "n_held_out": "count(actual_section_code)",
-        "accuracy": share("predicted_section_code = actual_section_code"),
-        "baseline_accuracy": share("baseline_section_code = actual_section_code"),
-    }
-
-
 def _examples(dimension: DataFrame) -> DataFrame:
     # Only both conversions make 'ß' and 'SS' equal. Spark drops one if nothing stands between.
     folded = "upper(concat_ws('', lower(company_name)))"

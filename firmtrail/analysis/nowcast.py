@@ -42,14 +42,13 @@ def revenue_nowcast(quarters: DataFrame, fundamentals: DataFrame, lines: DataFra
         "max_by(section_code, quarter) AS section_code",
         f"{over_whole_year('sum', 'turnover')} AS tax_turnover_4q",
     ).where("tax_turnover_4q > 0")
-    reported = fundamentals.where("revenue IS NOT NULL").withColumnRenamed("fiscal_year", "tax_year")
-    # At most one row per listed sector, one for the unknown sector and one overall.
-    fits = materialize(
-        lines.selectExpr(
-            "section_code",
-            "struct(coalesce(section_code, 'all') AS model_scope, n_training, slope, intercept) AS fit",
-        )
+    reported = fundamentals.where("revenue IS NOT NULL").withColumnRenamed(
+        "fiscal_year", "tax_year"
     )
+    scope = "coalesce(section_code, 'all') AS model_scope"
+    fit = f"struct({scope}, n_training, slope, intercept) AS fit"
+    # At most one row per listed sector, one for the unknown sector and one overall.
+    fits = materialize(lines.selectExpr("section_code", fit))
     overall = fits.where("section_code IS NULL").select("fit").scalar()
     return (
         years.join(reported, list(YEAR_KEY), "left_anti")

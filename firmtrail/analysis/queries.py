@@ -17,11 +17,12 @@ from firmtrail.analysis import (
     reversions,
     sketches,
 )
+from firmtrail.operators.frames import measure, named
 from firmtrail.operators.scd2 import versions_as_of
 from firmtrail.plans.models import Models
 from firmtrail.sources.snapshots import SnapshotStore
 from firmtrail.sources.tables import read_table, read_tables
-from firmtrail.storage.scratch import materialize_and_measure, scratch_folder
+from firmtrail.storage.scratch import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -130,16 +131,14 @@ def revenue_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted sector for each company without one; held-out accuracy goes to the log."""
-    predictions = imputation.impute_sectors(Models.in_folder(spark, data_dir).company_dimension)
-    predictions, scores = materialize_and_measure(predictions, **imputation.accuracy_measures())
-    logger.info(
-        "Held-out accuracy %(accuracy)s, baseline %(baseline_accuracy)s, on %(n_held_out)d rows", scores
-    )
+    dimension = Models.in_folder(spark, data_dir).company_dimension
+    predictions = materialize(imputation.impute_sectors(dimension))
+    scores = measure(predictions, **imputation.ACCURACY_MEASURES)
+    logger.info("On %d held-out companies the accuracy is %s; the baseline's is %s", *scores)
     return predictions.drop("baseline_section_code")
 
 
 def sector_imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: the sector model's held-out accuracy, beside always guessing the commonest sector."""
+    """One row: the sector model's held-out accuracy, beside that of the commonest sector."""
     predictions = imputation.impute_sectors(Models.in_folder(spark, data_dir).company_dimension)
-    measures = imputation.accuracy_measures()
-    return predictions.selectExpr(*(f"{measure} AS {name}" for name, measure in measures.items()))
+    return predictions.selectExpr(*named(imputation.ACCURACY_MEASURES))

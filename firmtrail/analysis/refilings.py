@@ -57,6 +57,8 @@ def filled_report_chains(reports: DataFrame, elements: DataFrame) -> DataFrame:
     )
 
 
-def _flag_ids_with_elements(rows: DataFrame, elements: DataFrame, column: str, flag: str) -> DataFrame:
-    holders = elements.select("report_id").distinct().selectExpr(f"report_id AS {column}", "true AS _has")
+def _flag_ids_with_elements(
+    rows: DataFrame, elements: DataFrame, column: str, flag: str
+) -> DataFrame:
+    holders = elements.selectExpr(f"report_id AS {column}", "true AS _has").distinct()
     return lookup(rows, holders, [column]).selectExpr("* EXCEPT (_has)", f"_has IS TRUE AS {flag}")

@@ -78,7 +78,12 @@ def sector_moves(attributes: DataFrame) -> DataFrame:
     )
     return aggregate(
         changed_values(placed, ["registry_code"], "release_date", ["section", "region"]),
-        ["release_date", "attribute AS dimension", "previous_value AS from_value", "value AS to_value"],
+        [
+            "release_date",
+            "attribute AS dimension",
+            "previous_value AS from_value",
+            "value AS to_value",
+        ],
         "count(*) AS n_companies",
     )
 
@@ -117,12 +122,14 @@ def _panel_measures(panel: DataFrame, by: list[str]) -> DataFrame:
             f"{matched_count(metric, year_ago)} AS {metric}_n_matched",
             *matched_sums(metric, year_ago, metric + "_matched_{}"),
         ]
-    groups = {metric: {name: f"{metric}_{name}" for name in PANEL_MEASURES} for metric in GROWTH_METRICS}
+    groups = {
+        metric: {name: f"{metric}_{name}" for name in PANEL_MEASURES} for metric in GROWTH_METRICS
+    }
     return unpivot_groups(aggregate(panel, by, *measures), by, "metric", groups)
 
 
 def _known_quarters(tax_years: DataFrame) -> DataFrame:
-    """Company-quarters beside their year-ago values, once per span in which neither was re-released.
+    """Company-quarters beside their year-ago values, once per span without news of either.
 
     A wide row is news for two comparisons: as `now` for its own year, as `before` for the next.
     """
@@ -137,7 +144,8 @@ def _known_quarters(tax_years: DataFrame) -> DataFrame:
     in_order = "PARTITION BY registry_code, year ORDER BY known_from, tax_year"
 
     def latest(condition: str) -> str:
-        return f"last({only_if('figures', condition)}, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+        so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+        return f"last({only_if('figures', condition)}, true) OVER ({so_far})"
 
     states = news.selectExpr(
         "year",

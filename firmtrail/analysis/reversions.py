@@ -23,7 +23,9 @@ def content_reversions(check_log: DataFrame, manifest: DataFrame) -> DataFrame:
         "sha256 AS served_sha256",
         "local_path AS served_path",
     ).distinct()
-    stored = latest_per_key(typed_manifest(manifest), ["source_name", "retrieved_at"], ["local_path"])
+    stored = latest_per_key(
+        typed_manifest(manifest), ["source_name", "retrieved_at"], ["local_path"]
+    )
     compared = asof_join(
         checks,
         stored.selectExpr("source_name", "retrieved_at", "sha256", "local_path AS believed_path"),

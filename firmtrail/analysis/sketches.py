@@ -44,7 +44,10 @@ def reporting_companies(quarters: DataFrame) -> DataFrame:
         quarters.where("has_any_value"),
         ["tax_year", "section_code"],
         "count(*) AS n_company_quarters",
-        *(f"hll_sketch_agg({code}, {DISTINCT_PRECISION}) AS {name}" for name, code in counted.items()),
+        *(
+            f"hll_sketch_agg({code}, {DISTINCT_PRECISION}) AS {name}"
+            for name, code in counted.items()
+        ),
     )
     merged = [
         *sums("n_company_quarters"),

@@ -4,8 +4,9 @@ select distinct on (r.registry_code, fiscal_year, match_mode)
        r.registry_code, fiscal_year, match_mode, period_end, release_date,
        (release_date - period_end)::integer as lag_days, section_code, region_group
 from (
-    select *, unnest(['forward_strict', 'forward_inclusive', 'backward_strict', 'backward_inclusive'])
-              as match_mode
+    select *,
+           unnest(['forward_strict', 'forward_inclusive', 'backward_strict', 'backward_inclusive'])
+               as match_mode
     from reports_latest
 ) r
 left join release_attributes a on a.registry_code = r.registry_code and case match_mode

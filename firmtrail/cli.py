@@ -19,11 +19,10 @@ from firmtrail.jobs.warehouse import SERVED_LAYERS, table_sizes
 from firmtrail.reporting import Report, report
 from firmtrail.session import get_session
 from firmtrail.sources.discovery import discover_links
-from firmtrail.sources.families import FAMILIES, Family
+from firmtrail.sources.families import FAMILY_BY_NAME, Family
 from firmtrail.sources.snapshots import read_landed_files
 from firmtrail.sources.tables import read_table_at, read_tables
 
-FAMILY_NAMES = {family.name: family for family in FAMILIES}
 ROWS_SHOWN = 50
 
 ARGUMENTS = {
@@ -32,7 +31,7 @@ ARGUMENTS = {
     "--header-names": {"type": Path, "help": "JSON file that maps publishers' headers to fields"},
     "--downloads": {"required": True, "help": "Parquet table, or folder of <source>/<file>"},
     "--sections": {"required": True, "help": "the sector list, as Parquet or CSV"},
-    "--family": {"action": "append", "choices": FAMILY_NAMES, "help": "only this family"},
+    "--family": {"action": "append", "choices": FAMILY_BY_NAME, "help": "only this family"},
     "--source": {"action": "append", "help": "only this source"},
     "--years": {"nargs": "+", "type": int, "help": "only these fiscal years' element files"},
     "--force": {"action": "store_true", "help": "convert finished snapshots again"},
@@ -40,10 +39,11 @@ ARGUMENTS = {
     "--keep-going": {"action": "store_true", "help": "go on after an incomplete download"},
     "--take-over": {"action": "store_true", "help": "start although a killed run holds the lease"},
     "--despite-checks": {"action": "store_true", "help": "serve a build that failed its checks"},
+    "--keep": {"type": int, "default": 2, "help": "how many versions stay readable"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--out": {"help": "new folder to write the result to, as Parquet"},
     "pages": {"help": "Parquet table of fetched publisher pages"},
-    "family": {"choices": FAMILY_NAMES},
+    "family": {"choices": FAMILY_BY_NAME},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS},
     "folder": {},
@@ -59,7 +59,7 @@ def discover(spark: SparkSession, args: Namespace) -> bool:
 def register(spark: SparkSession, args: Namespace) -> bool:
     """Store new file versions and log every download."""
     done = _workspace(spark, args).register(_downloads(spark, args), _families(args))
-    return _show(Report(done.attempts.groupBy("outcome").count(), done.n_incomplete))
+    return _show(Report(done.rows.groupBy("outcome").count(), done.n_failures))
 
 
 def verify(spark: SparkSession, args: Namespace) -> bool:
@@ -76,8 +76,8 @@ def convert(spark: SparkSession, args: Namespace) -> bool:
 
 def convert_folder(spark: SparkSession, args: Namespace) -> bool:
     """Convert files too large for the store, from <folder>/<source>/<snapshot>/<file>."""
-    lake = _workspace(spark, args).lake
-    return _show_skipped(lake.convert_folder(args.folder, FAMILY_NAMES[args.family], force=args.force))
+    lake, family = _workspace(spark, args).lake, FAMILY_BY_NAME[args.family]
+    return _show_skipped(lake.convert_folder(args.folder, family, force=args.force))
 
 
 def build(spark: SparkSession, args: Namespace) -> bool:
@@ -90,7 +90,7 @@ def build(spark: SparkSession, args: Namespace) -> bool:
 def publish(spark: SparkSession, args: Namespace) -> bool:
     """Switch readers to the marts of the newest build."""
     served = _workspace(spark, args).publish(args.despite_checks)
-    return _show(Report(table_sizes(served, SERVED_LAYERS), 0))
+    return _show(Report(table_sizes(served, SERVED_LAYERS)))
 
 
 def freshness(spark: SparkSession, args: Namespace) -> bool:
@@ -115,6 +115,13 @@ def rebuild(spark: SparkSession, args: Namespace) -> bool:
     return _show_status(_workspace(spark, args).rebuild(_sections(spark, args), args.take_over))
 
 
+def unused(spark: SparkSession, args: Namespace) -> bool:
+    """List the folders of old versions and stopped attempts, which may be deleted."""
+    for folder in _workspace(spark, args).unused_folders(args.keep):
+        print(folder)
+    return True
+
+
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from the Parquet files that land in a folder."""
     follower = STREAMS[args.stream](spark, args.root)
@@ -124,7 +131,7 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
 
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run one query on the input tables in a folder."""
-    return _show(Report(QUERIES[args.query](spark, args.folder), 0), args.out)
+    return _show(Report(QUERIES[args.query](spark, args.folder)), args.out)
 
 
 WORKSPACE = ("--root", "--earlier", "--header-names")
@@ -139,6 +146,7 @@ COMMANDS = {
     freshness: WORKSPACE,
     run: (*WORKSPACE, "--downloads", "--sections", "--family", "--keep-going", "--take-over"),
     rebuild: (*WORKSPACE, "--sections", "--take-over"),
+    unused: (*WORKSPACE, "--keep"),
     stream: ("--root", "stream", "folder", "--interval"),
     query: ("query", "folder", "--out"),
 }
@@ -176,7 +184,7 @@ def _sections(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _families(args: Namespace) -> list[Family] | None:
-    return [FAMILY_NAMES[name] for name in args.family] if args.family else None
+    return [FAMILY_BY_NAME[name] for name in args.family] if args.family else None
 
 
 def _show(result: Report, out: str | None = None) -> bool:

@@ -14,7 +14,7 @@ from firmtrail.functions.text import full_match
 
 @dataclass(frozen=True)
 class Format:
-    """A way to write values of `data_type`. `castable` rewrites a text `{0}` as Spark expects it."""
+    """A way to write values of `data_type`. `castable` rewrites a text `{0}` for Spark's cast."""
 
     pattern: str
     data_type: str
@@ -57,7 +57,9 @@ def _dates(layout: str, zero: str = "0") -> str:
         ("31", f"{zero}[13578]|1[02]", year),
         ("29", f"{zero}2", leap_year),
     ]
-    choices = (layout.format(d=f"(?:{d})", m=f"(?:{m})", y=f"(?:{y})") for d, m, y in days_months_years)
+    choices = (
+        layout.format(d=f"(?:{d})", m=f"(?:{m})", y=f"(?:{y})") for d, m, y in days_months_years
+    )
     return f"(?:{'|'.join(choices)})"
 
 
@@ -71,14 +73,16 @@ ISO_DATE = Format(_dates("{y}-{m}-{d}"), "date")
 DOTTED_DATE = Format(
     _dates(r"{d}\.{m}\.{y}", zero="0?"),
     "date",
-    "concat(substring_index({0}, '.', -1), '-', substring_index(substring_index({0}, '.', 2), '.', -1),"
-    " '-', substring_index({0}, '.', 1))",
+    "concat_ws('-', substring_index({0}, '.', -1),"
+    " substring_index(substring_index({0}, '.', 2), '.', -1), substring_index({0}, '.', 1))",
 )
 COMPACT_DATE = Format(
     _dates("{d}{m}{y}"), "date", "concat(right({0}, 4), '-', substr({0}, 3, 2), '-', left({0}, 2))"
 )
 UTC_TIME = Format(
-    ISO_DATE.pattern + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z", "timestamp_ntz", "left({0}, 19)"
+    ISO_DATE.pattern + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z",
+    "timestamp_ntz",
+    "left({0}, 19)",
 )
 
 

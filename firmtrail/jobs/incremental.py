@@ -7,19 +7,20 @@ therefore needs a full build, or the streams, which keep enough state to correct
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.functions.calendar import date_literal
 from firmtrail.functions.text import first_label, listed
-from firmtrail.operators.frames import union_all
+from firmtrail.operators.frames import measure, union_all
 from firmtrail.plans import register, tax
 from firmtrail.sources.families import TAX_METRICS
 from firmtrail.storage.tables import TableGroup
 
 
-class IncrementalTable:
+class IncrementalTable(ABC):
     """A table under `root` that is brought forward by the typed rows of later dates."""
 
     name: str
@@ -34,22 +35,27 @@ class IncrementalTable:
 
     def update(self, rows: DataFrame) -> DataFrame:
         """Take in the rows that are newer than the table, all or nothing, and return the table."""
-        change = self._tables.change()
+        change, day = self._tables.change(), self.date_column
         if through := change.base.notes.get("complete_through"):
-            rows = rows.where(f"{self.date_column} > DATE '{through}'")
-        first, last = rows.selectExpr(f"min({self.date_column})", f"max({self.date_column})").first()
+            rows = rows.where(f"{day} > DATE '{through}'")
+        first, last = measure(rows, first=f"min({day})", last=f"max({day})")
         if through and first is None:
             return self.read()
-        updated = self._merge(change.base.read(self.name), rows, first) if through else self._start(rows)
+        if through:
+            updated = self._merge(change.base.read(self.name), rows, first)
+        else:
+            updated = self._start(rows)
         stored = change.replace(self.name, updated)
         change.commit(complete_through=last and last.isoformat())
         return stored
 
+    @abstractmethod
     def _start(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The table that the very first rows give."""
 
+    @abstractmethod
     def _merge(self, stored: DataFrame, rows: DataFrame, first_date: date) -> DataFrame:
-        raise NotImplementedError
+        """The stored table with later rows, which begin on `first_date`, merged in."""
 
 
 class CompanyHistoryTable(IncrementalTable):
@@ -100,7 +106,8 @@ class LatestQuartersTable(IncrementalTable):
             },
             otherwise="revised",
         )
-        both = side(stored, "old").join(side(self._start(rows), "new"), list(tax.QUARTER_KEY), "full")
+        old, new = side(stored, "old"), side(self._start(rows), "new")
+        both = old.join(new, list(tax.QUARTER_KEY), "full")
         merged = both.selectExpr(
             "coalesce(new, old) AS latest",
             "coalesce(old_releases, 0) + coalesce(new_releases, 0) AS n_releases_seen",

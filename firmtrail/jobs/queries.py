@@ -1,7 +1,7 @@
 """Entry points for the jobs. Each takes a session and the folder of the input tables.
 
-They work in a new scratch folder and leave their input as it is. Pass `root` to keep the results and
-to go on from an earlier run.
+They work in a new scratch folder and leave their input as it is. Pass `root` to keep the results
+and to go on from an earlier run.
 """
 
 from __future__ import annotations
@@ -57,20 +57,26 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None)
     return sizes.selectExpr("* EXCEPT (n_columns)", f"{built.is_sound} AS is_published")
 
 
-def publish_serving_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def publish_serving_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Build, and serve the marts whatever the checks say; returns the size of each served table."""
     workspace = _workspace(spark, data_dir, root)
     warehouse.build(Models.in_folder(spark, data_dir), workspace.warehouse)
     return warehouse.table_sizes(workspace.publish(despite_checks=True), warehouse.SERVED_LAYERS)
 
 
-def history_incremental_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the newest register snapshot into the stored history, and say what it did to each row."""
+def history_incremental_merge(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Merge the newest register snapshot into the stored history, marking what it did to each."""
     table = CompanyHistoryTable(spark, root or scratch_folder(spark, "history"))
     return _update_with_newest(table, Models.in_folder(spark, data_dir).register_typed)
 
 
-def latest_quarters_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def latest_quarters_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Upsert the newest tax release into the stored latest values, and say what it did to each."""
     table = LatestQuartersTable(spark, root or scratch_folder(spark, "quarters"))
     return _update_with_newest(table, Models.in_folder(spark, data_dir).tax_years_typed)

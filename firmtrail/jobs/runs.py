@@ -23,7 +23,7 @@ from firmtrail.sources.freshness import source_freshness
 from firmtrail.sources.lake import Lake
 from firmtrail.sources.manifest import typed_row_counts
 from firmtrail.sources.raw_files import verify_store
-from firmtrail.sources.snapshots import Registration, SnapshotStore
+from firmtrail.sources.snapshots import SnapshotStore
 from firmtrail.storage.lease import writer_lease
 from firmtrail.storage.tables import TableGroup, Version
 
@@ -67,7 +67,7 @@ class Workspace:
         self.serving = TableGroup(spark, f"{root}/serving")
         self.status = TableGroup(spark, f"{root}/status")
 
-    def register(self, downloads: DataFrame, families: Collection[Family] | None = None) -> Registration:
+    def register(self, downloads: DataFrame, families: Collection[Family] | None = None) -> Report:
         """Store and log the downloads. With `families`, the others leave no trace."""
         chosen = downloads if families is None else downloads.where(belongs_to(families))
         return self.snapshots.register(chosen)
@@ -79,13 +79,19 @@ class Workspace:
 
     def convert(self, **options) -> int:
         """Convert the pending snapshots, with the options of `Lake.convert`; return how many."""
-        return self.lake.convert(self.snapshots.manifest(), self.snapshots.stored_files(), **options)
+        return self.lake.convert(
+            self.snapshots.manifest(), self.snapshots.stored_files(), **options
+        )
 
     def models(self, sections: DataFrame, strict: bool = False) -> Models:
         """The models over the lake as it is now."""
         log = self.lake.conversion_log()
         tables = {family.table: self.lake.rows(family) for family in FAMILIES}
-        tables |= {"sections": sections, "manifest": self.snapshots.manifest(), "conversion_log": log}
+        tables |= {
+            "sections": sections,
+            "manifest": self.snapshots.manifest(),
+            "conversion_log": log,
+        }
         # The lake no longer has the dropped records; only the log knows their number.
         dropped = log.where(belongs_to([REGISTER, TAX])).selectExpr(*typed_row_counts())
         return Models(tables.__getitem__, given={"privacy_counts": dropped}, strict=strict)
@@ -120,36 +126,48 @@ class Workspace:
         Unreadable files are skipped. `take_over` starts even though a killed run holds the lease.
         """
         with writer_lease(self.spark, self.root, take_over):
-            registration = self.register(downloads, families)
-            incomplete = registration.attempts.where("outcome = 'incomplete'")
-            failures = [_failures("register", incomplete, "url", "outcome")]
-            if registration.n_incomplete and not keep_going:
-                return self._finish(failures, None)
-            built = self._refresh(sections, failures, start_over=False)
-            stale = self.freshness(now).rows.where("freshness = 'error'")
-            failures.append(_failures("freshness", stale, "string(last_content)", "'stale'"))
-            return self._finish(failures, built)
+            attempts = self.register(downloads, families)
+            incomplete = attempts.rows.where("outcome = 'incomplete'")
+            refused = _failures("register", incomplete, "url", "outcome")
+            if attempts.n_failures and not keep_going:
+                return self._finish(None, [refused])
+            built, failures = self._refresh(sections, start_over=False)
+            in_error = self.freshness(now).rows.where("freshness = 'error'")
+            stale = _failures("freshness", in_error, "string(last_content)", "'stale'")
+            return self._finish(built, [refused, *failures, stale])
 
     def rebuild(self, sections: DataFrame, take_over: bool = False) -> RunStatus:
-        """Backfill: convert every stored file again, without regard to any earlier lake or table."""
+        """Backfill: convert every stored file again, whatever lake and tables there were before."""
         with writer_lease(self.spark, self.root, take_over):
-            failures: list[DataFrame] = []
-            return self._finish(failures, self._refresh(sections, failures, start_over=True))
-
-    def _refresh(self, sections: DataFrame, failures: list[DataFrame], start_over: bool) -> Build:
-        """Go from the store to the published marts, adding what goes wrong to `failures`."""
-        failures.append(_failures("verify", self.verify().rows, "local_path", "problem"))
+            return self._finish(*self._refresh(sections, start_over=True))
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders of old versions and of stopped attempts, which nothing reads any more."""
+        groups = [
+            self.snapshots.tables,
+            self.lake.tables,
+            self.warehouse,
+            self.serving,
+            self.status,
+        ]
+        return [folder for tables in groups for folder in tables.unused_folders(keep_versions)]
+
+    def _refresh(self, sections: DataFrame, start_over: bool) -> tuple[Build, list[DataFrame]]:
+        """Go from the store to the published marts; return the build and each step's failures."""
+        problems = self.verify().rows
         self.convert(start_over=start_over)
         skipped = self.lake.file_audit().where("file_status <> 'ok'")
-        failures.append(_failures("convert", skipped, "local_path", "file_status"))
         built = self.build(sections)
-        failed = built.checks().where("NOT passed").selectExpr("*", "string(NULL) AS source_name")
-        failures.append(_failures("check", failed, "check_name", "n_failed || ' failed'"))
         if built.is_sound:
             warehouse.publish(built, self.serving)
-        return built
+        failed = built.checks().where("NOT passed").selectExpr("*", "string(NULL) AS source_name")
+        return built, [
+            _failures("verify", problems, "local_path", "problem"),
+            _failures("convert", skipped, "local_path", "file_status"),
+            _failures("check", failed, "check_name", "n_failed || ' failed'"),
+        ]
 
-    def _finish(self, failures: list[DataFrame], built: Build | None) -> RunStatus:
+    def _finish(self, built: Build | None, failures: list[DataFrame]) -> RunStatus:
         stored = store_report(self.status, "failures", union_all(failures), "Failures in this run")
         return RunStatus(stored, built)
 

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
-from firmtrail.operators.frames import aggregate, observed, sums, union_all
+from firmtrail.operators.frames import union_all
 from firmtrail.plans.models import Models
-from firmtrail.plans.staging import STAGINGS
-from firmtrail.quality import gate, source_checks
+from firmtrail.plans.staging import STAGINGS, Staging
+from firmtrail.quality.findings import FINDINGS
+from firmtrail.quality.gate import model_checks
+from firmtrail.reporting import count_failures
 from firmtrail.session import concurrently
-from firmtrail.sources.manifest import malformed_values
 from firmtrail.storage.tables import TableGroup, Version
 
-logger = logging.getLogger(__name__)
-
 LAYERS = {
     # The other typed sources stay views: few models read them, and typing them is cheap.
     "staging": ("tax_years_typed",),
@@ -49,20 +48,9 @@ LAYERS = {
 }
 SERVED_LAYERS = ("marts", "reference")
 
-# A model in two layers is built in the first and copied to the second.
-HOME_LAYER = {name: layer for layer in reversed(LAYERS) for name in LAYERS[layer]}
-
-# What is wrong in the sources. It is stored with every build and blocks nothing.
-FINDINGS: dict[str, Callable[[Models], DataFrame]] = {
-    "tax_source_checks": lambda m: source_checks.check_tax_rows(m.tax_years_typed, m.sections),
-    "register_and_report_checks": lambda m: source_checks.check_text_rows(m.read),
-    "grain_violations": lambda m: source_checks.grain_violations(
-        m.tax_years_typed, m.register_typed, m.reports_typed
-    ),
-    "unknown_activities": lambda m: source_checks.unknown_activities(m.tax_years_typed, m.sections),
-    "catalogue_checks": lambda m: source_checks.catalogue_failures(m.snapshot_catalogue),
-    "malformed_values": lambda m: malformed_values(m.read("manifest"), m.read("conversion_log")),
-}
+# A model that is in two layers is built in the first and copied to the second.
+HOME_TABLES = {name: f"{layer}/{name}" for layer in reversed(LAYERS) for name in LAYERS[layer]}
+MODEL_CHECKS = "checks/model_checks"
 
 
 class UnsoundBuildError(RuntimeError):
@@ -82,11 +70,11 @@ class Build:
 
     def model(self, name: str) -> DataFrame:
         """A model as this build stored it."""
-        return self.version.read(f"{HOME_LAYER[name]}/{name}")
+        return self.version.read(HOME_TABLES[name])
 
-    def checks(self, name: str = "model_checks") -> DataFrame:
-        """The stored results of the model checks, or one of the `FINDINGS`."""
-        return self.version.read(f"checks/{name}")
+    def checks(self) -> DataFrame:
+        """The stored results of the model checks."""
+        return self.version.read(MODEL_CHECKS)
 
 
 def build(models: Models, warehouse: TableGroup) -> Build:
@@ -96,60 +84,60 @@ def build(models: Models, warehouse: TableGroup) -> Build:
     stored. Until the commit at the end, readers see the previous build.
     """
     change = warehouse.change(start_over=True)
-    stored = models.storing(HOME_LAYER, lambda name, rows: change.replace(_path(name), rows))
-
-    def write(table: str, plan: Callable[[], DataFrame]) -> None:
-        change.replace(table, plan())
-
-    def check_models() -> int:
-        results, found = observed(gate.model_checks(stored), n_failed="count_if(NOT passed)")
-        change.replace("checks/model_checks", results)
-        return found.get["n_failed"]
-
-    steps = [
-        check_models,
-        *(partial(getattr, stored, name) for name in HOME_LAYER),
-        *(
-            partial(write, f"{layer}/{name}", partial(getattr, stored, name))
-            for layer, name in _tables_of(LAYERS)
-            if layer != HOME_LAYER[name]
-        ),
-        *(partial(write, f"checks/{name}", partial(find, stored)) for name, find in FINDINGS.items()),
-        *(
-            partial(change.replace, f"quarantine/{table}", source.rejected(models.read(table)))
-            for source in STAGINGS
-            for table in [source.family.table]
-        ),
-    ]
-    n_failed_checks, *_ = concurrently(warehouse.spark, lambda step: step(), steps)
-    if n_failed_checks:
-        logger.error("Model checks that failed: %d", n_failed_checks)
-    return Build(change.commit(n_failed_checks=n_failed_checks))
+    stored = models.storing(HOME_TABLES, lambda name, rows: change.replace(HOME_TABLES[name], rows))
+    plans: dict[str, Callable[[Models], DataFrame]] = {
+        **{f"{layer}/{name}": attrgetter(name) for layer, name in _tables_of(LAYERS)},
+        **{f"quarantine/{source.family.table}": partial(_rejected, source) for source in STAGINGS},
+        **{f"checks/{name}": finding for name, finding in FINDINGS.items()},
+        MODEL_CHECKS: model_checks,
+    }
+
+    def write(table: str) -> DataFrame:
+        rows = plans[table](stored)
+        return rows if table in HOME_TABLES.values() else change.replace(table, rows)
+
+    written = dict(zip(plans, concurrently(warehouse.spark, write, plans), strict=True))
+    n_failed = count_failures(written[MODEL_CHECKS], "Model checks that failed", "NOT passed")
+    return Build(change.commit(n_failed_checks=n_failed))
 
 
 def publish(built: Build, serving: TableGroup, despite_checks: bool = False) -> Version:
-    """Copy the served layers away from the warehouse, then switch readers to all of them at once."""
+    """Copy the served layers away from the warehouse, then switch readers to them all at once.
+
+    Each file is sorted by company, so that looking one up skips most of its row groups.
+    """
     if not (built.is_sound or despite_checks):
         raise UnsoundBuildError(f"Build {built.version.number} did not pass its checks.")
-    change = serving.change(start_over=True)
+
+    def for_readers(table: str) -> DataFrame:
+        rows = built.version.read(table)
+        has_companies = "registry_code" in rows.columns
+        return rows.sortWithinPartitions("registry_code") if has_companies else rows
+
     tables = [f"{layer}/{name}" for layer, name in _tables_of(SERVED_LAYERS)]
-    change.write_all(replace={table: built.version.read(table) for table in tables})
+    change = serving.change(start_over=True)
+    change.write_all(replace={table: for_readers(table) for table in tables})
     return change.commit(build=built.version.number)
 
 
 def table_sizes(version: Version, layers: Iterable[str]) -> DataFrame:
     """`n_rows` and `n_columns` of each table in the layers, as a reader of `version` finds them."""
-    parts = []
-    for layer, name in _tables_of(layers):
+
+    def size(layer: str, name: str) -> DataFrame:
         rows = version.read(f"{layer}/{name}")
-        labels = f"'{layer}' AS layer, '{name}' AS table_name, {len(rows.columns)} AS n_columns"
-        parts.append(rows.selectExpr(*labels.split(", "), "count(*) AS n_rows"))
-    return union_all(parts).selectExpr("layer", "table_name", "n_rows", "n_columns")
+        return rows.selectExpr(
+            f"'{layer}' AS layer",
+            f"'{name}' AS table_name",
+            "count(*) AS n_rows",
+            f"{len(rows.columns)} AS n_columns",
+        )
+
+    return union_all(size(layer, name) for layer, name in _tables_of(layers))
 
 
 def _tables_of(layers: Iterable[str]) -> list[tuple[str, str]]:
     return [(layer, name) for layer in layers for name in LAYERS[layer]]
 
 
-def _path(name: str) -> str:
-    return f"{HOME_LAYER[name]}/{name}"
+def _rejected(source: Staging, models: Models) -> DataFrame:
+    return source.rejected(models.read(source.family.table))

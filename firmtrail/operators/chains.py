@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from firmtrail.functions.measures import only_if
-from firmtrail.operators.frames import union_all
+from firmtrail.operators.frames import measure, union_all
 from firmtrail.operators.joins import lookup
-from firmtrail.storage.scratch import materialize_and_measure
+from firmtrail.storage.scratch import materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Walk from each `node` of `links` (`node`, `target`, `is_target_marked`; one row per node).
 
-    Returns `node`; `root`, the first node without a link; `n_hops` to it; `is_cyclic` if there is no
-    such end; and `first_marked`, the first marked node on the way, even on a loop.
+    Returns `node`; `root`, the first node without a link; `n_hops` to it; `is_cyclic` if there is
+    no such end; and `first_marked`, the first marked node on the way, even on a loop.
     """
     walks = links.selectExpr(
         "node",
@@ -29,12 +29,11 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
     before = None
     while True:
-        walks, progress = materialize_and_measure(
-            walks, n_open="count_if(NOT has_ended)", n_marked="count(first_marked)"
-        )
+        walks = materialize(walks)
+        progress = measure(walks, n_open="count_if(NOT has_ended)", n_marked="count(first_marked)")
         # A walk with an end or a mark still ahead has a tail that gets there within one doubling.
         # So after a pass that settles nothing, only loops are left.
-        if not progress["n_open"] or progress == before:
+        if not progress.n_open or progress == before:
             break
         walks, before = _double(walks), progress
     return walks.selectExpr(

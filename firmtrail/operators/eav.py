@@ -62,7 +62,8 @@ def release_differences(
             entity,
             attribute,
             f"{value} AS _value",
-            f"stack(2, _before, {release}, true, {release}, _after, false) AS (_from, _to, _is_new)",
+            f"stack(2, _before, {release}, true, {release}, _after, false)"
+            " AS (_from, _to, _is_new)",
         )
         .where("_from IS NOT NULL AND _to IS NOT NULL")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -14,18 +14,21 @@ def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
 
 
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """Each expression under its name."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
 def sums(*columns: str) -> list[str]:
     """The sum of each column, under the column's own name."""
     return [f"sum({column}) AS {column}" for column in columns]
 
 
+def measure(rows: DataFrame, **aggregates: str) -> Row:
+    """Run a job for one row of aggregates, where the next step depends on their values."""
+    return rows.selectExpr(*named(aggregates)).first()
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
-
-
-def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Attach named aggregates over all rows, which the next action on them takes in passing."""
-    observation = Observation()
-    measures = [F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()]
-    return rows.observe(observation, *measures), observation

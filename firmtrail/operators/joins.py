@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmtrail.functions.text import listed
-from firmtrail.storage.scratch import materialize_and_measure
+from firmtrail.operators.frames import measure
+from firmtrail.storage.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
@@ -33,6 +34,7 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) ->
     Use it for a list of files or snapshots joined to their rows: the decision falls before the rows
     are shuffled. Above the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    size = f"sum(octet_length(cast(struct(*) AS string)) + {ROW_OVERHEAD_BYTES})"
-    stored, measured = materialize_and_measure(table, size=size)
-    return F.broadcast(stored) if (measured["size"] or 0) <= limit_bytes else stored.hint("merge")
+    stored = materialize(table)
+    row_bytes = f"octet_length(cast(struct(*) AS string)) + {ROW_OVERHEAD_BYTES}"
+    n_bytes = measure(stored, n_bytes=f"coalesce(sum({row_bytes}), 0)").n_bytes
+    return F.broadcast(stored) if n_bytes <= limit_bytes else stored.hint("merge")

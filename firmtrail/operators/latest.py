@@ -21,18 +21,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
-def releases_per_key(rows: DataFrame, key: Sequence[str], release: str) -> DataFrame:
-    """Each key's distinct `releases`: a set that is no larger than the release calendar."""
-    return aggregate(rows, key, f"collect_set({release}) AS releases")
-
-
 def latest_appearance(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], release: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *measures: str
 ) -> DataFrame:
-    """`latest_per_key` with `releases_per_key`. A key that later releases drop keeps its last row.
+    """`latest_per_key`, with aggregates over all the key's rows, such as the releases that hold it.
 
-    Both sides come out partitioned by the key, so the join adds no shuffle. Where nothing reads
-    `releases`, Spark leaves that side out altogether.
+    A key that later releases drop keeps its last row. Both sides come out partitioned by the key,
+    so the join adds no shuffle, and where nothing reads the aggregates Spark leaves them out.
     """
-    releases = releases_per_key(rows, key, release)
-    return latest_per_key(rows, key, order).join(releases, list(key), "left")
+    return latest_per_key(rows, key, order).join(aggregate(rows, key, *measures), list(key), "left")

@@ -16,7 +16,7 @@ from firmtrail.functions.measures import only_if
 from firmtrail.functions.text import listed
 from firmtrail.operators.frames import aggregate
 from firmtrail.operators.joins import broadcast_if_small
-from firmtrail.storage.scratch import materialize_and_measure
+from firmtrail.storage.scratch import materialize
 
 ROWS_FOR_ONE_TASK = 200_000
 SKETCH_ERRORS_OF_MARGIN = 3
@@ -35,11 +35,12 @@ def aggregate_with_medians(
     only the columns needed. If they are no more than `rows_for_one_task`, no bracket is needed.
     """
     values = [f"cast({expression} AS double) AS _{name}" for name, expression in medians.items()]
-    rows, measured = materialize_and_measure(rows.selectExpr("*", *values), n_rows="count(*)")
-    if measured["n_rows"] <= rows_for_one_task:
+    rows = materialize(rows.selectExpr("*", *values))
+    n_rows = rows.count()
+    if n_rows <= rows_for_one_task:
         return aggregate(rows, by, *measures, *(f"median(_{name}) AS {name}" for name in medians))
 
-    accuracy = max(isqrt(measured["n_rows"]), 4 * SKETCH_ERRORS_OF_MARGIN)
+    accuracy = max(isqrt(n_rows), 4 * SKETCH_ERRORS_OF_MARGIN)
     grouped = rows.selectExpr("*", f"struct({listed(by)}) AS _group")
     brackets = aggregate(grouped, ["_group"], *(_bracket(name, accuracy) for name in medians))
     bracketed = grouped.join(broadcast_if_small(brackets), "_group")

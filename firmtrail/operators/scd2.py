@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmtrail.functions.calendar import date_literal
 from firmtrail.functions.text import listed, literal
@@ -34,17 +35,21 @@ class Dimension:
     absent_labels: Mapping[str, str] = field(default_factory=dict)
 
 
-def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
-    """Each distinct `snapshot_date` with the `next_date` after it: at most one row per day."""
-    dates = snapshots.select("snapshot_date").distinct()
-    return dates.selectExpr("*", "lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date")
+def with_next_date(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add `next_date`: the `snapshot_date` among the `snapshots` that follows the row's own."""
+    # The calendar has at most one entry per day, so it fits in one row and can be broadcast.
+    days = snapshots.selectExpr("sort_array(collect_set(snapshot_date)) AS days")
+    calendar = days.selectExpr(
+        "inline(arrays_zip(days, slice(days, 2, size(days)))) AS (snapshot_date, next_date)"
+    )
+    return rows.join(F.broadcast(calendar), "snapshot_date", "left")
 
 
 def history_from_snapshots(sightings: DataFrame, dimension: Dimension) -> DataFrame:
     """Build the whole history with one shuffle and one sort.
 
-    `sightings` holds one row per key and `snapshot_date`, with the attributes and the calendar's
-    `next_date`. A key therefore never has more rows than the calendar has days.
+    `sightings` holds one row per key and `snapshot_date`, with the attributes and
+    `with_next_date`. A key therefore never has more rows than the calendar has days.
     """
     return _versions(_sighting_spans(sightings, dimension), dimension)
 

@@ -1,4 +1,4 @@
-"""One row per company: its current record, and whether the tax files and the register agree on it."""
+"""One row per company: its current record, and whether tax files and register agree on it."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ MATCH_REASONS = {
 
 
 def company_dimension(history: DataFrame, attributes: DataFrame) -> DataFrame:
-    """The current record of every entity that the register has listed or that is taxed as a company."""
+    """The current record of every entity that was ever in the register or taxed as a company."""
     first_seen = "min(valid_from) OVER (PARTITION BY registry_code) AS first_seen"
     in_register = history.selectExpr("*", first_seen).where("is_current")
     newest = latest_per_key(attributes.where(IS_COMPANY), ["registry_code"], ["release_date"])

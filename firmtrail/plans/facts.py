@@ -77,8 +77,8 @@ def company_quarters(latest_quarters: DataFrame, attributes: DataFrame) -> DataF
 def company_quarter_facts(quarters: DataFrame, history: DataFrame) -> DataFrame:
     """`company_quarters` with the register's view of the company at the end of each.
 
-    The snapshots do not reach as far back as the figures. A first version therefore also answers for
-    the time before it, and `register_attributes_basis` says when it had to.
+    The snapshots do not reach as far back as the figures. A first version therefore also answers
+    for the time before it, and `register_attributes_basis` says when it had to.
     """
     all_versions = (
         "OVER (PARTITION BY registry_code ORDER BY valid_from"
@@ -132,7 +132,8 @@ def annual_fundamentals(
         match=Match.FORWARD_STRICT,
     )
     is_calendar_year = (
-        "period_start = make_date(fiscal_year, 1, 1) AND period_end = make_date(fiscal_year, 12, 31)"
+        "period_start = make_date(fiscal_year, 1, 1)"
+        " AND period_end = make_date(fiscal_year, 12, 31)"
     )
     return lookup(reports, figures, ["element_report_id"]).selectExpr(
         "registry_code",

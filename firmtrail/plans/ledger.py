@@ -112,7 +112,13 @@ RULES = (
         "counted once",
     ),
     Rule("annual_reports", "Copies of a figure disagree", "conflicts", "figures", "figure is null"),
-    Rule("annual_reports", "Report has no element rows", "bare_reports", "reports", "figures are null"),
+    Rule(
+        "annual_reports",
+        "Report has no element rows",
+        "bare_reports",
+        "reports",
+        "figures are null",
+    ),
     Rule(
         "annual_reports",
         "Report has only unlabelled pairs",
@@ -151,7 +157,9 @@ def data_quality_ledger(tables: Mapping[str, DataFrame]) -> DataFrame:
         tables[table].selectExpr(*(f"{count} AS {name}" for name, count in counts.items()))
         for table, counts in COUNTS.items()
     )
-    totals = counted.selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in counted.columns))
+    totals = counted.selectExpr(
+        *(f"coalesce(max({name}), 0) AS {name}" for name in counted.columns)
+    )
     lines = {
         number: {
             "area": literal(rule.area),

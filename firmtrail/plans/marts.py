@@ -64,7 +64,7 @@ def sector_region_quarter(quarters: DataFrame, sections: DataFrame) -> DataFrame
 
 
 def sector_fundamentals_year(fundamentals: DataFrame, sections: DataFrame) -> DataFrame:
-    """Per sector and fiscal year, sums for the sector as a whole and medians for its typical firm."""
+    """Per sector and fiscal year, sums for the whole sector and medians for its typical firm."""
 
     def total(column: str) -> str:
         return f"sum(cast({column} AS decimal(28,2)))"

@@ -94,7 +94,9 @@ class Models:
     @model
     def privacy_counts(self) -> DataFrame:
         """Records read and records dropped by the privacy filter, in rows that add up."""
-        return ledger.privacy_counts({family: self.read(family.table) for family in (REGISTER, TAX)})
+        return ledger.privacy_counts(
+            {family: self.read(family.table) for family in (REGISTER, TAX)}
+        )
 
     @model
     def tax_quarters_all_releases(self) -> DataFrame:

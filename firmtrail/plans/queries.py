@@ -1,4 +1,8 @@
-"""Entry points for single models. Each takes a session and the folder of the input tables."""
+"""Entry points for single models. Each takes a session and the folder of the input tables.
+
+Those that type a source write its rejected rows to a quarantine under `root`, or else in a scratch
+folder. With `strict`, reading their result fails if any row was rejected.
+"""
 
 from __future__ import annotations
 
@@ -14,32 +18,40 @@ from firmtrail.storage.scratch import scratch_folder
 from firmtrail.storage.tables import TableGroup
 
 
-def tax_years_typed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def tax_years_typed(
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
+) -> DataFrame:
     """Current and historical tax rows with strict types and the county text split in two."""
-    return _typed(spark, data_dir, staging.TAX_YEARS, strict)
+    return _typed(spark, data_dir, staging.TAX_YEARS, strict, root)
 
 
-def register_typed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def register_typed(
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
+) -> DataFrame:
     """Register snapshots with strict types, county and snapshot date; codes stay text."""
-    return _typed(spark, data_dir, staging.REGISTER_ENTRIES, strict)
+    return _typed(spark, data_dir, staging.REGISTER_ENTRIES, strict, root)
 
 
-def reports_typed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def reports_typed(
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
+) -> DataFrame:
     """Annual reports with strict types and the id under which their figures are filed."""
-    return _typed(spark, data_dir, staging.ANNUAL_REPORTS, strict)
+    return _typed(spark, data_dir, staging.ANNUAL_REPORTS, strict, root)
 
 
-def elements_typed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def elements_typed(
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
+) -> DataFrame:
     """Report figures of all fiscal years as exact decimals."""
-    return _typed(spark, data_dir, staging.REPORT_ELEMENTS, strict)
+    return _typed(spark, data_dir, staging.REPORT_ELEMENTS, strict, root)
 
 
-def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_values(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the rejected rows of all four sources, and list each bad value with its origin."""
 
     def faults(source: staging.Staging) -> DataFrame:
         rows = read_table(spark, data_dir, source.family.table)
-        return source.rejected_values(_quarantine(source, rows))
+        return source.rejected_values(_quarantine(source, rows, root))
 
     return union_all(concurrently(spark, faults, staging.STAGINGS))
 
@@ -129,13 +141,17 @@ def data_quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.in_folder(spark, data_dir).data_quality_ledger
 
 
-def _typed(spark: SparkSession, data_dir: str, source: staging.Staging, strict: bool) -> DataFrame:
+def _typed(
+    spark: SparkSession, data_dir: str, source: staging.Staging, strict: bool, root: str | None
+) -> DataFrame:
     rows = read_table(spark, data_dir, source.family.table)
-    _quarantine(source, rows)
+    _quarantine(source, rows, root)
     return source.typed(rows, strict)
 
 
-def _quarantine(source: staging.Staging, rows: DataFrame) -> DataFrame:
-    """Write the rejected rows to a scratch folder, say where, and return them as stored."""
-    quarantine = TableGroup(rows.sparkSession, scratch_folder(rows.sparkSession, "quarantine"))
-    return store_report(quarantine, source.family.table, source.rejected(rows), "Rejected rows").rows
+def _quarantine(source: staging.Staging, rows: DataFrame, root: str | None) -> DataFrame:
+    """Store the rejected rows, log how many there are and where, and return them as stored."""
+    spark = rows.sparkSession
+    folder = f"{root or scratch_folder(spark, 'quarantine')}/{source.family.table}"
+    rejected = source.rejected(rows)
+    return store_report(TableGroup(spark, folder), "rejected", rejected, "Rejected rows").rows

@@ -47,10 +47,12 @@ def sightings(register: DataFrame) -> DataFrame:
 
     A source's last snapshot of a day replaces its earlier ones whole. All sources share a calendar.
     """
-    counted = aggregate(register, ["source_name", "snapshot_date"], "max(snapshot_id) AS snapshot_id")
-    dated = counted.join(scd2.snapshot_calendar(counted), "snapshot_date").drop("snapshot_date")
-    listed_rows = register.join(broadcast_if_small(dated), list(SNAPSHOT_KEY))
-    return latest_per_key(listed_rows, [COMPANY.key, "snapshot_date"], RECENCY)
+    counted = broadcast_if_small(
+        aggregate(register, ["source_name", "snapshot_date"], "max(snapshot_id) AS snapshot_id")
+    )
+    listed = register.join(counted, list(SNAPSHOT_KEY), "left_semi")
+    once_a_day = latest_per_key(listed, [COMPANY.key, "snapshot_date"], RECENCY)
+    return scd2.with_next_date(once_a_day, counted)
 
 
 def company_history(register: DataFrame) -> DataFrame:
@@ -58,6 +60,8 @@ def company_history(register: DataFrame) -> DataFrame:
     return scd2.history_from_snapshots(sightings(register), COMPANY)
 
 
-def extend_company_history(history: DataFrame, later_rows: DataFrame, first_date: date) -> DataFrame:
+def extend_company_history(
+    history: DataFrame, later_rows: DataFrame, first_date: date
+) -> DataFrame:
     """Continue a history with the typed rows of later snapshots, which begin on `first_date`."""
     return scd2.extend_history(history, sightings(later_rows), first_date, COMPANY)

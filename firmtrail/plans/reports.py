@@ -13,13 +13,19 @@ from firmtrail.plans.staging import IS_LABELLED, RECENCY, UNLABELLED_STATEMENT
 from firmtrail.storage.scratch import materialize
 
 REPORT_KEY = ("registry_code", "fiscal_year")
-LINK_STATUSES = ("linked", "report_without_elements", "pdf_elements_only", "elements_without_report")
+LINK_STATUSES = (
+    "linked",
+    "report_without_elements",
+    "pdf_elements_only",
+    "elements_without_report",
+)
 
 
 def reports_latest(reports: DataFrame) -> DataFrame:
     """Each company-year's report from the newest release that has one, under whatever id."""
-    newest = latest_appearance(reports, REPORT_KEY, RECENCY, "struct(source_name, snapshot_id)")
-    return newest.selectExpr(*reports.columns, "bigint(size(releases)) AS n_releases_seen")
+    seen = "count(DISTINCT source_name, snapshot_id) AS n_releases_seen"
+    newest = latest_appearance(reports, REPORT_KEY, RECENCY, seen)
+    return newest.selectExpr(*reports.columns, "n_releases_seen")
 
 
 def element_values(elements: DataFrame) -> DataFrame:
@@ -73,7 +79,8 @@ def report_link_coverage(latest_reports: DataFrame, elements: DataFrame) -> Data
     )
     linked, without_elements, pdf_only, without_report = LINK_STATUSES
     status = first_label(
-        {without_elements: "n_element_rows IS NULL", pdf_only: "n_element_rows = n_pdf_rows"}, linked
+        {without_elements: "n_element_rows IS NULL", pdf_only: "n_element_rows = n_pdf_rows"},
+        otherwise=linked,
     )
     of_reports = lookup(latest_reports, counts, key).selectExpr(
         "element_report_id",

@@ -1,6 +1,8 @@
 -- Companies' latest quarters, with the release after each and the register version at its end.
 -- uses: tax_quarters_latest, release_attributes, company_history
-select q.* exclude (taxpayer_type, source_name, snapshot_id, source_row, next_release, version_then),
+select q.* exclude (
+           taxpayer_type, source_name, snapshot_id, source_row, next_release, version_then
+       ),
        a.taxpayer_name as company_name, ifnull(a.section_code, '?') as section_code,
        a.activity_name, a.county, a.municipality, ifnull(a.region_group, 'Unknown') as region_group,
        next_release as attributes_release_date,
@@ -28,6 +30,7 @@ from (
     from tax_quarters_latest t
     where taxpayer_type = 'Company'
 ) q
-left join release_attributes a on a.registry_code = q.registry_code and a.release_date = next_release
+left join release_attributes a
+  on a.registry_code = q.registry_code and a.release_date = next_release
 left join company_history used
   on used.registry_code = q.registry_code and used.version_number = ifnull(version_then, 1)

@@ -5,7 +5,8 @@ select registry_code,
        nullif(columns('^(legal_form.*|vat_number|status_.*)$'), '') as "\1",
        try_strptime(first_entry_date, '%d.%m.%Y')::date as first_entry_date,
        nullif(columns('^(area_.*)$'), '') as "\1",
-       nullif(trim(regexp_extract(area_name, '([^,]*) maakond[[:space:]]*$', 1), ' '), '') as county,
+       nullif(trim(regexp_extract(area_name, '([^,]*) maakond[[:space:]]*$', 1), ' '), '')
+           as county,
        nullif(columns('^(postal_code|address)$'), '') as "\1",
        try_cast(snapshot_id[:10] as date) as snapshot_date,
        source_name, snapshot_id, source_row, retrieved_at

@@ -11,7 +11,8 @@ select f.tax_year, f.quarter, f.year_quarter, f.quarter_end_date, f.section_code
        sum(f.labour_taxes)::bigint as labour_taxes,
        sum(f.state_taxes)::bigint as state_taxes,
        sum(if(f.employees > 0, f.turnover, null))::bigint as turnover_of_employers,
-       sum(if(f.employees > 0, f.employees + 0 * f.turnover, null))::bigint as employees_of_employers,
+       sum(if(f.employees > 0, f.employees + 0 * f.turnover, null))::bigint
+           as employees_of_employers,
        count(f.employees + 0 * y.employees) as n_matched_yoy_employees,
        sum(f.employees + 0 * y.employees)::bigint as employees_matched_current_yoy,
        sum(y.employees + 0 * f.employees)::bigint as employees_matched_previous_yoy,

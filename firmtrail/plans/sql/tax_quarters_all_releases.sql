@@ -6,7 +6,8 @@ select registry_code, taxpayer_type, tax_year, quarter,
        release_date,
        release_date > quarter_end_date as is_published,
        [state_taxes_q1, state_taxes_q2, state_taxes_q3, state_taxes_q4][quarter] as state_taxes,
-       [labour_taxes_q1, labour_taxes_q2, labour_taxes_q3, labour_taxes_q4][quarter] as labour_taxes,
+       [labour_taxes_q1, labour_taxes_q2, labour_taxes_q3, labour_taxes_q4][quarter]
+           as labour_taxes,
        [turnover_q1, turnover_q2, turnover_q3, turnover_q4][quarter] as turnover,
        [employees_q1, employees_q2, employees_q3, employees_q4][quarter] as employees,
        list_count([state_taxes, labour_taxes, turnover, employees]) > 0 as has_any_value,

@@ -1,7 +1,7 @@
 """Strict typing of the four sources. This is the only place where text becomes numbers and dates.
 
-Each input row is exactly one of: dropped by the privacy filter, rejected with its reasons, or typed.
-An empty field counts as null, and a null never becomes zero. Nothing here shuffles.
+Each input row is exactly one of: dropped by the privacy filter, rejected with its reasons, or
+typed. An empty field counts as null, and a null never becomes zero. Nothing here shuffles.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from firmtrail.functions.calendar import QUARTERS, quarter_end, year_quarter
 from firmtrail.functions.places import region_group
 from firmtrail.functions.text import first_label, listed
 from firmtrail.operators.frames import aggregate
-from firmtrail.operators.latest import latest_appearance, latest_per_key, releases_per_key
+from firmtrail.operators.latest import latest_appearance, latest_per_key
 from firmtrail.operators.reshape import unpivot_groups
 from firmtrail.operators.revisions import changed_values
 from firmtrail.plans.sections import with_section_code
@@ -42,7 +42,9 @@ def latest_years(tax_years: DataFrame, known: DataFrame | None = None) -> DataFr
     rows = tax_years.selectExpr(*YEAR_COLUMNS, "release_date AS seen_on")
     if known is not None:
         rows = rows.union(known.selectExpr(*YEAR_COLUMNS, "explode(releases)"))
-    return latest_appearance(rows, YEAR_KEY, ["release_date", *RECENCY], "seen_on").drop("seen_on")
+    # The release calendar bounds this set, however many rows a key has.
+    releases = "collect_set(seen_on) AS releases"
+    return latest_appearance(rows, YEAR_KEY, ["release_date", *RECENCY], releases).drop("seen_on")
 
 
 def to_quarters(years: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def quarters_latest(tax_years: DataFrame) -> DataFrame:
 
     Taxpayers that later releases dropped stay, without `is_in_latest_release`.
     """
-    release_sets = releases_per_key(tax_years, YEAR_KEY, "release_date")
+    # The same aggregation as in `latest_years`, so Spark reuses its scan and its shuffle.
+    release_sets = aggregate(tax_years, YEAR_KEY, "collect_set(release_date) AS releases")
     return published_quarters(latest_years(tax_years), release_sets)
 
 

@@ -1,9 +1,7 @@
-"""What the publishers' files and our own bookkeeping are expected to look like."""
+"""What is wrong in the publishers' files and our bookkeeping. It is reported and blocks nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from firmtrail.functions.calendar import QUARTERS, quarter_end
@@ -17,10 +15,12 @@ from firmtrail.operators.expectations import (
 )
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.joins import lookup
+from firmtrail.plans.models import Models
 from firmtrail.plans.sections import with_section_code
 from firmtrail.plans.staging import IS_LABELLED
 from firmtrail.plans.tax import IS_COMPANY
-from firmtrail.sources.families import ELEMENTS, REGISTER, REPORTS, TAX, TAX_METRICS
+from firmtrail.sources.families import ELEMENTS, REGISTER, REPORTS, TAX, TAX_METRICS, Family
+from firmtrail.sources.manifest import malformed_values
 from firmtrail.sources.tables import ROW_KEY, SNAPSHOT_KEY
 
 # The taxpayer types and register statuses that the publishers document.
@@ -77,6 +77,21 @@ TEXT_CHECKS = {
     ),
 }
 
+# Each grain's typed source and key.
+_COMPANY = "registry_code AS entity_id"
+GRAINS = {
+    "taxpayer_year": (
+        "tax_years_typed",
+        _COMPANY,
+        "tax_year AS key_year",
+        "release_date",
+        "source_name",
+    ),
+    "register_entity": ("register_typed", _COMPANY, "snapshot_id"),
+    "report": ("reports_typed", "report_id AS entity_id", "snapshot_id"),
+    "company_year": ("reports_typed", _COMPANY, "fiscal_year AS key_year", "snapshot_id"),
+}
+
 # On catalogue rows that know how many rows share their snapshot and their content.
 CATALOGUE_CHECKS = (
     RowCheck("repeated_snapshot", "n_of_snapshot IS NULL"),
@@ -86,57 +101,44 @@ CATALOGUE_CHECKS = (
 )
 
 
-def check_tax_rows(tax_years: DataFrame, sections: DataFrame) -> DataFrame:
+def tax_source_checks(models: Models) -> DataFrame:
     """The result of each of the `TAX_CHECKS`."""
-    return check_rows(with_section_code(tax_years, sections), TAX_CHECKS)
+    return check_rows(_checked_rows(models, TAX), TAX_CHECKS)
 
 
-def check_text_rows(read: Callable[[str], DataFrame]) -> DataFrame:
-    """The result of each of the `TEXT_CHECKS`, on the tables that `read` gives by name."""
+def register_and_report_checks(models: Models) -> DataFrame:
+    """The result of each of the `TEXT_CHECKS`."""
     return union_all(
-        check_rows(read(family.table).where(family.keep), checks).selectExpr(
+        check_rows(_checked_rows(models, family), checks).selectExpr(
             "check_name", f"'{family.table}' AS table_name", "* EXCEPT (check_name)"
         )
         for family, checks in TEXT_CHECKS.items()
     )
 
 
-def failing_source_rows(
-    read: Callable[[str], DataFrame], tax_years: DataFrame, sections: DataFrame
-) -> DataFrame:
+def failing_source_rows(models: Models) -> DataFrame:
     """The file and row behind every failure of the tax checks and the text checks."""
-    failures = {TAX: failing_rows(with_section_code(tax_years, sections), TAX_CHECKS)}
-    for family, checks in TEXT_CHECKS.items():
-        failures[family] = failing_rows(read(family.table).where(family.keep), checks)
     return union_all(
-        rows.selectExpr("check_name", f"'{family.table}' AS table_name", *ROW_KEY)
-        for family, rows in failures.items()
+        failing_rows(_checked_rows(models, family), checks).selectExpr(
+            "check_name", f"'{family.table}' AS table_name", *ROW_KEY
+        )
+        for family, checks in {TAX: TAX_CHECKS, **TEXT_CHECKS}.items()
     )
 
 
-def grain_violations(tax_years: DataFrame, register: DataFrame, reports: DataFrame) -> DataFrame:
+def grain_violations(models: Models) -> DataFrame:
     """Keys that several typed rows hold where the source should have one, agreeing or not."""
-    company = "registry_code AS entity_id"
-    grains = {
-        "taxpayer_year": (tax_years, [company, "tax_year AS key_year", "release_date", "source_name"]),
-        "register_entity": (register, [company, "snapshot_id"]),
-        "report": (reports, ["report_id AS entity_id", "snapshot_id"]),
-        "company_year": (reports, [company, "fiscal_year AS key_year", "snapshot_id"]),
-    }
     repeated = union_all(
-        repeated_keys(rows, key).selectExpr(f"'{grain}' AS grain", "*")
-        for grain, (rows, key) in grains.items()
+        repeated_keys(getattr(models, model), key).selectExpr(f"'{grain}' AS grain", "*")
+        for grain, (model, *key) in GRAINS.items()
     )
     return repeated.selectExpr("* EXCEPT (n_rows)", "n_rows")
 
 
-def unknown_activities(tax_years: DataFrame, sections: DataFrame) -> DataFrame:
+def unknown_activities(models: Models) -> DataFrame:
     """Activity names that the sector list lacks, which a changed classification would cause."""
-    unknown = with_section_code(tax_years, sections).where(
-        "activity_name IS NOT NULL AND section_code IS NULL"
-    )
     return aggregate(
-        unknown,
+        _checked_rows(models, TAX).where("activity_name IS NOT NULL AND section_code IS NULL"),
         ["activity_name"],
         "count(*) AS n_rows",
         "count(DISTINCT registry_code) AS n_taxpayers",
@@ -145,11 +147,37 @@ def unknown_activities(tax_years: DataFrame, sections: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_failures(catalogue: DataFrame) -> DataFrame:
+def catalogue_checks(models: Models) -> DataFrame:
     """One row per catalogue row and each of the `CATALOGUE_CHECKS` that it fails."""
-    entries = catalogue.selectExpr("*", "coalesce(snapshot_id, '') AS snapshot")
+    entries = models.snapshot_catalogue.selectExpr("*", "coalesce(snapshot_id, '') AS snapshot")
     counted = entries
     for count, column in (("n_of_snapshot", "snapshot"), ("n_of_content", "sha256")):
         key = ["source_name", column]
         counted = lookup(counted, repeated_keys(entries, key).toDF(*key, count), key)
-    return failing_rows(counted, CATALOGUE_CHECKS).selectExpr("local_path", "check_name", *SNAPSHOT_KEY)
+    failures = failing_rows(counted, CATALOGUE_CHECKS)
+    return failures.selectExpr("local_path", "check_name", *SNAPSHOT_KEY)
+
+
+def malformed_bookkeeping(models: Models) -> DataFrame:
+    """The values of the manifest and the conversion log that cannot be read."""
+    return malformed_values(models.read("manifest"), models.read("conversion_log"))
+
+
+def _checked_rows(models: Models, family: Family) -> DataFrame:
+    if family is TAX:
+        return with_section_code(models.tax_years_typed, models.sections)
+    return models.read(family.table).where(family.keep)
+
+
+# What every build stores beside its models.
+FINDINGS = {
+    finding.__name__: finding
+    for finding in (
+        tax_source_checks,
+        register_and_report_checks,
+        grain_violations,
+        unknown_activities,
+        catalogue_checks,
+        malformed_bookkeeping,
+    )
+}

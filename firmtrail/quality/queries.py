@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.plans.models import Models
-from firmtrail.quality import gate, source_checks
+from firmtrail.quality import findings, gate
 from firmtrail.quality.table_checks import PROMISES, check_tables
 from firmtrail.reporting import report
 from firmtrail.session import concurrently
@@ -16,39 +16,39 @@ from firmtrail.storage.scratch import materialize
 
 
 def tax_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many typed tax rows break the source's formats, values and publication rule."""
-    models = Models.in_folder(spark, data_dir)
-    return source_checks.check_tax_rows(models.tax_years_typed, models.sections)
+    """How many typed tax rows break the source's formats, values and publication rule.
+
+    `failing_source_rows` lists those rows.
+    """
+    return findings.tax_source_checks(Models.in_folder(spark, data_dir))
 
 
 def register_and_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many register, report and element rows lack a required field or hold a bad value."""
-    return source_checks.check_text_rows(Models.in_folder(spark, data_dir).read)
+    """How many register, report and element rows lack a required field or hold a bad value.
+
+    `failing_source_rows` lists those rows.
+    """
+    return findings.register_and_report_checks(Models.in_folder(spark, data_dir))
 
 
 def failing_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and row behind each failure that the source checks count."""
-    models = Models.in_folder(spark, data_dir)
-    return source_checks.failing_source_rows(models.read, models.tax_years_typed, models.sections)
+    return findings.failing_source_rows(Models.in_folder(spark, data_dir))
 
 
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once where a source should hold one row per key."""
-    models = Models.in_folder(spark, data_dir)
-    return source_checks.grain_violations(
-        models.tax_years_typed, models.register_typed, models.reports_typed
-    )
+    return findings.grain_violations(Models.in_folder(spark, data_dir))
 
 
 def unknown_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity names in the tax files that the sector list does not have."""
-    models = Models.in_folder(spark, data_dir)
-    return source_checks.unknown_activities(models.tax_years_typed, models.sections)
+    return findings.unknown_activities(Models.in_folder(spark, data_dir))
 
 
 def catalogue_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that are listed twice, were never converted or lost rows unaccounted for."""
-    return source_checks.catalogue_failures(Models.in_folder(spark, data_dir).snapshot_catalogue)
+    return findings.catalogue_checks(Models.in_folder(spark, data_dir))
 
 
 def register_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:

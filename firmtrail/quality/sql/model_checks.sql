@@ -4,7 +4,8 @@
 -- uses: register_match_rate
 select *, n_failed = 0 as passed
 from (
-    select 'unpivot_rows', 4 * count(*), abs(4 * count(*) - (select count(*) from tax_quarters_all_releases))
+    select 'unpivot_rows', 4 * count(*),
+           abs(4 * count(*) - (select count(*) from tax_quarters_all_releases))
     from (select distinct registry_code, tax_year, release_date from tax_years_typed)
     union all
     select 'fact_rows', count(*), abs(count(*) - (select count(*) from company_quarter_facts))
@@ -27,7 +28,8 @@ from (
     select 'attributes_found', count(*), count(*) - count(attributes_release_date)
     from company_quarter_facts
     union all
-    select 'fte_not_negative', count(*), count(*) filter (fte_employees < 0) from annual_fundamentals
+    select 'fte_not_negative', count(*), count(*) filter (fte_employees < 0)
+    from annual_fundamentals
     union all
     select 'matched_within_total', count(*),
            count(*) filter (ifnull(employees, 0) < ifnull(employees_matched_current_yoy, 0))

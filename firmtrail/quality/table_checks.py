@@ -80,7 +80,10 @@ PROMISES = {
     "sector_fundamentals_year": Promise(SECTOR_YEAR),
     "tax_vs_annual_report": Promise(REPORT_KEY),
     "register_join_coverage": Promise(
-        ("registry_code",), (not_null("match_reason"), accepted_values("match_reason", MATCH_REASONS))
+        ("registry_code",), (
+            not_null("match_reason"),
+            accepted_values("match_reason", MATCH_REASONS),
+        )
     ),
     "data_quality_ledger": Promise(("rule_number",)),
 }
@@ -91,7 +94,9 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     results = []
     for name, promise in PROMISES.items():
         key_checks = [RowCheck("key_not_null", all_known(promise.key))] * promise.is_key_required
-        results.append((name, check_table(tables[name], promise.key, [*key_checks, *promise.checks])))
+        results.append(
+            (name, check_table(tables[name], promise.key, [*key_checks, *promise.checks]))
+        )
     with_section = tables["company_quarter_facts"].where(f"section_code <> '{UNKNOWN_SECTION}'")
     section_listed = check_references(
         with_section, "section_code", tables["sections"], "section_code", "section_listed"

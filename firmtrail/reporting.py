@@ -7,8 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from firmtrail.operators.frames import observed
-from firmtrail.storage.scratch import materialize_and_measure
+from firmtrail.storage.scratch import materialize
 from firmtrail.storage.tables import TableGroup
 
 logger = logging.getLogger(__name__)
@@ -19,23 +18,26 @@ class Report:
     """A computed result and the number of its rows that mean failure."""
 
     rows: DataFrame
-    n_failures: int
+    n_failures: int = 0
+
+
+def count_failures(rows: DataFrame, subject: str, is_failure: str = "true") -> int:
+    """Count the rows that mean failure, and log an error if there are any."""
+    n_failures = rows.where(is_failure).count()
+    if n_failures:
+        logger.error("%s: %d", subject, n_failures)
+    return n_failures
 
 
 def report(rows: DataFrame, subject: str, is_failure: str = "true") -> Report:
-    """Compute the rows once, counting the failures on the way, and log an error if there are any."""
-    stored, found = materialize_and_measure(rows, n_failures=f"count_if({is_failure})")
-    if found["n_failures"]:
-        logger.error("%s: %d", subject, found["n_failures"])
-    return Report(stored, found["n_failures"])
+    """Compute the rows once, and count and log their failures."""
+    stored = materialize(rows)
+    return Report(stored, count_failures(stored, subject, is_failure))
 
 
 def store_report(tables: TableGroup, name: str, failures: DataFrame, subject: str) -> Report:
     """Commit a list of failures as a table, and log its size and place if it is not empty."""
     change = tables.change()
-    watched, found = observed(failures, n_failures="count(*)")
-    stored = change.replace(name, watched)
+    stored = change.replace(name, failures)
     change.commit()
-    if n_failures := found.get["n_failures"]:
-        logger.error("%s: %d, in %s/%s", subject, n_failures, tables.root, change.folder_of(name))
-    return Report(stored, n_failures)
+    return Report(stored, count_failures(stored, f"{subject}, listed in {change.path_of(name)}"))

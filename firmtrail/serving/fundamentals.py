@@ -14,6 +14,7 @@ MIN_REPORTS_TO_RANK = 20
 
 # A ratio says something only where both sources report a positive figure.
 BOTH_HAVE_TURNOVER = "ar_revenue > 0 AND tax_turnover_4q > 0"
+TURNOVER_AGREES = "turnover_to_revenue_ratio BETWEEN 0.75 AND 1.25"
 AGREEMENT_RATIOS = {
     "turnover_to_revenue": only_if("turnover_to_revenue_ratio", BOTH_HAVE_TURNOVER),
     "labour_taxes_to_expense": only_if(
@@ -30,8 +31,8 @@ def sector_ranking(
 ) -> DataFrame:
     """The known sectors of one year, ranked if they have enough reports.
 
-    The default is the year before the newest, for which reports are still coming in. The windows run
-    over one row per year and sector.
+    The default is the year before the newest, for which reports are still coming in. The windows
+    run over one row per year and sector.
     """
     known = sector_years.where(f"section_code <> '{UNKNOWN_SECTION}'")
     if fiscal_year:
@@ -77,7 +78,7 @@ def consistency_by_year(reconciled: DataFrame) -> DataFrame:
         ["fiscal_year"],
         {name: f"{name}_ratio" for name in AGREEMENT_RATIOS},
         "count(*) AS n_companies",
-        f"{share('turnover_to_revenue_ratio BETWEEN 0.75 AND 1.25')} AS share_turnover_within_25pct",
+        f"{share(TURNOVER_AGREES)} AS share_turnover_within_25pct",
     ).selectExpr(
         "fiscal_year",
         "n_companies",
@@ -94,7 +95,9 @@ def medians_long(consistency: DataFrame) -> DataFrame:
     return unpivot_groups(consistency, ["fiscal_year"], "ratio_name", series)
 
 
-def turnover_ratio_histogram(reconciled: DataFrame, top: int = 3, bins_per_unit: int = 20) -> DataFrame:
+def turnover_ratio_histogram(
+    reconciled: DataFrame, top: int = 3, bins_per_unit: int = 20
+) -> DataFrame:
     """Companies by turnover over revenue, from 0 to `top`, in the year before the newest.
 
     Bins are found by exact division, so a quotient on an edge never slips into the bin below. All

@@ -8,8 +8,8 @@ select fiscal_year, count(*) as n_companies,
 from (
     select fiscal_year,
            if(ar_revenue > 0 and tax_turnover_4q > 0, turnover_to_revenue_ratio, null) as sales,
-           if(ar_labour_expense > 0 and tax_labour_taxes_4q > 0, labour_taxes_to_expense_ratio, null)
-               as labour,
+           if(ar_labour_expense > 0 and tax_labour_taxes_4q > 0,
+              labour_taxes_to_expense_ratio, null) as labour,
            if(ar_fte_employees > 0 and tax_avg_employees > 0, employees_to_fte_ratio, null) as staff
     from tax_vs_annual_report
 )

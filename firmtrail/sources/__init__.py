@@ -1 +1 @@
-"""From the publishers' pages and files to the all-text lake: discover, register, verify, convert."""
+"""From publishers' pages and files to the all-text lake: discover, register, verify, convert."""

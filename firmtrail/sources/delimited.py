@@ -1,9 +1,9 @@
 """Strict CSV for use inside tasks: a byte stream becomes all-text Arrow tables, block by block.
 
 Spark's own CSV reader cannot open zips, and it repairs what must be refused here: open quotes and
-bytes that are not UTF-8. The rules are a header of distinct, non-empty names; an optional byte-order
-mark; double quotes, doubled inside, that may span lines; CRLF or LF; records of header width.
-Blank lines are skipped, and an empty field is null whether quoted or not.
+bytes that are not UTF-8. The rules are a header of distinct, non-empty names; an optional
+byte-order mark; double quotes, doubled inside, that may span lines; CRLF or LF; records of header
+width. Blank lines are skipped, and an empty field is null whether quoted or not.
 """
 
 from __future__ import annotations
@@ -47,7 +47,14 @@ def open_member(file: BinaryIO) -> Iterator[tuple[BinaryIO, int]]:
         if member.header_offset < 0:
             raise BadArchiveError("The archive has lost its start.")
         yield archive.open(member), member.file_size
-    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError) as error:
+    except (
+        zipfile.BadZipFile,
+        zlib.error,
+        lzma.LZMAError,
+        EOFError,
+        RuntimeError,
+        ValueError,
+    ) as error:
         raise BadArchiveError(str(error)) from error
     except OSError as error:
         if error.args != (BZIP2_DAMAGE,):

@@ -74,11 +74,12 @@ def _candidates(pages: DataFrame) -> DataFrame:
         f"{COMPACT_DATE.parse(captured('href', REPORT_LINK, 2))} AS cutoff_date",
         f"{absolute_url('ltrim(href)', 'page_url')} AS absolute",
     ).where("page_kind = 'tax' OR cutoff_date IS NOT NULL")
+    report_kind = "if(year IS NULL, 'reports', 'elements')"
     return described.selectExpr(
         "page_id",
         "position",
         "year",
         "cutoff_date",
-        f"if(page_kind = 'tax', {captured('href', TAX_LINK)}, nvl2(year, 'elements', 'reports')) AS kind",
+        f"if(page_kind = 'tax', {captured('href', TAX_LINK)}, {report_kind}) AS kind",
         f"if(page_kind = 'tax', href, {without_dot_segments('absolute')}) AS url",
     )

@@ -123,6 +123,7 @@ ELEMENTS = Family(
     error_days=70,
 )
 FAMILIES = (REGISTER, TAX, REPORTS, ELEMENTS)
+FAMILY_BY_NAME = {family.name: family for family in FAMILIES}
 
 
 def belongs_to(families: Iterable[Family]) -> str:

@@ -7,25 +7,23 @@ whole or not at all, and a stopped conversion is simply run again.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmtrail.functions.calendar import time_literal, utc_now
-from firmtrail.functions.measures import only_if
 from firmtrail.functions.parsing import utc_text
 from firmtrail.functions.text import listed, literal, one_of
-from firmtrail.operators.frames import aggregate, observed, union_all
+from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.joins import broadcast_if_small
+from firmtrail.reporting import count_failures
 from firmtrail.session import concurrently
 from firmtrail.sources import large_files, raw_files
-from firmtrail.sources.families import FAMILIES, Family, belongs_to
+from firmtrail.sources.families import FAMILY_BY_NAME, Family, belongs_to
 from firmtrail.sources.tables import SCHEMAS, SNAPSHOT_KEY
-from firmtrail.storage.tables import Change, TableGroup, Version
-
-logger = logging.getLogger(__name__)
+from firmtrail.storage.scratch import temporary_folder
+from firmtrail.storage.tables import Change, TableGroup, Version, empty_table
 
 CONVERTER_VERSION = "1"
 ROW_ADDITIONS = (
@@ -40,8 +38,8 @@ LOG_SCHEMA = (
 class Lake:
     """The lake under one folder.
 
-    `earlier_log` lists conversions made before it was first used. `header_names` maps the headers of
-    publishers who word them differently, or have renamed one, to our field names.
+    `earlier_log` lists conversions made before it was first used. `header_names` maps the headers
+    of publishers who word them differently, or have renamed one, to our field names.
     """
 
     def __init__(
@@ -52,7 +50,7 @@ class Lake:
         header_names: Mapping[str, str] | None = None,
     ):
         self._spark = spark
-        self._tables = TableGroup(spark, root)
+        self.tables = TableGroup(spark, root)
         self._earlier_log = earlier_log
         self._header_names = dict(header_names or {})
 
@@ -62,7 +60,7 @@ class Lake:
         Columns that a publisher added are in the map `extra_fields`; those named in `extra_columns`
         are also given as columns of their own, null for files that lack them.
         """
-        version = self._tables.current()
+        version = self.tables.current()
         rows = version.read(family.table, f"{SCHEMAS[family.table]}, {ROW_ADDITIONS}")
         columns = rows.columns
         if len(version.folders(family.table)) > 1:
@@ -70,16 +68,18 @@ class Lake:
                 *SNAPSHOT_KEY, "explode(replaced_paths) AS parquet_path"
             )
             rows = rows.join(broadcast_if_small(replaced), replaced.columns, "left_anti")
-        added = [F.try_element_at("extra_fields", F.lit(name)).alias(name) for name in extra_columns]
+        added = [
+            F.try_element_at("extra_fields", F.lit(name)).alias(name) for name in extra_columns
+        ]
         return rows.select(*columns, *added)
 
     def conversion_log(self) -> DataFrame:
-        """One row per source and snapshot. `merge_action` says what the last conversion did to it."""
-        return self._log(self._tables.current())
+        """One row per source and snapshot, with the `merge_action` of the last conversion."""
+        return self._log(self.tables.current())
 
     def file_audit(self) -> DataFrame:
         """The files that the last conversion looked at; those not 'ok' were skipped."""
-        return self._tables.current().read("file_audit")
+        return self.tables.current().read("file_audit")
 
     def convert(
         self,
@@ -96,34 +96,31 @@ class Lake:
         `families` and `sources` narrow the work. `force` converts finished snapshots again, and
         `start_over` forgets the earlier lake and log altogether.
         """
-        change = self._tables.change(start_over)
-        log = self._log(change.base)
+        change = self.tables.change(start_over)
+        log = empty_table(self._spark, LOG_SCHEMA) if start_over else self._log(change.base)
         entries = raw_files.manifest_entries(manifest)
         if families is not None:
             entries = entries.where(belongs_to(families))
         if sources is not None:
             entries = entries.where(one_of("source_name", sources))
-        if not (force or start_over):
+        if not force:
             entries = entries.join(_up_to_date(log), [*SNAPSHOT_KEY, "sha256"], "left_anti")
 
-        audit, found = _store_audit(
-            change,
-            raw_files.audit_files(entries, stored_files),
-            **{family.name: _readable_path_range(family) for family in FAMILIES},
-        )
+        audit = _store_audit(change, raw_files.audit_files(entries, stored_files))
+        readable = audit.where("file_status = 'ok'")
 
-        def convert_family(family: Family) -> DataFrame:
+        def convert_family(files: Row) -> DataFrame:
+            family = FAMILY_BY_NAME[files.family]
+            of_family = readable.where(f"family = '{family.name}'")
             # The path range reaches the scan, which then skips the other families' bytes.
-            first, last = map(literal, found[family.name])
-            files = stored_files.where(f"local_path BETWEEN {first} AND {last}")
-            records = raw_files.stored_records(audit, files, family, self._header_names)
-            kept = _store_rows(change, family, records)
-            readable = audit.where(f"file_status = 'ok' AND family = '{family.name}'")
-            return _log_entries(change, family, readable, kept)
+            in_range = stored_files.where(F.col("local_path").between(files.first, files.last))
+            records = raw_files.stored_records(of_family, in_range, family, self._header_names)
+            return _log_entries(change, family, of_family, _store_rows(change, family, records))
 
-        present = [family for family in FAMILIES if found[family.name][0] is not None]
-        _commit(change, log, concurrently(self._spark, convert_family, present))
-        return found["n_readable"]
+        paths = ("min(local_path) AS first", "max(local_path) AS last", "count(*) AS n_files")
+        per_family = aggregate(readable, ["family"], *paths).take(len(FAMILY_BY_NAME))
+        _commit(change, log, concurrently(self._spark, convert_family, per_family))
+        return sum(files.n_files for files in per_family)
 
     def convert_folder(
         self,
@@ -138,27 +135,15 @@ class Lake:
         A snapshot may come in several files, taken in order of name; one bad file fails it whole.
         Returns a row per file with its status and its total, kept and dropped records.
         """
-        change = self._tables.change()
+        change = self.tables.change()
         log = self._log(change.base)
         files = large_files.list_files(self._spark, folder)
         if not force:
             files = files.join(_up_to_date(log), list(SNAPSHOT_KEY), "left_anti")
-        checked = large_files.check_files(files, family, range_bytes)
-        kept = _store_rows(change, family, checked.records(family, self._header_names))
-
-        file_key = [*SNAPSHOT_KEY, "file_number"]
-        kept_per_file = aggregate(kept, file_key, "count(*) AS n_kept")
-        rows_kept = only_if("coalesce(n_kept, 0)", "is_snapshot_whole")
-        audit, _ = _store_audit(
-            change,
-            checked.audit()
-            .join(kept_per_file, file_key, "left")
-            .selectExpr(
-                "* EXCEPT (n_kept)",
-                f"{rows_kept} AS rows_kept",
-                f"n_records - {rows_kept} AS rows_dropped",
-            ),
-        )
+        with temporary_folder(self._spark, "inflated") as work_folder:
+            checked = large_files.check_files(files, family, work_folder, range_bytes)
+            kept = _store_rows(change, family, checked.records(family, self._header_names))
+        audit = _store_audit(change, checked.audit(kept))
         snapshots = aggregate(
             audit.where("is_snapshot_whole"),
             SNAPSHOT_KEY,
@@ -176,7 +161,7 @@ class Lake:
         Each snapshot gets a folder of its own, with rows in `source_row` order within each file.
         There is no shuffle, so a large snapshot stays spread over many tasks and files.
         """
-        change = self._tables.change()
+        change = self.tables.change()
 
         def load_family(family: Family) -> DataFrame:
             rows, folders = records[family], ["source", "snapshot"]
@@ -206,24 +191,12 @@ def _up_to_date(log: DataFrame) -> DataFrame:
     return log.where(f"converter_version = '{CONVERTER_VERSION}'")
 
 
-def _readable_path_range(family: Family) -> str:
-    path = only_if("local_path", f"file_status = 'ok' AND family = '{family.name}'")
-    return f"struct(min({path}), max({path}))"
-
-
-def _store_audit(change: Change, audit: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+def _store_audit(change: Change, audit: DataFrame) -> DataFrame:
     """Write the audit and report the files that it finds unreadable."""
-    watched, observation = observed(
-        audit,
-        n_readable="count_if(file_status = 'ok')",
-        n_unreadable="count_if(file_status <> 'ok')",
-        **measures,
-    )
-    stored, found = change.replace("file_audit", watched), observation.get
-    if found["n_unreadable"]:
-        where = f"{change.base.root}/{change.folder_of('file_audit')}"
-        logger.warning("Skipping %d unreadable files, listed in %s", found["n_unreadable"], where)
-    return stored, found
+    stored = change.replace("file_audit", audit)
+    subject = f"Unreadable files skipped, listed in {change.path_of('file_audit')}"
+    count_failures(stored, subject, "file_status <> 'ok'")
+    return stored
 
 
 def _store_rows(
@@ -234,7 +207,9 @@ def _store_rows(
     return change.append(family.table, records.where(family.keep).selectExpr("*", path), folders)
 
 
-def _log_entries(change: Change, family: Family, snapshots: DataFrame, kept: DataFrame) -> DataFrame:
+def _log_entries(
+    change: Change, family: Family, snapshots: DataFrame, kept: DataFrame
+) -> DataFrame:
     """Log rows for converted snapshots. The kept rows are counted in the written files."""
     counts = aggregate(kept, SNAPSHOT_KEY, "count(*) AS n_kept")
     return snapshots.join(counts, list(SNAPSHOT_KEY), "left").selectExpr(
@@ -270,7 +245,9 @@ def _commit(change: Change, log: DataFrame, new_entries: Sequence[DataFrame]) ->
             "CASE WHEN new IS NULL THEN 'unchanged' WHEN old IS NULL THEN 'inserted'"
             " ELSE 'replaced' END AS merge_action",
         )
-        .selectExpr("entry.* EXCEPT (replaced_paths, merge_action)", "replaced_paths", "merge_action")
+        .selectExpr(
+            "entry.* EXCEPT (replaced_paths, merge_action)", "replaced_paths", "merge_action"
+        )
     )
     change.replace("conversion_log", upserted)
     change.commit()

@@ -26,15 +26,16 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from firmtrail.functions.measures import only_if
 from firmtrail.functions.parsing import snapshot_time
 from firmtrail.functions.text import captured, listed, literal
-from firmtrail.operators.frames import aggregate, union_all
+from firmtrail.operators.frames import aggregate, measure, union_all
 from firmtrail.sources import delimited
 from firmtrail.sources.families import Family
 from firmtrail.sources.raw_files import VERDICT_SCHEMA, is_archive
 from firmtrail.sources.records import File, arrow_file_system, describe_files, read_records
 from firmtrail.sources.tables import SNAPSHOT_KEY
-from firmtrail.storage.scratch import materialize, materialize_and_measure, scratch_folder
+from firmtrail.storage.scratch import materialize
 
 RANGE_BYTES = 32 * 1024 * 1024
 SAMPLE_BYTES = 256 * 1024
@@ -49,14 +50,19 @@ class CheckedFiles:
     ranges: DataFrame
     n_tasks: int
 
-    def audit(self) -> DataFrame:
-        """One row per file, with `file_number`, `file_status`, `header` and `n_records`."""
-        return aggregate(
+    def audit(self, kept: DataFrame) -> DataFrame:
+        """One row per file: its status, its header, and how many of its `records` were `kept`."""
+        key = [*SNAPSHOT_KEY, "file_number"]
+        files = aggregate(
             self.ranges,
-            [*FILE_COLUMNS, "file_number", "file_status", "is_snapshot_whole"],
+            [*key, "file_uri", "file_status", "is_snapshot_whole"],
             "min_by(header, offset) AS header",
             "sum(n_records) AS n_records",
         )
+        rows_kept = only_if("coalesce(n_kept, 0)", "is_snapshot_whole")
+        return files.join(aggregate(kept, key, "count(*) AS n_kept"), key, "left").selectExpr(
+            *files.columns, f"{rows_kept} AS rows_kept", f"n_records - {rows_kept} AS rows_dropped"
+        )
 
     def records(self, family: Family, header_names: Mapping[str, str]) -> DataFrame:
         """The records of the snapshots whose files are all sound, before the privacy filter.
@@ -95,45 +101,43 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def check_files(files: DataFrame, family: Family, range_bytes: int = RANGE_BYTES) -> CheckedFiles:
-    """Run the first pass over `list_files`."""
-    texts, n_tasks = _locate_texts(files, family, range_bytes)
-    ranges, found = materialize_and_measure(
-        _check_ranges(texts, f"{range_bytes}L", n_tasks),
-        n_doubtful="count_if(file_status <> 'ok' AND text_bytes > range_bytes)",
+def check_files(
+    files: DataFrame, family: Family, work_folder: str, range_bytes: int = RANGE_BYTES
+) -> CheckedFiles:
+    """Run the first pass over `list_files`. Large zips stay inflated in `work_folder`."""
+    texts = _locate_texts(files, family, work_folder, range_bytes)
+    n_tasks = _tasks_for(texts, range_bytes)
+    ranges = materialize(_check_ranges(texts, f"{range_bytes}L", n_tasks))
+    doubtful = ranges.where("file_status <> 'ok' AND text_bytes > range_bytes")
+    if not doubtful.isEmpty():
+        proven = ranges.join(doubtful, "file_uri", "left_anti")
+        again = texts.join(doubtful, "file_uri", "left_semi")
+        ranges = materialize(union_all([proven, _check_ranges(again, "text_bytes", n_tasks)]))
+    return CheckedFiles(materialize(_number_ranges(ranges)), n_tasks)
+
+
+def _locate_texts(files: DataFrame, family: Family, folder: str, range_bytes: int) -> DataFrame:
+    """Say where each file's text is, and how long it is."""
+    texts = files.selectExpr(
+        *FILE_COLUMNS,
+        f"{literal(family.delimiter)} AS delimiter",
+        "file_uri AS text_uri",
+        "file_bytes AS text_bytes",
+        f"{is_archive('file_uri')} AS is_archive",
     )
-    if found["n_doubtful"]:
-        doubtful = ranges.where("file_status <> 'ok' AND text_bytes > range_bytes")
-        doubtful = doubtful.select("file_uri").distinct()
-        unsplit = _check_ranges(texts.join(doubtful, "file_uri"), "text_bytes", n_tasks)
-        ranges = materialize(union_all([ranges.join(doubtful, "file_uri", "left_anti"), unsplit]))
-    return CheckedFiles(_number_ranges(ranges), n_tasks)
-
-
-def _locate_texts(files: DataFrame, family: Family, range_bytes: int) -> tuple[DataFrame, int]:
-    """Say where each file's text is and how long, and how many tasks all of it is worth."""
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    texts, found = materialize_and_measure(
-        files.selectExpr(
-            *FILE_COLUMNS,
-            f"{literal(family.delimiter)} AS delimiter",
-            "file_uri AS text_uri",
-            "file_bytes AS text_bytes",
-            f"{is_archive('file_uri')} AS is_archive",
-        ),
-        n_archives="count_if(is_archive)",
-        n_bytes="coalesce(sum(text_bytes), 0)",
+    inflated = describe_files(
+        texts.repartitionByRange(_tasks_for(texts, range_bytes), "file_uri"),
+        partial(_inflate_if_large, folder, range_bytes),
+        [*FILE_COLUMNS, "delimiter"],
+        "text_uri string, text_bytes bigint, is_archive boolean",
     )
-    if found["n_archives"]:
-        inflated = describe_files(
-            texts.repartitionByRange(cores + found["n_bytes"] // range_bytes, "file_uri"),
-            partial(_inflate_if_large, scratch_folder(spark, "inflated"), range_bytes),
-            [*FILE_COLUMNS, "delimiter"],
-            "text_uri string, text_bytes bigint, is_archive boolean",
-        )
-        texts, found = materialize_and_measure(inflated, n_bytes="sum(text_bytes)")
-    return texts, cores + found["n_bytes"] // range_bytes
+    return materialize(inflated)
+
+
+def _tasks_for(texts: DataFrame, range_bytes: int) -> int:
+    """Spark would size the tasks by these rows, and not by the files that they stand for."""
+    n_bytes = measure(texts, n_bytes="coalesce(sum(text_bytes), 0)").n_bytes
+    return texts.sparkSession.sparkContext.defaultParallelism + n_bytes // range_bytes
 
 
 def _check_ranges(texts: DataFrame, range_bytes: str, n_tasks: int) -> DataFrame:

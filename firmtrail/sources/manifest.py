@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firmtrail.functions.parsing import ISO_DATE, COUNT, UTC_TIME
+from firmtrail.functions.parsing import COUNT, ISO_DATE, UTC_TIME
 from firmtrail.functions.text import empty_to_null
 from firmtrail.operators.frames import union_all
 from firmtrail.operators.quarantine import FieldRule, optional, rejected_rows

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmtrail.reporting import report
+from firmtrail.reporting import count_failures, report
 from firmtrail.sources import discovery, freshness, manifest, raw_files
 from firmtrail.sources.drift import schema_drift
 from firmtrail.sources.families import ELEMENTS, FAMILIES, REGISTER, REPORTS, TAX, Family
@@ -38,7 +38,7 @@ def register_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each new file version once, and say of every download what became of it."""
     earlier = read_tables(spark, data_dir, "manifest")
     store = SnapshotStore(spark, scratch_folder(spark, "snapshots"), earlier)
-    attempts = store.register(read_table(spark, data_dir, "downloads")).attempts
+    attempts = store.register(read_table(spark, data_dir, "downloads")).rows
     return attempts.select(
         "download_id", "source_name", "outcome", "sha256", "size_bytes", "local_path"
     )
@@ -107,7 +107,7 @@ def privacy_filtered_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored snapshot with its conversion counts; malformed values are null and reported."""
     bookkeeping = read_tables(spark, data_dir, "manifest", "conversion_log")
-    report(manifest.malformed_values(**bookkeeping), "Malformed bookkeeping values")
+    count_failures(manifest.malformed_values(**bookkeeping), "Malformed bookkeeping values")
     return manifest.snapshot_catalogue(**bookkeeping)
 
 

@@ -88,12 +88,12 @@ def audit_files(entries: DataFrame, stored_files: DataFrame) -> DataFrame:
 
 
 def stored_records(
-    audited: DataFrame, stored_files: DataFrame, family: Family, header_names: Mapping[str, str]
+    readable: DataFrame, stored_files: DataFrame, family: Family, header_names: Mapping[str, str]
 ) -> DataFrame:
     """The records of a family's 'ok' files as text with lineage, before the privacy filter."""
     of_file = [column for column in LINEAGE if column != "source_row"]
-    readable = audited.where(f"file_status = 'ok' AND family = '{family.name}'")
-    files = _with_content(readable.withColumnRenamed("sha256", "file_sha256"), stored_files, *of_file)
+    entries = readable.withColumnRenamed("sha256", "file_sha256")
+    files = _with_content(entries, stored_files, *of_file)
     records = read_records(files, _read, of_file, family.fields, header_names)
     return records.withColumnRenamed("record_number", "source_row")
 

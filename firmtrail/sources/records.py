@@ -55,8 +55,8 @@ def read_records(
     header name and null where the file lacks one. Any other columns go to the map `extra_fields`.
     `header_names` translates the names that a publisher words differently into field names.
     """
-    record_schema = f"record_number bigint, {text_columns(*fields)}, extra_fields map<string,string>"
-    schema = _with_columns(files, carried, record_schema)
+    added = f"record_number bigint, {text_columns(*fields)}, extra_fields map<string,string>"
+    schema = _with_columns(files, carried, added)
     names = schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +11,12 @@ from firmtrail.functions.parsing import COMPACT_DATE, utc_text
 from firmtrail.functions.text import captured, first_label
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.joins import lookup
+from firmtrail.reporting import Report, count_failures
 from firmtrail.sources.manifest import SNAPSHOT_ID_IN_PATH
 from firmtrail.sources.tables import SCHEMAS
-from firmtrail.storage.scratch import materialize, materialize_and_measure
+from firmtrail.storage.scratch import materialize
 from firmtrail.storage.tables import TableGroup, Version
 
-logger = logging.getLogger(__name__)
-
 CONTENT_KEY = ("source_name", "sha256")
 DOWNLOAD_KEY = ("source_name", "retrieved_at", "download_id")
 ATTEMPT_SCHEMA = (
@@ -29,14 +26,6 @@ ATTEMPT_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Registration:
-    """The downloads of one call, each with its `outcome`, `sha256` and `local_path`."""
-
-    attempts: DataFrame
-    n_incomplete: int
-
-
 class SnapshotStore:
     """Stored files, manifest and check log under one folder. All three only ever grow.
 
@@ -44,55 +33,51 @@ class SnapshotStore:
     part of it and never changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, earlier: Mapping[str, DataFrame] | None = None):
-        self._tables = TableGroup(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, earlier: Mapping[str, DataFrame] | None = None
+    ):
+        self.tables = TableGroup(spark, root)
         self._earlier = earlier or {}
 
     def stored_files(self) -> DataFrame:
         """The bytes of every snapshot, by `local_path`."""
-        return self._read(self._tables.current(), "stored_files")
+        return self._read(self.tables.current(), "stored_files")
 
     def manifest(self) -> DataFrame:
         """One row per stored snapshot."""
-        return self._read(self._tables.current(), "manifest")
+        return self._read(self.tables.current(), "manifest")
 
     def check_log(self) -> DataFrame:
         """One row per complete download, whether it brought news or not."""
-        return self._read(self._tables.current(), "check_log")
+        return self._read(self.tables.current(), "check_log")
 
     def attempts(self) -> DataFrame:
         """Every download that was ever registered here, incomplete ones too, without its bytes."""
-        return self._tables.current().read("attempts", ATTEMPT_SCHEMA)
+        return self.tables.current().read("attempts", ATTEMPT_SCHEMA)
 
-    def register(self, downloads: DataFrame) -> Registration:
+    def register(self, downloads: DataFrame) -> Report:
         """Store the new contents among the downloads and log them all, in one commit.
 
-        A download that was registered before keeps its outcome and adds nothing.
+        The report has each download's `outcome`, `sha256` and `local_path`; its failures are the
+        incomplete ones. A download that was registered before keeps its outcome and adds nothing.
         """
-        change = self._tables.change()
-        seen = change.base.read("attempts", ATTEMPT_SCHEMA).selectExpr(*DOWNLOAD_KEY, "true AS is_seen")
-        fingerprints, found = materialize_and_measure(
-            fingerprint(downloads).join(seen, list(DOWNLOAD_KEY), "left"),
-            n_unseen="count_if(is_seen IS NULL)",
-            n_incomplete="count_if(NOT is_complete)",
-        )
-        if found["n_incomplete"]:
-            logger.warning("Refusing %d incomplete downloads", found["n_incomplete"])
-        if found["n_unseen"]:
-            unseen = fingerprints.where("is_seen IS NULL").drop("is_seen")
-            attempts = change.append("attempts", classify(unseen, self._read(change.base, "manifest")))
+        change, key = self.tables.change(), list(DOWNLOAD_KEY)
+        unseen = materialize(fingerprint(downloads).join(self.attempts(), key, "left_anti"))
+        if not unseen.isEmpty():
+            manifest = self._read(change.base, "manifest")
+            attempts = change.append("attempts", classify(unseen, manifest))
             new = attempts.where("outcome = 'new'")
-            files = downloads.join(new.select(*DOWNLOAD_KEY, "local_path"), list(DOWNLOAD_KEY))
             change.write_all(
                 append={
-                    "stored_files": files.select("local_path", "content"),
+                    "stored_files": downloads.join(new, key).select("local_path", "content"),
                     "manifest": manifest_rows(new),
                     "check_log": _check_rows(attempts),
                 }
             )
             change.commit()
-        attempts = self.attempts().join(fingerprints, list(DOWNLOAD_KEY), "left_semi")
-        return Registration(attempts, found["n_incomplete"])
+        attempts = self.attempts().join(downloads, key, "left_semi")
+        refused = count_failures(attempts, "Incomplete downloads", "outcome = 'incomplete'")
+        return Report(attempts, refused)
 
     def _read(self, version: Version, name: str) -> DataFrame:
         own = version.read(name, SCHEMAS[name])
@@ -132,8 +117,8 @@ def classify(fingerprints: DataFrame, manifest: DataFrame) -> DataFrame:
     """Add `outcome` and `local_path`, as if each source's downloads were taken one by one.
 
     The first complete download of a content that the manifest lacks is 'new'. Any other complete
-    one is 'unchanged' and points to the stored copy. No step sorts a whole source: the first of each
-    group is found by aggregation and joined back.
+    one is 'unchanged' and points to the stored copy. No step sorts a whole source: the first of
+    each group is found by aggregation and joined back.
     """
     arrival = "struct(retrieved_at, download_id, file_name)"
     sightings = union_all(
@@ -153,7 +138,9 @@ def classify(fingerprints: DataFrame, manifest: DataFrame) -> DataFrame:
             contents.where("local_path IS NOT NULL").drop("first"),
         ]
     )
-    outcome = first_label({"incomplete": "NOT is_complete", "new": f"first = {arrival}"}, "unchanged")
+    outcome = first_label(
+        {"incomplete": "NOT is_complete", "new": f"first = {arrival}"}, "unchanged"
+    )
     return lookup(fingerprints, copies, CONTENT_KEY).selectExpr(
         "* EXCEPT (is_complete, first, local_path)",
         f"{outcome} AS outcome",
@@ -189,32 +176,23 @@ def _check_rows(attempts: DataFrame) -> DataFrame:
 
 
 def _place_new_contents(contents: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Give each the first free snapshot id of: its date, its second, its second and download id."""
-    second_id = f"replace({utc_text('first.retrieved_at')}, ':', '')"
-    new = contents.selectExpr(
-        *CONTENT_KEY, "first", f"left({second_id}, 10) AS day_id", f"{second_id} AS second_id"
-    )
-    claims = aggregate(
-        union_all(
-            [
-                new.selectExpr("source_name", "day_id AS id", "first"),
-                manifest.selectExpr("source_name", f"{SNAPSHOT_ID_IN_PATH} AS id"),
-            ]
-        ),
-        ["source_name", "id"],
-        f"{only_if('min(first)', 'every(first IS NOT NULL)')} AS winner",
-    )
-    taken = manifest.selectExpr(
-        "source_name", f"{SNAPSHOT_ID_IN_PATH} AS second_id", "true AS is_taken"
-    ).distinct()
-    dated = lookup(new, claims.withColumnRenamed("id", "day_id"), ["source_name", "day_id"])
-    turn = "row_number() OVER (PARTITION BY source_name, second_id, first <=> winner ORDER BY first)"
-    snapshot_id = f"""CASE
-        WHEN first = winner THEN day_id
-        WHEN is_taken IS NULL AND {turn} = 1 THEN second_id
-        ELSE concat(second_id, '-', first.download_id) END"""
-    return lookup(dated, taken, ["source_name", "second_id"]).selectExpr(
-        *CONTENT_KEY,
-        "first",
-        f"concat_ws('/', 'raw', source_name, {snapshot_id}, first.file_name) AS local_path",
+    """Give each the first free snapshot id: its date, its second, or its second and download id."""
+    second = f"replace({utc_text('first.retrieved_at')}, ':', '')"
+    taken = manifest.selectExpr("source_name", f"{SNAPSHOT_ID_IN_PATH} AS wanted")
+    placed = contents.selectExpr(*CONTENT_KEY, "first", "string(NULL) AS snapshot_id")
+    for wanted in (f"left({second}, 10)", second):
+        placed = _grant_to_earliest(placed.selectExpr("*", f"{wanted} AS wanted"), taken)
+    snapshot_id = f"coalesce(snapshot_id, concat({second}, '-', first.download_id))"
+    path = f"concat_ws('/', 'raw', source_name, {snapshot_id}, first.file_name) AS local_path"
+    return placed.selectExpr(*CONTENT_KEY, "first", path)
+
+
+def _grant_to_earliest(contents: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each `wanted` id that is not taken goes to the earliest content that still has none."""
+    key = ["source_name", "wanted"]
+    claims = union_all([contents.where("snapshot_id IS NULL"), taken])
+    winner = only_if("min(first)", "every(first IS NOT NULL)")
+    granted = only_if("wanted", "first = winner")
+    return lookup(contents, aggregate(claims, key, f"{winner} AS winner"), key).selectExpr(
+        *CONTENT_KEY, "first", f"coalesce(snapshot_id, {granted}) AS snapshot_id"
     )

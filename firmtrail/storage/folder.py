@@ -1,4 +1,4 @@
-"""Small control files, such as version pointers, on any file system that Spark can reach."""
+"""Folders and small control files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -9,29 +9,58 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-class ControlFolder:
-    """A folder of numbered JSON notes. A note is written once and the highest number counts."""
+class Folder:
+    """A folder, reached through Hadoop's file systems with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        folder = self._path(location)
-        self._files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._folder = self._files.makeQualified(folder)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._new_path(location)
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths under the folder that match a glob, relative to it."""
+        found = self._files.globStatus(self._new_path(self._path, pattern)) or []
+        start = len(self._path.toString()) + 1
+        return [entry.getPath().toString()[start:] for entry in found]
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made under a new name, and that it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.location: str = self._path.toString()
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._files.deleteOnExit(self._path)
+
+
+class NumberedNotes(Folder):
+    """A folder of JSON notes numbered from 1. A note is written once, and the last one counts."""
 
     def newest(self) -> tuple[int, dict[str, Any]]:
         """The highest number and its note; 0 and an empty note if there is none."""
         number = self._highest_number()
-        if not number:
-            return 0, {}
+        return number, self.read(number) if number else {}
+
+    def read(self, number: int) -> dict[str, Any]:
+        """One note."""
         stream = self._files.open(self._note(number))
         try:
-            return number, json.loads(bytes(stream.readAllBytes()))
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
     def claim(self, number: int, note: dict[str, Any]) -> bool:
         """Make the note appear whole under `number`. False if another writer got there first."""
-        draft = self._path(self._folder, f"draft-{uuid.uuid4().hex}")
+        draft = self._new_path(self._path, f"draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(note).encode())
@@ -56,4 +85,4 @@ class ControlFolder:
         return self._files.exists(self._note(number))
 
     def _note(self, number: int):
-        return self._path(self._folder, f"{number:08d}.json")
+        return self._new_path(self._path, f"{number:08d}.json")

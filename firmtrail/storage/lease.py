@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 from firmtrail.functions.calendar import utc_now
-from firmtrail.storage.folder import ControlFolder
+from firmtrail.storage.folder import NumberedNotes
 from firmtrail.storage.tables import ConcurrentWriteError
 
 LEASE_TIME = timedelta(hours=6)
@@ -24,7 +24,7 @@ def writer_lease(
     A killed run cannot hand its lease back; the lease then expires, or `take_over` ends it. That is
     safe even if the holder is alive, because a commit on top of an outdated version is refused.
     """
-    leases = ControlFolder(spark, f"{root}/_leases")
+    leases = NumberedNotes(spark, f"{root}/_leases")
     number, held = leases.newest()
     if held and not take_over and datetime.fromisoformat(held["expires"]) > utc_now():
         raise ConcurrentWriteError(f"{held['holder']} holds {root} until {held['expires']} UTC.")

@@ -6,12 +6,12 @@ Nothing here lives on an executor, so losing one loses no data.
 from __future__ import annotations
 
 import tempfile
-import uuid
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmtrail.operators.frames import observed
+from firmtrail.storage.folder import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -32,20 +32,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return files.makeQualified(path).toString()
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    folder.remove_on_exit()
+    return folder.location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like `scratch_folder`, but removed as soon as the block ends."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    try:
+        yield folder.location
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, for results that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and take aggregates over all the rows in the same pass."""
-    watched, observation = observed(rows, **aggregates)
-    return materialize(watched), observation.get

@@ -2,7 +2,8 @@
 
 A writer puts its tables in a new folder and then adds one pointer file that says where each table
 now is. Readers follow the newest pointer, so they see all of a change or none of it, and what a
-stopped writer left behind is never read. No file is ever overwritten or removed.
+stopped writer left behind is never read. No file is ever overwritten or removed; `unused_folders`
+says which ones the storage's own retention may take.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmtrail.session import concurrently
-from firmtrail.storage.folder import ControlFolder
+from firmtrail.storage.folder import Folder, NumberedNotes
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -60,7 +61,7 @@ class Version:
 class Change:
     """Tables written on top of one version, unseen by readers until `commit`."""
 
-    def __init__(self, base: Version, pointers: ControlFolder):
+    def __init__(self, base: Version, pointers: NumberedNotes):
         self.base = base
         self._pointers = pointers
         self._folder = f"v{base.number + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -71,6 +72,10 @@ class Change:
         """Where under the root this change puts the table's files."""
         return f"{self._folder}/{name}"
 
+    def path_of(self, name: str) -> str:
+        """`folder_of` as a full path."""
+        return f"{self.base.root}/{self.folder_of(name)}"
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
         return self._write(name, rows, partition_by, earlier=[])
@@ -108,8 +113,7 @@ class Change:
         self, name: str, rows: DataFrame, partition_by: Sequence[str], earlier: list[str]
     ) -> DataFrame:
         """Partition columns only shape the folders; they are not read back."""
-        folder = self.folder_of(name)
-        path = f"{self.base.root}/{folder}"
+        folder, path = self.folder_of(name), self.path_of(name)
         rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
         schema = StructType([field for field in rows.schema if field.name not in partition_by])
         self._tables[name] = {"folders": [*earlier, folder], "schema": schema.jsonValue()}
@@ -122,7 +126,7 @@ class TableGroup:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pointers = ControlFolder(spark, f"{self.root}/_versions")
+        self._pointers = NumberedNotes(spark, f"{self.root}/_versions")
 
     def current(self) -> Version:
         """The newest committed version; number 0, without tables, before the first commit."""
@@ -137,3 +141,18 @@ class TableGroup:
         if start_over:
             base = dataclasses.replace(base, tables={}, notes={})
         return Change(base, self._pointers)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the last versions reads and that no writer can still commit."""
+        newest = self.current().number
+        in_use = {
+            folder.split("/")[0]
+            for number in range(1, newest + 1)[-max(keep_versions, 1) :]
+            for table in self._pointers.read(number)["tables"].values()
+            for folder in table["folders"]
+        }
+        return [
+            f"{self.root}/{name}"
+            for name in sorted(Folder(self.spark, self.root).matching("v[0-9]*-*"))
+            if name not in in_use and int(name[1:].split("-")[0]) <= newest
+        ]

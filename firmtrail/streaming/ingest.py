@@ -23,7 +23,9 @@ class DownloadStream(FolderStream):
 
     input_table = "downloads"
 
-    def __init__(self, spark: SparkSession, root: str, earlier: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, earlier: Mapping[str, DataFrame] | None = None
+    ):
         super().__init__(spark, root)
         self.snapshots = SnapshotStore(spark, f"{root}/snapshots", earlier)
         self.lake = Lake(spark, f"{root}/lake")

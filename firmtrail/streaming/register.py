@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from firmtrail.functions.calendar import date_literal
-from firmtrail.operators.frames import union_all
+from firmtrail.operators.frames import measure, union_all
 from firmtrail.plans import register
 from firmtrail.plans.staging import REGISTER_ENTRIES
 from firmtrail.storage.tables import Change
@@ -36,10 +36,12 @@ class CompanyHistoryStream(StreamingTable):
         rows = REGISTER_ENTRIES.typed(batch)
         if open_day is not None:
             rows = union_all([rows, open_day])
-        first, newest = rows.selectExpr("min(snapshot_date)", "max(snapshot_date)").first()
+        first, newest = measure(rows, first="min(snapshot_date)", newest="max(snapshot_date)")
         opened = change.base.notes.get("open_date")
         if opened and first < date.fromisoformat(opened):
-            raise LateSnapshotError(f"{first} came after {opened}; build the history from the lake.")
+            raise LateSnapshotError(
+                f"{first} came after {opened}; build the history from the lake."
+            )
 
         if first != newest:
             settled = change.replace(

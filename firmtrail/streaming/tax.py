@@ -1,4 +1,4 @@
-"""Latest tax figures and their revisions, from rows that may arrive in any order and however late."""
+"""Latest tax figures and their revisions, from rows that arrive in any order and however late."""
 
 from __future__ import annotations
 
@@ -27,11 +27,13 @@ class LatestQuartersStream(StreamingTable):
 
     def _apply(self, batch: DataFrame, change: Change) -> None:
         years = tax.latest_years(TAX_YEARS.typed(batch), known=change.base.get("latest_years"))
-        change.write_all(replace={"latest_years": years}, append={"quarantine": TAX_YEARS.rejected(batch)})
+        change.write_all(
+            replace={"latest_years": years}, append={"quarantine": TAX_YEARS.rejected(batch)}
+        )
 
 
 class RevisionsStream(StreamingTable):
-    """Keeps every release's rows, and works out anew the revisions of the keys that a batch touches.
+    """Keeps every release's rows, and redoes the revisions of the keys that a batch touches.
 
     A release that lands between two known ones thus corrects or withdraws what was found before.
     """

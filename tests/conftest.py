@@ -18,6 +18,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests plan far more than they compute, so the quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -68,7 +70,7 @@ def settings(spark):
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """Make one coming commit raise `Stopped`, as if the process were killed just before or after."""
+    """Make a coming commit raise `Stopped`, as if the process died just before or after it."""
 
     def arrange(number=1, after=False):
         commit, calls = Change.commit, itertools.count(1)

@@ -29,7 +29,8 @@ APRIL, JULY = date(2026, 4, 11), date(2026, 7, 11)
 
 
 def run(workspace, downloads, **options):
-    tables = frame(workspace.spark, "downloads", downloads), frame(workspace.spark, "sections", SECTIONS)
+    spark = workspace.spark
+    tables = frame(spark, "downloads", downloads), frame(spark, "sections", SECTIONS)
     return workspace.run(*tables, now=datetime(2026, 7, 12), **options)
 
 
@@ -54,7 +55,8 @@ def served(workspace):
 
 
 def test_unchanged_files_are_stored_once(served):
-    assert values_of(served("snapshot_catalogue").groupBy("source_name", "is_converted").count()) == [
+    catalogue = served("snapshot_catalogue")
+    assert values_of(catalogue.groupBy("source_name", "is_converted").count()) == [
         ("elements_all_2025", True, 1),
         ("register_all", True, 2),
         ("reports_all", True, 1),
@@ -66,7 +68,9 @@ def test_unchanged_files_are_stored_once(served):
 def test_a_status_change_and_a_departure_start_versions(served):
     columns = ["version_number", "valid_from", "valid_to", "is_present", "status_code"]
     first = (1, APRIL, JULY, True, "R")
-    history = {code: values_of(served("company_history", code), *columns) for code in (LIQUIDATING, CLOSED)}
+    history = {
+        code: values_of(served("company_history", code), *columns) for code in (LIQUIDATING, CLOSED)
+    }
     assert history[LIQUIDATING] == [first, (2, JULY, None, True, "L")]
     assert history[CLOSED] == [first, (2, JULY, None, False, None)]
 

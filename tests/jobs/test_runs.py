@@ -18,7 +18,9 @@ def parsed_by_hand(data_dir, folder, prefixes):
     chosen = [row for row in downloads if row["source_name"].startswith(prefixes)]
     new = [row for row in by_hand.register(chosen, manifest) if row["outcome"] == "new"]
     audited = by_hand.audit(manifest + new, stored_files + new)
-    tables = {family.table: by_hand.lake_rows(audited, family, filtered=False) for family in FAMILIES}
+    tables = {
+        family.table: by_hand.lake_rows(audited, family, filtered=False) for family in FAMILIES
+    }
     return write_tables(folder, tables | {"sections": sections})
 
 
@@ -38,7 +40,9 @@ def test_a_run_takes_in_only_its_own_families(spark, messy_dir, tmp_path, job, p
 
 def test_rebuild_from_raw(spark, messy_dir, tmp_path):
     ledger = queries.rebuild_from_raw(spark, messy_dir).drop("rule_text", "action")
-    assert_matches_definition(ledger, parsed_by_hand(messy_dir, tmp_path, ()), "data_quality_counts")
+    assert_matches_definition(
+        ledger, parsed_by_hand(messy_dir, tmp_path, ()), "data_quality_counts"
+    )
 
 
 def test_a_scheduled_run_resumes_after_a_stop(spark, sample_dir, tmp_path, stop_at_commit):

@@ -39,7 +39,9 @@ def test_damage_is_measured_and_not_assumed_away(sound_tables):
     # Damaged on purpose: lost rows, a doubled company, an unlisted sector and no absent versions.
     facts = sound_tables["company_quarter_facts"]
     damaged = sound_tables | {
-        "tax_quarters_all_releases": sound_tables["tax_quarters_all_releases"].where("has_any_value"),
+        "tax_quarters_all_releases": sound_tables["tax_quarters_all_releases"].where(
+            "has_any_value"
+        ),
         "company_quarter_facts": facts.union(facts.limit(1)).replace("F", "Z", "section_code"),
         "company_history": sound_tables["company_history"].where("is_present"),
     }

@@ -86,7 +86,9 @@ def test_distinct_counts_hold_for_many_companies(spark):
 
 def test_element_profile(spark, data_dir):
     elements = defined_rows(data_dir, "elements_typed")
-    groups = grouped((r for r in elements if r["statement_name"] not in (None, "PDF")), "element_code")
+    groups = grouped(
+        (r for r in elements if r["statement_name"] not in (None, "PDF")), "element_code"
+    )
     result = rows_of(queries.approx_element_profile(spark, data_dir))
     assert len(result) == len(groups)
     for row in result:
@@ -105,10 +107,14 @@ def test_revenue_nowcast(spark, data_dir):
         for row in defined_rows(data_dir, "tax_vs_annual_report")
         if (row["ar_revenue"] or 0) > 0 and (row["tax_turnover_4q"] or 0) > 0
     ]
-    scopes = {code: rows for (code,), rows in grouped(training, "section_code").items() if len(rows) >= 20}
+    scopes = {
+        code: rows for (code,), rows in grouped(training, "section_code").items() if len(rows) >= 20
+    }
     scopes["all"] = training
     fundamentals = defined_rows(data_dir, "annual_fundamentals")
-    reported = {(r["registry_code"], r["fiscal_year"]) for r in fundamentals if r["revenue"] is not None}
+    reported = {
+        (r["registry_code"], r["fiscal_year"]) for r in fundamentals if r["revenue"] is not None
+    }
 
     expected = []
     facts = defined_rows(data_dir, "company_quarter_facts")
@@ -155,7 +161,9 @@ def test_predictions_ignore_case_partitioning_and_held_out_labels(spark):
         others = [("10", name, None, None, held_out_label), ("7", None, None, None, None)]
         dimension = spark.createDataFrame(training + others, DIMENSION).repartition(n_partitions)
         predictions = imputation.impute_sectors(dimension)
-        return values_of(predictions, "registry_code", "row_role", "predicted_section_code", "confidence")
+        return values_of(
+            predictions, "registry_code", "row_role", "predicted_section_code", "confidence"
+        )
 
     first = predict("straße builders", "F", 1)
     assert [row[:3] for row in first] == [("10", "test", "F"), ("7", "impute", "H")]

@@ -36,11 +36,15 @@ def hot_rows(spark, settings):
     """A third of the rows share one key."""
     settings(AS_IF_LARGE)
     rows = spark.range(60_000, numPartitions=8)
-    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS release", "md5(string(id)) AS value")
+    return rows.selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "1 AS release", "md5(string(id)) AS value"
+    )
 
 
 @pytest.mark.parametrize("name", CORE_QUERIES)
-def test_results_hold_without_broadcasts_and_no_plan_pairs_all_rows(spark, sample_dir, settings, name):
+def test_results_hold_without_broadcasts_and_no_plan_pairs_all_rows(
+    spark, sample_dir, settings, name
+):
     settings(AS_IF_LARGE)
     result = QUERIES[name](spark, sample_dir)
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", final_plan(result))
@@ -63,15 +67,23 @@ def test_copies_are_dropped_before_the_shuffle(hot_rows):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
-@pytest.mark.parametrize(("limit_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")]
+)
 def test_a_table_is_broadcast_only_under_its_limit(spark, hot_rows, limit_bytes, join):
     table = broadcast_if_small(spark.range(10).toDF("key"), limit_bytes)
     assert join in final_plan(hot_rows.join(table, "key"))
 
 
 def test_the_growth_mart_reads_only_what_it_needs(spark, sample_dir, settings):
-    settings({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "200"})
-    scans = re.findall("FileScan.*", final_plan(QUERIES["sector_region_quarter"](spark, sample_dir)))
-    assert not [scan for scan in scans if re.search("register_rows|taxpayer_name|file_sha256", scan)]
+    settings(
+        {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "200"}
+    )
+    scans = re.findall(
+        "FileScan.*", final_plan(QUERIES["sector_region_quarter"](spark, sample_dir))
+    )
+    assert not [
+        scan for scan in scans if re.search("register_rows|taxpayer_name|file_sha256", scan)
+    ]
     for scan in (scan for scan in scans if "tax_rows" in scan):
         assert re.search(r"PushedFilters: .*Not\(In\(taxpayer_type", scan)

@@ -37,5 +37,7 @@ def random_links():
 )
 def test_every_walk(spark, links, marked):
     rows = [(node, target, target in marked) for node, target in links.items()]
-    found = follow_links(spark.createDataFrame(rows, "node int, target int, is_target_marked boolean"))
+    found = follow_links(
+        spark.createDataFrame(rows, "node int, target int, is_target_marked boolean")
+    )
     assert values_of(found) == [walk(links, marked, node) for node in sorted(links)]

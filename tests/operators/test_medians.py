@@ -35,5 +35,7 @@ def test_medians_are_exact(spark, rows_for_one_task):
     for name, values in groups.items():
         known = [value for value in values if value is not None]
         middle = statistics.median(known) if known else None
-        expected.append({"name": name, "n": len(values), "middle": middle, "negated": middle and -middle})
+        expected.append(
+            {"name": name, "n": len(values), "middle": middle, "negated": middle and -middle}
+        )
     assert_same_rows(result, expected)

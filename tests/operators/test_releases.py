@@ -13,7 +13,9 @@ COPIES = "report string, release int, code string, figure int"
 
 
 def test_unpivot_keeps_groups_that_hold_only_nulls(spark):
-    wide = spark.createDataFrame([("a", 5, None, None, None)], "id string, x1 int, y1 int, x2 int, y2 int")
+    wide = spark.createDataFrame(
+        [("a", 5, None, None, None)], "id string, x1 int, y1 int, x2 int, y2 int"
+    )
     groups = {half: {"x": f"x{half}", "y": f"y{half}"} for half in (1, 2)}
     assert values_of(unpivot_groups(wide, ["id"], "half", groups)) == [
         ("a", 1, 5, None),
@@ -34,12 +36,13 @@ def test_histogram_has_its_empty_bins(spark):
 
 def test_the_latest_row_wins_with_its_nulls_and_dropped_keys_stay(spark):
     rows = spark.createDataFrame(
-        [("kept", 1, 10, 1), ("kept", 1, 10, 1), ("kept", 2, 11, None), ("dropped", 1, 5, 2)], RELEASES
+        [("kept", 1, 10, 1), ("kept", 1, 10, 1), ("kept", 2, 11, None), ("dropped", 1, 5, 2)],
+        RELEASES,
     )
     latest = [("dropped", 1, 5, 2), ("kept", 2, 11, None)]
     assert values_of(latest_per_key(rows, ["unit"], ["release"])) == latest
 
-    seen = latest_appearance(rows, ["unit"], ["release"], "release")
+    seen = latest_appearance(rows, ["unit"], ["release"], "collect_set(release) AS releases")
     assert values_of(seen.drop("releases")) == latest
     assert values_of(seen, "unit", "sort_array(releases)") == [("dropped", [1]), ("kept", [1, 2])]
 
@@ -50,7 +53,8 @@ def test_changes_skip_missing_releases_and_count_nulls(spark):
         RELEASES,
     )
     changes = changed_values(rows, ["unit"], "release", ["sales", "staff"])
-    assert values_of(changes, "previous_release", "release", "attribute", "previous_value", "value") == [
+    columns = ["previous_release", "release", "attribute", "previous_value", "value"]
+    assert values_of(changes, *columns) == [
         (1, 3, "sales", 10, 11),
         (3, 4, "sales", 11, 10),
         (3, 4, "staff", None, 2),
@@ -82,7 +86,9 @@ def test_copies_resolve_within_the_newest_release(spark):
         ],
         COPIES,
     )
-    copies = aggregate(eav.newest_release(rows, "report", "release"), ["code"], *eav.copy_measures("figure"))
+    copies = aggregate(
+        eav.newest_release(rows, "report", "release"), ["code"], *eav.copy_measures("figure")
+    )
     assert values_of(eav.resolve_copies(copies), "code", "value", "resolution") == [
         ("Agreeing", 50, "identical_copies"),
         ("Disagreeing", None, "conflict"),

@@ -26,7 +26,7 @@ def sightings(spark, rows):
         [(code, day(number), *attributes) for code, number, *attributes in rows],
         "code string, snapshot_date date, name string, state string, note string",
     )
-    return seen.join(scd2.snapshot_calendar(seen).hint("broadcast"), "snapshot_date")
+    return scd2.with_next_date(seen, snapshots=seen)
 
 
 def history(spark, rows):

@@ -90,7 +90,8 @@ def test_convert_pending_snapshots(spark, data_dir, audited):
         key = entry["source_name"], by_hand.snapshot_id(entry)
         wanted = {"sha256": entry["sha256"], "converter_version": "1"}
         if file.status == "ok" and not wanted.items() <= log.get(key, {}).items():
-            log[key] = wanted | file.counts() | {"merge_action": "replaced" if key in log else "inserted"}
+            action = "replaced" if key in log else "inserted"
+            log[key] = wanted | file.counts() | {"merge_action": action}
     assert_same_rows(
         queries.convert_pending_snapshots(spark, data_dir),
         [{"source_name": key[0], "snapshot_id": key[1], **row} for key, row in log.items()],
@@ -100,7 +101,9 @@ def test_convert_pending_snapshots(spark, data_dir, audited):
 def test_lake_schema_merge(spark, data_dir, audited):
     expected = []
     for family in FAMILIES:
-        files = [(by_hand.snapshot_id(entry), file) for entry, file in audited if file.family is family]
+        files = [
+            (by_hand.snapshot_id(entry), file) for entry, file in audited if file.family is family
+        ]
         records = [record for _, file in files for _, record in file.kept()]
         for column in {name for _, file in files for name in file.header}:
             having = [snapshot_id for snapshot_id, file in files if column in file.header]
@@ -137,7 +140,9 @@ def test_content_reversions(spark, data_dir):
             if (retrieved_at := by_hand.exact_time(entry["retrieved_at_utc"]))
             if retrieved_at <= checked_at
         ]
-        _, believed_path, believed_sha256 = max(stored_by_then, default=(None, None, check["sha256"]))
+        _, believed_path, believed_sha256 = max(
+            stored_by_then, default=(None, None, check["sha256"])
+        )
         if believed_sha256 != check["sha256"]:
             times[check["source_name"], check["local_path"], believed_path].add(checked_at)
 

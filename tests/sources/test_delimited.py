@@ -19,7 +19,8 @@ def records(content, block_bytes=delimited.BLOCK_BYTES):
 
 
 def status(content, is_archive=False):
-    return delimited.inspect(delimited.read_file(io.BytesIO(content), is_archive, ";"))["file_status"]
+    tables = delimited.read_file(io.BytesIO(content), is_archive, ";")
+    return delimited.inspect(tables)["file_status"]
 
 
 def test_text_stays_as_written_and_empty_fields_are_null():
@@ -34,7 +35,17 @@ def test_text_stays_as_written_and_empty_fields_are_null():
 
 @pytest.mark.parametrize(
     "content",
-    [b"", b"\n\n", b"a;a\n", b"a;\n", b"a;b\n1\n", b"a;b\n1;2;3", b'a;b\n1;"2\n', b'a\n"1"x', b"a\n\xff"],
+    [
+        b"",
+        b"\n\n",
+        b"a;a\n",
+        b"a;\n",
+        b"a;b\n1\n",
+        b"a;b\n1;2;3",
+        b'a;b\n1;"2\n',
+        b'a\n"1"x',
+        b"a\n\xff",
+    ],
 )
 def test_malformed_text_is_refused(content):
     assert status(content) == "bad_csv"

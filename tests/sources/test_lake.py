@@ -22,7 +22,9 @@ def company(code, **fields):
 
 
 def convert(spark, lake, files, **options):
-    return lake.convert(frame(spark, "manifest", files), frame(spark, "stored_files", files), **options)
+    return lake.convert(
+        frame(spark, "manifest", files), frame(spark, "stored_files", files), **options
+    )
 
 
 def codes(lake):
@@ -80,7 +82,9 @@ def test_a_stopped_conversion_shows_nothing_and_is_run_again(spark, lake, stop_a
 
 def test_added_columns_can_be_read_by_name(spark, lake):
     header = ["Note", "taxpayer_type", "registry_code", "note"]
-    wider = stored("tax_c", "2026-07-10", published(TAX, [company("03", Note="A", note="b")], header))
+    wider = stored(
+        "tax_c", "2026-07-10", published(TAX, [company("03", Note="A", note="b")], header)
+    )
     convert(spark, lake, [FILES[1], wider])
     rows = lake.rows(TAX, extra_columns=["Note"])
     assert values_of(rows, "registry_code", "Note", "extra_fields['note']") == [

@@ -38,7 +38,9 @@ def element_text(labels):
 
 
 def ordinary_labels():
-    return random.Random(2).choices(["Müük", 'say "hi"', "two\r\nlines", "", "a;b", "x" * 900], k=150)
+    return random.Random(2).choices(
+        ["Müük", 'say "hi"', "two\r\nlines", "", "a;b", "x" * 900], k=150
+    )
 
 
 # Made up to mislead: a quoted field whose lines look exactly like records.
@@ -49,7 +51,9 @@ DECOY_LABELS = ["plain"] * 20 + ["\n1;2;3;4;5" * 400] + ["plain"] * 20
 @pytest.mark.parametrize("labels", [ordinary_labels(), DECOY_LABELS], ids=["ordinary", "decoy"])
 def test_records_keep_their_text_and_number(lake, place, labels, name):
     text = element_text(labels)
-    folder = place({f"elements_a_2025/2026-05-04/{name}": text if name == "data.csv" else zipped(text)})
+    folder = place(
+        {f"elements_a_2025/2026-05-04/{name}": text if name == "data.csv" else zipped(text)}
+    )
     audit = lake.convert_folder(folder, ELEMENTS, range_bytes=RANGE_BYTES)
 
     expected = by_hand.read_file("elements_a", "data.csv", text).kept()
@@ -59,9 +63,10 @@ def test_records_keep_their_text_and_number(lake, place, labels, name):
     assert values_of(audit, "file_status", "n_records") == [("ok", len(labels))]
 
 
-def test_an_ordinary_file_is_read_in_many_ranges(spark, place):
+def test_an_ordinary_file_is_read_in_many_ranges(spark, place, tmp_path):
     folder = place({"elements_a_2025/2026-05-04/data.csv": element_text(ordinary_labels())})
-    checked = large_files.check_files(large_files.list_files(spark, folder), ELEMENTS, RANGE_BYTES)
+    files = large_files.list_files(spark, folder)
+    checked = large_files.check_files(files, ELEMENTS, str(tmp_path), RANGE_BYTES)
     assert checked.ranges.where("n_records > 0").count() > 10
 
 

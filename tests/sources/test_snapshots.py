@@ -38,14 +38,17 @@ def store(spark, tmp_path):
 
 
 def register(spark, store, downloads):
-    attempts = store.register(frame(spark, "downloads", downloads)).attempts
+    attempts = store.register(frame(spark, "downloads", downloads)).rows
     return values_of(attempts, "download_id", "outcome", "local_path")
 
 
 def assert_holds_each_content_once(store):
     assert values_of(store.stored_files(), "string(content)") == [("A",), ("A",), ("B",), ("C",)]
     assert store.manifest().count() == 4
-    assert values_of(store.check_log().groupBy("check_result").count()) == [("new", 4), ("unchanged", 2)]
+    assert values_of(store.check_log().groupBy("check_result").count()) == [
+        ("new", 4),
+        ("unchanged", 2),
+    ]
     assert verify_store(store.manifest(), store.stored_files()).collect() == []
 
 
@@ -71,7 +74,8 @@ def test_landed_files_become_downloads(spark, tmp_path):
     os.utime(path, (0, datetime(2026, 9, 3, 11, tzinfo=UTC).timestamp()))
     landed = read_landed_files(spark, str(tmp_path))
     assert landed.dtypes == frame(spark, "downloads", []).dtypes
-    assert values_of(landed, "source_name", "file_name", "retrieved_at", "cutoff_date", "content") == [
+    columns = ["source_name", "file_name", "retrieved_at", "cutoff_date", "content"]
+    assert values_of(landed, *columns) == [
         ("reports_a", path.name, datetime(2026, 9, 3, 11), date(2026, 8, 31), b"\x00\xff")
     ]
 

@@ -68,7 +68,9 @@ def deliver_with_stops(deliver, stop_at_commit, messy_dir):
         (CheckActivityStream, "weekly_check_activity"),
     ],
 )
-def test_order_and_stops_do_not_matter(spark, messy_dir, tmp_path, deliver_with_stops, kind, definition):
+def test_order_and_stops_do_not_matter(
+    spark, messy_dir, tmp_path, deliver_with_stops, kind, definition
+):
     stream = kind(spark, str(tmp_path))
     deliver_with_stops(stream)
     assert_matches_definition(stream.result(), messy_dir, definition)

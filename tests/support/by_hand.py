@@ -89,8 +89,8 @@ def audit(manifest: list[dict], stored_files: list[dict]) -> list[tuple[dict, Re
     def look_at(entry):
         source_name, path = entry["source_name"], entry["local_path"]
         is_last = claims[source_name, snapshot_id(entry)] == path
-        known = family_of(source_name) and snapshot_id(entry) and exact_time(entry["retrieved_at_utc"])
-        if not (known and is_last):
+        retrieved_at = exact_time(entry["retrieved_at_utc"])
+        if not (family_of(source_name) and snapshot_id(entry) and retrieved_at and is_last):
             return ReadFile("bad_entry")
         if path not in contents:
             return ReadFile("missing")

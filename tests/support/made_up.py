@@ -59,7 +59,10 @@ def read_tables(data_dir: str, *names: str) -> list[list[dict]]:
 
 
 def snapshot(
-    source_name: str, snapshot_id: str, records: Iterable[Mapping], retrieved_at: datetime | None = None
+    source_name: str,
+    snapshot_id: str,
+    records: Iterable[Mapping],
+    retrieved_at: datetime | None = None,
 ) -> list[dict]:
     """Parsed records with the lineage of one file."""
     lineage = {
@@ -87,11 +90,15 @@ def zipped(*members: bytes, folder: str = "") -> bytes:
         if folder:
             archive.mkdir(folder)
         for number, content in enumerate(members):
-            archive.writestr(zipfile.ZipInfo(f"{folder}{number}.csv"), content, zipfile.ZIP_DEFLATED)
+            archive.writestr(
+                zipfile.ZipInfo(f"{folder}{number}.csv"), content, zipfile.ZIP_DEFLATED
+            )
     return buffer.getvalue()
 
 
-def published(family: Family, records: Iterable[Mapping], header: Sequence[str] | None = None) -> bytes:
+def published(
+    family: Family, records: Iterable[Mapping], header: Sequence[str] | None = None
+) -> bytes:
     """The records as their publisher would serve them."""
     header = header or family.fields
     lines = [header, *([record.get(name) for name in header] for record in records)]

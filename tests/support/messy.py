@@ -5,7 +5,7 @@ files and malformed texts are broken on purpose.
 """
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from firmtrail.plans.facts import FIGURE_CODES
 from firmtrail.sources.families import (
@@ -14,7 +14,7 @@ from firmtrail.sources.families import (
     REGISTER,
     REPORTS,
     TAX,
-    TAX_FIGURE_TYPES,
+    TAX_FIGURES,
 )
 from tests.support import made_up
 
@@ -33,10 +33,29 @@ COUNTY_TEXTS = [
     "Harju ( Tallinn )\n",
     "Unknown ( x )",
 ]
-AREA_NAMES = ["A, B, Harju maakond", "Tartu maakond \t\n", "A,  maakond", "X Maakond", "A maakond, B"]
-BAD_DATES = ["31.04.2026", "2026-01-10", " 1.1.2026", "1.1.26", "1.1.2026\n", "001.1.2026", "1.1.0000"]
+AREA_NAMES = [
+    "A, B, Harju maakond",
+    "Tartu maakond \t\n",
+    "A,  maakond",
+    "X Maakond",
+    "A maakond, B",
+]
+BAD_DATES = [
+    "31.04.2026",
+    "2026-01-10",
+    " 1.1.2026",
+    "1.1.26",
+    "1.1.2026\n",
+    "001.1.2026",
+    "1.1.0000",
+]
 BAD_NUMBERS = ["1.0", "+1", " 1", "1e3", "١", "9223372036854775808", "-", "1\n"]
-BAD_TIMES = ["2026-09-23 10:00:00", "2026-02-30T10:00:00Z", "2026-09-23T24:00:00Z", "2026-9-3T1:00:00Z"]
+BAD_TIMES = [
+    "2026-09-23 10:00:00",
+    "2026-02-30T10:00:00Z",
+    "2026-09-23T24:00:00Z",
+    "2026-9-3T1:00:00Z",
+]
 REGISTER_SNAPSHOTS = [
     "2025-12-30",
     "2025-12-31",
@@ -79,7 +98,7 @@ class Mess(random.Random):
     def tax_record(self, code, year, release):
         figures = {
             name: self.pick(["0", "1", "007", "20", "20", "20", "20", "60"], ["-3"], 0.08)
-            for name in TAX_FIGURE_TYPES
+            for name in TAX_FIGURES
         }
         if self.random() < 0.05:
             figures[self.choice(list(figures))] = self.choice(BAD_NUMBERS)
@@ -115,10 +134,17 @@ class Mess(random.Random):
         }
 
     def element_record(self):
-        common = ["Revenue", "LaborExpense", FIGURE_CODES["fte_employees"], FIGURE_CODES["net_profit"]]
+        common = [
+            "Revenue",
+            "LaborExpense",
+            FIGURE_CODES["fte_employees"],
+            FIGURE_CODES["net_profit"],
+        ]
         return {
             "report_id": self.pick(REPORT_IDS[8:], ["orphan"], 0.03),
-            "statement_name": self.pick(["Results", "Note; staff", "Ärikasum"], ["PDF", "pdf"], 0.2),
+            "statement_name": self.pick(
+                ["Results", "Note; staff", "Ärikasum"], ["PDF", "pdf"], 0.2
+            ),
             "element_label": self.pick(["Label", 'a "long", label\n' * 20]),
             "element_code": self.pick(common, [*FIGURE_CODES.values(), "revenue", "Revenue "], 0.5),
             "value_text": self.pick(
@@ -144,14 +170,18 @@ class Mess(random.Random):
         header = self.sample(family.fields, len(family.fields) - self.choice([0, 0, 0, 1]))
         header += self.sample(["note", "Note", "source_name", "a.b`c"], self.choice([0, 0, 2]))
         records = self.records(family, number, self.sample(CODES, self.choice([0, 5, 5, 5])))
-        lines = [[record.get(name, self.choice(["", "x"])) for name in header] for record in records]
+        lines = [
+            [record.get(name, self.choice(["", "x"])) for name in header] for record in records
+        ]
         text = made_up.csv_bytes(
             [header, *lines],
             family.delimiter,
             lineterminator=self.choice(["\r\n", "\n", "\r\n\r\n"]),
             quoting=self.choice([0, 1]),
         )
-        text = self.choice([b"", b"\xef\xbb\xbf", b"\n"]) + self.choice([text, text.rstrip(b"\r\n")])
+        text = self.choice([b"", b"\xef\xbb\xbf", b"\n"]) + self.choice(
+            [text, text.rstrip(b"\r\n")]
+        )
         if self.random() < 0.2:
             unnamed = family.delimiter.encode() + b"a\n"
             text = self.choice([text + b'\n"open', text + b"\nshort", text + b"\xff", b"", unnamed])
@@ -164,20 +194,25 @@ class Mess(random.Random):
     def page(self, number):
         starts = ["/files", "../up", "./a/../b", "new", "//cdn.example", "https://m.example/x"]
         names = ["1.reports", "4.2024_elements", "4.2025_elements", "1.Reports", "11.reports"]
+        tax_names = ["current.csv", "history.csv", "history.CSV"]
         dates = ["31072026", "31082026", "31082026_0", "01092026_12", "31092026", "3108202"]
         links = [
             f"{self.choice(starts)}/{self.choice(names)}_until_{self.choice(dates)}"
             + self.choice([".zip", ".zip", ".zip", ".zip.sig"])
             for _ in range(self.choice([0, 2, 15]))
         ] + [
-            f"{self.choice(starts)}/tax_{self.choice(['current.csv', 'history.csv', 'history.CSV'])}"
+            f"{self.choice(starts)}/tax_{self.choice(tax_names)}"
             for _ in range(self.choice([0, 1, 6]))
         ]
-        html = "\n".join(self.choice(['<a href="{}">'] * 5 + ["<a href='{}'>"]).format(x) for x in links)
+        html = "\n".join(
+            self.choice(['<a href="{}">'] * 5 + ["<a href='{}'>"]).format(x) for x in links
+        )
         return {
             "page_id": number,
             "page_kind": self.choice(["reports", "reports", "tax", "other"]),
-            "page_url": "https://open.example" + self.choice(["", "/en/data/", "/en/d?next=/a/b#c"]),
+            "page_url": "https://open.example" + self.choice(
+                ["", "/en/data/", "/en/d?next=/a/b#c"]
+            ),
             "fetched_at": datetime(2026, 9, 24),
             "html": self.pick([html]),
         }
@@ -185,7 +220,8 @@ class Mess(random.Random):
 
 def tables(seed: int) -> dict[str, list[dict]]:
     mess = Mess(seed)
-    return _parsed_tables(mess) | _file_tables(mess) | {"publisher_pages": list(map(mess.page, range(40)))}
+    made = _parsed_tables(mess) | _file_tables(mess)
+    return made | {"publisher_pages": list(map(mess.page, range(40)))}
 
 
 def _parsed_tables(mess: Mess) -> dict[str, list[dict]]:
@@ -241,7 +277,9 @@ def _file_tables(mess: Mess) -> dict[str, list[dict]]:
             )
         for _ in range(12):
             when = mess.choice(["24 10:00:00", "25 10:00:00", "25 10:00:00.5", "25 23:59:59"])
-            row = made_up.download(len(downloads), source_name, f"2026-09-{when}", mess.choice(contents))
+            row = made_up.download(
+                len(downloads), source_name, f"2026-09-{when}", mess.choice(contents)
+            )
             row["content_length"] = mess.choice([row["content_length"]] * 5 + [None, 1])
             row["file_name"] = mess.choice([row["file_name"]] * 5 + ["other.ZIP", "other.csv"])
             downloads.append(row)
@@ -260,7 +298,8 @@ def _file_tables(mess: Mess) -> dict[str, list[dict]]:
         if mess.random() < 0.93
     ]
     mess.shuffle(downloads)
-    return {"manifest": manifest, "stored_files": stored_files, "downloads": downloads} | _logs(mess, manifest)
+    files = {"manifest": manifest, "stored_files": stored_files, "downloads": downloads}
+    return files | _logs(mess, manifest)
 
 
 def _logs(mess: Mess, manifest: list[dict]) -> dict[str, list[dict]]:
@@ -278,7 +317,9 @@ def _logs(mess: Mess, manifest: list[dict]) -> dict[str, list[dict]]:
         }
         for row in mess.sample(manifest[:-6], 25)
     ]
-    times = [f"2026-09-{day}Z" for day in ("20T23:59:59", "21T00:00:00", "22T07:48:00", "27T12:00:00")]
+    times = [
+        f"2026-09-{day}Z" for day in ("20T23:59:59", "21T00:00:00", "22T07:48:00", "27T12:00:00")
+    ]
     checks = [
         row
         | {

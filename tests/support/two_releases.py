@@ -36,7 +36,11 @@ def register_file(is_later):
         for code in PLACES
         if not (is_later and code == CLOSED)
     ]
-    person = {"registry_code": "30000001", "company_name": PERSON, "legal_form": NATURAL_PERSON_FORM}
+    person = {
+        "registry_code": "30000001",
+        "company_name": PERSON,
+        "legal_form": NATURAL_PERSON_FORM,
+    }
     return published(REGISTER, [*records, person])
 
 
@@ -61,7 +65,11 @@ def tax_record(code, year, is_later):
 def tax_file(years, is_later):
     codes = [code for code in PLACES if not (is_later and code == CLOSED)]
     records = [tax_record(code, year, is_later) for code in codes for year in years]
-    person = {"registry_code": "3", "taxpayer_name": PERSON, "taxpayer_type": "Self-employed person"}
+    person = {
+        "registry_code": "3",
+        "taxpayer_name": PERSON,
+        "taxpayer_type": "Self-employed person",
+    }
     return published(TAX, [*records, records[0] | person])
 
 

@@ -130,11 +130,18 @@ def test_quarters(spark):
 
 def test_a_time_with_a_zone_is_written_in_utc(spark):
     moment = datetime(2026, 1, 1, 1, 2, 3, 999, timezone(timedelta(hours=2)))
-    assert evaluate(spark, parsing.utc_text(calendar.time_literal(moment))) == ["2025-12-31T23:02:03Z"]
+    assert evaluate(spark, parsing.utc_text(calendar.time_literal(moment))) == [
+        "2025-12-31T23:02:03Z"
+    ]
 
 
 def test_region_groups(spark):
-    pairs = [("'Harju'", "'Tallinn'"), ("'Harju'", "NULL"), ("'Tartu'", "'Elva'"), ("NULL", "'Tallinn'")]
+    pairs = [
+        ("'Harju'", "'Tallinn'"),
+        ("'Harju'", "NULL"),
+        ("'Tartu'", "'Elva'"),
+        ("NULL", "'Tallinn'"),
+    ]
     assert evaluate(spark, *(places.region_group(*pair) for pair in pairs)) == [
         "Tallinn",
         "Harju (excl. Tallinn)",

@@ -55,6 +55,26 @@ def test_the_newest_of_many_versions_is_found(tables):
         assert (tables.current().number, tables.current().notes["last"]) == (number, number)
 
 
+def test_only_folders_that_nothing_can_read_are_unused(spark, tables):
+    changes = []
+    for how, is_committed in [
+        ("append", True),
+        ("replace", True),
+        ("replace", False),
+        ("replace", True),
+    ]:
+        change = tables.change()
+        getattr(change, how)(how, spark.range(1))
+        changes.append(change.path_of("").rstrip("/"))
+        if is_committed:
+            change.commit()
+    tables.change().replace("still being written", spark.range(1))
+
+    _, replaced, stopped, _ = changes
+    assert tables.unused_folders(keep_versions=2) == [stopped]
+    assert tables.unused_folders(keep_versions=1) == [replaced, stopped]
+
+
 def test_a_missing_table(tables):
     assert tables.current().get("a") is None
     assert tables.current().read("a", "id bigint").collect() == []
