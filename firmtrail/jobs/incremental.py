@@ -2,7 +2,7 @@
 
 The date up to which a table is complete is committed together with its rows. Input of that date or
 before is ignored, so a repeated or resumed update counts everything once. A file that arrives late
-therefore needs a full build, or the streams, which keep enough state to correct the past.
+therefore needs a full build, or one of the streams, which keep enough state to correct the past.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmtrail.functions.calendar import date_literal
 from firmtrail.functions.text import first_label, listed
-from firmtrail.operators.frames import measure, union_all
+from firmtrail.operators.frames import measure
 from firmtrail.plans import register, tax
 from firmtrail.sources.families import TAX_METRICS
-from firmtrail.storage.tables import TableGroup
+from firmtrail.storage.tables import Change, TableGroup, parts_of
 
 
 class IncrementalTable(ABC):
@@ -27,96 +26,91 @@ class IncrementalTable(ABC):
     date_column: str
 
     def __init__(self, spark: SparkSession, root: str):
-        self._tables = TableGroup(spark, root)
+        self.tables = TableGroup(spark, root)
 
     def read(self) -> DataFrame:
         """The table, with the `merge_action` that its last update took on each row."""
-        return self._tables.current().read(self.name)
+        version = self.tables.current()
+        updated_from = f"DATE '{version.notes['updated_from']}'"
+        return self._with_merge_action(version.read(self.name), updated_from)
 
-    def update(self, rows: DataFrame) -> DataFrame:
-        """Take in the rows that are newer than the table, all or nothing, and return the table."""
-        change, day = self._tables.change(), self.date_column
+    def update(self, rows: DataFrame) -> None:
+        """Take in the rows that are newer than the table, all or nothing."""
+        change, day = self.tables.change(), self.date_column
         if through := change.base.notes.get("complete_through"):
             rows = rows.where(f"{day} > DATE '{through}'")
         first, last = measure(rows, first=f"min({day})", last=f"max({day})")
-        if through and first is None:
-            return self.read()
-        if through:
-            updated = self._merge(change.base.read(self.name), rows, first)
-        else:
-            updated = self._start(rows)
-        stored = change.replace(self.name, updated)
-        change.commit(complete_through=last and last.isoformat())
-        return stored
+        if first or self.name not in change.base.tables:
+            self._merge(rows, first, change)
+            change.commit(updated_from=str(first or date.min), complete_through=last and str(last))
 
     @abstractmethod
-    def _start(self, rows: DataFrame) -> DataFrame:
-        """The table that the very first rows give."""
+    def _merge(self, rows: DataFrame, first_date: date | None, change: Change) -> None:
+        """Write what later rows, which begin on `first_date`, change in the stored table."""
 
     @abstractmethod
-    def _merge(self, stored: DataFrame, rows: DataFrame, first_date: date) -> DataFrame:
-        """The stored table with later rows, which begin on `first_date`, merged in."""
+    def _with_merge_action(self, stored: DataFrame, updated_from: str) -> DataFrame:
+        """Say of each row what the update that began on that date did to it."""
 
 
 class CompanyHistoryTable(IncrementalTable):
-    """The company history, fed with typed register rows."""
+    """The company history, fed with typed register rows.
+
+    An update reads and replaces only the open versions. A closed one is written once.
+    """
 
     name = "company_history"
     date_column = "snapshot_date"
 
-    def _start(self, rows: DataFrame) -> DataFrame:
-        return register.company_history(rows).selectExpr("*", "'inserted' AS merge_action")
+    def _merge(self, rows: DataFrame, first_date: date | None, change: Change) -> None:
+        is_open = ["true"]
+        open_versions = change.base.get(self.name, is_open)
+        continued = register.extend_company_history(open_versions, rows, first_date)
+        change.replace_parts(self.name, continued, "is_current", is_open)
 
-    def _merge(self, stored: DataFrame, rows: DataFrame, first_date: date) -> DataFrame:
-        action = first_label(
-            {
-                "inserted": f"valid_from >= {date_literal(first_date)}",
-                "closed": f"valid_to >= {date_literal(first_date)}",
-                "extended": "is_current AND is_present",
-            },
-            otherwise="untouched",
-        )
-        merged = register.extend_company_history(stored.drop("merge_action"), rows, first_date)
-        return merged.selectExpr("*", f"{action} AS merge_action")
+    def _with_merge_action(self, stored: DataFrame, updated_from: str) -> DataFrame:
+        actions = {
+            "inserted": f"valid_from >= {updated_from}",
+            "closed": f"valid_to >= {updated_from}",
+            "extended": "is_current AND is_present",
+        }
+        return stored.selectExpr("*", f"{first_label(actions, 'untouched')} AS merge_action")
 
 
 class LatestQuartersTable(IncrementalTable):
-    """The latest value of each taxpayer-quarter, fed with typed tax rows."""
+    """The latest value of each taxpayer-quarter, fed with typed tax rows.
+
+    An update reads and replaces only the tax years that its rows cover.
+    """
 
     name = "tax_quarters_latest"
     date_column = "release_date"
 
-    def _start(self, rows: DataFrame) -> DataFrame:
-        return tax.quarters_latest(rows).selectExpr("*", "'inserted' AS merge_action")
-
-    def _merge(self, stored: DataFrame, rows: DataFrame, first_date: date) -> DataFrame:
-        def side(quarters: DataFrame, name: str) -> DataFrame:
-            return quarters.selectExpr(
-                *tax.QUARTER_KEY,
-                f"struct(* EXCEPT (n_releases_seen, is_in_latest_release, merge_action)) AS {name}",
-                f"struct({listed(TAX_METRICS)}) AS {name}_figures",
-                f"n_releases_seen AS {name}_releases",
-            )
-
-        action = first_label(
-            {
-                "inserted": "old IS NULL",
-                "carried": "new IS NULL",
-                "confirmed": "old_figures = new_figures",
-            },
-            otherwise="revised",
-        )
-        old, new = side(stored, "old"), side(self._start(rows), "new")
-        both = old.join(new, list(tax.QUARTER_KEY), "full")
-        merged = both.selectExpr(
-            "coalesce(new, old) AS latest",
-            "coalesce(old_releases, 0) + coalesce(new_releases, 0) AS n_releases_seen",
-            f"{action} AS merge_action",
-        ).selectExpr("latest.*", "n_releases_seen", "merge_action")
-        releases = union_all(
-            [
-                stored.selectExpr("tax_year", "value_release_date AS release_date"),
-                rows.selectExpr("tax_year", "release_date"),
-            ]
-        )
-        return tax.flag_latest_release(merged, releases, "merge_action")
+    def _merge(self, rows: DataFrame, first_date: date | None, change: Change) -> None:
+        years = parts_of(rows, "tax_year")
+        latest = tax.quarters_latest(rows).selectExpr("*", "'inserted' AS last_action")
+        if (stored := change.base.get(self.name, years)) is not None:
+            latest = tax.flag_latest_release(_upsert(stored, latest), rows, "last_action")
+        change.replace_parts(self.name, latest, "tax_year", years)
+
+    def _with_merge_action(self, stored: DataFrame, updated_from: str) -> DataFrame:
+        action = f"if(value_release_date >= {updated_from}, last_action, 'carried') AS merge_action"
+        return stored.selectExpr("* EXCEPT (last_action)", action)
+
+
+def _upsert(stored: DataFrame, published: DataFrame) -> DataFrame:
+    """Newly published quarters replace the stored ones, and their releases add to the count."""
+
+    def side(quarters: DataFrame, name: str) -> DataFrame:
+        figures = f"struct({listed(TAX_METRICS)}) AS {name}_figures"
+        return quarters.selectExpr(*tax.QUARTER_KEY, f"struct(*) AS {name}", figures)
+
+    both = side(stored, "old").join(side(published, "new"), list(tax.QUARTER_KEY), "full")
+    compared = first_label(
+        {"confirmed": "old_figures = new_figures", "revised": "old_figures <> new_figures"}
+    )
+    return both.selectExpr("*", "coalesce(new, old) AS latest").selectExpr(
+        "latest.* EXCEPT (n_releases_seen, last_action)",
+        "coalesce(old.n_releases_seen, 0) + coalesce(new.n_releases_seen, 0) AS n_releases_seen",
+        f"coalesce({compared}, latest.last_action) AS last_action",
+    )

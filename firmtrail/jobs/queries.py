@@ -14,6 +14,7 @@ from firmtrail.functions.calendar import date_literal
 from firmtrail.jobs import warehouse
 from firmtrail.jobs.incremental import CompanyHistoryTable, IncrementalTable, LatestQuartersTable
 from firmtrail.jobs.runs import Workspace
+from firmtrail.operators.frames import measure
 from firmtrail.plans.models import Models
 from firmtrail.sources.families import ELEMENTS, REGISTER, REPORTS, TAX, Family
 from firmtrail.sources.tables import read_table, read_tables
@@ -97,6 +98,7 @@ def _run(
 
 def _update_with_newest(table: IncrementalTable, rows: DataFrame) -> DataFrame:
     """Bring the table up to the day before the newest date, then apply that date on its own."""
-    newest = date_literal(rows.selectExpr(f"max({table.date_column})").first()[0])
+    newest = date_literal(measure(rows, day=f"max({table.date_column})").day)
     table.update(rows.where(f"{table.date_column} < {newest}"))
-    return table.update(rows.where(f"{table.date_column} = {newest}"))
+    table.update(rows.where(f"{table.date_column} = {newest}"))
+    return table.read()

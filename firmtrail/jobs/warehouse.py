@@ -108,15 +108,14 @@ def publish(built: Build, serving: TableGroup, despite_checks: bool = False) ->
     """
     if not (built.is_sound or despite_checks):
         raise UnsoundBuildError(f"Build {built.version.number} did not pass its checks.")
+    change = serving.change(start_over=True)
 
-    def for_readers(table: str) -> DataFrame:
+    def copy(table: str) -> None:
         rows = built.version.read(table)
         has_companies = "registry_code" in rows.columns
-        return rows.sortWithinPartitions("registry_code") if has_companies else rows
+        change.replace(table, rows.sortWithinPartitions("registry_code") if has_companies else rows)
 
-    tables = [f"{layer}/{name}" for layer, name in _tables_of(SERVED_LAYERS)]
-    change = serving.change(start_over=True)
-    change.write_all(replace={table: for_readers(table) for table in tables})
+    concurrently(serving.spark, copy, map("/".join, _tables_of(SERVED_LAYERS)))
     return change.commit(build=built.version.number)
 
 

@@ -61,7 +61,9 @@ def company_history(register: DataFrame) -> DataFrame:
 
 
 def extend_company_history(
-    history: DataFrame, later_rows: DataFrame, first_date: date
+    history: DataFrame | None, later_rows: DataFrame, first_date: date | None
 ) -> DataFrame:
-    """Continue a history with the typed rows of later snapshots, which begin on `first_date`."""
+    """Continue a history, if there is one, with later typed rows that begin on `first_date`."""
+    if history is None:
+        return company_history(later_rows)
     return scd2.extend_history(history, sightings(later_rows), first_date, COMPANY)

@@ -58,7 +58,13 @@ def register_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks that gate publishing, measured on the models; failures are reported."""
-    shared = ("tax_quarters_latest", "release_attributes", "company_history", "reports_latest")
+    shared = (
+        "tax_quarters_latest",
+        "release_attributes",
+        "company_history",
+        "reports_latest",
+        "company_quarter_facts",
+    )
     results = gate.model_checks(_computed_once(spark, data_dir, shared))
     return report(results, "Model checks that failed", "NOT passed").rows
 

@@ -107,7 +107,7 @@ def _with_content(entries: DataFrame, stored_files: DataFrame, *columns: str) ->
         f"{is_archive('local_path')} AS is_archive",
         f"{delimiter} AS delimiter",
     )
-    return files.hint("rebalance")
+    return files.hint("rebalance", "local_path")
 
 
 def _inspect(file: File) -> File:

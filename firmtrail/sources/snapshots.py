@@ -10,8 +10,9 @@ from firmtrail.functions.measures import only_if
 from firmtrail.functions.parsing import COMPACT_DATE, utc_text
 from firmtrail.functions.text import captured, first_label
 from firmtrail.operators.frames import aggregate, union_all
-from firmtrail.operators.joins import lookup
+from firmtrail.operators.joins import broadcast_if_small, lookup
 from firmtrail.reporting import Report, count_failures
+from firmtrail.session import concurrently
 from firmtrail.sources.manifest import SNAPSHOT_ID_IN_PATH
 from firmtrail.sources.tables import SCHEMAS
 from firmtrail.storage.scratch import materialize
@@ -41,7 +42,12 @@ class SnapshotStore:
 
     def stored_files(self) -> DataFrame:
         """The bytes of every snapshot, by `local_path`."""
-        return self._read(self.tables.current(), "stored_files")
+        own = self.tables.current().read("stored_files", SCHEMAS["stored_files"])
+        if (earlier := self._earlier.get("stored_files")) is None:
+            return own
+        # A stray file, which no manifest lists, may lie at a path that a snapshot has since taken.
+        strays = earlier.select("local_path").join(own, "local_path", "left_semi")
+        return union_all([own, earlier.join(broadcast_if_small(strays), "local_path", "left_anti")])
 
     def manifest(self) -> DataFrame:
         """One row per stored snapshot."""
@@ -67,13 +73,12 @@ class SnapshotStore:
             manifest = self._read(change.base, "manifest")
             attempts = change.append("attempts", classify(unseen, manifest))
             new = attempts.where("outcome = 'new'")
-            change.write_all(
-                append={
-                    "stored_files": downloads.join(new, key).select("local_path", "content"),
-                    "manifest": manifest_rows(new),
-                    "check_log": _check_rows(attempts),
-                }
-            )
+            additions = {
+                "stored_files": downloads.join(new, key).select("local_path", "content"),
+                "manifest": manifest_rows(new),
+                "check_log": _check_rows(attempts),
+            }
+            concurrently(self.tables.spark, lambda table: change.append(*table), additions.items())
             change.commit()
         attempts = self.attempts().join(downloads, key, "left_semi")
         refused = count_failures(attempts, "Incomplete downloads", "outcome = 'incomplete'")

@@ -10,15 +10,22 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmtrail.session import concurrently
 from firmtrail.storage.folder import Folder, NumberedNotes
 
+PART = "part"
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    # A row may hold a whole file, so the writer must not wait 100 rows to look at its buffer.
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer is at work on the same tables, or has changed them meanwhile."""
@@ -29,6 +36,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>))").where("false")
 
 
+def parts_of(rows: DataFrame, part: str) -> list[str]:
+    """The parts that the rows fall in. `part` is a period, such as a year, so they are few."""
+    return rows.selectExpr(f"collect_set(string({part}))").first()[0]
+
+
 @dataclasses.dataclass(frozen=True)
 class Version:
     """The tables as one commit left them. It stays readable while later commits are made."""
@@ -39,27 +51,36 @@ class Version:
     tables: Mapping[str, Mapping[str, Any]]
     notes: Mapping[str, Any]
 
-    def folders(self, name: str) -> list[str]:
-        """The folders under the root that hold a table's files."""
-        return self.tables[name]["folders"] if name in self.tables else []
+    def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
+        """The folders under the root that hold a table, or only some of its parts."""
+        folders = self.tables[name]["folders"] if name in self.tables else []
+        if parts is None:
+            return folders
+        return [folder for folder in folders if folder.rpartition(f"/{PART}=")[2] in parts]
 
-    def get(self, name: str) -> DataFrame | None:
-        """Read a table, or None if there is none of that name yet."""
-        return self.read(name) if name in self.tables else None
-
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
+    def read(
+        self, name: str, schema: str | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
         """Read a table. Given a schema, columns match by name and a missing table is empty."""
         if name not in self.tables:
             if schema is None:
                 raise LookupError(f"No table {name} has been committed in {self.root}.")
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema or StructType.fromJson(self.tables[name]["schema"]))
-        paths = [f"{self.root}/{folder}" for folder in self.folders(name)]
+        paths = [f"{self.root}/{folder}" for folder in self.folders(name, parts)]
         return reader.parquet(*paths, recursiveFileLookup=True)
 
+    def get(self, name: str, parts: Collection[str] | None = None) -> DataFrame | None:
+        """Like `read`, but None if nothing has been stored there yet."""
+        return self.read(name, parts=parts) if self.folders(name, parts) else None
+
 
 class Change:
-    """Tables written on top of one version, unseen by readers until `commit`."""
+    """Tables written on top of one version, unseen by readers until `commit`.
+
+    Each write returns the rows that it wrote, as stored. Threads may write different tables at
+    once.
+    """
 
     def __init__(self, base: Version, pointers: NumberedNotes):
         self.base = base
@@ -76,27 +97,28 @@ class Change:
         """`folder_of` as a full path."""
         return f"{self.base.root}/{self.folder_of(name)}"
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make the rows the whole table, and return them as stored."""
-        return self._write(name, rows, partition_by, earlier=[])
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole table."""
+        stored = self._write(name, rows)
+        return self._record(name, stored, [self.folder_of(name)])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add the rows to the table, and return just them as stored."""
-        return self._write(name, rows, partition_by, earlier=self.base.folders(name))
-
-    def write_all(
-        self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
-    ) -> dict[str, DataFrame]:
-        """Write independent tables side by side, and return what was written by name."""
-        replace = replace or {}
-        tables = {**replace, **(append or {})}
+        """Add the rows to the table. Partition columns only shape the folders and are not kept."""
+        stored = self._write(name, rows, partition_by)
+        return self._record(name, stored, [*self.base.folders(name), self.folder_of(name)])
 
-        def write(name: str) -> DataFrame:
-            return (self.replace if name in replace else self.append)(name, tables[name])
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: str, replaced: Collection[str]
+    ) -> DataFrame:
+        """Add the rows, in a folder per value of `part`, in place of the `replaced` parts.
 
-        return dict(zip(tables, concurrently(self.base.spark, write, tables), strict=True))
+        The other parts keep their files, so an update costs what it touches and not what is stored.
+        """
+        stored = self._write(name, rows.selectExpr("*", f"string({part}) AS {PART}"), [PART])
+        dropped = self.base.folders(name, replaced)
+        kept = [folder for folder in self.base.folders(name) if folder not in dropped]
+        added = Folder(self.base.spark, self.base.root).matching(f"{self.folder_of(name)}/{PART}=*")
+        return self._record(name, stored, kept + added)
 
     def note(self, **notes: Any) -> None:
         """Record small facts, such as how far the input has been read, along with the tables."""
@@ -109,16 +131,16 @@ class Change:
             raise ConcurrentWriteError(f"{self.base.root} was changed by another writer.")
         return Version(self.base.spark, self.base.root, self.base.number + 1, **pointer)
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], earlier: list[str]
-    ) -> DataFrame:
-        """Partition columns only shape the folders; they are not read back."""
-        folder, path = self.folder_of(name), self.path_of(name)
-        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        path = self.path_of(name)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
         schema = StructType([field for field in rows.schema if field.name not in partition_by])
-        self._tables[name] = {"folders": [*earlier, folder], "schema": schema.jsonValue()}
         return self.base.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
+    def _record(self, name: str, stored: DataFrame, folders: list[str]) -> DataFrame:
+        self._tables[name] = {"folders": folders, "schema": stored.schema.jsonValue()}
+        return stored
+
 
 class TableGroup:
     """The tables under one root folder."""
@@ -146,13 +168,20 @@ class TableGroup:
         """The folders that none of the last versions reads and that no writer can still commit."""
         newest = self.current().number
         in_use = {
-            folder.split("/")[0]
+            folder
             for number in range(1, newest + 1)[-max(keep_versions, 1) :]
             for table in self._pointers.read(number)["tables"].values()
             for folder in table["folders"]
         }
-        return [
-            f"{self.root}/{name}"
-            for name in sorted(Folder(self.spark, self.root).matching("v[0-9]*-*"))
-            if name not in in_use and int(name[1:].split("-")[0]) <= newest
-        ]
+        above_used = {str(above) for folder in in_use for above in PurePosixPath(folder).parents}
+        root = Folder(self.spark, self.root)
+
+        def unused_in(folder: str) -> list[str]:
+            if folder in above_used:
+                return [
+                    found for sub in root.matching(f"{folder}/[^_]*") for found in unused_in(sub)
+                ]
+            return [] if folder in in_use else [f"{self.root}/{folder}"]
+
+        settled = [name for name in root.matching("v[0-9]*-*") if int(name[1:9]) <= newest]
+        return sorted(found for name in settled for found in unused_in(name))

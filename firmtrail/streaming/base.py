@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firmtrail.plans.staging import Staging
+from firmtrail.session import concurrently
 from firmtrail.sources.tables import SCHEMAS
 from firmtrail.storage.tables import Change, TableGroup
 
@@ -76,3 +80,22 @@ class StreamingTable(FolderStream):
     @abstractmethod
     def _apply(self, batch: DataFrame, change: Change) -> None:
         """Write the tables that follow from `change.base` and the batch."""
+
+
+class SourceRowsStream(StreamingTable):
+    """A stream of one source's text rows: it quarantines the bad ones and works on the rest."""
+
+    source: Staging
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.input_table = self.source.family.table
+
+    def _apply(self, batch: DataFrame, change: Change) -> None:
+        quarantine = partial(change.append, "quarantine", self.source.rejected(batch))
+        update = partial(self._update, self.source.typed(batch), change)
+        concurrently(self.spark, call, [quarantine, update])
+
+    @abstractmethod
+    def _update(self, rows: DataFrame, change: Change) -> None:
+        """Write the tables that follow from `change.base` and the batch's typed rows."""

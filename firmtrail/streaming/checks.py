@@ -8,17 +8,20 @@ from firmtrail.functions.measures import sum_if
 from firmtrail.functions.parsing import COUNT, UTC_TIME
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.latest import latest_per_key
-from firmtrail.storage.tables import Change
+from firmtrail.storage.scratch import materialize
+from firmtrail.storage.tables import Change, parts_of
 from firmtrail.streaming.base import StreamingTable
 
 WEEK_KEY = ("source_name", "week_start")
+MONTH = "trunc(week_start, 'month')"
 
 
 class CheckActivityStream(StreamingTable):
     """Spark's state store removes repeated rows and keeps the weekly totals.
 
     There is no watermark, because no row is too late; the price is 32 bytes of state key for every
-    check ever seen. Each batch hands over only the weeks that it changed.
+    check ever seen. Each batch hands over only the totals that it changed, and only the months
+    that hold them are rewritten.
     """
 
     input_table = "check_log"
@@ -47,6 +50,8 @@ class CheckActivityStream(StreamingTable):
         )
 
     def _apply(self, batch: DataFrame, change: Change) -> None:
-        if (known := change.base.get("weeks")) is not None:
-            batch = latest_per_key(union_all([known, batch]), WEEK_KEY, ["n_checks"])
-        change.replace("weeks", batch)
+        totals = materialize(batch)
+        months = parts_of(totals, MONTH)
+        if (known := change.base.get("weeks", months)) is not None:
+            totals = latest_per_key(union_all([known, totals]), WEEK_KEY, ["n_checks"])
+        change.replace_parts("weeks", totals, MONTH, months)

@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 
 from firmtrail.operators import eav
 from firmtrail.operators.frames import aggregate, union_all
+from firmtrail.operators.joins import lookup
 from firmtrail.plans.staging import IS_LABELLED, REPORT_ELEMENTS
-from firmtrail.storage.tables import Change
-from firmtrail.streaming.base import StreamingTable
+from firmtrail.storage.tables import Change, parts_of
+from firmtrail.streaming.base import SourceRowsStream
 
 FIGURE_KEY = ("report_id", "element_code")
 
 
-class ElementValuesStream(StreamingTable):
+class ElementValuesStream(SourceRowsStream):
     """Keeps the count and the extremes of each figure's copies in its report's newest release.
 
     Those merge in any order, so copies in different batches still count together and can conflict.
-    A newer release of a report removes all its older figures.
+    A newer release of a report removes all its older figures. They are stored by the fiscal year of
+    their file, and a batch rewrites only the years in which its reports have figures.
     """
 
-    input_table = "element_rows"
+    source = REPORT_ELEMENTS
 
     def result(self) -> DataFrame:
         """One value, or a conflict, per report and element code."""
@@ -35,20 +37,26 @@ class ElementValuesStream(StreamingTable):
             "max_value",
         )
 
-    def _apply(self, batch: DataFrame, change: Change) -> None:
-        labelled = REPORT_ELEMENTS.typed(batch).where(IS_LABELLED)
-        copies = labelled.selectExpr(
-            *FIGURE_KEY, "retrieved_at", "1L AS n_rows", "value AS min_value", "value AS max_value"
+    def _update(self, rows: DataFrame, change: Change) -> None:
+        copies = rows.where(IS_LABELLED).selectExpr(
+            *FIGURE_KEY,
+            "retrieved_at",
+            "coalesce(file_fiscal_year, 0) AS year",
+            "1L AS n_rows",
+            "value AS min_value",
+            "value AS max_value",
         )
+        years = []
         if (known := change.base.get("figures")) is not None:
-            copies = union_all([copies, known])
+            reports = copies.select("report_id").distinct()
+            years = parts_of(lookup(known, reports, ["report_id"], "left_semi"), "year")
+        if years:
+            copies = union_all([copies, change.base.read("figures", parts=years)])
         figures = aggregate(
             eav.newest_release(copies, "report_id", "retrieved_at"),
             FIGURE_KEY,
             "max(retrieved_at) AS retrieved_at",
+            "min(year) AS year",
             *eav.merged_copy_measures(),
         )
-        change.write_all(
-            replace={"figures": eav.resolve_copies(figures)},
-            append={"quarantine": REPORT_ELEMENTS.rejected(batch)},
-        )
+        change.replace_parts("figures", eav.resolve_copies(figures), "year", years)

@@ -1,4 +1,7 @@
-"""Latest tax figures and their revisions, from rows that arrive in any order and however late."""
+"""Latest tax figures and their revisions, from rows that arrive in any order and however late.
+
+Both tables are stored by tax year, and a batch reads and rewrites only the years that it holds.
+"""
 
 from __future__ import annotations
 
@@ -7,56 +10,52 @@ from pyspark.sql import DataFrame
 from firmtrail.operators.frames import union_all
 from firmtrail.plans import tax
 from firmtrail.plans.staging import TAX_YEARS
-from firmtrail.storage.tables import Change
-from firmtrail.streaming.base import StreamingTable
+from firmtrail.storage.tables import Change, parts_of
+from firmtrail.streaming.base import SourceRowsStream
 
 
-class LatestQuartersStream(StreamingTable):
+class LatestQuartersStream(SourceRowsStream):
     """Keeps each taxpayer-year's newest row and the set of its release dates.
 
     Merging those is independent of order: a late, older release only adds its date, and a re-issued
     file replaces the row without adding one.
     """
 
-    input_table = "tax_rows"
+    source = TAX_YEARS
 
     def result(self) -> DataFrame:
         """The latest value of every published taxpayer-quarter."""
         years = self.tables.current().read("latest_years")
         return tax.published_quarters(years, release_sets=years)
 
-    def _apply(self, batch: DataFrame, change: Change) -> None:
-        years = tax.latest_years(TAX_YEARS.typed(batch), known=change.base.get("latest_years"))
-        change.write_all(
-            replace={"latest_years": years}, append={"quarantine": TAX_YEARS.rejected(batch)}
-        )
+    def _update(self, rows: DataFrame, change: Change) -> None:
+        years = parts_of(rows, "tax_year")
+        merged = tax.latest_years(rows, known=change.base.get("latest_years", years))
+        change.replace_parts("latest_years", merged, "tax_year", years)
 
 
-class RevisionsStream(StreamingTable):
+class RevisionsStream(SourceRowsStream):
     """Keeps every release's rows, and redoes the revisions of the keys that a batch touches.
 
     A release that lands between two known ones thus corrects or withdraws what was found before.
     """
 
-    input_table = "tax_rows"
+    source = TAX_YEARS
 
     def result(self) -> DataFrame:
         """Every published figure that changed from one release to the next."""
         return self.tables.current().read("revisions")
 
-    def _apply(self, batch: DataFrame, change: Change) -> None:
-        key = list(tax.YEAR_KEY)
-        news = change.write_all(
-            append={
-                "released_years": tax.released_years(TAX_YEARS.typed(batch)),
-                "quarantine": TAX_YEARS.rejected(batch),
-            }
-        )["released_years"]
-        if (known := change.base.get("released_years")) is None:
-            revisions = tax.revisions(news)
-        else:
-            touched = news.select(key).distinct()
-            renewed = tax.revisions(union_all([news, known.join(touched, key, "left_semi")]))
-            untouched = change.base.read("revisions").join(touched, key, "left_anti")
-            revisions = union_all([renewed, untouched]).hint("rebalance")
-        change.replace("revisions", revisions)
+    def _update(self, rows: DataFrame, change: Change) -> None:
+        news = change.replace_parts("releases", tax.released_years(rows), "tax_year", replaced=[])
+        years, key = parts_of(news, "tax_year"), list(tax.YEAR_KEY)
+        touched = news.select(key)
+
+        releases = [news]
+        if (known := change.base.get("releases", years)) is not None:
+            releases.append(known.join(touched, key, "left_semi"))
+        revisions = [tax.revisions(union_all(releases))]
+        if (found := change.base.get("revisions", years)) is not None:
+            revisions.append(found.join(touched, key, "left_anti"))
+        in_few_files = union_all(revisions).hint("rebalance", "tax_year")
+        change.replace_parts("revisions", in_few_files, "tax_year", years)

@@ -67,6 +67,13 @@ def test_registering_in_steps_with_a_stop_gives_the_same_store(spark, store, sto
     assert_holds_each_content_once(store)
 
 
+def test_a_stray_file_does_not_pass_for_a_new_snapshot(spark, tmp_path):
+    strays = frame(spark, "stored_files", [stored("tax_a", "2026-09-24", b"stray")])
+    store = SnapshotStore(spark, str(tmp_path), {"stored_files": strays})
+    assert register(spark, store, DOWNLOADS) == OUTCOMES
+    assert_holds_each_content_once(store)
+
+
 def test_landed_files_become_downloads(spark, tmp_path):
     path = tmp_path / "reports_a" / "1.reports_until_31082026_0.zip"
     path.parent.mkdir()

@@ -19,11 +19,13 @@ def tables(spark, tmp_path):
 
 def test_readers_see_a_change_only_after_its_commit(spark, tables):
     first = tables.change()
-    first.write_all(replace={"a": spark.range(1)}, append={"b": spark.range(1)})
+    first.replace("a", spark.range(1))
+    first.append("b", spark.range(1))
     before = first.commit(through=1)
 
     second = tables.change()
-    second.write_all(replace={"a": spark.range(5, 6)}, append={"b": spark.range(5, 6)})
+    second.replace("a", spark.range(5, 6))
+    second.append("b", spark.range(5, 6))
     assert values_of(tables.current().read("a")) == [(0,)]
 
     second.commit()
@@ -75,6 +77,20 @@ def test_only_folders_that_nothing_can_read_are_unused(spark, tables):
     assert tables.unused_folders(keep_versions=1) == [replaced, stopped]
 
 
+def test_replacing_some_parts_leaves_the_files_of_the_others(spark, tables):
+    first = tables.change()
+    first.replace_parts("a", spark.range(6), "id div 2", replaced=[])
+    before = first.commit()
+    second = tables.change()
+    second.replace_parts("a", spark.range(2, 3), "id div 2", replaced=["1", "2"])
+    after = second.commit()
+
+    assert values_of(after.read("a")) == [(0,), (1,), (2,)]
+    assert after.folders("a", ["0"]) == before.folders("a", ["0"])
+    assert after.get("a", ["2"]) is None
+    assert tables.unused_folders(1) == [f"{first.path_of('a')}/part={part}" for part in (1, 2)]
+
+
 def test_a_missing_table(tables):
     assert tables.current().get("a") is None
     assert tables.current().read("a", "id bigint").collect() == []
