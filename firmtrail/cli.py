@@ -105,6 +105,7 @@ def run(spark: SparkSession, args: Namespace) -> bool:
         _sections(spark, args),
         families=_families(args),
         keep_going=args.keep_going,
+        strict=args.strict,
         take_over=args.take_over,
     )
     return _show_status(status)
@@ -144,7 +145,15 @@ COMMANDS = {
     build: (*WORKSPACE, "--sections", "--strict"),
     publish: (*WORKSPACE, "--despite-checks"),
     freshness: WORKSPACE,
-    run: (*WORKSPACE, "--downloads", "--sections", "--family", "--keep-going", "--take-over"),
+    run: (
+        *WORKSPACE,
+        "--downloads",
+        "--sections",
+        "--family",
+        "--keep-going",
+        "--strict",
+        "--take-over",
+    ),
     rebuild: (*WORKSPACE, "--sections", "--take-over"),
     unused: (*WORKSPACE, "--keep"),
     stream: ("--root", "stream", "folder", "--interval"),

@@ -83,7 +83,7 @@ class Workspace:
             self.snapshots.manifest(), self.snapshots.stored_files(), **options
         )
 
-    def models(self, sections: DataFrame, strict: bool = False) -> Models:
+    def models(self, sections: DataFrame) -> Models:
         """The models over the lake as it is now."""
         log = self.lake.conversion_log()
         tables = {family.table: self.lake.rows(family) for family in FAMILIES}
@@ -94,11 +94,11 @@ class Workspace:
         }
         # The lake no longer has the dropped records; only the log knows their number.
         dropped = log.where(belongs_to([REGISTER, TAX])).selectExpr(*typed_row_counts())
-        return Models(tables.__getitem__, given={"privacy_counts": dropped}, strict=strict)
+        return Models(tables.__getitem__, given={"privacy_counts": dropped})
 
     def build(self, sections: DataFrame, strict: bool = False) -> Build:
         """Build and check all models from the lake."""
-        return warehouse.build(self.models(sections, strict), self.warehouse)
+        return warehouse.build(self.models(sections), self.warehouse, strict)
 
     def publish(self, despite_checks: bool = False) -> Version:
         """Serve the newest build."""
@@ -117,13 +117,15 @@ class Workspace:
         *,
         families: Collection[Family] | None = None,
         keep_going: bool = False,
+        strict: bool = False,
         now: datetime | None = None,
         take_over: bool = False,
     ) -> RunStatus:
         """Register, verify, convert, build, publish if the checks pass, and report freshness.
 
         An incomplete download ends the run after the first step, unless `keep_going` is set.
-        Unreadable files are skipped. `take_over` starts even though a killed run holds the lease.
+        Unreadable files are skipped, and rejected rows quarantined unless `strict` makes them an
+        error. `take_over` starts even though a killed run still holds the lease.
         """
         with writer_lease(self.spark, self.root, take_over):
             attempts = self.register(downloads, families)
@@ -131,7 +133,7 @@ class Workspace:
             refused = _failures("register", incomplete, "url", "outcome")
             if attempts.n_failures and not keep_going:
                 return self._finish(None, [refused])
-            built, failures = self._refresh(sections, start_over=False)
+            built, failures = self._refresh(sections, strict=strict)
             in_error = self.freshness(now).rows.where("freshness = 'error'")
             stale = _failures("freshness", in_error, "string(last_content)", "'stale'")
             return self._finish(built, [refused, *failures, stale])
@@ -152,12 +154,14 @@ class Workspace:
         ]
         return [folder for tables in groups for folder in tables.unused_folders(keep_versions)]
 
-    def _refresh(self, sections: DataFrame, start_over: bool) -> tuple[Build, list[DataFrame]]:
+    def _refresh(
+        self, sections: DataFrame, start_over: bool = False, strict: bool = False
+    ) -> tuple[Build, list[DataFrame]]:
         """Go from the store to the published marts; return the build and each step's failures."""
         problems = self.verify().rows
         self.convert(start_over=start_over)
         skipped = self.lake.file_audit().where("file_status <> 'ok'")
-        built = self.build(sections)
+        built = self.build(sections, strict)
         if built.is_sound:
             warehouse.publish(built, self.serving)
         failed = built.checks().where("NOT passed").selectExpr("*", "string(NULL) AS source_name")

@@ -77,12 +77,15 @@ class Build:
         return self.version.read(MODEL_CHECKS)
 
 
-def build(models: Models, warehouse: TableGroup) -> Build:
+def build(models: Models, warehouse: TableGroup, strict: bool = False) -> Build:
     """Store all models, the quarantine and the check results as one new version.
 
     All tables are started at once. Each waits for the tables that it needs and reads them as
-    stored. Until the commit at the end, readers see the previous build.
+    stored. Until the commit at the end, readers see the previous build. With `strict`, a rejected
+    source row is an error and nothing is built.
     """
+    for source in STAGINGS if strict else ():
+        source.require_none_rejected(models.read(source.family.table))
     change = warehouse.change(start_over=True)
     stored = models.storing(HOME_TABLES, lambda name, rows: change.replace(HOME_TABLES[name], rows))
     plans: dict[str, Callable[[Models], DataFrame]] = {

@@ -89,17 +89,15 @@ def check_table(rows: DataFrame, key: Sequence[str], checks: Sequence[RowCheck])
     return tally_checks(aggregate(rows, key, *per_key), counts)
 
 
-def check_references(
-    rows: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str
-) -> DataFrame:
+def check_references(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The check result that counts known values, and as failed those that the parent lacks.
 
     Values are counted before the join, so a common one is looked up once.
     """
     values = aggregate(rows.where(f"{column} IS NOT NULL"), [column], "count(*) AS n_rows")
-    known = parent.selectExpr(f"{parent_column} AS {column}", "true AS is_known").distinct()
+    known = parent.selectExpr(column, "true AS is_known").distinct()
     counts = ("coalesce(sum(n_rows), 0)", "coalesce(sum(if(is_known, 0, n_rows)), 0)")
-    return tally_checks(values.join(known, column, "left"), {name: counts})
+    return tally_checks(values.join(known, column, "left"), {f"{column}_listed": counts})
 
 
 def check_row_count(source: DataFrame, derived: DataFrame, name: str, factor: int = 1) -> DataFrame:

@@ -43,20 +43,6 @@ def accepted_rows(rows: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     return rows.where(_all_hold(rules))
 
 
-def all_rows_or_fail(
-    rows: DataFrame, rules: Sequence[FieldRule], scope: str, lineage: Sequence[str]
-) -> DataFrame:
-    """The rows in `scope`; the job that reads them fails on one that breaks a rule, and names it.
-
-    The scope is tested in the same expression, so rows outside it can never raise the error.
-    """
-    culprit = f"to_json(struct({listed(lineage)}, {_faults(rules)} AS faults))"
-    return rows.where(
-        f"CASE WHEN ({scope}) IS NOT TRUE THEN false WHEN {_all_hold(rules)} THEN true"
-        f" ELSE raise_error(concat('Rejected row ', {culprit})) END"
-    )
-
-
 def rejected_rows(rows: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """The other rows, whole, with `faults`: `column_name`, `raw_text` and `reason` of each."""
     return rows.where(f"NOT ({_all_hold(rules)})").selectExpr("*", f"{_faults(rules)} AS faults")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from functools import wraps
-from threading import Lock
+from concurrent.futures import Future
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +17,23 @@ Store = Callable[[str, DataFrame], DataFrame]
 
 
 def model(plan: Callable[[Models], DataFrame]) -> property:
-    """Make a method a table that is planned once, and stored if its name was asked to be."""
+    """Make a method a table that is planned once, and stored if its name was asked to be.
+
+    The first thread to ask does the work, and the others wait for its result or its error.
+    """
     name = plan.__name__
 
     @wraps(plan)
     def table(self: Models) -> DataFrame:
-        with self._locks.setdefault(name, Lock()):
-            if name not in self._tables:
-                rows = plan(self)
-                self._tables[name] = self._store(name, rows) if name in self._stored else rows
-            return self._tables[name]
+        mine: Future[DataFrame] = Future()
+        planned = self._tables.setdefault(name, mine)
+        if planned is mine:
+            try:
+                rows = self._given[name] if name in self._given else plan(self)
+                mine.set_result(self._store(name, rows) if name in self._stored else rows)
+            except BaseException as error:
+                mine.set_exception(error)
+        return planned.result()
 
     return property(table)
 
@@ -34,57 +41,54 @@ def model(plan: Callable[[Models], DataFrame]) -> property:
 class Models:
     """The models as DataFrames over the input tables that `read` gives by name.
 
-    By default they are lazy, so Spark reads only what the model asked for needs. `given` supplies
-    models that are already known, and `strict` makes any rejected source row an error.
+    By default nothing is stored, so Spark reads only what the model asked for needs. `given`
+    supplies models that are already known. Each model's docstring says what one of its rows is.
     """
 
     def __init__(
         self,
         read: Callable[[str], DataFrame],
         given: Mapping[str, DataFrame] | None = None,
-        strict: bool = False,
         stored: Collection[str] = (),
         store: Store | None = None,
     ):
         self.read = read
-        self._given = dict(given or {})
-        self._strict = strict
+        self._given = given or {}
         self._stored = stored
         self._store = store
-        self._tables = dict(self._given)
-        self._locks: dict[str, Lock] = {}
+        self._tables: dict[str, Future[DataFrame]] = {}
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str, strict: bool = False) -> Models:
+    def in_folder(cls, spark: SparkSession, data_dir: str) -> Models:
         """The models over the Parquet tables in a folder."""
-        return cls(lambda name: read_table(spark, data_dir, name), strict=strict)
+        return cls(partial(read_table, spark, data_dir))
 
     def storing(self, names: Collection[str], store: Store) -> Models:
         """The same models, with the named ones passed through `store` before others read them.
 
-        Asking for a model thus stores the tables that it needs first. Threads may ask at once.
+        Asking for a model thus stores the tables that it needs first.
         """
-        return Models(self.read, self._given, self._strict, names, store)
+        return Models(self.read, self._given, names, store)
 
     @model
     def tax_years_typed(self) -> DataFrame:
         """Taxpayer x year x release."""
-        return staging.TAX_YEARS.typed(self.read("tax_rows"), self._strict)
+        return staging.TAX_YEARS.typed(self.read("tax_rows"))
 
     @model
     def register_typed(self) -> DataFrame:
         """Legal entity x register snapshot."""
-        return staging.REGISTER_ENTRIES.typed(self.read("register_rows"), self._strict)
+        return staging.REGISTER_ENTRIES.typed(self.read("register_rows"))
 
     @model
     def reports_typed(self) -> DataFrame:
         """Annual report x release."""
-        return staging.ANNUAL_REPORTS.typed(self.read("report_rows"), self._strict)
+        return staging.ANNUAL_REPORTS.typed(self.read("report_rows"))
 
     @model
     def elements_typed(self) -> DataFrame:
         """Copy of a report figure x release."""
-        return staging.REPORT_ELEMENTS.typed(self.read("element_rows"), self._strict)
+        return staging.REPORT_ELEMENTS.typed(self.read("element_rows"))
 
     @model
     def sections(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Entry points for single models. Each takes a session and the folder of the input tables.
 
 Those that type a source write its rejected rows to a quarantine under `root`, or else in a scratch
-folder. With `strict`, reading their result fails if any row was rejected.
+folder. With `strict`, any rejected row is an error.
 """
 
 from __future__ import annotations
@@ -146,7 +146,9 @@ def _typed(
 ) -> DataFrame:
     rows = read_table(spark, data_dir, source.family.table)
     _quarantine(source, rows, root)
-    return source.typed(rows, strict)
+    if strict:
+        source.require_none_rejected(rows)
+    return source.typed(rows)
 
 
 def _quarantine(source: staging.Staging, rows: DataFrame, root: str | None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmtrail.functions.places import UNKNOWN_PLACE
+from firmtrail.operators.frames import aggregate
 
 UNKNOWN_SECTION = "?"
 UNKNOWN_SECTION_NAME = "Unknown sector"
@@ -19,9 +20,9 @@ REGION_OR_UNKNOWN = f"coalesce(region_group, '{UNKNOWN_PLACE}') AS region_group"
 
 
 def with_section_code(rows: DataFrame, sections: DataFrame) -> DataFrame:
-    """Add the `section_code` of exactly this `activity_name`, or null."""
-    codes = F.broadcast(sections.selectExpr("activity_name", "section_code"))
-    return rows.join(codes, "activity_name", "left")
+    """Add the `section_code` of exactly this `activity_name`, or null. No row is ever doubled."""
+    codes = aggregate(sections, ["activity_name"], "min(section_code) AS section_code")
+    return rows.join(F.broadcast(codes), "activity_name", "left")
 
 
 def with_section_name(rows: DataFrame, sections: DataFrame) -> DataFrame:

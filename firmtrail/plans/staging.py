@@ -32,6 +32,10 @@ IS_LABELLED = f"({is_filled('statement_name')} AND statement_name <> '{UNLABELLE
 SNAPSHOT_DAY = "left(snapshot_id, 10)"
 
 
+class RejectedRowError(ValueError):
+    """A strict run found a row that cannot be typed."""
+
+
 @dataclass(frozen=True)
 class Staging:
     """What a family's rows must satisfy, and the typed columns that they then give."""
@@ -40,13 +44,10 @@ class Staging:
     rules: tuple[FieldRule, ...]
     columns: tuple[str, ...]
 
-    def typed(self, rows: DataFrame, strict: bool = False) -> DataFrame:
-        """The acceptable rows, typed. With `strict`, any other row fails the job that reads it."""
-        if strict:
-            sound = quarantine.all_rows_or_fail(rows, self.rules, self.family.keep, ROW_KEY)
-        else:
-            sound = quarantine.accepted_rows(rows.where(self.family.keep), self.rules)
-        return sound.selectExpr(*self.columns, *TYPED_LINEAGE)
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The acceptable rows, typed."""
+        accepted = quarantine.accepted_rows(rows.where(self.family.keep), self.rules)
+        return accepted.selectExpr(*self.columns, *TYPED_LINEAGE)
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The rows for the quarantine: whole, with lineage and `faults`."""
@@ -57,6 +58,11 @@ class Staging:
         table_name = f"{literal(self.family.table)} AS table_name"
         return rejected.selectExpr(table_name, *ROW_KEY, "inline(faults)")
 
+    def require_none_rejected(self, rows: DataFrame) -> None:
+        """For strict runs: raise `RejectedRowError`, naming a bad value, if there is any."""
+        if fault := self.rejected_values(self.rejected(rows)).first():
+            raise RejectedRowError(fault.asDict())
+
 
 def _text(*columns: str) -> list[str]:
     return [f"{empty_to_null(column)} AS {column}" for column in columns]

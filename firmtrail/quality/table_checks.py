@@ -19,6 +19,7 @@ from firmtrail.operators.expectations import (
     accepted_values,
     check_references,
     check_table,
+    check_unique,
     not_null,
 )
 from firmtrail.operators.frames import union_all
@@ -39,6 +40,11 @@ class Promise:
     checks: tuple[RowCheck, ...] = ()
     is_key_required: bool = True
 
+    def check(self, rows: DataFrame) -> DataFrame:
+        """The check results of one table."""
+        of_key = [RowCheck("key_not_null", all_known(self.key))] if self.is_key_required else []
+        return check_table(rows, self.key, [*of_key, *self.checks])
+
 
 PROMISES = {
     "sections": Promise(("section_code",), (not_null("activity_name"),)),
@@ -91,15 +97,11 @@ PROMISES = {
 
 def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One result per table and check, for the tables that `PROMISES` names."""
-    results = []
-    for name, promise in PROMISES.items():
-        key_checks = [RowCheck("key_not_null", all_known(promise.key))] * promise.is_key_required
-        results.append(
-            (name, check_table(tables[name], promise.key, [*key_checks, *promise.checks]))
-        )
-    with_section = tables["company_quarter_facts"].where(f"section_code <> '{UNKNOWN_SECTION}'")
-    section_listed = check_references(
-        with_section, "section_code", tables["sections"], "section_code", "section_listed"
-    )
-    results.append(("company_quarter_facts", section_listed))
+    sections, facts = tables["sections"], tables["company_quarter_facts"]
+    with_section = facts.where(f"section_code <> '{UNKNOWN_SECTION}'")
+    results = [
+        *((name, promise.check(tables[name])) for name, promise in PROMISES.items()),
+        ("sections", check_unique(sections, ["activity_name"], "activity_name_unique")),
+        ("company_quarter_facts", check_references(with_section, sections, "section_code")),
+    ]
     return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in results)

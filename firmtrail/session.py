@@ -12,32 +12,43 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.ansi.enabled": "true",
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build generates several hundred classes, and Spark would keep only 100 of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash instead of sorting where the measured partitions of one side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM never compiles a longer method, and a build generates far more than 100 classes.
+    # The JVM never compiles a longer method.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return the session, leaving the master to `spark-submit` unless one is named."""
-    builder = SparkSession.builder.appName("firmtrail").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return the session. `settings` and whatever `spark-submit` was given outrank the defaults."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("firmtrail").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    context, defaults = spark.sparkContext, dict(DEFAULTS)
+    if context.master.startswith("local"):
+        # Opening a local file costs little, so even small ones are worth splitting over the cores.
+        defaults["spark.sql.files.openCostInBytes"] = "256k"
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in defaults.items():
+        if name not in chosen and not context.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(

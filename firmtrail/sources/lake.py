@@ -8,31 +8,34 @@ whole or not at all, and a stopped conversion is simply run again.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrail.functions.calendar import time_literal, utc_now
-from firmtrail.functions.parsing import utc_text
 from firmtrail.functions.text import listed, literal, one_of
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.joins import broadcast_if_small
 from firmtrail.reporting import count_failures
 from firmtrail.session import concurrently
-from firmtrail.sources import large_files, raw_files
+from firmtrail.sources import conversion_log, large_files, raw_files
 from firmtrail.sources.families import FAMILY_BY_NAME, Family, belongs_to
 from firmtrail.sources.tables import SCHEMAS, SNAPSHOT_KEY
 from firmtrail.storage.scratch import temporary_folder
-from firmtrail.storage.tables import Change, TableGroup, Version, empty_table
+from firmtrail.storage.tables import Change, TableGroup, Version
 
-CONVERTER_VERSION = "1"
+# What a lake row has beyond its fields and lineage. Only files from a folder are numbered.
 ROW_ADDITIONS = (
     "extra_fields map<string,string>, file_number int, file_row bigint, parquet_path string"
 )
-LOG_SCHEMA = (
-    f"{SCHEMAS['conversion_log']}, table_name string, local_path string, header array<string>,"
-    " replaced_paths array<string>, merge_action string"
-)
+
+
+class _Written(NamedTuple):
+    """One family's share of a conversion: a row per snapshot, and the kept rows as stored."""
+
+    family: Family
+    snapshots: DataFrame
+    kept: DataFrame
 
 
 class Lake:
@@ -49,8 +52,8 @@ class Lake:
         earlier_log: DataFrame | None = None,
         header_names: Mapping[str, str] | None = None,
     ):
-        self._spark = spark
         self.tables = TableGroup(spark, root)
+        self._spark = spark
         self._earlier_log = earlier_log
         self._header_names = dict(header_names or {})
 
@@ -62,16 +65,13 @@ class Lake:
         """
         version = self.tables.current()
         rows = version.read(family.table, f"{SCHEMAS[family.table]}, {ROW_ADDITIONS}")
-        columns = rows.columns
         if len(version.folders(family.table)) > 1:
             replaced = self._log(version).selectExpr(
                 *SNAPSHOT_KEY, "explode(replaced_paths) AS parquet_path"
             )
-            rows = rows.join(broadcast_if_small(replaced), replaced.columns, "left_anti")
-        added = [
-            F.try_element_at("extra_fields", F.lit(name)).alias(name) for name in extra_columns
-        ]
-        return rows.select(*columns, *added)
+            current = rows.join(broadcast_if_small(replaced), replaced.columns, "left_anti")
+            rows = current.selectExpr(*rows.columns)
+        return rows.withColumns({name: F.col("extra_fields")[name] for name in extra_columns})
 
     def conversion_log(self) -> DataFrame:
         """One row per source and snapshot, with the `merge_action` of the last conversion."""
@@ -97,30 +97,28 @@ class Lake:
         `start_over` forgets the earlier lake and log altogether.
         """
         change = self.tables.change(start_over)
-        log = empty_table(self._spark, LOG_SCHEMA) if start_over else self._log(change.base)
+        log = self._log(change.base)
+        if start_over:
+            log = log.where("false")
         entries = raw_files.manifest_entries(manifest)
         if families is not None:
             entries = entries.where(belongs_to(families))
         if sources is not None:
             entries = entries.where(one_of("source_name", sources))
         if not force:
-            entries = entries.join(_up_to_date(log), [*SNAPSHOT_KEY, "sha256"], "left_anti")
-
+            done = conversion_log.up_to_date(log)
+            entries = entries.join(done, [*SNAPSHOT_KEY, "sha256"], "left_anti")
         audit = _store_audit(change, raw_files.audit_files(entries, stored_files))
         readable = audit.where("file_status = 'ok'")
 
-        def convert_family(files: Row) -> DataFrame:
-            family = FAMILY_BY_NAME[files.family]
-            of_family = readable.where(f"family = '{family.name}'")
-            # The path range reaches the scan, which then skips the other families' bytes.
-            in_range = stored_files.where(F.col("local_path").between(files.first, files.last))
-            records = raw_files.stored_records(of_family, in_range, family, self._header_names)
-            return _log_entries(change, family, of_family, _store_rows(change, family, records))
+        def convert_family(work: Row) -> _Written:
+            family, files = FAMILY_BY_NAME[work.family], readable.where(f"family = '{work.family}'")
+            records = raw_files.stored_records(files, work, stored_files, self._header_names)
+            return _Written(family, files, _store_rows(change, family, records))
 
-        paths = ("min(local_path) AS first", "max(local_path) AS last", "count(*) AS n_files")
-        per_family = aggregate(readable, ["family"], *paths).take(len(FAMILY_BY_NAME))
-        _commit(change, log, concurrently(self._spark, convert_family, per_family))
-        return sum(files.n_files for files in per_family)
+        work_by_family = raw_files.work_by_family(readable)
+        _commit(change, log, concurrently(self._spark, convert_family, work_by_family))
+        return sum(work.n_files for work in work_by_family)
 
     def convert_folder(
         self,
@@ -139,7 +137,7 @@ class Lake:
         log = self._log(change.base)
         files = large_files.list_files(self._spark, folder)
         if not force:
-            files = files.join(_up_to_date(log), list(SNAPSHOT_KEY), "left_anti")
+            files = files.join(conversion_log.up_to_date(log), list(SNAPSHOT_KEY), "left_anti")
         with temporary_folder(self._spark, "inflated") as work_folder:
             checked = large_files.check_files(files, family, work_folder, range_bytes)
             kept = _store_rows(change, family, checked.records(family, self._header_names))
@@ -152,7 +150,7 @@ class Lake:
             "min(file_uri) AS local_path",
             "string(NULL) AS sha256",
         )
-        _commit(change, log, [_log_entries(change, family, snapshots, kept)])
+        _commit(change, log, [_Written(family, snapshots, kept)])
         return audit
 
     def load(self, records: Mapping[Family, DataFrame]) -> None:
@@ -163,11 +161,10 @@ class Lake:
         """
         change = self.tables.change()
 
-        def load_family(family: Family) -> DataFrame:
+        def load_family(family: Family) -> _Written:
             rows, folders = records[family], ["source", "snapshot"]
-            in_order = rows.selectExpr(
-                "*", "source_name AS source", "snapshot_id AS snapshot"
-            ).sortWithinPartitions(*folders, "source_row")
+            placed = rows.selectExpr("*", "source_name AS source", "snapshot_id AS snapshot")
+            in_order = placed.sortWithinPartitions(*folders, "source_row")
             snapshots = aggregate(
                 aggregate(rows, [*SNAPSHOT_KEY, "file_sha256"], "count(*) AS n_records"),
                 SNAPSHOT_KEY,
@@ -176,21 +173,16 @@ class Lake:
                 "string(NULL) AS local_path",
                 f"array({listed(map(literal, family.fields))}) AS header",
             )
-            kept = _store_rows(change, family, in_order, folders)
-            return _log_entries(change, family, snapshots, kept)
+            return _Written(family, snapshots, _store_rows(change, family, in_order, folders))
 
         _commit(change, self._log(change.base), concurrently(self._spark, load_family, records))
 
     def _log(self, version: Version) -> DataFrame:
-        log = version.read("conversion_log", LOG_SCHEMA)
+        log = version.read("conversion_log", conversion_log.SCHEMA)
         is_unused = version.number == 0 and self._earlier_log is not None
         return union_all([log, self._earlier_log]) if is_unused else log
 
 
-def _up_to_date(log: DataFrame) -> DataFrame:
-    return log.where(f"converter_version = '{CONVERTER_VERSION}'")
-
-
 def _store_audit(change: Change, audit: DataFrame) -> DataFrame:
     """Write the audit and report the files that it finds unreadable."""
     stored = change.replace("file_audit", audit)
@@ -202,52 +194,24 @@ def _store_audit(change: Change, audit: DataFrame) -> DataFrame:
 def _store_rows(
     change: Change, family: Family, records: DataFrame, folders: Sequence[str] = ()
 ) -> DataFrame:
-    """The one way into the lake, and so the one place of the privacy filter."""
-    path = f"{literal(change.folder_of(family.table))} AS parquet_path"
-    return change.append(family.table, records.where(family.keep).selectExpr("*", path), folders)
+    """The one way into the lake, so no record gets there without passing the privacy filter."""
+    kept = records.where(family.keep).selectExpr("*", _parquet_path(change, family))
+    return change.append(family.table, kept, folders)
 
 
-def _log_entries(
-    change: Change, family: Family, snapshots: DataFrame, kept: DataFrame
-) -> DataFrame:
-    """Log rows for converted snapshots. The kept rows are counted in the written files."""
-    counts = aggregate(kept, SNAPSHOT_KEY, "count(*) AS n_kept")
-    return snapshots.join(counts, list(SNAPSHOT_KEY), "left").selectExpr(
-        *SNAPSHOT_KEY,
-        "sha256",
-        f"'{CONVERTER_VERSION}' AS converter_version",
-        "string(n_records) AS rows_total",
-        "string(coalesce(n_kept, 0)) AS rows_kept",
-        "string(n_records - coalesce(n_kept, 0)) AS rows_dropped",
-        f"{literal(change.folder_of(family.table))} AS parquet_path",
-        f"{utc_text(time_literal(utc_now()))} AS converted_at_utc",
-        f"'{family.table}' AS table_name",
-        "local_path",
-        "header",
-    )
-
-
-def _commit(change: Change, log: DataFrame, new_entries: Sequence[DataFrame]) -> None:
-    """Upsert the log, remembering where replaced rows lie so that readers can leave them out."""
-    new = union_all([log.where("false"), *new_entries])
-    same_snapshot = (
-        "old.source_name = new.source_name AND old.snapshot_id = new.snapshot_id"
-        " AND (old.table_name IS NULL OR old.table_name = new.table_name)"
-    )
-    replaced_paths = "array_append(coalesce(old.replaced_paths, array()), old.parquet_path)"
-    upserted = (
-        log.selectExpr("struct(*) AS old")
-        .join(new.selectExpr("struct(*) AS new"), F.expr(same_snapshot), "full")
-        .selectExpr(
-            "coalesce(new, old) AS entry",
-            f"CASE WHEN new IS NULL THEN old.replaced_paths WHEN old IS NOT NULL"
-            f" THEN {replaced_paths} END AS replaced_paths",
-            "CASE WHEN new IS NULL THEN 'unchanged' WHEN old IS NULL THEN 'inserted'"
-            " ELSE 'replaced' END AS merge_action",
-        )
-        .selectExpr(
-            "entry.* EXCEPT (replaced_paths, merge_action)", "replaced_paths", "merge_action"
+def _parquet_path(change: Change, family: Family) -> str:
+    return f"{literal(change.folder_of(family.table))} AS parquet_path"
+
+
+def _commit(change: Change, log: DataFrame, written: Sequence[_Written]) -> None:
+    """Write the upserted log after the rows, and make both visible at once."""
+    entries = None
+    if written:
+        snapshots = union_all(
+            files.selectExpr("*", f"'{family.table}' AS table_name", _parquet_path(change, family))
+            for family, files, _ in written
         )
-    )
-    change.replace("conversion_log", upserted)
+        kept = union_all(part.kept.selectExpr(*SNAPSHOT_KEY, "parquet_path") for part in written)
+        entries = conversion_log.new_entries(snapshots, kept)
+    change.replace("conversion_log", conversion_log.upsert(log, entries))
     change.commit()

@@ -7,22 +7,26 @@ have to be parsed are first spread evenly over the tasks, whatever source they b
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from firmtrail.functions.text import all_known, first_label, literal
 from firmtrail.operators.frames import aggregate
 from firmtrail.operators.joins import lookup
 from firmtrail.sources import delimited
-from firmtrail.sources.families import Family, family_name, family_setting
+from firmtrail.sources.families import FAMILY_BY_NAME, family_name, family_setting
 from firmtrail.sources.manifest import typed_manifest
-from firmtrail.sources.records import File, describe_files, read_records
+from firmtrail.sources.records import File, describe_files, read_records, read_records_in_pieces
 from firmtrail.sources.tables import LINEAGE, SNAPSHOT_KEY
 
 VERDICT_SCHEMA = "file_status string, header array<string>, n_records bigint"
 
+# A file with more records than this is shared out between tasks.
+IS_LARGE = "n_records > 200000"
+
 
 def is_archive(path: str) -> str:
     """Whether a file is read as a zip, which its name decides."""
@@ -87,14 +91,35 @@ def audit_files(entries: DataFrame, stored_files: DataFrame) -> DataFrame:
     )
 
 
+def work_by_family(readable: DataFrame) -> list[Row]:
+    """What reading the 'ok' files of an audit involves, in one row per family that has any."""
+    families = aggregate(
+        readable,
+        ["family"],
+        "count(*) AS n_files",
+        "min(local_path) AS first_path",
+        "max(local_path) AS last_path",
+        f"some({IS_LARGE}) AS has_large_files",
+    )
+    return families.take(len(FAMILY_BY_NAME))
+
+
 def stored_records(
-    readable: DataFrame, stored_files: DataFrame, family: Family, header_names: Mapping[str, str]
+    readable: DataFrame, work: Row, stored_files: DataFrame, header_names: Mapping[str, str]
 ) -> DataFrame:
-    """The records of a family's 'ok' files as text with lineage, before the privacy filter."""
-    of_file = [column for column in LINEAGE if column != "source_row"]
+    """The records of one family's 'ok' files as text with lineage, before the privacy filter."""
+    lineage = [column for column in LINEAGE if column != "source_row"]
     entries = readable.withColumnRenamed("sha256", "file_sha256")
-    files = _with_content(entries, stored_files, *of_file)
-    records = read_records(files, _read, of_file, family.fields, header_names)
+    # This range reaches the scan, which then skips row groups that hold only other families.
+    in_range = stored_files.where(F.col("local_path").between(work.first_path, work.last_path))
+
+    def read(reader: Callable[..., DataFrame], condition: str) -> DataFrame:
+        files = _with_content(entries.where(condition), in_range, *lineage)
+        return reader(files, _read, lineage, FAMILY_BY_NAME[work.family].fields, header_names)
+
+    records = read(read_records, f"NOT {IS_LARGE}")
+    if work.has_large_files:
+        records = records.unionByName(read(read_records_in_pieces, IS_LARGE))
     return records.withColumnRenamed("record_number", "source_row")
 
 

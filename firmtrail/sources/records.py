@@ -1,4 +1,4 @@
-"""Two ways to run the CSV reader over a DataFrame of files: describe each, or emit its records."""
+"""Running the CSV reader over a DataFrame of files, to describe each or to emit its records."""
 
 from __future__ import annotations
 
@@ -69,11 +69,52 @@ def read_records(
     return files.mapInArrow(run, schema)
 
 
+def read_records_in_pieces(
+    files: DataFrame,
+    read: Callable[[File], Iterable[pa.Table]],
+    carried: Sequence[str],
+    fields: Sequence[str],
+    header_names: Mapping[str, str],
+) -> DataFrame:
+    """`read_records` for files with too many records for one task.
+
+    A file's task only cuts it into blocks of columns, which is fast. The blocks are then spread
+    over all tasks for the slow part, turning them into rows and writing those.
+    """
+    schema = _with_columns(files, carried, "n_before bigint, block binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            n_before = 0
+            for table in read(file):
+                piece = file | {"n_before": n_before, "block": _packed(table)}
+                yield pa.RecordBatch.from_pylist([piece], arrow_schema)
+                n_before += table.num_rows
+
+    pieces = files.mapInArrow(cut, schema).repartition(*carried, "n_before")
+    records = read_records(pieces, _unpacked, [*carried, "n_before"], fields, header_names)
+    return records.selectExpr(
+        "* EXCEPT (n_before, record_number)", "n_before + record_number AS record_number"
+    )
+
+
 def arrow_file_system(location: str) -> tuple[FileSystem, str]:
     """The file system and path by which a task reaches a location as Spark writes it."""
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
 
 
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(piece: File) -> list[pa.Table]:
+    return [pa.ipc.open_stream(piece["block"]).read_all()]
+
+
 def _with_columns(files: DataFrame, carried: Sequence[str], added: str) -> StructType:
     return StructType([files.schema[name] for name in carried] + StructType.fromDDL(added).fields)
 

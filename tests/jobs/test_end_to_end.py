@@ -9,6 +9,7 @@ import pytest
 
 from firmtrail.jobs.runs import Workspace
 from firmtrail.jobs.warehouse import UnsoundBuildError
+from firmtrail.plans.staging import RejectedRowError
 from firmtrail.serving import companies, growth
 from firmtrail.sources.families import REGISTER
 from firmtrail.storage.lease import writer_lease
@@ -126,10 +127,8 @@ def test_a_bad_row_is_quarantined_or_fails_a_strict_build(spark, workspace):
     assert values_of(rejected, "source_row", "inline(faults)") == [
         (7, "fiscal_year", "2024/25", "malformed")
     ]
-    models = workspace.models(frame(spark, "sections", SECTIONS), strict=True)
-    assert models.tax_years_typed.count() == 55
-    with pytest.raises(Exception, match="2024/25"):
-        models.reports_latest.count()
+    with pytest.raises(RejectedRowError, match="2024/25"):
+        workspace.build(frame(spark, "sections", SECTIONS), strict=True)
 
 
 def test_stale_sources_are_in_the_status(workspace):

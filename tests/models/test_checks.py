@@ -59,5 +59,5 @@ def test_damage_is_measured_and_not_assumed_away(sound_tables):
     }
     assert failed(check_tables(damaged), "table_name", "check_name") == {
         ("company_quarter_facts", "key_unique"),
-        ("company_quarter_facts", "section_listed"),
+        ("company_quarter_facts", "section_code_listed"),
     }

@@ -50,8 +50,8 @@ def test_repeated_keys(rows):
 
 
 def test_references(rows):
-    result = expectations.check_references(rows, "kind", rows.where("id = 2"), "kind", "listed")
-    assert values_of(result) == [("listed", 3, 2, False)]
+    result = expectations.check_references(rows, rows.where("id = 2"), "kind")
+    assert values_of(result) == [("kind_listed", 3, 2, False)]
 
 
 def test_row_counts(rows):
@@ -65,9 +65,3 @@ def test_each_row_is_accepted_or_rejected_with_all_its_faults(texts):
         (3, "code", None, "missing"),
         (3, "staff", "7.5", "malformed"),
     ]
-
-
-def test_strict_typing_names_the_bad_row_unless_it_is_out_of_scope(texts):
-    assert quarantine.all_rows_or_fail(texts, RULES, "id < 3", ["id"]).count() == 2
-    with pytest.raises(Exception, match='Rejected row {"id":3'):
-        quarantine.all_rows_or_fail(texts, RULES, "true", ["id"]).count()

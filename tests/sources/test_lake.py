@@ -3,10 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from firmtrail.sources.families import REGISTER, TAX
+from firmtrail.sources.families import ELEMENTS, REGISTER, TAX
 from firmtrail.sources.lake import Lake
 from tests.support.compare import values_of
-from tests.support.made_up import Stopped, frame, published, snapshot, stored
+from tests.support.made_up import Stopped, frame, published, sha256, snapshot, stored
 
 # Made up for the test: a private person's name, which must never reach a lake file.
 PERSON = {"taxpayer_name": "Mari Näidis", "taxpayer_type": "Self-employed person"}
@@ -80,6 +80,22 @@ def test_a_stopped_conversion_shows_nothing_and_is_run_again(spark, lake, stop_a
     assert codes(lake) == CODES
 
 
+def test_a_large_stored_file_is_shared_out_and_keeps_its_record_numbers(spark, lake, tmp_path):
+    n_records = 250_000
+    records = [
+        {"report_id": n, "element_label": sha256(b"%d" % n)} for n in range(1, n_records + 1)
+    ]
+    files = [
+        stored("elements_large_2025", "2026-05-04", published(ELEMENTS, records)),
+        stored("elements_small_2025", "2026-05-04", published(ELEMENTS, records[:2])),
+    ]
+    convert(spark, lake, files)
+    rows = lake.rows(ELEMENTS)
+    assert values_of(rows, "count(*)", "count(DISTINCT source_row)") == [(n_records + 2, n_records)]
+    assert rows.where("report_id <> string(source_row)").isEmpty()
+    assert len(list(tmp_path.glob("*/element_rows/*.parquet"))) > 3
+
+
 def test_added_columns_can_be_read_by_name(spark, lake):
     header = ["Note", "taxpayer_type", "registry_code", "note"]
     wider = stored(
