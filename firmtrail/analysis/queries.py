@@ -124,7 +124,8 @@ def approx_element_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue estimated from tax turnover where the annual report is missing or late."""
-    models = Models.in_folder(spark, data_dir)
+    shared = ["tax_quarters_latest", "release_attributes", "annual_fundamentals"]
+    models = Models.in_folder(spark, data_dir, shared)
     lines = nowcast.fit_revenue(models.tax_vs_annual_report)
     return nowcast.revenue_nowcast(models.company_quarters, models.annual_fundamentals, lines)
 

@@ -28,10 +28,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 STREAMS = {
-    "downloads": DownloadStream,
-    "latest-quarters": LatestQuartersStream,
-    "tax-revisions": RevisionsStream,
-    "company-history": CompanyHistoryStream,
-    "element-values": ElementValuesStream,
-    "check-activity": CheckActivityStream,
+    stream.name: stream
+    for stream in (
+        DownloadStream,
+        LatestQuartersStream,
+        RevisionsStream,
+        CompanyHistoryStream,
+        ElementValuesStream,
+        CheckActivityStream,
+    )
 }

@@ -16,9 +16,10 @@ from firmtrail.jobs.incremental import CompanyHistoryTable, IncrementalTable, La
 from firmtrail.jobs.runs import Workspace
 from firmtrail.operators.frames import measure
 from firmtrail.plans.models import Models
+from firmtrail.plans.tax import YEAR_COLUMNS
 from firmtrail.sources.families import ELEMENTS, REGISTER, REPORTS, TAX, Family
 from firmtrail.sources.tables import read_table, read_tables
-from firmtrail.storage.scratch import scratch_folder
+from firmtrail.storage.scratch import materialize, scratch_folder
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -80,7 +81,8 @@ def latest_quarters_upsert(
 ) -> DataFrame:
     """Upsert the newest tax release into the stored latest values, and say what it did to each."""
     table = LatestQuartersTable(spark, root or scratch_folder(spark, "quarters"))
-    return _update_with_newest(table, Models.in_folder(spark, data_dir).tax_years_typed)
+    years = Models.in_folder(spark, data_dir).tax_years_typed.selectExpr(*YEAR_COLUMNS)
+    return _update_with_newest(table, materialize(years))
 
 
 def _workspace(spark: SparkSession, data_dir: str, root: str | None, *earlier: str) -> Workspace:

@@ -9,9 +9,11 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.plans import companies, facts, ledger, marts, register, reports, staging, tax
+from firmtrail.session import concurrently
 from firmtrail.sources import manifest
 from firmtrail.sources.families import REGISTER, TAX
 from firmtrail.sources.tables import read_table
+from firmtrail.storage.scratch import materialize
 
 Store = Callable[[str, DataFrame], DataFrame]
 
@@ -59,9 +61,16 @@ class Models:
         self._tables: dict[str, Future[DataFrame]] = {}
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str) -> Models:
-        """The models over the Parquet tables in a folder."""
-        return cls(partial(read_table, spark, data_dir))
+    def in_folder(cls, spark: SparkSession, data_dir: str, shared: Collection[str] = ()) -> Models:
+        """The models over the Parquet tables in a folder.
+
+        Name as `shared` the models that a query reads several times. They are computed at once,
+        side by side, into checkpoints.
+        """
+        models = cls(partial(read_table, spark, data_dir))
+        models = models.storing(shared, lambda _, rows: materialize(rows))
+        concurrently(spark, partial(getattr, models), shared)
+        return models
 
     def storing(self, names: Collection[str], store: Store) -> Models:
         """The same models, with the named ones passed through `store` before others read them.
@@ -144,8 +153,8 @@ class Models:
 
     @model
     def company_quarters(self) -> DataFrame:
-        """The quarterly facts for readers that need nothing from the register."""
-        if "company_quarter_facts" in self._stored:
+        """The quarterly facts; without the register's columns, unless those come at no cost."""
+        if "company_quarter_facts" in {*self._stored, *self._given}:
             return self.company_quarter_facts
         return facts.company_quarters(self.tax_quarters_latest, self.release_attributes)
 

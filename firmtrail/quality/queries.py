@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.plans.models import Models
 from firmtrail.quality import findings, gate
 from firmtrail.quality.table_checks import PROMISES, check_tables
 from firmtrail.reporting import report
-from firmtrail.session import concurrently
-from firmtrail.storage.scratch import materialize
 
 
 def tax_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,24 +54,18 @@ def register_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks that gate publishing, measured on the models; failures are reported."""
     shared = (
+        "tax_years_typed",
         "tax_quarters_latest",
         "release_attributes",
         "company_history",
         "reports_latest",
         "company_quarter_facts",
     )
-    results = gate.model_checks(_computed_once(spark, data_dir, shared))
+    results = gate.model_checks(Models.in_folder(spark, data_dir, shared))
     return report(results, "Model checks that failed", "NOT passed").rows
 
 
 def table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every model keeps its grain, its required columns and its accepted values."""
-    models = _computed_once(spark, data_dir, PROMISES)
+    models = Models.in_folder(spark, data_dir, shared=["tax_years_typed", *PROMISES])
     return check_tables({name: getattr(models, name) for name in PROMISES})
-
-
-def _computed_once(spark: SparkSession, data_dir: str, names: Collection[str]) -> Models:
-    """The models, with those that several checks read computed up front, side by side."""
-    models = Models.in_folder(spark, data_dir).storing(names, lambda _, rows: materialize(rows))
-    concurrently(spark, partial(getattr, models), names)
-    return models

@@ -1,17 +1,19 @@
-"""Entry points for dashboard figures. Each takes a session and the folder of the input tables.
+"""Entry points for dashboard figures. Each takes a session and a folder.
 
-They compute the marts on the way. A running dashboard passes the published marts to the same
-functions instead.
+Given a workspace's `serving` folder, they read the published marts. Given a folder of input tables,
+they compute the marts that they need on the way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmtrail.functions.places import KNOWN_REGIONS
 from firmtrail.plans.models import Models
 from firmtrail.serving import companies, fundamentals, growth, status
+from firmtrail.storage.tables import TableGroup
 
 # A piece of a name, a pattern and a code: one of each way to search.
 SEARCH_TERMS = (" VÄR ", "tor%cargo", "44200017")
@@ -19,47 +21,57 @@ SEARCH_TERMS = (" VÄR ", "tor%cargo", "44200017")
 
 def quarter_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters that the growth mart covers, and whether growth can be shown for each."""
-    return growth.quarter_list(Models.in_folder(spark, data_dir).sector_region_quarter)
+    return growth.quarter_list(_marts(spark, data_dir).sector_region_quarter)
 
 
-def growth_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_base(
+    spark: SparkSession, data_dir: str, regions: Collection[str] = KNOWN_REGIONS
+) -> DataFrame:
     """Each metric's totals and same-company sums by quarter, known region and sector."""
-    return growth.base_cut(Models.in_folder(spark, data_dir).sector_region_quarter)
+    return growth.base_cut(_marts(spark, data_dir).sector_region_quarter, regions)
 
 
-def quarter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_kpis(
+    spark: SparkSession, data_dir: str, regions: Collection[str] = KNOWN_REGIONS
+) -> DataFrame:
     """Every quarter's total, same-company growth, companies reporting and turnover per employee."""
-    return growth.quarter_kpis(growth_base(spark, data_dir))
+    return growth.quarter_kpis(growth_base(spark, data_dir, regions))
 
 
-def growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_by_region(
+    spark: SparkSession, data_dir: str, regions: Collection[str] = KNOWN_REGIONS
+) -> DataFrame:
     """Year-on-year growth of the same companies in each region, over time."""
-    return growth.growth_by_region(growth_base(spark, data_dir))
+    return growth.growth_by_region(growth_base(spark, data_dir, regions))
 
 
-def growth_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_by_sector(
+    spark: SparkSession, data_dir: str, regions: Collection[str] = KNOWN_REGIONS
+) -> DataFrame:
     """The sectors from fastest shrinking to fastest growing in the newest quarter."""
-    return growth.growth_by_sector(growth_base(spark, data_dir))
+    return growth.growth_by_sector(growth_base(spark, data_dir, regions))
 
 
-def turnover_per_employee_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_per_employee_by_region(
+    spark: SparkSession, data_dir: str, regions: Collection[str] = KNOWN_REGIONS
+) -> DataFrame:
     """Quarterly turnover per employee by region, among employers with known turnover."""
-    return growth.turnover_per_employee_by_region(growth_base(spark, data_dir))
+    return growth.turnover_per_employee_by_region(growth_base(spark, data_dir, regions))
 
 
 def growth_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and growth for every combination of sector, region and county."""
-    return growth.growth_cube(Models.in_folder(spark, data_dir).sector_region_quarter)
+    return growth.growth_cube(_marts(spark, data_dir).sector_region_quarter)
 
 
 def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors by revenue per employee and by median margin in the last complete fiscal year."""
-    return fundamentals.sector_ranking(Models.in_folder(spark, data_dir).sector_fundamentals_year)
+    return fundamentals.sector_ranking(_marts(spark, data_dir).sector_fundamentals_year)
 
 
 def source_consistency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely tax figures and annual reports of the same companies agree in each year."""
-    return fundamentals.consistency_by_year(Models.in_folder(spark, data_dir).tax_vs_annual_report)
+    return fundamentals.consistency_by_year(_marts(spark, data_dir).tax_vs_annual_report)
 
 
 def consistency_medians_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +81,7 @@ def consistency_medians_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of tax turnover over reported revenue in the last complete year, in 60 bins."""
-    reconciled = Models.in_folder(spark, data_dir).tax_vs_annual_report
+    reconciled = _marts(spark, data_dir).tax_vs_annual_report
     return fundamentals.turnover_ratio_histogram(reconciled)
 
 
@@ -77,29 +89,43 @@ def company_search(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS
 ) -> DataFrame:
     """The best fifty companies for each term, by exact code or by a piece of the name."""
-    return companies.search(Models.in_folder(spark, data_dir).company_dimension, terms)
+    return companies.search(_marts(spark, data_dir).company_dimension, terms)
 
 
-def company_quarter_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every company's quarterly figures in order, as its page shows them."""
-    return companies.quarter_timeline(Models.in_folder(spark, data_dir).company_quarters)
+def company_quarter_timelines(
+    spark: SparkSession, data_dir: str, registry_code: str | None = None
+) -> DataFrame:
+    """The quarterly figures in order, of every company or of one."""
+    return companies.quarter_timeline(_marts(spark, data_dir).company_quarters, registry_code)
 
 
-def company_register_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every company's register versions in order, as its page shows them."""
-    return companies.register_timeline(Models.in_folder(spark, data_dir).company_history)
+def company_register_timelines(
+    spark: SparkSession, data_dir: str, registry_code: str | None = None
+) -> DataFrame:
+    """The register versions in order, of every company or of one."""
+    return companies.register_timeline(_marts(spark, data_dir).company_history, registry_code)
 
 
-def company_report_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every company's annual figures in order, as its page shows them."""
-    return companies.report_timeline(Models.in_folder(spark, data_dir).annual_fundamentals)
+def company_report_timelines(
+    spark: SparkSession, data_dir: str, registry_code: str | None = None
+) -> DataFrame:
+    """The annual figures in order, of every company or of one."""
+    return companies.report_timeline(_marts(spark, data_dir).annual_fundamentals, registry_code)
 
 
 def match_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed companies by register match reason, overall and among those still reporting."""
-    return status.match_reason_summary(Models.in_folder(spark, data_dir).register_join_coverage)
+    return status.match_reason_summary(_marts(spark, data_dir).register_join_coverage)
 
 
 def newest_snapshot_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recent the data behind the dashboard is."""
-    return status.newest_snapshot_times(Models.in_folder(spark, data_dir).snapshot_catalogue)
+    return status.newest_snapshot_times(_marts(spark, data_dir).snapshot_catalogue)
+
+
+def _marts(spark: SparkSession, folder: str) -> Models:
+    served = TableGroup(spark, folder).current()
+    if not served.tables:
+        return Models.in_folder(spark, folder)
+    marts = {table.rpartition("/")[2]: served.read(table) for table in served.tables}
+    return Models(served.read, given=marts)

@@ -24,6 +24,16 @@ from pyarrow import csv as arrow_csv
 
 BLOCK_BYTES = 4 * 1024 * 1024
 LONGEST_RECORD_BYTES = 512 * 1024 * 1024
+
+# What the standard library raises on a damaged archive, and the message of bzip2's `OSError`.
+ARCHIVE_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    RuntimeError,
+    ValueError,
+)
 BZIP2_DAMAGE = "Invalid data stream"
 
 
@@ -47,14 +57,7 @@ def open_member(file: BinaryIO) -> Iterator[tuple[BinaryIO, int]]:
         if member.header_offset < 0:
             raise BadArchiveError("The archive has lost its start.")
         yield archive.open(member), member.file_size
-    except (
-        zipfile.BadZipFile,
-        zlib.error,
-        lzma.LZMAError,
-        EOFError,
-        RuntimeError,
-        ValueError,
-    ) as error:
+    except ARCHIVE_DAMAGE as error:
         raise BadArchiveError(str(error)) from error
     except OSError as error:
         if error.args != (BZIP2_DAMAGE,):

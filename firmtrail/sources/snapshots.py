@@ -93,6 +93,7 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that a downloader left at `<folder>/<source_name>/<file>`, as downloads.
 
     A file counts as retrieved when it was last modified, and a cutoff date is taken from its name.
+    Files must be complete and stay as they are while the job runs. Spark does not list empty ones.
     """
     file_name = "split_part(path, '/', -1)"
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).selectExpr(

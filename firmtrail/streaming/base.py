@@ -16,13 +16,18 @@ from firmtrail.storage.tables import Change, TableGroup
 
 
 class FolderStream(ABC):
-    """Follows a folder of files in the layout of `input_table`, keeping its state under `root`."""
+    """Follows a folder of files in the layout of `input_table`.
 
+    Its state lies in `<root>/streams/<name>`, so all streams and the runs can share one root.
+    """
+
+    name: str
     input_table: str
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.folder = f"{root}/streams/{self.name}"
 
     def start(
         self, landing: str, files_per_batch: int | None = None, interval: str | None = None
@@ -35,7 +40,7 @@ class FolderStream(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
             .start()
@@ -66,7 +71,7 @@ class StreamingTable(FolderStream):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.tables = TableGroup(spark, f"{root}/tables")
+        self.tables = TableGroup(spark, f"{self.folder}/tables")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         change = self.tables.change()

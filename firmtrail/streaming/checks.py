@@ -24,6 +24,7 @@ class CheckActivityStream(StreamingTable):
     that hold them are rewritten.
     """
 
+    name = "check-activity"
     input_table = "check_log"
 
     def result(self) -> DataFrame:

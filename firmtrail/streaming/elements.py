@@ -22,6 +22,7 @@ class ElementValuesStream(SourceRowsStream):
     their file, and a batch rewrites only the years in which its reports have figures.
     """
 
+    name = "element-values"
     source = REPORT_ELEMENTS
 
     def result(self) -> DataFrame:

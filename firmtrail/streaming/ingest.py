@@ -21,6 +21,7 @@ class DownloadStream(FolderStream):
     Both steps skip what they have already committed, so a batch that comes again doubles nothing.
     """
 
+    name = "downloads"
     input_table = "downloads"
 
     def __init__(

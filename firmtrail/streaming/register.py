@@ -28,6 +28,7 @@ class CompanyHistoryStream(SourceRowsStream):
     so the day is laid over the settled history anew with each batch until a later date closes it.
     """
 
+    name = "company-history"
     source = REGISTER_ENTRIES
 
     def result(self) -> DataFrame:

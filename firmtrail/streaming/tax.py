@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from firmtrail.operators.frames import union_all
 from firmtrail.plans import tax
 from firmtrail.plans.staging import TAX_YEARS
+from firmtrail.storage.scratch import materialize
 from firmtrail.storage.tables import Change, parts_of
 from firmtrail.streaming.base import SourceRowsStream
 
@@ -21,6 +22,7 @@ class LatestQuartersStream(SourceRowsStream):
     file replaces the row without adding one.
     """
 
+    name = "latest-quarters"
     source = TAX_YEARS
 
     def result(self) -> DataFrame:
@@ -29,6 +31,7 @@ class LatestQuartersStream(SourceRowsStream):
         return tax.published_quarters(years, release_sets=years)
 
     def _update(self, rows: DataFrame, change: Change) -> None:
+        rows = materialize(rows.selectExpr(*tax.YEAR_COLUMNS))
         years = parts_of(rows, "tax_year")
         merged = tax.latest_years(rows, known=change.base.get("latest_years", years))
         change.replace_parts("latest_years", merged, "tax_year", years)
@@ -40,6 +43,7 @@ class RevisionsStream(SourceRowsStream):
     A release that lands between two known ones thus corrects or withdraws what was found before.
     """
 
+    name = "tax-revisions"
     source = TAX_YEARS
 
     def result(self) -> DataFrame:

@@ -10,6 +10,9 @@ from firmtrail.session import get_session
 from firmtrail.storage.tables import Change
 from tests.support import made_up, messy
 
+# The tests plan far more than they compute, so the JVM's quick compiler alone is faster.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,8 +21,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests plan far more than they compute, so the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -10,7 +10,7 @@ import pytest
 from firmtrail.jobs.runs import Workspace
 from firmtrail.jobs.warehouse import UnsoundBuildError
 from firmtrail.plans.staging import RejectedRowError
-from firmtrail.serving import companies, growth
+from firmtrail.serving import growth, queries
 from firmtrail.sources.families import REGISTER
 from firmtrail.storage.lease import writer_lease
 from firmtrail.storage.tables import ConcurrentWriteError
@@ -109,10 +109,11 @@ def test_growth_counts_only_the_companies_that_stayed(served):
     assert values_of(sectors, "section_name", "yoy_growth") == [("Building", 136 / 127 - 1)]
 
 
-def test_one_companys_timeline_is_filtered_in_the_scan(served):
-    timeline = companies.register_timeline(served("company_history"), CLOSED)
+def test_one_companys_timeline_is_filtered_in_the_served_files(spark, workspace):
+    timeline = queries.company_register_timelines(spark, workspace.serving.root, CLOSED)
     assert values_of(timeline, "sort_position", "is_present") == [(1, True), (2, False)]
     assert f"EqualTo(registry_code,{CLOSED})" in final_plan(timeline)
+    assert queries.company_quarter_timelines(spark, workspace.serving.root, CLOSED).count() == 17
 
 
 def test_persons_are_counted_but_stored_only_in_the_raw_files(workspace, served):

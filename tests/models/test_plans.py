@@ -67,6 +67,11 @@ def test_copies_are_dropped_before_the_shuffle(hot_rows):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_a_search_keeps_only_the_best_matches_before_it_shuffles(spark, sample_dir):
+    plan = final_plan(QUERIES["company_search"](spark, sample_dir))
+    assert re.search(r"WindowGroupLimit \[term[^\n]*50, Partial", plan)
+
+
 @pytest.mark.parametrize(
     ("limit_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")]
 )

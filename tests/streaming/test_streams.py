@@ -86,6 +86,27 @@ def test_order_and_stops_do_not_matter(
         assert values_of(quarantine, *tables.ROW_KEY) == sorted(rejected)
 
 
+def test_a_batch_rewrites_only_the_years_that_it_touches(spark, tmp_path, deliver):
+    def figure(year, snapshot_id, report_id, code):
+        record = {"statement_name": "Results", "element_code": code, "value_text": "1"}
+        return snapshot(f"elements_a_{year}", snapshot_id, [record | {"report_id": report_id}])
+
+    stream = ElementValuesStream(spark, str(tmp_path))
+    deliver(
+        stream, figure(2023, "2026-05-04", "1", "Cash") + figure(2024, "2026-05-04", "2", "Cash")
+    )
+    before = stream.tables.current()
+    deliver(stream, figure(2025, "2026-06-04", "2", "Revenue"))
+
+    assert values_of(stream.result(), "element_report_id", "element_code") == [
+        ("1", "Cash"),
+        ("2", "Revenue"),
+    ]
+    assert stream.tables.current().folders("figures", ["2023"]) == before.folders(
+        "figures", ["2023"]
+    )
+
+
 def test_each_content_is_stored_and_converted_once(spark, messy_dir, tmp_path, deliver_with_stops):
     stream = DownloadStream(spark, str(tmp_path), tables.read_tables(spark, messy_dir, "manifest"))
     deliver_with_stops(stream)
