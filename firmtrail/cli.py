@@ -36,6 +36,7 @@ ARGUMENTS = {
     "--years": {"nargs": "+", "type": int, "help": "only these fiscal years' element files"},
     "--force": {"action": "store_true", "help": "convert finished snapshots again"},
     "--strict": {"action": "store_true", "help": "fail on a rejected row"},
+    "--in-full": {"action": "store_true", "help": "keep no table from the previous build"},
     "--keep-going": {"action": "store_true", "help": "go on after an incomplete download"},
     "--take-over": {"action": "store_true", "help": "start although a killed run holds the lease"},
     "--despite-checks": {"action": "store_true", "help": "serve a build that failed its checks"},
@@ -82,7 +83,7 @@ def convert_folder(spark: SparkSession, args: Namespace) -> bool:
 
 def build(spark: SparkSession, args: Namespace) -> bool:
     """Build and check all models from the lake."""
-    built = _workspace(spark, args).build(_sections(spark, args), args.strict)
+    built = _workspace(spark, args).build(_sections(spark, args), args.strict, args.in_full)
     built.checks().show(truncate=False)
     return built.is_sound
 
@@ -142,7 +143,7 @@ COMMANDS = {
     verify: WORKSPACE,
     convert: (*WORKSPACE, "--source", "--force"),
     convert_folder: (*WORKSPACE, "family", "folder", "--force"),
-    build: (*WORKSPACE, "--sections", "--strict"),
+    build: (*WORKSPACE, "--sections", "--strict", "--in-full"),
     publish: (*WORKSPACE, "--despite-checks"),
     freshness: WORKSPACE,
     run: (
@@ -206,7 +207,7 @@ def _show(result: Report, out: str | None = None) -> bool:
 
 
 def _show_skipped(audit: DataFrame) -> bool:
-    skipped = audit.where("file_status <> 'ok'").select("source_name", "snapshot_id", "file_status")
+    skipped = audit.where("file_status <> 'ok'").select("local_path", "file_status")
     return _show(report(skipped, "Unreadable files"))
 
 

@@ -22,9 +22,18 @@ from firmtrail.sources.tables import read_table, read_tables
 from firmtrail.storage.scratch import materialize, scratch_folder
 
 
-def scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Take in all downloads, rebuild and publish if sound; returns the growth mart."""
-    return _run(spark, data_dir, root, families=None).model("sector_region_quarter")
+def scheduled_run(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    families: Collection[Family] | None = None,
+) -> DataFrame:
+    """Take in the downloads, rebuild and publish if sound; returns the growth mart.
+
+    It goes on after a failed download. `Workspace.run` has the other options and returns the
+    status.
+    """
+    return _run(spark, data_dir, root, families).model("sector_region_quarter")
 
 
 def daily_register_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

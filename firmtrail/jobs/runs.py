@@ -79,9 +79,8 @@ class Workspace:
 
     def convert(self, **options) -> int:
         """Convert the pending snapshots, with the options of `Lake.convert`; return how many."""
-        return self.lake.convert(
-            self.snapshots.manifest(), self.snapshots.stored_files(), **options
-        )
+        manifest, stored_files = self.snapshots.manifest(), self.snapshots.stored_files()
+        return self.lake.convert(manifest, stored_files, **options)
 
     def models(self, sections: DataFrame) -> Models:
         """The models over the lake as it is now."""
@@ -96,9 +95,10 @@ class Workspace:
         dropped = log.where(belongs_to([REGISTER, TAX])).selectExpr(*typed_row_counts())
         return Models(tables.__getitem__, given={"privacy_counts": dropped})
 
-    def build(self, sections: DataFrame, strict: bool = False) -> Build:
-        """Build and check all models from the lake."""
-        return warehouse.build(self.models(sections), self.warehouse, strict)
+    def build(self, sections: DataFrame, strict: bool = False, in_full: bool = False) -> Build:
+        """Build and check the models. `in_full` also redoes those of families without news."""
+        state = None if in_full else self.lake.state()
+        return warehouse.build(self.models(sections), self.warehouse, strict, state)
 
     def publish(self, despite_checks: bool = False) -> Version:
         """Serve the newest build."""
@@ -160,7 +160,9 @@ class Workspace:
         """Go from the store to the published marts; return the build and each step's failures."""
         problems = self.verify().rows
         self.convert(start_over=start_over)
-        skipped = self.lake.file_audit().where("file_status <> 'ok'")
+        audits = [self.lake.file_audit()]
+        audits += [self.lake.convert_folder(*known) for known in self.lake.source_folders().items()]
+        skipped = union_all(audits).where("file_status <> 'ok'")
         built = self.build(sections, strict)
         if built.is_sound:
             warehouse.publish(built, self.serving)

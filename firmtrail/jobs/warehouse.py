@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
+from firmtrail import __version__
 from firmtrail.operators.frames import union_all
 from firmtrail.plans.models import Models
 from firmtrail.plans.staging import STAGINGS, Staging
@@ -52,6 +53,19 @@ SERVED_LAYERS = ("marts", "reference")
 HOME_TABLES = {name: f"{layer}/{name}" for layer in reversed(LAYERS) for name in LAYERS[layer]}
 MODEL_CHECKS = "checks/model_checks"
 
+# The tables that read the lake's whole history, and the lake tables that alone decide their rows.
+LAKE_INPUTS = {
+    HOME_TABLES["tax_years_typed"]: {"tax_rows"},
+    HOME_TABLES["tax_quarters_all_releases"]: {"tax_rows"},
+    HOME_TABLES["tax_quarters_latest"]: {"tax_rows"},
+    HOME_TABLES["tax_revisions"]: {"tax_rows"},
+    HOME_TABLES["company_history"]: {"register_rows"},
+    HOME_TABLES["reports_latest"]: {"report_rows"},
+    HOME_TABLES["element_values"]: {"element_rows"},
+    HOME_TABLES["report_link_coverage"]: {"report_rows", "element_rows"},
+    **{f"quarantine/{source.family.table}": {source.family.table} for source in STAGINGS},
+}
+
 
 class UnsoundBuildError(RuntimeError):
     """A build that failed its checks was to be published."""
@@ -77,31 +91,44 @@ class Build:
         return self.version.read(MODEL_CHECKS)
 
 
-def build(models: Models, warehouse: TableGroup, strict: bool = False) -> Build:
+def build(
+    models: Models,
+    warehouse: TableGroup,
+    strict: bool = False,
+    lake_state: Mapping[str, str] | None = None,
+) -> Build:
     """Store all models, the quarantine and the check results as one new version.
 
     All tables are started at once. Each waits for the tables that it needs and reads them as
     stored. Until the commit at the end, readers see the previous build. With `strict`, a rejected
     source row is an error and nothing is built.
+
+    Given `Lake.state`, the costly tables of families without news are kept from the previous build,
+    so a daily register file does not set off another pass over all tax and report figures.
     """
     for source in STAGINGS if strict else ():
         source.require_none_rejected(models.read(source.family.table))
-    change = warehouse.change(start_over=True)
-    stored = models.storing(HOME_TABLES, lambda name, rows: change.replace(HOME_TABLES[name], rows))
+    previous, change = warehouse.current(), warehouse.change(start_over=True)
+    kept = {table: change.keep(table, previous) for table in _still_valid(previous, lake_state)}
+    stored = models.knowing(
+        {name: kept[table] for name, table in HOME_TABLES.items() if table in kept}
+    ).storing(HOME_TABLES, lambda name, rows: change.replace(HOME_TABLES[name], rows))
     plans: dict[str, Callable[[Models], DataFrame]] = {
+        MODEL_CHECKS: model_checks,
         **{f"{layer}/{name}": attrgetter(name) for layer, name in _tables_of(LAYERS)},
         **{f"quarantine/{source.family.table}": partial(_rejected, source) for source in STAGINGS},
         **{f"checks/{name}": finding for name, finding in FINDINGS.items()},
-        MODEL_CHECKS: model_checks,
     }
 
     def write(table: str) -> DataFrame:
         rows = plans[table](stored)
         return rows if table in HOME_TABLES.values() else change.replace(table, rows)
 
-    written = dict(zip(plans, concurrently(warehouse.spark, write, plans), strict=True))
-    n_failed = count_failures(written[MODEL_CHECKS], "Model checks that failed", "NOT passed")
-    return Build(change.commit(n_failed_checks=n_failed))
+    checks, *_ = concurrently(
+        warehouse.spark, write, (table for table in plans if table not in kept)
+    )
+    n_failed = count_failures(checks, "Model checks that failed", "NOT passed")
+    return Build(change.commit(n_failed_checks=n_failed, lake_state=lake_state, code=__version__))
 
 
 def publish(built: Build, serving: TableGroup, despite_checks: bool = False) -> Version:
@@ -137,6 +164,15 @@ def table_sizes(version: Version, layers: Iterable[str]) -> DataFrame:
     return union_all(size(layer, name) for layer, name in _tables_of(layers))
 
 
+def _still_valid(previous: Version, lake_state: Mapping[str, str] | None) -> list[str]:
+    """The tables that this version of the code has already built from the very same lake rows."""
+    before = previous.notes.get("lake_state")
+    if not (lake_state and before) or previous.notes["code"] != __version__:
+        return []
+    unchanged = {table for table, state in lake_state.items() if before.get(table) == state}
+    return [table for table, inputs in LAKE_INPUTS.items() if inputs <= unchanged]
+
+
 def _tables_of(layers: Iterable[str]) -> list[tuple[str, str]]:
     return [(layer, name) for layer in layers for name in LAYERS[layer]]
 

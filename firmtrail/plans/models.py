@@ -27,11 +27,13 @@ def model(plan: Callable[[Models], DataFrame]) -> property:
 
     @wraps(plan)
     def table(self: Models) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
         mine: Future[DataFrame] = Future()
         planned = self._tables.setdefault(name, mine)
         if planned is mine:
             try:
-                rows = self._given[name] if name in self._given else plan(self)
+                rows = plan(self)
                 mine.set_result(self._store(name, rows) if name in self._stored else rows)
             except BaseException as error:
                 mine.set_exception(error)
@@ -72,6 +74,10 @@ class Models:
         concurrently(spark, partial(getattr, models), shared)
         return models
 
+    def knowing(self, tables: Mapping[str, DataFrame]) -> Models:
+        """The same models, with some more of them given."""
+        return Models(self.read, {**self._given, **tables}, self._stored, self._store)
+
     def storing(self, names: Collection[str], store: Store) -> Models:
         """The same models, with the named ones passed through `store` before others read them.
 

@@ -30,6 +30,11 @@ DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.useIdInClassName": "false",
 }
+# On one machine a task costs little, so even small inputs are worth spreading over the cores.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def get_session(
@@ -42,9 +47,7 @@ def get_session(
 
     context, defaults = spark.sparkContext, dict(DEFAULTS)
     if context.master.startswith("local"):
-        # Opening a local file costs little, so even small ones are worth splitting over the cores.
-        defaults["spark.sql.files.openCostInBytes"] = "256k"
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        defaults |= {**LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": context.defaultParallelism}
     for name, value in defaults.items():
         if name not in chosen and not context.getConf().contains(name):
             spark.conf.set(name, value)

@@ -22,7 +22,7 @@ from firmtrail.sources import conversion_log, large_files, raw_files
 from firmtrail.sources.families import FAMILY_BY_NAME, Family, belongs_to
 from firmtrail.sources.tables import SCHEMAS, SNAPSHOT_KEY
 from firmtrail.storage.scratch import temporary_folder
-from firmtrail.storage.tables import Change, TableGroup, Version
+from firmtrail.storage.tables import Change, TableGroup, Version, empty_table
 
 # What a lake row has beyond its fields and lineage. Only files from a folder are numbered.
 ROW_ADDITIONS = (
@@ -81,6 +81,19 @@ class Lake:
         """The files that the last conversion looked at; those not 'ok' were skipped."""
         return self.tables.current().read("file_audit")
 
+    def state(self) -> dict[str, str]:
+        """The folder that each family's table got last, which changes whenever its rows do."""
+        version = self.tables.current()
+        return {
+            family.table: max(version.folders(family.table), default="")
+            for family in FAMILY_BY_NAME.values()
+        }
+
+    def source_folders(self) -> dict[str, Family]:
+        """The folders that `convert_folder` has been given, which are raw data like the store."""
+        folders = self.tables.current().notes.get("source_folders", {})
+        return {folder: FAMILY_BY_NAME[name] for folder, name in folders.items()}
+
     def convert(
         self,
         manifest: DataFrame,
@@ -138,6 +151,8 @@ class Lake:
         files = large_files.list_files(self._spark, folder)
         if not force:
             files = files.join(conversion_log.up_to_date(log), list(SNAPSHOT_KEY), "left_anti")
+            if files.isEmpty():
+                return empty_table(self._spark, large_files.AUDIT_SCHEMA)
         with temporary_folder(self._spark, "inflated") as work_folder:
             checked = large_files.check_files(files, family, work_folder, range_bytes)
             kept = _store_rows(change, family, checked.records(family, self._header_names))
@@ -147,9 +162,12 @@ class Lake:
             SNAPSHOT_KEY,
             "sum(n_records) AS n_records",
             "min_by(header, file_number) AS header",
-            "min(file_uri) AS local_path",
+            "min(local_path) AS local_path",
             "string(NULL) AS sha256",
         )
+        change.note(
+            source_folders=change.base.notes.get("source_folders", {}) | {folder: family.name}
+        )
         _commit(change, log, [_Written(family, snapshots, kept)])
         return audit
 

@@ -41,6 +41,10 @@ RANGE_BYTES = 32 * 1024 * 1024
 SAMPLE_BYTES = 256 * 1024
 GUESSES_PER_SAMPLE = 100
 FILE_COLUMNS = (*SNAPSHOT_KEY, "retrieved_at", "file_uri")
+AUDIT_SCHEMA = (
+    "source_name string, snapshot_id string, file_number int, local_path string,"
+    f" is_snapshot_whole boolean, {VERDICT_SCHEMA}, rows_kept bigint, rows_dropped bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class CheckedFiles:
         key = [*SNAPSHOT_KEY, "file_number"]
         files = aggregate(
             self.ranges,
-            [*key, "file_uri", "file_status", "is_snapshot_whole"],
+            [*key, "file_uri AS local_path", "is_snapshot_whole", "file_status"],
             "min_by(header, offset) AS header",
             "sum(n_records) AS n_records",
         )

@@ -120,6 +120,10 @@ class Change:
         added = Folder(self.base.spark, self.base.root).matching(f"{self.folder_of(name)}/{PART}=*")
         return self._record(name, stored, kept + added)
 
+    def keep(self, name: str, earlier: Version) -> DataFrame:
+        """Take a table over from an earlier version of the group, without copying its files."""
+        return self._record(name, earlier.read(name), earlier.folders(name))
+
     def note(self, **notes: Any) -> None:
         """Record small facts, such as how far the input has been read, along with the tables."""
         self._notes.update(notes)
@@ -161,7 +165,7 @@ class TableGroup:
         """Begin the next version, from the current tables or, with `start_over`, from none."""
         base = self.current()
         if start_over:
-            base = dataclasses.replace(base, tables={}, notes={})
+            base = dataclasses.replace(base, tables={})
         return Change(base, self._pointers)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:

@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmtrail.jobs.runs import Workspace
-from firmtrail.jobs.warehouse import UnsoundBuildError
+from firmtrail.jobs.warehouse import LAKE_INPUTS, UnsoundBuildError
 from firmtrail.plans.staging import RejectedRowError
 from firmtrail.serving import growth, queries
-from firmtrail.sources.families import REGISTER
+from firmtrail.sources.families import ELEMENTS, REGISTER
 from firmtrail.storage.lease import writer_lease
 from firmtrail.storage.tables import ConcurrentWriteError
 from tests.support import two_releases
@@ -165,7 +165,7 @@ def test_a_stop_before_the_switch_leaves_the_served_version(workspace, stop_at_c
 
 
 def test_a_broken_register_file_is_built_but_never_served(workspace):
-    before = workspace.serving.current()
+    before, earlier_build = workspace.serving.current(), workspace.warehouse.current()
     nearly_empty = published(REGISTER, [{"registry_code": REVISED}])
     status = run(
         workspace,
@@ -184,3 +184,21 @@ def test_a_broken_register_file_is_built_but_never_served(workspace):
     with pytest.raises(UnsoundBuildError):
         workspace.publish()
     assert workspace.serving.current() == before
+
+    # Only the register had news, so the costly tables of the other families were not built again.
+    build = status.build.version
+    redone = [name for name in LAKE_INPUTS if build.folders(name) != earlier_build.folders(name)]
+    assert redone == ["intermediate/company_history", "quarantine/register_rows"]
+    assert status.build.model("company_dimension").where("is_in_register_now").count() == 1
+    assert not [path for path in workspace.unused_folders(1) if path.endswith("/element_values")]
+
+
+def test_a_rebuild_also_takes_in_the_folders_of_large_files(spark, tmp_path):
+    path = tmp_path / "large" / "elements_all_2025" / "2026-04-11" / "data.zip"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(two_releases.element_file())
+    workspace = Workspace(spark, str(tmp_path / "root"))
+    workspace.lake.convert_folder(str(tmp_path / "large"), ELEMENTS)
+
+    status = workspace.rebuild(frame(spark, "sections", SECTIONS))
+    assert values_of(status.build.model("element_values"), "count(*)", "sum(n_rows)") == [(6, 7)]

@@ -4,7 +4,10 @@ import pytest
 
 from firmtrail.jobs import queries
 from firmtrail.jobs.runs import Workspace
+from firmtrail.jobs.warehouse import HOME_TABLES, LAKE_INPUTS
+from firmtrail.plans.models import Models
 from firmtrail.sources.families import FAMILIES
+from firmtrail.sources.tables import read_table
 from tests.support import by_hand
 from tests.support.compare import assert_matches_definition
 from tests.support.made_up import Stopped, read_tables, write_tables
@@ -58,3 +61,15 @@ def test_a_scheduled_run_resumes_after_a_stop(spark, sample_dir, tmp_path, stop_
     workspace = Workspace(spark, root)
     assert workspace.snapshots.attempts().count() == len(*read_tables(sample_dir, "downloads"))
     assert workspace.lake.conversion_log().where("merge_action <> 'unchanged'").isEmpty()
+
+
+@pytest.mark.parametrize("name", [name for name in HOME_TABLES if HOME_TABLES[name] in LAKE_INPUTS])
+def test_a_model_that_builds_may_keep_reads_just_its_declared_inputs(spark, empty_dir, name):
+    tables_read = set()
+
+    def read(table):
+        tables_read.add(table)
+        return read_table(spark, empty_dir, table)
+
+    getattr(Models(read), name)
+    assert tables_read == LAKE_INPUTS[HOME_TABLES[name]]

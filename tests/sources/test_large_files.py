@@ -93,7 +93,8 @@ def test_parts_are_numbered_through_and_dropped_records_counted(lake, place):
     assert values_of(lake.rows(TAX), *lineage) == expected
     assert values_of(lake.conversion_log(), "rows_total", "rows_dropped") == [("4", "2")]
 
-    assert lake.convert_folder(folder, TAX).count() == 0
+    nothing_new = lake.convert_folder(folder, TAX)
+    assert (nothing_new.dtypes, nothing_new.count()) == (audit.dtypes, 0)
     assert lake.convert_folder(folder, TAX, force=True).count() == 3
     assert values_of(lake.rows(TAX), *lineage) == expected
 
