@@ -42,6 +42,7 @@ ARGUMENTS = {
     "--despite-checks": {"action": "store_true", "help": "serve a build that failed its checks"},
     "--keep": {"type": int, "default": 2, "help": "how many versions stay readable"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this size"},
     "--out": {"help": "new folder to write the result to, as Parquet"},
     "pages": {"help": "Parquet table of fetched publisher pages"},
     "family": {"choices": FAMILY_BY_NAME},
@@ -127,7 +128,7 @@ def unused(spark: SparkSession, args: Namespace) -> bool:
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from the Parquet files that land in a folder."""
     follower = STREAMS[args.stream](spark, args.root)
-    follower.start(args.folder, interval=args.interval).awaitTermination()
+    follower.start(args.folder, args.files_per_batch, args.interval).awaitTermination()
     return True
 
 
@@ -157,7 +158,7 @@ COMMANDS = {
     ),
     rebuild: (*WORKSPACE, "--sections", "--take-over"),
     unused: (*WORKSPACE, "--keep"),
-    stream: ("--root", "stream", "folder", "--interval"),
+    stream: ("--root", "stream", "folder", "--files-per-batch", "--interval"),
     query: ("query", "folder", "--out"),
 }
 

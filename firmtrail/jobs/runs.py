@@ -97,8 +97,9 @@ class Workspace:
 
     def build(self, sections: DataFrame, strict: bool = False, in_full: bool = False) -> Build:
         """Build and check the models. `in_full` also redoes those of families without news."""
-        state = None if in_full else self.lake.state()
-        return warehouse.build(self.models(sections), self.warehouse, strict, state)
+        # The state is taken first: a conversion in between then costs a rebuild, not a stale table.
+        state = self.lake.state()
+        return warehouse.build(self.models(sections), self.warehouse, strict, state, in_full)
 
     def publish(self, despite_checks: bool = False) -> Version:
         """Serve the newest build."""
@@ -163,7 +164,7 @@ class Workspace:
         audits = [self.lake.file_audit()]
         audits += [self.lake.convert_folder(*known) for known in self.lake.source_folders().items()]
         skipped = union_all(audits).where("file_status <> 'ok'")
-        built = self.build(sections, strict)
+        built = self.build(sections, strict, in_full=start_over)
         if built.is_sound:
             warehouse.publish(built, self.serving)
         failed = built.checks().where("NOT passed").selectExpr("*", "string(NULL) AS source_name")

@@ -96,6 +96,7 @@ def build(
     warehouse: TableGroup,
     strict: bool = False,
     lake_state: Mapping[str, str] | None = None,
+    in_full: bool = False,
 ) -> Build:
     """Store all models, the quarantine and the check results as one new version.
 
@@ -105,11 +106,13 @@ def build(
 
     Given `Lake.state`, the costly tables of families without news are kept from the previous build,
     so a daily register file does not set off another pass over all tax and report figures.
+    `in_full` keeps nothing.
     """
     for source in STAGINGS if strict else ():
         source.require_none_rejected(models.read(source.family.table))
     previous, change = warehouse.current(), warehouse.change(start_over=True)
-    kept = {table: change.keep(table, previous) for table in _still_valid(previous, lake_state)}
+    unchanged = [] if in_full else _still_valid(previous, lake_state)
+    kept = {table: change.keep(table, previous) for table in unchanged}
     stored = models.knowing(
         {name: kept[table] for name, table in HOME_TABLES.items() if table in kept}
     ).storing(HOME_TABLES, lambda name, rows: change.replace(HOME_TABLES[name], rows))

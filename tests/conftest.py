@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,6 @@ from firmtrail.session import get_session
 from firmtrail.storage.tables import Change
 from tests.support import made_up, messy
 
-# The tests plan far more than they compute, so the JVM's quick compiler alone is faster.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,7 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -55,6 +53,14 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """The module's `QUERIES` on `data_dir`, started side by side to save time."""
+    with ThreadPoolExecutor(6) as pool:
+        started = {query: pool.submit(query, spark, data_dir) for query in request.module.QUERIES}
+        yield lambda query: started[query].result()
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -3,7 +3,9 @@
 import pytest
 
 from firmtrail.cli import main
+from firmtrail.streaming.checks import CheckActivityStream
 from tests.support import two_releases
+from tests.support.compare import assert_matches_definition
 from tests.support.made_up import SECTIONS, csv_bytes
 
 
@@ -38,6 +40,17 @@ def test_findings_give_a_failing_exit_code(messy_dir, tmp_path):
     assert main(["freshness", *workspace]) == 1
 
 
+def test_a_stream_works_off_its_backlog_in_batches(spark, messy_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{messy_dir}/check_log.parquet").repartition(2).write.parquet(landing)
+    options = ["--root", str(tmp_path), "--files-per-batch", "1"]
+    assert main(["stream", "check-activity", landing, *options]) == 0
+
+    stream = CheckActivityStream(spark, str(tmp_path))
+    assert stream.tables.current().number == 2
+    assert_matches_definition(stream.result(), messy_dir, "weekly_check_activity")
+
+
 def test_a_query_can_be_written_out(spark, messy_dir, tmp_path):
     assert main(["query", "tax_source_checks", messy_dir, "--out", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7

@@ -6,6 +6,7 @@ from firmtrail.jobs import queries
 from firmtrail.jobs.runs import Workspace
 from firmtrail.jobs.warehouse import HOME_TABLES, LAKE_INPUTS
 from firmtrail.plans.models import Models
+from firmtrail.session import concurrently
 from firmtrail.sources.families import FAMILIES
 from firmtrail.sources.tables import read_table
 from tests.support import by_hand
@@ -27,6 +28,19 @@ def parsed_by_hand(data_dir, folder, prefixes):
     return write_tables(folder, tables | {"sections": sections})
 
 
+@pytest.fixture(scope="module")
+def results(spark, messy_dir):
+    """Four jobs at once, each in a workspace of its own."""
+    jobs = [
+        queries.daily_register_run,
+        queries.monthly_reports_run,
+        queries.quarterly_tax_run,
+        queries.rebuild_from_raw,
+    ]
+    returned = concurrently(spark, lambda job: job(spark, messy_dir), jobs)
+    return dict(zip(jobs, returned, strict=True))
+
+
 @pytest.mark.parametrize(
     ("job", "prefixes", "model"),
     [
@@ -35,14 +49,14 @@ def parsed_by_hand(data_dir, folder, prefixes):
         (queries.quarterly_tax_run, ("tax_",), "company_quarter_facts"),
     ],
 )
-def test_a_run_takes_in_only_its_own_families(spark, messy_dir, tmp_path, job, prefixes, model):
-    result = job(spark, messy_dir)
+def test_a_run_takes_in_only_its_own_families(results, messy_dir, tmp_path, job, prefixes, model):
+    result = results[job]
     assert not result.isEmpty()
     assert_matches_definition(result, parsed_by_hand(messy_dir, tmp_path, prefixes), model)
 
 
-def test_rebuild_from_raw(spark, messy_dir, tmp_path):
-    ledger = queries.rebuild_from_raw(spark, messy_dir).drop("rule_text", "action")
+def test_rebuild_from_raw(results, messy_dir, tmp_path):
+    ledger = results[queries.rebuild_from_raw].drop("rule_text", "action")
     assert_matches_definition(
         ledger, parsed_by_hand(messy_dir, tmp_path, ()), "data_quality_counts"
     )

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from firmtrail.analysis.queries import content_reversions
+from firmtrail.session import concurrently
 from firmtrail.sources import queries
 from firmtrail.sources.families import ELEMENTS, FAMILIES, REGISTER, REPORTS, TAX
 from firmtrail.sources.manifest import ROW_COUNTS
@@ -18,6 +19,16 @@ READERS = {
     REPORTS: queries.read_report_files,
     ELEMENTS: queries.read_element_files,
 }
+QUERIES = [
+    queries.discover_download_links,
+    queries.failed_publisher_pages,
+    queries.register_snapshots,
+    queries.raw_file_audit,
+    *READERS.values(),
+    queries.convert_pending_snapshots,
+    queries.lake_schema_merge,
+    content_reversions,
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,29 +42,29 @@ def links(data_dir):
     return [link for page in pages for link in by_hand.discover(page)]
 
 
-def test_discover_download_links(spark, data_dir, links):
-    assert_same_rows(queries.discover_download_links(spark, data_dir), links)
+def test_discover_download_links(result_of, links):
+    assert_same_rows(result_of(queries.discover_download_links), links)
 
 
-def test_failed_publisher_pages(spark, data_dir, links):
+def test_failed_publisher_pages(result_of, links):
     missing = defaultdict(list)
     for link in links:
         if link["is_missing"]:
             missing[link["page_id"]].append(link["link_kind"])
     assert missing
     assert_same_rows(
-        queries.failed_publisher_pages(spark, data_dir),
+        result_of(queries.failed_publisher_pages),
         [{"page_id": page, "missing_kinds": ", ".join(sorted(x))} for page, x in missing.items()],
     )
 
 
-def test_register_snapshots(spark, data_dir):
+def test_register_snapshots(result_of, data_dir):
     attempts = by_hand.register(*read_tables(data_dir, "downloads", "manifest"))
-    result = queries.register_snapshots(spark, data_dir)
+    result = result_of(queries.register_snapshots)
     assert_same_rows(result, [{name: row[name] for name in result.columns} for row in attempts])
 
 
-def test_raw_file_audit(spark, data_dir, audited):
+def test_raw_file_audit(result_of, audited):
     expected = [
         {
             "local_path": entry["local_path"],
@@ -65,17 +76,17 @@ def test_raw_file_audit(spark, data_dir, audited):
         }
         for entry, file in audited
     ]
-    assert_same_rows(queries.raw_file_audit(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.raw_file_audit), expected)
 
 
 @pytest.mark.parametrize("family", FAMILIES, ids=lambda family: family.name)
-def test_read_files(spark, data_dir, audited, family):
+def test_read_files(result_of, audited, family):
     expected = by_hand.lake_rows(audited, family)
     assert expected
-    assert_same_rows(READERS[family](spark, data_dir), expected)
+    assert_same_rows(result_of(READERS[family]), expected)
 
 
-def test_convert_pending_snapshots(spark, data_dir, audited):
+def test_convert_pending_snapshots(result_of, data_dir, audited):
     [earlier] = read_tables(data_dir, "conversion_log")
     log = {
         (row["source_name"], row["snapshot_id"]): {
@@ -93,12 +104,12 @@ def test_convert_pending_snapshots(spark, data_dir, audited):
             action = "replaced" if key in log else "inserted"
             log[key] = wanted | file.counts() | {"merge_action": action}
     assert_same_rows(
-        queries.convert_pending_snapshots(spark, data_dir),
+        result_of(queries.convert_pending_snapshots),
         [{"source_name": key[0], "snapshot_id": key[1], **row} for key, row in log.items()],
     )
 
 
-def test_lake_schema_merge(spark, data_dir, audited):
+def test_lake_schema_merge(result_of, audited):
     expected = []
     for family in FAMILIES:
         files = [
@@ -119,10 +130,10 @@ def test_lake_schema_merge(spark, data_dir, audited):
                     "n_filled": sum(record.get(column) is not None for record in records),
                 }
             )
-    assert_same_rows(queries.lake_schema_merge(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.lake_schema_merge), expected)
 
 
-def test_content_reversions(spark, data_dir):
+def test_content_reversions(result_of, data_dir):
     downloads, manifest, check_log = read_tables(data_dir, "downloads", "manifest", "check_log")
     for attempt in by_hand.register(downloads, manifest):
         if attempt["outcome"] == "new":
@@ -147,22 +158,11 @@ def test_content_reversions(spark, data_dir):
             times[check["source_name"], check["local_path"], believed_path].add(checked_at)
 
     assert times
-    result = content_reversions(spark, data_dir)
+    result = result_of(content_reversions)
     expected = [(*key, len(seen), min(seen), max(seen)) for key, seen in times.items()]
     assert_same_rows(result, [dict(zip(result.columns, row, strict=True)) for row in expected])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.discover_download_links,
-        queries.register_snapshots,
-        queries.raw_file_audit,
-        queries.convert_pending_snapshots,
-        queries.read_tax_files,
-        queries.lake_schema_merge,
-        content_reversions,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(spark, empty_dir):
+    results = concurrently(spark, lambda query: query(spark, empty_dir).collect(), QUERIES)
+    assert results == [[]] * len(QUERIES)
