@@ -77,7 +77,8 @@ BASE_RULES = {
     ),
 }
 
-# The kind, the pattern and a cheap sign that it may match.
+# The kind, the pattern and a cheap sign that it may match. Cards and phone numbers have a loose
+# pattern and a strict one, which still finds their ends when another number stands next to them.
 GENERATORS = (
     (
         "email",
@@ -94,6 +95,12 @@ GENERATORS = (
     ("card", r"[0-9](?<!\w.)[0-9]{3}(?:[ .-]?[0-9]){9,15}(?!\w)", HAS_DIGIT),
     ("card", r"[0-9](?<!\w.)[0-9]{3}(?:[ .-]?[0-9]{4}){3}(?!\w)", HAS_DIGIT),
     ("phone", r"[(0-9](?<![\w+].)(?:[ ().-]{0,2}[0-9]){6,14}(?!\w)", HAS_DIGIT),
+    (
+        "phone",
+        r"(?=[+(0-9])(?<![\w+])(?:\+[0-9]{1,3}[ .-]?|1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
+        r"[0-9]{3}[ .-][0-9]{4}(?!\w)",
+        HAS_DIGIT,
+    ),
     ("iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", HAS_DIGIT),
     ("ssn", r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])", HAS_DIGIT),
 )

@@ -27,8 +27,10 @@ PHONE = ("Tel. ", "call me on ", "phone: ", "mobile ", "Fax ", "Telefon ", "tel
 ACCOUNT = ("IBAN ", "account ", "bank transfer to ")
 INSURANCE = ("SSN ", "social security number ", "ssn: ")
 THING = ("order ", "invoice no. ", "ISBN ", "version ", "serial ", "ticket #", "total ", "id=", "$")
+NUMBER = ("555-0100 ", "10.0.0.1 ")
 # What comes after it.
 ENDS = ("", ".", " and so on", ", she said", "\nThanks", ") or not")
+NUMBERS = (" 12 29", " 10.0.0.1", " 1234567890123456")
 UNITS = (" EUR", " km", " bytes", " people", "%", " ms")
 
 CARD_NUMBERS = (
@@ -56,6 +58,8 @@ DISGUISED_EMAILS = (
     "~.~~~~~~ at ~~~ dot ~~~~ dot edu",
 )
 CLEAR_PHONES = (
+    "+1 (%##) %##-####",
+    "+1-%##-%##-####",
     "(%##) %##-####",
     "(%##)%##-####",
     "%##-%##-####",
@@ -105,8 +109,8 @@ SCENES = (
     ("email", DISGUISED_EMAILS, PLAIN + EMAIL, ENDS),
     ("email", ("~~~~~ at ~~~~~~.com", "~~~.~~~~ @ ~~~~.org", "~~~~@~~~~~.net"), EMAIL, ENDS),
     ("ip", IPV6_ADDRESSES, PLAIN + ADDRESS, ENDS),
-    ("card", CARD_NUMBERS, PLAIN + CARD, (*ENDS, " 12 29")),
-    ("phone", CLEAR_PHONES, PLAIN, ENDS),
+    ("card", CARD_NUMBERS, PLAIN + CARD + NUMBER, ENDS + NUMBERS),
+    ("phone", CLEAR_PHONES, PLAIN + NUMBER, ENDS + NUMBERS),
     ("phone", CLEAR_PHONES + UNCLEAR_PHONES, PHONE, ENDS),
     ("iban", ACCOUNT_NUMBERS, PLAIN + ACCOUNT, ENDS),
     ("ssn", ("###-##-####",), PLAIN + INSURANCE, ENDS),
