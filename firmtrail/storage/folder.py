@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,11 +19,16 @@ class Folder:
         path = self._new_path(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
+        self.location: str = self._path.toString()
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path)
 
     def matching(self, pattern: str) -> list[str]:
         """The paths under the folder that match a glob, relative to it."""
         found = self._files.globStatus(self._new_path(self._path, pattern)) or []
-        start = len(self._path.toString()) + 1
+        start = len(self.location) + 1
         return [entry.getPath().toString()[start:] for entry in found]
 
 
@@ -30,7 +37,6 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-        self.location: str = self._path.toString()
         self._files.mkdirs(self._path)
 
     def remove(self) -> None:
@@ -66,10 +72,21 @@ class NumberedNotes(Folder):
             stream.write(json.dumps(note).encode())
         finally:
             stream.close()
-        if not self._exists(number) and self._files.rename(draft, self._note(number)):
-            return True
-        self._files.delete(draft, False)
-        return False
+        try:
+            return self._move_if_free(draft, self._note(number))
+        finally:
+            self._files.delete(draft, False)
+
+    def _move_if_free(self, draft, target) -> bool:
+        """HDFS refuses to rename onto a file. A mounted disk only refuses to link there."""
+        place = self._files.resolvePath(draft).toUri()
+        if place.getScheme() != "file":
+            return not self._files.exists(target) and self._files.rename(draft, target)
+        try:
+            os.link(place.getPath(), Path(place.getPath()).with_name(target.getName()))
+        except FileExistsError:
+            return False
+        return True
 
     def _highest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last one without listing the folder."""

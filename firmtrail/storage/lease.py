@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -13,28 +14,43 @@ from firmtrail.storage.folder import NumberedNotes
 from firmtrail.storage.tables import ConcurrentWriteError
 
 LEASE_TIME = timedelta(hours=6)
+RETRY_SECONDS = 2
 
 
 @contextmanager
 def writer_lease(
-    spark: SparkSession, root: str, take_over: bool = False, duration: timedelta = LEASE_TIME
+    spark: SparkSession,
+    root: str,
+    take_over: bool = False,
+    duration: timedelta = LEASE_TIME,
+    wait: bool = False,
 ) -> Iterator[None]:
-    """Keep other runs out of `root` while the block runs.
+    """Keep other writers out of `root` while the block runs. If one is there, fail or `wait`.
 
     A killed run cannot hand its lease back; the lease then expires, or `take_over` ends it. That is
     safe even if the holder is alive, because a commit on top of an outdated version is refused.
     """
     leases = NumberedNotes(spark, f"{root}/_leases")
-    number, held = leases.newest()
-    if held and not take_over and datetime.fromisoformat(held["expires"]) > utc_now():
-        raise ConcurrentWriteError(f"{held['holder']} holds {root} until {held['expires']} UTC.")
-    mine = {
-        "holder": spark.sparkContext.applicationId,
-        "expires": (utc_now() + duration).isoformat(timespec="seconds"),
-    }
-    if not leases.claim(number + 1, mine):
-        raise ConcurrentWriteError(f"Another run has just started in {root}.")
+    holder = spark.sparkContext.applicationId
+    while True:
+        try:
+            number = _take(leases, holder, duration, take_over)
+            break
+        except ConcurrentWriteError:
+            if not wait:
+                raise
+            time.sleep(RETRY_SECONDS)
     try:
         yield
     finally:
-        leases.claim(number + 2, {})
+        leases.claim(number + 1, {})
+
+
+def _take(leases: NumberedNotes, holder: str, duration: timedelta, take_over: bool) -> int:
+    number, held = leases.newest()
+    if held and not take_over and datetime.fromisoformat(held["expires"]) > utc_now():
+        raise ConcurrentWriteError(f"{held['holder']} holds the lease until {held['expires']} UTC.")
+    mine = {"holder": holder, "expires": (utc_now() + duration).isoformat(timespec="seconds")}
+    if not leases.claim(number + 1, mine):
+        raise ConcurrentWriteError("Another writer has just taken the lease.")
+    return number + 1

@@ -24,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="firmtrail-")
+        own = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "firmtrail")
+        own.remove_on_exit()
+        folder = own.location
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

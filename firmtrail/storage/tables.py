@@ -9,8 +9,9 @@ says which ones the storage's own retention may take.
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from pathlib import PurePosixPath
 from typing import Any
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from firmtrail.storage.folder import Folder, NumberedNotes
 
 PART = "part"
+FOLD_EVERY = 8
 PARQUET_OPTIONS = {
     "compression": "zstd",
     # A row may hold a whole file, so the writer must not wait 100 rows to look at its buffer.
@@ -66,9 +68,13 @@ class Version:
             if schema is None:
                 raise LookupError(f"No table {name} has been committed in {self.root}.")
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema or StructType.fromJson(self.tables[name]["schema"]))
-        paths = [f"{self.root}/{folder}" for folder in self.folders(name, parts)]
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        stored_schema = StructType.fromJson(self.tables[name]["schema"])
+        return self.read_folders(self.folders(name, parts), schema or stored_schema)
+
+    def read_folders(self, folders: Sequence[str], schema: str | StructType) -> DataFrame:
+        """Read some of a table's `folders`."""
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def get(self, name: str, parts: Collection[str] | None = None) -> DataFrame | None:
         """Like `read`, but None if nothing has been stored there yet."""
@@ -107,6 +113,35 @@ class Change:
         stored = self._write(name, rows, partition_by)
         return self._record(name, stored, [*self.base.folders(name), self.folder_of(name)])
 
+    def accumulate(
+        self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add the rows to a table that gets many small additions, and keep its folders few.
+
+        Like a carry in counting, every `FOLD_EVERY` folders of one generation are folded into one
+        of the next, through `merge` if there is one. After n additions a table has about log n
+        folders, and each row has been rewritten about log n times.
+        """
+        n_added = self.base.tables.get(name, {}).get("n_added", 0) + 1
+        n_carries = next(n for n in itertools.count() if n_added % FOLD_EVERY ** (n + 1))
+        folders = self.base.folders(name)
+        n_kept = len(folders) - n_carries * (FOLD_EVERY - 1)
+        if n_carries:
+            rows = rows.union(self.base.read_folders(folders[n_kept:], rows.schema))
+            rows = merge(rows) if merge else rows.hint("rebalance")
+        self._record(name, self._write(name, rows), [*folders[:n_kept], self.folder_of(name)])
+        self._tables[name]["n_added"] = n_added
+
+    def add_plain_folder(self, name: str) -> str:
+        """Return a folder under the root for files of any kind, and count it as in use for good."""
+        self._tables[name] = {"folders": [*self.base.folders(name), self.folder_of(name)]}
+        return self.folder_of(name)
+
+    def narrow_to(self, name: str, folders: Collection[str]) -> None:
+        """Let a table keep only those of its folders that are among the given ones."""
+        kept = [folder for folder in self._tables[name]["folders"] if folder in folders]
+        self._tables[name] = {**self._tables[name], "folders": kept}
+
     def replace_parts(
         self, name: str, rows: DataFrame, part: str, replaced: Collection[str]
     ) -> DataFrame:

@@ -1,10 +1,13 @@
 """Tables change whole or not at all, and only one writer is at work at a time."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
+from firmtrail.storage.folder import NumberedNotes
 from firmtrail.storage.lease import writer_lease
 from firmtrail.storage.scratch import CHECKPOINT_DIR, scratch_folder, shared_folder
 from firmtrail.storage.tables import ConcurrentWriteError, TableGroup
@@ -51,6 +54,33 @@ def test_the_second_of_two_writers_is_refused(tables):
     assert tables.current().notes == {"writer": "one"}
 
 
+def test_a_race_for_a_number_always_has_one_winner(spark, tmp_path):
+    numbers, start = range(1, 101), Barrier(2, timeout=60)
+
+    def race(writer):
+        notes, won = NumberedNotes(spark, str(tmp_path)), []
+        for number in numbers:
+            start.wait()
+            if notes.claim(number, {"writer": writer}):
+                won.append((number, notes.read(number) == {"writer": writer}))
+        return won
+
+    with ThreadPoolExecutor(2) as pool:
+        one, other = pool.map(race, ["one", "other"])
+    assert sorted(one + other) == [(number, True) for number in numbers]
+
+
+def test_many_additions_are_folded_into_few_folders(spark, tables, monkeypatch):
+    monkeypatch.setattr("firmtrail.storage.tables.FOLD_EVERY", 3)
+    n_folders = []
+    for number in range(10):
+        change = tables.change()
+        change.accumulate("a", spark.range(number, number + 1, numPartitions=1))
+        n_folders.append(len(change.commit().folders("a")))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert values_of(tables.current().read("a")) == [(number,) for number in range(10)]
+
+
 def test_the_newest_of_many_versions_is_found(tables):
     for number in range(1, 20):
         tables.change().commit(last=number)
@@ -115,6 +145,13 @@ def test_the_lease_of_a_killed_run_expires_or_is_taken_over(spark, tmp_path):
             pass
 
 
+def test_a_writer_can_wait_for_the_lease(spark, tmp_path):
+    root = str(tmp_path)
+    with writer_lease(spark, root, duration=timedelta(seconds=2)):
+        with writer_lease(spark, root, wait=True):
+            assert NumberedNotes(spark, f"{root}/_leases").newest()[0] == 2
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark, tmp_path):
     shared_folder(spark)
     session = spark.newSession()
