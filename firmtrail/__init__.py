@@ -1,3 +1,3 @@
 """Company statistics with full history, built on Spark from files that publishers overwrite."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -17,17 +17,15 @@ from firmtrail.analysis import (
     reversions,
     sketches,
 )
-from firmtrail.operators.frames import measure, named
+from firmtrail.operators.frames import measure, named, union_all
 from firmtrail.operators.scd2 import versions_as_of
 from firmtrail.plans.models import Models
-from firmtrail.sources.snapshots import SnapshotStore
-from firmtrail.sources.tables import read_table, read_tables
-from firmtrail.storage.scratch import materialize, scratch_folder
+from firmtrail.sources.snapshots import check_rows, classify, fingerprint, manifest_rows
+from firmtrail.sources.tables import read_table
+from firmtrail.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-AS_OF_DATES = (date(2025, 6, 30), date(2025, 12, 31), date(2026, 3, 31), date(2026, 6, 30))
-
 
 def growth_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why plain and same-company growth differ: the companies that enter or leave the data."""
@@ -50,9 +48,7 @@ def reports_as_of_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.reports_as_of_releases(models.reports_latest, models.release_attributes)
 
 
-def register_as_of_dates(
-    spark: SparkSession, data_dir: str, dates: Sequence[date] = AS_OF_DATES
-) -> DataFrame:
+def register_as_of_dates(spark: SparkSession, data_dir: str, dates: Sequence[date]) -> DataFrame:
     """The register as we knew it on each of the dates, which need not be snapshot dates."""
     return versions_as_of(Models.in_folder(spark, data_dir).company_history, dates).selectExpr(
         "as_of_date",
@@ -100,11 +96,14 @@ def filled_report_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_reversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the downloads, then find the times when a source went back to an older file."""
-    earlier = read_tables(spark, data_dir, "manifest", "check_log")
-    store = SnapshotStore(spark, scratch_folder(spark, "snapshots"), earlier)
-    store.register(read_table(spark, data_dir, "downloads"))
-    return reversions.content_reversions(store.check_log(), store.manifest())
+    """When a source went back to an older file. The downloads count too, but are not stored."""
+    manifest = read_table(spark, data_dir, "manifest")
+    hashed = materialize(fingerprint(read_table(spark, data_dir, "downloads")))
+    attempts = materialize(classify(hashed, manifest))
+    return reversions.content_reversions(
+        union_all([read_table(spark, data_dir, "check_log"), check_rows(attempts)]),
+        union_all([manifest, manifest_rows(attempts.where("outcome = 'new'"))]),
+    )
 
 
 def approx_sector_medians(spark: SparkSession, data_dir: str) -> DataFrame:

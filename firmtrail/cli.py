@@ -5,10 +5,12 @@ Every command is safe to repeat. It exits with 1 if it finds a failure, so a sch
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +22,25 @@ from firmtrail.reporting import Report, report
 from firmtrail.session import get_session
 from firmtrail.sources.discovery import discover_links
 from firmtrail.sources.families import FAMILY_BY_NAME, Family
-from firmtrail.sources.snapshots import read_landed_files
+from firmtrail.sources.landing import read_landed_files
 from firmtrail.sources.tables import read_table_at, read_tables
+from firmtrail.storage.scratch import materialize
+from firmtrail.streaming.ingest import DownloadStream
 
 ROWS_SHOWN = 50
 
+# Options that go to the query's parameter of the name in `dest`.
+QUERY_OPTIONS = {
+    "--term": {"dest": "terms", "action": "append", "help": "a code or a piece of a name to find"},
+    "--region": {"dest": "regions", "action": "append", "help": "only this region"},
+    "--quarter": {"dest": "year_quarter", "type": int, "help": "year and quarter, such as 20262"},
+    "--year": {"dest": "fiscal_year", "type": int, "help": "the fiscal year"},
+    "--company": {"dest": "registry_code", "help": "only the company with this code"},
+    "--date": {"dest": "dates", "action": "append", "type": date.fromisoformat, "help": "a day"},
+    "--now": {"dest": "now", "type": datetime.fromisoformat, "help": "UTC time to take ages at"},
+}
 ARGUMENTS = {
+    **QUERY_OPTIONS,
     "--root": {"required": True, "help": "shared folder that holds everything the jobs keep"},
     "--earlier": {"help": "folder with the manifest, stored files and check log of earlier times"},
     "--header-names": {"type": Path, "help": "JSON file that maps publishers' headers to fields"},
@@ -60,26 +75,27 @@ def discover(spark: SparkSession, args: Namespace) -> bool:
 
 def register(spark: SparkSession, args: Namespace) -> bool:
     """Store new file versions and log every download."""
-    done = _workspace(spark, args).register(_downloads(spark, args), _families(args))
-    return _show(Report(done.rows.groupBy("outcome").count(), done.n_failures))
+    done = _workspace(spark, args).register(_downloads(spark, args), _families(args), args.years)
+    outcomes = done.rows.selectExpr("outcome", "content_length IS NOT NULL AS has_declared_length")
+    return _show(Report(outcomes.groupBy(outcomes.columns).count(), done.n_failures))
 
 
 def verify(spark: SparkSession, args: Namespace) -> bool:
     """Hash the stored files again and compare them with the manifest."""
-    return _show(_workspace(spark, args).verify())
+    return _show(_workspace(spark, args).verify(), args.out)
 
 
 def convert(spark: SparkSession, args: Namespace) -> bool:
     """Convert pending snapshots to the lake."""
     workspace = _workspace(spark, args)
     workspace.convert(sources=args.source, force=args.force)
-    return _show_skipped(workspace.lake.file_audit())
+    return _show_skipped(workspace.lake.file_audit(), args.out)
 
 
 def convert_folder(spark: SparkSession, args: Namespace) -> bool:
-    """Convert files too large for the store, from <folder>/<source>/<snapshot>/<file>."""
-    lake, family = _workspace(spark, args).lake, FAMILY_BY_NAME[args.family]
-    return _show_skipped(lake.convert_folder(args.folder, family, force=args.force))
+    """Register and convert files where they lie, at <folder>/<source>/<snapshot>/<file>."""
+    workspace, family = _workspace(spark, args), FAMILY_BY_NAME[args.family]
+    return _show_skipped(workspace.convert_folder(args.folder, family, force=args.force), args.out)
 
 
 def build(spark: SparkSession, args: Namespace) -> bool:
@@ -97,7 +113,7 @@ def publish(spark: SparkSession, args: Namespace) -> bool:
 
 def freshness(spark: SparkSession, args: Namespace) -> bool:
     """Say how recently each source was checked and changed."""
-    return _show(_workspace(spark, args).freshness())
+    return _show(_workspace(spark, args).freshness(args.now), args.out)
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
@@ -106,16 +122,18 @@ def run(spark: SparkSession, args: Namespace) -> bool:
         _downloads(spark, args),
         _sections(spark, args),
         families=_families(args),
+        years=args.years,
         keep_going=args.keep_going,
         strict=args.strict,
         take_over=args.take_over,
     )
-    return _show_status(status)
+    return _show_status(status, args.out)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> bool:
     """Convert every stored file again and rebuild all tables."""
-    return _show_status(_workspace(spark, args).rebuild(_sections(spark, args), args.take_over))
+    status = _workspace(spark, args).rebuild(_sections(spark, args), args.take_over)
+    return _show_status(status, args.out)
 
 
 def unused(spark: SparkSession, args: Namespace) -> bool:
@@ -127,39 +145,50 @@ def unused(spark: SparkSession, args: Namespace) -> bool:
 
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a table current from the Parquet files that land in a folder."""
-    follower = STREAMS[args.stream](spark, args.root)
+    if STREAMS[args.stream] is DownloadStream:
+        follower = DownloadStream(spark, args.root, _earlier(spark, args), _header_names(args))
+    else:
+        follower = STREAMS[args.stream](spark, args.root)
     follower.start(args.folder, args.files_per_batch, args.interval).awaitTermination()
     return True
 
 
 def query(spark: SparkSession, args: Namespace) -> bool:
-    """Run one query on the input tables in a folder."""
-    return _show(Report(QUERIES[args.query](spark, args.folder)), args.out)
+    """Run one query on the input tables or the published marts in a folder."""
+    names = (option["dest"] for option in QUERY_OPTIONS.values())
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    try:
+        inspect.signature(QUERIES[args.query]).bind(spark, args.folder, **given)
+    except TypeError as error:
+        raise SystemExit(f"{args.query}: {error}") from error
+    return _show(Report(QUERIES[args.query](spark, args.folder, **given)), args.out)
 
 
 WORKSPACE = ("--root", "--earlier", "--header-names")
 COMMANDS = {
     discover: ("pages", "--years", "--out"),
-    register: (*WORKSPACE, "--downloads", "--family"),
-    verify: WORKSPACE,
-    convert: (*WORKSPACE, "--source", "--force"),
-    convert_folder: (*WORKSPACE, "family", "folder", "--force"),
+    register: (*WORKSPACE, "--downloads", "--family", "--years"),
+    verify: (*WORKSPACE, "--out"),
+    convert: (*WORKSPACE, "--source", "--force", "--out"),
+    convert_folder: (*WORKSPACE, "family", "folder", "--force", "--out"),
     build: (*WORKSPACE, "--sections", "--strict", "--in-full"),
     publish: (*WORKSPACE, "--despite-checks"),
-    freshness: WORKSPACE,
+    freshness: (*WORKSPACE, "--now", "--out"),
     run: (
         *WORKSPACE,
         "--downloads",
         "--sections",
         "--family",
+        "--years",
         "--keep-going",
         "--strict",
         "--take-over",
+        "--out",
     ),
-    rebuild: (*WORKSPACE, "--sections", "--take-over"),
+    rebuild: (*WORKSPACE, "--sections", "--take-over", "--out"),
     unused: (*WORKSPACE, "--keep"),
-    stream: ("--root", "stream", "folder", "--files-per-batch", "--interval"),
-    query: ("query", "folder", "--out"),
+    stream: (*WORKSPACE, "stream", "folder", "--files-per-batch", "--interval"),
+    query: ("query", "folder", *QUERY_OPTIONS, "--out"),
 }
 
 
@@ -179,9 +208,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
+    return Workspace(spark, args.root, _earlier(spark, args), _header_names(args))
+
+
+def _earlier(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     tables = ("manifest", "stored_files", "check_log") if args.earlier else ()
-    header_names = json.loads(args.header_names.read_bytes()) if args.header_names else None
-    return Workspace(spark, args.root, read_tables(spark, args.earlier, *tables), header_names)
+    return read_tables(spark, args.earlier, *tables)
+
+
+def _header_names(args: Namespace) -> dict[str, str] | None:
+    return json.loads(args.header_names.read_bytes()) if args.header_names else None
 
 
 def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -203,15 +239,18 @@ def _show(result: Report, out: str | None = None) -> bool:
     if out:
         result.rows.write.parquet(out)
     else:
-        result.rows.show(ROWS_SHOWN, truncate=False)
+        rows = materialize(result.rows)
+        rows.show(ROWS_SHOWN, truncate=False)
+        if (n_rows := rows.count()) > ROWS_SHOWN:
+            print(f"There are {n_rows} rows; --out writes them all.")
     return not result.n_failures
 
 
-def _show_skipped(audit: DataFrame) -> bool:
+def _show_skipped(audit: DataFrame, out: str | None) -> bool:
     skipped = audit.where("file_status <> 'ok'").select("local_path", "file_status")
-    return _show(report(skipped, "Unreadable files"))
+    return _show(report(skipped, "Unreadable files"), out)
 
 
-def _show_status(status: RunStatus) -> bool:
+def _show_status(status: RunStatus, out: str | None) -> bool:
     print("Published." if status.is_published else "Not published.")
-    return _show(status.failures)
+    return _show(status.failures, out)

@@ -1,8 +1,7 @@
 """Stored tables that take in a new snapshot or release without reading the older ones again.
 
-The date up to which a table is complete is committed together with its rows. Input of that date or
-before is ignored, so a repeated or resumed update counts everything once. A file that arrives late
-therefore needs a full build, or one of the streams, which keep enough state to correct the past.
+The files that a table has taken in are committed together with its rows, so a repeated or resumed
+update counts each once. Any other file is merged, whatever its date, or else refused with an error.
 """
 
 from __future__ import annotations
@@ -12,105 +11,136 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmtrail.functions.calendar import date_literal
 from firmtrail.functions.text import first_label, listed
-from firmtrail.operators.frames import measure
-from firmtrail.plans import register, tax
+from firmtrail.operators.frames import measure, union_all
+from firmtrail.operators.joins import broadcast_if_small
+from firmtrail.plans import tax
+from firmtrail.plans.register import extend_company_history
 from firmtrail.sources.families import TAX_METRICS
-from firmtrail.storage.tables import Change, TableGroup, parts_of
+from firmtrail.sources.tables import SNAPSHOT_KEY
+from firmtrail.storage.tables import Change, TableGroup, Version, parts_of
+
+# The settled versions are stored by `is_current`, so the closed ones are written only once.
+OPEN, CLOSED = ["true"], ["false"]
+
+
+class LateSnapshotError(RuntimeError):
+    """A snapshot arrived after a later date had already closed its day."""
 
 
 class IncrementalTable(ABC):
-    """A table under `root` that is brought forward by the typed rows of later dates."""
+    """A table under `root` that is brought forward by the typed rows of whole files."""
 
-    name: str
     date_column: str
 
     def __init__(self, spark: SparkSession, root: str):
         self.tables = TableGroup(spark, root)
 
     def read(self) -> DataFrame:
-        """The table, with the `merge_action` that its last update took on each row."""
+        """The table, with the `merge_action` that its newest date took on each row."""
         version = self.tables.current()
-        updated_from = f"DATE '{version.notes['updated_from']}'"
-        return self._with_merge_action(version.read(self.name), updated_from)
+        return self._read(version, f"DATE '{version.notes['newest_date']}'")
 
     def update(self, rows: DataFrame) -> None:
-        """Take in the rows that are newer than the table, all or nothing."""
-        change, day = self.tables.change(), self.date_column
-        if through := change.base.notes.get("complete_through"):
-            rows = rows.where(f"{day} > DATE '{through}'")
-        first, last = measure(rows, first=f"min({day})", last=f"max({day})")
-        if first or self.name not in change.base.tables:
-            self._merge(rows, first, change)
-            change.commit(updated_from=str(first or date.min), complete_through=last and str(last))
+        """Take in the rows of the files that are new to the table, all or nothing."""
+        change, key = self.tables.change(), [*SNAPSHOT_KEY, self.date_column]
+        files, applied = rows.select(key).distinct(), change.base.get("applied")
+        if applied is not None:
+            files = files.join(applied, key, "left_anti")
+        new = broadcast_if_small(files)
+        newest = measure(new, day=f"max({self.date_column})").day
+        if newest or applied is None:
+            self._merge(rows.join(new, key, "left_semi").select(rows.columns), change)
+            change.accumulate("applied", new)
+            dates = [str(newest or date.min), change.base.notes.get("newest_date", "")]
+            change.commit(newest_date=max(dates))
 
     @abstractmethod
-    def _merge(self, rows: DataFrame, first_date: date | None, change: Change) -> None:
-        """Write what later rows, which begin on `first_date`, change in the stored table."""
+    def _merge(self, rows: DataFrame, change: Change) -> None:
+        """Write what the rows change in the stored table."""
 
     @abstractmethod
-    def _with_merge_action(self, stored: DataFrame, updated_from: str) -> DataFrame:
-        """Say of each row what the update that began on that date did to it."""
+    def _read(self, version: Version, newest: str) -> DataFrame:
+        """The table, saying of each row what the `newest` date did to it."""
 
 
 class CompanyHistoryTable(IncrementalTable):
-    """The company history, fed with typed register rows.
+    """The company history, fed with typed register rows as `merge_register_rows` describes."""
 
-    An update reads and replaces only the open versions. A closed one is written once.
-    """
-
-    name = "company_history"
     date_column = "snapshot_date"
 
-    def _merge(self, rows: DataFrame, first_date: date | None, change: Change) -> None:
-        is_open = ["true"]
-        open_versions = change.base.get(self.name, is_open)
-        continued = register.extend_company_history(open_versions, rows, first_date)
-        change.replace_parts(self.name, continued, "is_current", is_open)
+    def _merge(self, rows: DataFrame, change: Change) -> None:
+        merge_register_rows(rows, change)
 
-    def _with_merge_action(self, stored: DataFrame, updated_from: str) -> DataFrame:
+    def _read(self, version: Version, newest: str) -> DataFrame:
         actions = {
-            "inserted": f"valid_from >= {updated_from}",
-            "closed": f"valid_to >= {updated_from}",
+            "inserted": f"valid_from = {newest}",
+            "closed": f"valid_to = {newest}",
             "extended": "is_current AND is_present",
         }
-        return stored.selectExpr("*", f"{first_label(actions, 'untouched')} AS merge_action")
+        action = f"{first_label(actions, 'untouched')} AS merge_action"
+        return merged_history(version).selectExpr("*", action)
 
 
 class LatestQuartersTable(IncrementalTable):
-    """The latest value of each taxpayer-quarter, fed with typed tax rows.
+    """The latest value of each taxpayer-quarter, fed with typed tax rows in any order.
 
-    An update reads and replaces only the tax years that its rows cover.
+    It keeps each taxpayer-year's rows from its last two releases, the older one to tell a revision
+    from a confirmation. An update reads and replaces only the tax years that its rows cover.
     """
 
-    name = "tax_quarters_latest"
     date_column = "release_date"
 
-    def _merge(self, rows: DataFrame, first_date: date | None, change: Change) -> None:
+    def _merge(self, rows: DataFrame, change: Change) -> None:
         years = parts_of(rows, "tax_year")
-        latest = tax.quarters_latest(rows).selectExpr("*", "'inserted' AS last_action")
-        if (stored := change.base.get(self.name, years)) is not None:
-            latest = tax.flag_latest_release(_upsert(stored, latest), rows, "last_action")
-        change.replace_parts(self.name, latest, "tax_year", years)
-
-    def _with_merge_action(self, stored: DataFrame, updated_from: str) -> DataFrame:
-        action = f"if(value_release_date >= {updated_from}, last_action, 'carried') AS merge_action"
-        return stored.selectExpr("* EXCEPT (last_action)", action)
-
-
-def _upsert(stored: DataFrame, published: DataFrame) -> DataFrame:
-    """Newly published quarters replace the stored ones, and their releases add to the count."""
-
-    def side(quarters: DataFrame, name: str) -> DataFrame:
-        figures = f"struct({listed(TAX_METRICS)}) AS {name}_figures"
-        return quarters.selectExpr(*tax.QUARTER_KEY, f"struct(*) AS {name}", figures)
-
-    both = side(stored, "old").join(side(published, "new"), list(tax.QUARTER_KEY), "full")
-    compared = first_label(
-        {"confirmed": "old_figures = new_figures", "revised": "old_figures <> new_figures"}
-    )
-    return both.selectExpr("*", "coalesce(new, old) AS latest").selectExpr(
-        "latest.* EXCEPT (n_releases_seen, last_action)",
-        "coalesce(old.n_releases_seen, 0) + coalesce(new.n_releases_seen, 0) AS n_releases_seen",
-        f"coalesce({compared}, latest.last_action) AS last_action",
-    )
+        merged = tax.last_two_releases(rows, known=change.base.get("years", years))
+        change.replace_parts("years", merged, "tax_year", years)
+
+    def _read(self, version: Version, newest: str) -> DataFrame:
+        years, figures = version.read("years"), f"struct({listed(TAX_METRICS)})"
+        latest = years.where("is_latest")
+        quarters = tax.published_quarters(latest, release_sets=latest)
+        before = tax.to_quarters(years.where("NOT is_latest")).selectExpr(
+            *tax.QUARTER_KEY, f"{figures} AS figures_before"
+        )
+        actions = {
+            "carried": f"value_release_date < {newest}",
+            "inserted": "n_releases_seen = 1",
+            "confirmed": f"figures_before = {figures}",
+        }
+        return quarters.join(before, list(tax.QUARTER_KEY), "left").selectExpr(
+            *quarters.columns, f"{first_label(actions, 'revised')} AS merge_action"
+        )
+
+
+def merge_register_rows(rows: DataFrame, change: Change) -> None:
+    """Continue a stored history with typed rows of its newest day or of later ones.
+
+    More files may still come for the newest day, from other sources or in place of an earlier one.
+    So its rows are kept beside the history up to the day before, and are laid over that anew.
+    """
+    first, newest = measure(rows, first="min(snapshot_date)", newest="max(snapshot_date)")
+    opened, history = change.base.notes.get("open_date"), change.base.get("recent")
+    if opened and not first:
+        return
+    if opened and str(first) < opened:
+        raise LateSnapshotError(f"{first} came after {opened}; only a full build can take it in.")
+    if str(first) == opened:
+        rows = union_all([rows, change.base.read("open_day")])
+        history = change.base.get("settled", OPEN)
+
+    if first != newest:
+        past = rows.where(f"snapshot_date < {date_literal(newest)}")
+        history = extend_company_history(history, past, first)
+    if history is not None and str(newest) != opened:
+        history = change.replace_parts("settled", history, "is_current", OPEN).where("is_current")
+    open_day = change.replace("open_day", rows.where(f"snapshot_date = {date_literal(newest)}"))
+    change.replace("recent", extend_company_history(history, open_day, newest))
+    change.note(open_date=newest and str(newest))
+
+
+def merged_history(version: Version) -> DataFrame:
+    """The whole history that `merge_register_rows` has stored."""
+    recent, closed = version.read("recent"), version.get("settled", CLOSED)
+    return recent if closed is None else union_all([recent, closed])

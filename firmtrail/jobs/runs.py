@@ -1,26 +1,32 @@
 """Whole runs: from downloads through store, lake, models and checks to the published marts.
 
 Every step reads what the steps before it committed and commits its own work whole. So each can be
-run alone, and a run that stopped anywhere is simply started again.
+run alone, and a run that stopped anywhere is simply started again. Whatever writes holds the lease.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import threading
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.functions.calendar import utc_now
+from firmtrail.functions.text import one_of
 from firmtrail.jobs import warehouse
+from firmtrail.jobs.reuse import Reuse
 from firmtrail.jobs.warehouse import Build
-from firmtrail.operators.frames import union_all
+from firmtrail.operators.frames import measure, union_all
 from firmtrail.plans.models import Models
 from firmtrail.reporting import Report, report, store_report
-from firmtrail.sources.families import FAMILIES, REGISTER, TAX, Family, belongs_to
+from firmtrail.sources.families import ELEMENTS, FAMILIES, REGISTER, TAX, Family, belongs_to
 from firmtrail.sources.freshness import source_freshness
 from firmtrail.sources.lake import Lake
+from firmtrail.sources.large_files import snapshots_of
 from firmtrail.sources.manifest import typed_row_counts
 from firmtrail.sources.raw_files import verify_store
 from firmtrail.sources.snapshots import SnapshotStore
@@ -66,21 +72,68 @@ class Workspace:
         self.warehouse = TableGroup(spark, f"{root}/warehouse")
         self.serving = TableGroup(spark, f"{root}/serving")
         self.status = TableGroup(spark, f"{root}/status")
+        self._lease_holder: int | None = None
+
+    @contextmanager
+    def writing(self, take_over: bool = False) -> Iterator[None]:
+        """Hold the writer's lease, unless an outer step of this thread already does."""
+        if self._lease_holder == threading.get_ident():
+            yield
+            return
+        with writer_lease(self.spark, self.root, take_over):
+            self._lease_holder = threading.get_ident()
+            try:
+                yield
+            finally:
+                self._lease_holder = None
+
+    def register(
+        self,
+        downloads: DataFrame,
+        families: Collection[Family] | None = None,
+        years: Collection[int] | None = None,
+    ) -> Report:
+        """Store and log the downloads of the `families`, and of element files only the `years`.
 
-    def register(self, downloads: DataFrame, families: Collection[Family] | None = None) -> Report:
-        """Store and log the downloads. With `families`, the others leave no trace."""
-        chosen = downloads if families is None else downloads.where(belongs_to(families))
-        return self.snapshots.register(chosen)
+        The others leave no trace.
+        """
+        if families is not None:
+            downloads = downloads.where(belongs_to(families))
+        if years is not None:
+            is_wanted = one_of("right(source_name, 4)", map(str, years))
+            downloads = downloads.where(f"NOT {belongs_to([ELEMENTS])} OR {is_wanted}")
+        with self.writing():
+            return self.snapshots.register(downloads)
+
+    def manifest(self) -> DataFrame:
+        """One row per snapshot, whether it is in the store or was registered in its own folder."""
+        stored, files = self.snapshots.manifest(), self.lake.folder_files()
+        if files is None:
+            return stored
+        return union_all([stored, snapshots_of(files)]).select(stored.columns)
 
     def verify(self) -> Report:
-        """Hash the stored files again and report those that differ from the manifest."""
-        problems = verify_store(self.snapshots.manifest(), self.snapshots.stored_files())
-        return report(problems, "Problems in the snapshot store")
+        """Hash all registered files again and report those that differ from their entries."""
+        problems = [verify_store(self.snapshots.manifest(), self.snapshots.stored_files())]
+        if (files := self.lake.folder_files()) is not None:
+            files = files.selectExpr("*", "file_uri AS local_path")
+            entries = files.selectExpr(
+                "*", "string(file_bytes) AS size_bytes", "file_sha256 AS sha256"
+            )
+            # Snapshots that come in parts may well share one.
+            problems.append(verify_store(entries, files).where("problem <> 'duplicate_content'"))
+        return report(union_all(problems), "Problems in the snapshot store")
 
     def convert(self, **options) -> int:
         """Convert the pending snapshots, with the options of `Lake.convert`; return how many."""
-        manifest, stored_files = self.snapshots.manifest(), self.snapshots.stored_files()
-        return self.lake.convert(manifest, stored_files, **options)
+        with self.writing():
+            manifest, stored_files = self.snapshots.manifest(), self.snapshots.stored_files()
+            return self.lake.convert(manifest, stored_files, **options)
+
+    def convert_folder(self, folder: str, family: Family, **options) -> DataFrame:
+        """`Lake.convert_folder`. Later runs look in the folder again."""
+        with self.writing():
+            return self.lake.convert_folder(folder, family, **options)
 
     def models(self, sections: DataFrame) -> Models:
         """The models over the lake as it is now."""
@@ -88,7 +141,7 @@ class Workspace:
         tables = {family.table: self.lake.rows(family) for family in FAMILIES}
         tables |= {
             "sections": sections,
-            "manifest": self.snapshots.manifest(),
+            "manifest": self.manifest(),
             "conversion_log": log,
         }
         # The lake no longer has the dropped records; only the log knows their number.
@@ -97,18 +150,20 @@ class Workspace:
 
     def build(self, sections: DataFrame, strict: bool = False, in_full: bool = False) -> Build:
         """Build and check the models. `in_full` also redoes those of families without news."""
-        # The state is taken first: a conversion in between then costs a rebuild, not a stale table.
-        state = self.lake.state()
-        return warehouse.build(self.models(sections), self.warehouse, strict, state, in_full)
+        with self.writing():
+            state = self.lake.state() | {"sections": _content_digest(sections)}
+            added_since = partial(self.lake.rows_since, REGISTER)
+            reuse = Reuse() if in_full else Reuse.of(self.warehouse.current(), state, added_since)
+            return warehouse.build(self.models(sections), self.warehouse, strict, state, reuse)
 
     def publish(self, despite_checks: bool = False) -> Version:
         """Serve the newest build."""
-        return warehouse.publish(Build(self.warehouse.current()), self.serving, despite_checks)
+        with self.writing():
+            return warehouse.publish(Build(self.warehouse.current()), self.serving, despite_checks)
 
     def freshness(self, now: datetime | None = None) -> Report:
         """Report how recently each source was checked and changed."""
-        manifest, check_log = self.snapshots.manifest(), self.snapshots.check_log()
-        ages = source_freshness(manifest, check_log, now or utc_now())
+        ages = source_freshness(self.manifest(), self.snapshots.check_log(), now or utc_now())
         return report(ages, "Sources that have gone stale", "freshness = 'error'")
 
     def run(
@@ -117,6 +172,7 @@ class Workspace:
         sections: DataFrame,
         *,
         families: Collection[Family] | None = None,
+        years: Collection[int] | None = None,
         keep_going: bool = False,
         strict: bool = False,
         now: datetime | None = None,
@@ -128,8 +184,8 @@ class Workspace:
         Unreadable files are skipped, and rejected rows quarantined unless `strict` makes them an
         error. `take_over` starts even though a killed run still holds the lease.
         """
-        with writer_lease(self.spark, self.root, take_over):
-            attempts = self.register(downloads, families)
+        with self.writing(take_over):
+            attempts = self.register(downloads, families, years)
             incomplete = attempts.rows.where("outcome = 'incomplete'")
             refused = _failures("register", incomplete, "url", "outcome")
             if attempts.n_failures and not keep_going:
@@ -141,7 +197,7 @@ class Workspace:
 
     def rebuild(self, sections: DataFrame, take_over: bool = False) -> RunStatus:
         """Backfill: convert every stored file again, whatever lake and tables there were before."""
-        with writer_lease(self.spark, self.root, take_over):
+        with self.writing(take_over):
             return self._finish(*self._refresh(sections, start_over=True))
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
@@ -179,6 +235,11 @@ class Workspace:
         return RunStatus(stored, built)
 
 
+def _content_digest(rows: DataFrame) -> str:
+    row_hash = "cast(xxhash64(to_json(struct(*))) AS decimal(38))"
+    return str(measure(rows, digest=f"sum({row_hash})").digest)
+
+
 def _failures(step: str, rows: DataFrame, subject: str, problem: str) -> DataFrame:
     return rows.selectExpr(
         f"'{step}' AS step", "source_name", f"{subject} AS subject", f"{problem} AS problem"

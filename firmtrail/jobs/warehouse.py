@@ -10,18 +10,21 @@ from operator import attrgetter
 from pyspark.sql import DataFrame
 
 from firmtrail import __version__
+from firmtrail.functions.text import one_of
+from firmtrail.jobs.reuse import INPUTS, Reuse
 from firmtrail.operators.frames import union_all
 from firmtrail.plans.models import Models
-from firmtrail.plans.staging import STAGINGS, Staging
+from firmtrail.plans.staging import STAGINGS
 from firmtrail.quality.findings import FINDINGS
 from firmtrail.quality.gate import model_checks
+from firmtrail.quality.table_checks import PROMISES, check_tables
 from firmtrail.reporting import count_failures
 from firmtrail.session import concurrently
 from firmtrail.storage.tables import TableGroup, Version
 
 LAYERS = {
     # The other typed sources stay views: few models read them, and typing them is cheap.
-    "staging": ("tax_years_typed",),
+    "staging": ("tax_years_typed", "element_reports"),
     "intermediate": (
         "tax_quarters_all_releases",
         "tax_quarters_latest",
@@ -52,17 +55,11 @@ SERVED_LAYERS = ("marts", "reference")
 # A model that is in two layers is built in the first and copied to the second.
 HOME_TABLES = {name: f"{layer}/{name}" for layer in reversed(LAYERS) for name in LAYERS[layer]}
 MODEL_CHECKS = "checks/model_checks"
+TABLE_CHECKS = "checks/table_checks"
 
-# The tables that read the lake's whole history, and the lake tables that alone decide their rows.
-LAKE_INPUTS = {
-    HOME_TABLES["tax_years_typed"]: {"tax_rows"},
-    HOME_TABLES["tax_quarters_all_releases"]: {"tax_rows"},
-    HOME_TABLES["tax_quarters_latest"]: {"tax_rows"},
-    HOME_TABLES["tax_revisions"]: {"tax_rows"},
-    HOME_TABLES["company_history"]: {"register_rows"},
-    HOME_TABLES["reports_latest"]: {"report_rows"},
-    HOME_TABLES["element_values"]: {"element_rows"},
-    HOME_TABLES["report_link_coverage"]: {"report_rows", "element_rows"},
+# The tables that a build keeps as long as these inputs stay the same.
+TABLE_INPUTS = {
+    **{HOME_TABLES.get(name, f"checks/{name}"): inputs for name, inputs in INPUTS.items()},
     **{f"quarantine/{source.family.table}": {source.family.table} for source in STAGINGS},
 }
 
@@ -90,13 +87,17 @@ class Build:
         """The stored results of the model checks."""
         return self.version.read(MODEL_CHECKS)
 
+    def table_checks(self) -> DataFrame:
+        """The stored results of the table checks, which do not gate publishing."""
+        return self.version.read(TABLE_CHECKS)
+
 
 def build(
     models: Models,
     warehouse: TableGroup,
     strict: bool = False,
-    lake_state: Mapping[str, str] | None = None,
-    in_full: bool = False,
+    input_state: Mapping[str, str] | None = None,
+    reuse: Reuse = Reuse(),
 ) -> Build:
     """Store all models, the quarantine and the check results as one new version.
 
@@ -104,52 +105,70 @@ def build(
     stored. Until the commit at the end, readers see the previous build. With `strict`, a rejected
     source row is an error and nothing is built.
 
-    Given `Lake.state`, the costly tables of families without news are kept from the previous build,
-    so a daily register file does not set off another pass over all tax and report figures.
-    `in_full` keeps nothing.
+    `input_state` is stored for the next build's `reuse`. With that, tables without news are kept
+    and the company history is continued, so a daily register file costs one pass over its own rows.
     """
     for source in STAGINGS if strict else ():
         source.require_none_rejected(models.read(source.family.table))
-    previous, change = warehouse.current(), warehouse.change(start_over=True)
-    unchanged = [] if in_full else _still_valid(previous, lake_state)
-    kept = {table: change.keep(table, previous) for table in unchanged}
-    stored = models.knowing(
-        {name: kept[table] for name, table in HOME_TABLES.items() if table in kept}
-    ).storing(HOME_TABLES, lambda name, rows: change.replace(HOME_TABLES[name], rows))
+    change = warehouse.change(start_over=True)
+    kept = {
+        table: change.keep(table, reuse.previous)
+        for table, inputs in TABLE_INPUTS.items()
+        if inputs <= reuse.unchanged
+    }
+    known = {name: kept[table] for name, table in HOME_TABLES.items() if table in kept}
+    table_checks = partial(_table_checks, reuse.previous, sorted(known.keys() - {"sections"}))
+    if (history := reuse.extended_history(HOME_TABLES["company_history"])) is not None:
+        known["company_history"] = change.replace(HOME_TABLES["company_history"], history)
+    stored = models.knowing(known).storing(
+        HOME_TABLES, lambda name, rows: change.replace(HOME_TABLES[name], rows)
+    )
     plans: dict[str, Callable[[Models], DataFrame]] = {
         MODEL_CHECKS: model_checks,
+        TABLE_CHECKS: table_checks,
         **{f"{layer}/{name}": attrgetter(name) for layer, name in _tables_of(LAYERS)},
-        **{f"quarantine/{source.family.table}": partial(_rejected, source) for source in STAGINGS},
+        **{f"quarantine/{s.family.table}": partial(reuse.rejected, s) for s in STAGINGS},
         **{f"checks/{name}": finding for name, finding in FINDINGS.items()},
+        "checks/grain_violations": reuse.grain_violations,
+        "checks/register_and_report_checks": reuse.register_and_report_checks,
     }
 
     def write(table: str) -> DataFrame:
         rows = plans[table](stored)
         return rows if table in HOME_TABLES.values() else change.replace(table, rows)
 
-    checks, *_ = concurrently(
+    checks, of_tables, *_ = concurrently(
         warehouse.spark, write, (table for table in plans if table not in kept)
     )
     n_failed = count_failures(checks, "Model checks that failed", "NOT passed")
-    return Build(change.commit(n_failed_checks=n_failed, lake_state=lake_state, code=__version__))
+    count_failures(of_tables, "Table checks that failed", "NOT passed")
+    return Build(change.commit(n_failed_checks=n_failed, input_state=input_state, code=__version__))
 
 
 def publish(built: Build, serving: TableGroup, despite_checks: bool = False) -> Version:
     """Copy the served layers away from the warehouse, then switch readers to them all at once.
 
-    Each file is sorted by company, so that looking one up skips most of its row groups.
+    Each file is sorted by company, so that looking one up skips most of its row groups. A table
+    that is already served from the same files is not copied again.
     """
     if not (built.is_sound or despite_checks):
         raise UnsoundBuildError(f"Build {built.version.number} did not pass its checks.")
-    change = serving.change(start_over=True)
+    served, change = serving.current(), serving.change(start_over=True)
+    origins = {
+        f"{layer}/{name}": built.version.folders(HOME_TABLES[name])
+        for layer, name in _tables_of(SERVED_LAYERS)
+    }
 
     def copy(table: str) -> None:
+        if served.notes.get("origins", {}).get(table) == origins[table]:
+            change.keep(table, served)
+            return
         rows = built.version.read(table)
         has_companies = "registry_code" in rows.columns
         change.replace(table, rows.sortWithinPartitions("registry_code") if has_companies else rows)
 
-    concurrently(serving.spark, copy, map("/".join, _tables_of(SERVED_LAYERS)))
-    return change.commit(build=built.version.number)
+    concurrently(serving.spark, copy, origins)
+    return change.commit(build=built.version.number, origins=origins)
 
 
 def table_sizes(version: Version, layers: Iterable[str]) -> DataFrame:
@@ -167,18 +186,13 @@ def table_sizes(version: Version, layers: Iterable[str]) -> DataFrame:
     return union_all(size(layer, name) for layer, name in _tables_of(layers))
 
 
-def _still_valid(previous: Version, lake_state: Mapping[str, str] | None) -> list[str]:
-    """The tables that this version of the code has already built from the very same lake rows."""
-    before = previous.notes.get("lake_state")
-    if not (lake_state and before) or previous.notes["code"] != __version__:
-        return []
-    unchanged = {table for table, state in lake_state.items() if before.get(table) == state}
-    return [table for table, inputs in LAKE_INPUTS.items() if inputs <= unchanged]
+def _table_checks(previous: Version | None, kept: list[str], models: Models) -> DataFrame:
+    """Check the tables that were built, and carry over the results of those that were `kept`."""
+    results = check_tables({name: getattr(models, name) for name in PROMISES if name not in kept})
+    if not kept:
+        return results
+    return union_all([results, previous.read(TABLE_CHECKS).where(one_of("table_name", kept))])
 
 
 def _tables_of(layers: Iterable[str]) -> list[tuple[str, str]]:
     return [(layer, name) for layer in layers for name in LAYERS[layer]]
-
-
-def _rejected(source: Staging, models: Models) -> DataFrame:
-    return source.rejected(models.read(source.family.table))

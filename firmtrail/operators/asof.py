@@ -6,8 +6,9 @@ right row seen to the left rows after it. That is one shuffle and linear work; n
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,14 @@ class Match(Enum):
         return self in (Match.FORWARD_INCLUSIVE, Match.BACKWARD_INCLUSIVE)
 
 
+class Side(NamedTuple):
+    """A right table, its time column, and which of its rows is the nearest one."""
+
+    rows: DataFrame
+    time: str
+    match: Match
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -53,7 +62,7 @@ def asof_join(
     own, which starts from the right row that the days before it end with.
     """
     columns = [column for column in right.columns if column not in on]
-    timeline, groups = _timeline(left, right, on, left_time, right_time), list(on)
+    timeline, groups = _timeline(left, on, left_time, {right_time: right}), list(on)
     if split_by_day:
         timeline, groups = _split_by_day(timeline, on, columns, right_time, match), [*on, "_day"]
     nearest = [f"{_nearest(column, right_time, groups, match)} AS {column}" for column in columns]
@@ -75,19 +84,30 @@ def asof_matches(
         for column in right.columns
         if column not in on
     ]
-    return _left_rows(_timeline(left, right, on, left_time, right_time), *left.columns, *nearest)
+    return _left_rows(_timeline(left, on, left_time, {right_time: right}), *left.columns, *nearest)
+
+
+def asof_join_all(left: DataFrame, on: Sequence[str], left_time: str, *sides: Side) -> DataFrame:
+    """`asof_join` with several right tables, for one shuffle."""
+    nearest = [
+        f"{_nearest(column, side.time, on, side.match)} AS {column}"
+        for side in sides
+        for column in side.rows.columns
+        if column not in on
+    ]
+    timeline = _timeline(left, on, left_time, {side.time: side.rows for side in sides})
+    return _left_rows(timeline, *left.columns, *nearest)
 
 
 def _timeline(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_time: str, right_time: str
+    left: DataFrame, on: Sequence[str], left_time: str, rights: Mapping[str, DataFrame]
 ) -> DataFrame:
-    candidates = right.where(all_known([*on, right_time]))
-    return union_all(
-        [
-            left.selectExpr("*", f"{left_time} AS _time", "true AS _is_left"),
-            candidates.selectExpr("*", f"{right_time} AS _time", "false AS _is_left"),
-        ]
-    )
+    candidates = [
+        rows.where(all_known([*on, time])).selectExpr("*", f"{time} AS _time", "false AS _is_left")
+        for time, rows in rights.items()
+    ]
+    asking = left.selectExpr("*", f"{left_time} AS _time", "true AS _is_left")
+    return union_all([asking, *candidates])
 
 
 def _left_rows(timeline: DataFrame, *columns: str) -> DataFrame:

@@ -18,29 +18,20 @@ from firmtrail.operators.frames import aggregate
 from firmtrail.operators.joins import broadcast_if_small
 from firmtrail.storage.scratch import materialize
 
-ROWS_FOR_ONE_TASK = 200_000
 SKETCH_ERRORS_OF_MARGIN = 3
 
 
 def aggregate_with_medians(
-    rows: DataFrame,
-    by: Sequence[str],
-    medians: Mapping[str, str],
-    *measures: str,
-    rows_for_one_task: int = ROWS_FOR_ONE_TASK,
+    rows: DataFrame, by: Sequence[str], medians: Mapping[str, str], *measures: str
 ) -> DataFrame:
     """Group the rows, taking the `measures` and the exact `{name: median of expression}`.
 
     Nulls are skipped and an even count averages the middle two. The rows are computed once, so pass
-    only the columns needed. If they are no more than `rows_for_one_task`, no bracket is needed.
+    only the columns needed.
     """
     values = [f"cast({expression} AS double) AS _{name}" for name, expression in medians.items()]
     rows = materialize(rows.selectExpr("*", *values))
-    n_rows = rows.count()
-    if n_rows <= rows_for_one_task:
-        return aggregate(rows, by, *measures, *(f"median(_{name}) AS {name}" for name in medians))
-
-    accuracy = max(isqrt(n_rows), 4 * SKETCH_ERRORS_OF_MARGIN)
+    accuracy = max(isqrt(rows.count()), 4 * SKETCH_ERRORS_OF_MARGIN)
     grouped = rows.selectExpr("*", f"struct({listed(by)}) AS _group")
     brackets = aggregate(grouped, ["_group"], *(_bracket(name, accuracy) for name in medians))
     bracketed = grouped.join(broadcast_if_small(brackets), "_group")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from firmtrail.functions.text import first_label, one_of
-from firmtrail.operators.asof import Match, asof_join
+from firmtrail.operators.asof import Match, Side, asof_join, asof_join_all
 from firmtrail.operators.frames import aggregate
 from firmtrail.operators.joins import lookup
 from firmtrail.operators.reshape import pivot_measures
@@ -42,39 +42,35 @@ FIGURE_CODES = {
     "non_current_liabilities": "NonCurrentLiabilities",
 }
 
+_LAG_DAYS = "datediff(release_date, quarter_end_date)"
+QUARTER_COLUMNS = (
+    "registry_code",
+    *PERIOD,
+    *TAX_METRICS,
+    "has_any_value",
+    "value_release_date",
+    "is_in_latest_release",
+    "n_releases_seen",
+    "taxpayer_name AS company_name",
+    SECTION_OR_UNKNOWN,
+    "activity_name",
+    "county",
+    "municipality",
+    REGION_OR_UNKNOWN,
+    "release_date AS attributes_release_date",
+    f"{_LAG_DAYS} AS attributes_lag_days",
+    f"{_LAG_DAYS} <= {POINT_IN_TIME_DAYS} AS attributes_are_point_in_time",
+)
+
 
 def company_quarters(latest_quarters: DataFrame, attributes: DataFrame) -> DataFrame:
     """Companies' quarters with the sector and place from the first release after the quarter."""
-    matched = asof_join(
-        latest_quarters.where(IS_COMPANY),
-        attributes.where(IS_COMPANY).drop("taxpayer_type"),
-        on=["registry_code"],
-        left_time="quarter_end_date",
-        right_time="release_date",
-        match=Match.FORWARD_STRICT,
-    )
-    lag_days = "datediff(release_date, quarter_end_date)"
-    return matched.selectExpr(
-        "registry_code",
-        *PERIOD,
-        *TAX_METRICS,
-        "has_any_value",
-        "value_release_date",
-        "is_in_latest_release",
-        "n_releases_seen",
-        "taxpayer_name AS company_name",
-        SECTION_OR_UNKNOWN,
-        "activity_name",
-        "county",
-        "municipality",
-        REGION_OR_UNKNOWN,
-        "release_date AS attributes_release_date",
-        f"{lag_days} AS attributes_lag_days",
-        f"{lag_days} <= {POINT_IN_TIME_DAYS} AS attributes_are_point_in_time",
-    )
+    return _matched_by_time(latest_quarters, attributes).selectExpr(*QUARTER_COLUMNS)
 
 
-def company_quarter_facts(quarters: DataFrame, history: DataFrame) -> DataFrame:
+def company_quarter_facts(
+    latest_quarters: DataFrame, attributes: DataFrame, history: DataFrame
+) -> DataFrame:
     """`company_quarters` with the register's view of the company at the end of each.
 
     The snapshots do not reach as far back as the figures. A first version therefore also answers
@@ -96,15 +92,9 @@ def company_quarter_facts(quarters: DataFrame, history: DataFrame) -> DataFrame:
     basis = first_label(
         {as_of: "valid_from <= quarter_end_date", earliest: "valid_from IS NOT NULL"}, unknown
     )
-    return asof_join(
-        quarters,
-        versions,
-        on=["registry_code"],
-        left_time="quarter_end_date",
-        right_time="answers_from",
-        match=Match.BACKWARD_INCLUSIVE,
-    ).selectExpr(
-        *quarters.columns,
+    in_register = Side(versions, "answers_from", Match.BACKWARD_INCLUSIVE)
+    return _matched_by_time(latest_quarters, attributes, in_register).selectExpr(
+        *QUARTER_COLUMNS,
         f"{basis} AS register_attributes_basis",
         "legal_form",
         "register_status_code",
@@ -157,3 +147,14 @@ def annual_fundamentals(
         REGION_OR_UNKNOWN,
         "release_date AS attributes_release_date",
     )
+
+
+def _matched_by_time(latest_quarters: DataFrame, attributes: DataFrame, *more: Side) -> DataFrame:
+    described = attributes.where(IS_COMPANY).drop("taxpayer_type")
+    return asof_join_all(
+        latest_quarters.where(IS_COMPANY),
+        ["registry_code"],
+        "quarter_end_date",
+        Side(described, "release_date", Match.FORWARD_STRICT),
+        *more,
+    )

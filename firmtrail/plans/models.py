@@ -85,6 +85,9 @@ class Models:
         """
         return Models(self.read, self._given, names, store)
 
+    def _is_at_hand(self, name: str) -> bool:
+        return name in self._stored or name in self._given
+
     @model
     def tax_years_typed(self) -> DataFrame:
         """Taxpayer x year x release."""
@@ -117,20 +120,26 @@ class Models:
             {family: self.read(family.table) for family in (REGISTER, TAX)}
         )
 
+    @model
+    def tax_years_released(self) -> DataFrame:
+        """Taxpayer x year x release, without repeats."""
+        return tax.released_years(self.tax_years_typed)
+
     @model
     def tax_quarters_all_releases(self) -> DataFrame:
         """Taxpayer x quarter x release."""
-        return tax.quarters_all_releases(self.tax_years_typed)
+        return tax.quarters_all_releases(self.tax_years_released)
 
     @model
     def tax_quarters_latest(self) -> DataFrame:
         """Taxpayer x published quarter."""
-        return tax.quarters_latest(self.tax_years_typed)
+        is_reduced = self._is_at_hand("tax_years_released")
+        return tax.quarters_latest(self.tax_years_released if is_reduced else self.tax_years_typed)
 
     @model
     def tax_revisions(self) -> DataFrame:
         """Revised figure x release."""
-        return tax.revisions(self.tax_years_typed)
+        return tax.revisions(self.tax_years_released)
 
     @model
     def release_attributes(self) -> DataFrame:
@@ -147,28 +156,34 @@ class Models:
         """Company x fiscal year."""
         return reports.reports_latest(self.reports_typed)
 
+    @model
+    def element_reports(self) -> DataFrame:
+        """Report id in the element files."""
+        return reports.element_reports(self.elements_typed)
+
     @model
     def element_values(self) -> DataFrame:
         """Report x element code."""
-        return reports.element_values(self.elements_typed)
+        return reports.element_values(self.elements_typed, self.element_reports)
 
     @model
     def report_link_coverage(self) -> DataFrame:
         """Report, or report id that only the element files know."""
-        return reports.report_link_coverage(self.reports_latest, self.elements_typed)
+        return reports.report_link_coverage(self.reports_latest, self.element_reports)
 
     @model
     def company_quarters(self) -> DataFrame:
         """The quarterly facts; without the register's columns, unless those come at no cost."""
-        if "company_quarter_facts" in {*self._stored, *self._given}:
+        if self._is_at_hand("company_quarter_facts"):
             return self.company_quarter_facts
         return facts.company_quarters(self.tax_quarters_latest, self.release_attributes)
 
     @model
     def company_quarter_facts(self) -> DataFrame:
         """Company x published quarter."""
-        quarters = facts.company_quarters(self.tax_quarters_latest, self.release_attributes)
-        return facts.company_quarter_facts(quarters, self.company_history)
+        return facts.company_quarter_facts(
+            self.tax_quarters_latest, self.release_attributes, self.company_history
+        )
 
     @model
     def annual_fundamentals(self) -> DataFrame:

@@ -93,7 +93,7 @@ def element_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reports have figures, which have none, and which figures have no report."""
-    return Models.in_folder(spark, data_dir).report_link_coverage
+    return Models.in_folder(spark, data_dir, ["element_reports"]).report_link_coverage
 
 
 def company_quarter_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,16 +131,6 @@ def register_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.in_folder(spark, data_dir).register_join_coverage
 
 
-def revisions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net and gross change that each release makes to companies' published quarters."""
-    return Models.in_folder(spark, data_dir).revisions_summary
-
-
-def data_quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each of the fourteen rules that drop, null or flag data has touched."""
-    return Models.in_folder(spark, data_dir).data_quality_ledger
-
-
 def _typed(
     spark: SparkSession, data_dir: str, source: staging.Staging, strict: bool, root: str | None
 ) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from firmtrail.functions.measures import only_if
 from firmtrail.functions.text import first_label
 from firmtrail.operators import eav
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.joins import lookup
 from firmtrail.operators.latest import latest_appearance
 from firmtrail.plans.staging import IS_LABELLED, RECENCY, UNLABELLED_STATEMENT
-from firmtrail.storage.scratch import materialize
 
 REPORT_KEY = ("registry_code", "fiscal_year")
 LINK_STATUSES = (
@@ -28,16 +28,29 @@ def reports_latest(reports: DataFrame) -> DataFrame:
     return newest.selectExpr(*reports.columns, "n_releases_seen")
 
 
-def element_values(elements: DataFrame) -> DataFrame:
-    """One value per report and element code, from the report's newest release.
+def element_reports(elements: DataFrame) -> DataFrame:
+    """Each report id in the element files: its rows, and when its newest labelled ones came."""
+    return aggregate(
+        elements,
+        ["report_id AS element_report_id"],
+        "count(*) AS n_element_rows",
+        f"count_if(statement_name = '{UNLABELLED_STATEMENT}') AS n_pdf_rows",
+        "min(file_fiscal_year) AS file_fiscal_year",
+        f"max({only_if('retrieved_at', IS_LABELLED)}) AS retrieved_at",
+    )
+
+
+def element_values(elements: DataFrame, by_report: DataFrame) -> DataFrame:
+    """One value per report and element code, from the newest release in `element_reports`.
 
     A figure may be printed in several statements. Copies that agree are one value; copies that
     disagree are a conflict and give none, because any choice would be a guess.
+
+    Copies are folded before anything is shuffled, by a key that spreads even the largest report.
     """
-    newest = eav.newest_release(elements.where(IS_LABELLED), "report_id", "retrieved_at")
     copies = aggregate(
-        newest,
-        ["report_id", "element_code"],
+        elements.where(IS_LABELLED),
+        ["report_id AS element_report_id", "element_code", "retrieved_at"],
         *eav.copy_measures("value"),
         "min(element_label) AS element_label",
         "min(file_fiscal_year) AS file_fiscal_year",
@@ -45,8 +58,9 @@ def element_values(elements: DataFrame) -> DataFrame:
         "max(statement_name) AS last_statement_name",
         "min(snapshot_id) AS snapshot_id",
     )
-    return eav.resolve_copies(copies).selectExpr(
-        "report_id AS element_report_id",
+    newest = lookup(copies, by_report, ["element_report_id", "retrieved_at"], "left_semi")
+    return eav.resolve_copies(newest).selectExpr(
+        "element_report_id",
         "element_code",
         "element_label",
         "file_fiscal_year",
@@ -61,22 +75,13 @@ def element_values(elements: DataFrame) -> DataFrame:
     )
 
 
-def report_link_coverage(latest_reports: DataFrame, elements: DataFrame) -> DataFrame:
-    """Every report with the number of its element rows, and every id that has only element rows.
+def report_link_coverage(latest_reports: DataFrame, by_report: DataFrame) -> DataFrame:
+    """Every report with its counts in `element_reports`, and every id that has only element rows.
 
     This is a full outer join, written as a left join and an anti join because Spark can split a hot
     key only in those.
     """
-    key = ["element_report_id"]
-    counts = materialize(
-        aggregate(
-            elements,
-            ["report_id AS element_report_id"],
-            "count(*) AS n_element_rows",
-            f"count_if(statement_name = '{UNLABELLED_STATEMENT}') AS n_pdf_rows",
-            "min(file_fiscal_year) AS file_fiscal_year",
-        )
-    )
+    key, counts = ["element_report_id"], by_report.drop("retrieved_at")
     linked, without_elements, pdf_only, without_report = LINK_STATUSES
     status = first_label(
         {without_elements: "n_element_rows IS NULL", pdf_only: "n_element_rows = n_pdf_rows"},

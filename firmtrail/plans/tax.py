@@ -1,7 +1,7 @@
 """Quarterly tax figures across releases: every appearance, the latest one, and the revisions.
 
-A source row holds a taxpayer's year with its quarters side by side. All shuffles work on these wide
-rows, and the four-fold unpivot comes last.
+A source row holds a taxpayer's year with its quarters side by side. The shuffles in this module
+work on these wide rows, and the four-fold unpivot comes after them.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ YEAR_KEY = ("registry_code", "tax_year")
 QUARTER_KEY = (*YEAR_KEY, "quarter")
 PERIOD = ("tax_year", "quarter", "year_quarter", "quarter_end_date")
 YEAR_COLUMNS = (*YEAR_KEY, "taxpayer_type", "release_date", *TAX_FIGURES, *TYPED_LINEAGE)
+# The release calendar bounds this set, however many rows a key has.
+RELEASE_SET = "collect_set(seen_on) AS releases"
 
 
 def released_years(tax_years: DataFrame) -> DataFrame:
@@ -33,18 +35,34 @@ def released_years(tax_years: DataFrame) -> DataFrame:
     return latest_per_key(tax_years.selectExpr(*YEAR_COLUMNS), [*YEAR_KEY, "release_date"], RECENCY)
 
 
-def latest_years(tax_years: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def latest_years(tax_years: DataFrame) -> DataFrame:
     """Each taxpayer-year's wide row from its newest release, with all `releases` that hold it.
 
     A quarter stays published once it is, so this row is the latest for each published quarter.
+    """
+    return _newest_sighting(_sightings(tax_years, "release_date"))
+
+
+def merge_latest_years(results: DataFrame) -> DataFrame:
+    """Make one result of several stacked results of `latest_years`, whatever their order."""
+    return _newest_sighting(_sightings(results, "explode(releases)"))
+
+
+def last_two_releases(tax_years: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The rows of `latest_years`, marked `is_latest`, and those of the release before each.
+
     `known` is an earlier result to merge the rows into, whatever their age.
     """
-    rows = tax_years.selectExpr(*YEAR_COLUMNS, "release_date AS seen_on")
+    rows = _sightings(tax_years, "release_date")
     if known is not None:
-        rows = rows.union(known.selectExpr(*YEAR_COLUMNS, "explode(releases)"))
-    # The release calendar bounds this set, however many rows a key has.
-    releases = "collect_set(seen_on) AS releases"
-    return latest_appearance(rows, YEAR_KEY, ["release_date", *RECENCY], releases).drop("seen_on")
+        rows = rows.union(_sightings(known, "explode(releases)"))
+    n_later = "size(filter(releases, day -> day > release_date))"
+    return (
+        released_years(rows)
+        .join(aggregate(rows, YEAR_KEY, RELEASE_SET), list(YEAR_KEY))
+        .where(f"{n_later} < 2")
+        .selectExpr("*", f"{n_later} = 0 AS is_latest")
+    )
 
 
 def to_quarters(years: DataFrame) -> DataFrame:
@@ -61,9 +79,9 @@ def to_quarters(years: DataFrame) -> DataFrame:
     )
 
 
-def quarters_all_releases(tax_years: DataFrame) -> DataFrame:
-    """One row per taxpayer, quarter and release, unpublished and empty quarters included."""
-    return to_quarters(released_years(tax_years)).selectExpr(
+def quarters_all_releases(released: DataFrame) -> DataFrame:
+    """Each quarter of the `released_years`, unpublished and empty ones included."""
+    return to_quarters(released).selectExpr(
         "registry_code",
         "taxpayer_type",
         *PERIOD,
@@ -113,11 +131,9 @@ def flag_latest_release(quarters: DataFrame, releases: DataFrame, *extra: str) -
     )
 
 
-def revisions(tax_years: DataFrame) -> DataFrame:
-    """One row per published figure that differs from the previous release that held it."""
-    changes = changed_values(
-        released_years(tax_years), YEAR_KEY, "release_date", list(TAX_FIGURES)
-    )
+def revisions(released: DataFrame) -> DataFrame:
+    """Each published figure of the `released_years` that differs from its previous release."""
+    changes = changed_values(released, YEAR_KEY, "release_date", list(TAX_FIGURES))
     kind = first_label(
         {"null_to_value": "previous_value IS NULL", "value_to_null": "value IS NULL"}, "changed"
     )
@@ -165,3 +181,12 @@ def release_attributes(tax_years: DataFrame, sections: DataFrame) -> DataFrame:
         "municipality",
         f"{region_group('county', 'municipality')} AS region_group",
     )
+
+
+def _sightings(years: DataFrame, seen_on: str) -> DataFrame:
+    return years.selectExpr(*YEAR_COLUMNS, f"{seen_on} AS seen_on")
+
+
+def _newest_sighting(sightings: DataFrame) -> DataFrame:
+    newest = latest_appearance(sightings, YEAR_KEY, ["release_date", *RECENCY], RELEASE_SET)
+    return newest.drop("seen_on")

@@ -1,7 +1,6 @@
 """Each model's promises to its readers: its grain, required columns and accepted values.
 
-These hold by construction, so they do not gate a build. Run them after changing a model, or on
-tables that something else may have touched.
+Every build stores their results. They hold by construction, so they do not gate publishing.
 """
 
 from __future__ import annotations
@@ -86,22 +85,20 @@ PROMISES = {
     "sector_fundamentals_year": Promise(SECTOR_YEAR),
     "tax_vs_annual_report": Promise(REPORT_KEY),
     "register_join_coverage": Promise(
-        ("registry_code",), (
-            not_null("match_reason"),
-            accepted_values("match_reason", MATCH_REASONS),
-        )
+        ("registry_code",),
+        (not_null("match_reason"), accepted_values("match_reason", MATCH_REASONS)),
     ),
     "data_quality_ledger": Promise(("rule_number",)),
 }
 
 
 def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One result per table and check, for the tables that `PROMISES` names."""
-    sections, facts = tables["sections"], tables["company_quarter_facts"]
-    with_section = facts.where(f"section_code <> '{UNKNOWN_SECTION}'")
-    results = [
-        *((name, promise.check(tables[name])) for name, promise in PROMISES.items()),
-        ("sections", check_unique(sections, ["activity_name"], "activity_name_unique")),
-        ("company_quarter_facts", check_references(with_section, sections, "section_code")),
-    ]
+    """One result per table and check, for those of the tables that `PROMISES` names."""
+    sections = tables["sections"]
+    results = [(name, PROMISES[name].check(tables[name])) for name in PROMISES if name in tables]
+    results.append(("sections", check_unique(sections, ["activity_name"], "activity_name_unique")))
+    if (facts := tables.get("company_quarter_facts")) is not None:
+        with_section = facts.where(f"section_code <> '{UNKNOWN_SECTION}'")
+        is_listed = check_references(with_section, sections, "section_code")
+        results.append(("company_quarter_facts", is_listed))
     return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in results)

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.functions.places import KNOWN_REGIONS
 from firmtrail.plans.models import Models
+from firmtrail.reporting import count_failures
 from firmtrail.serving import companies, fundamentals, growth, status
+from firmtrail.sources.manifest import malformed_values
+from firmtrail.sources.tables import read_tables
 from firmtrail.storage.tables import TableGroup
 
-# A piece of a name, a pattern and a code: one of each way to search.
-SEARCH_TERMS = (" VÄR ", "tor%cargo", "44200017")
-
 
 def quarter_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters that the growth mart covers, and whether growth can be shown for each."""
@@ -46,10 +46,13 @@ def growth_by_region(
 
 
 def growth_by_sector(
-    spark: SparkSession, data_dir: str, regions: Collection[str] = KNOWN_REGIONS
+    spark: SparkSession,
+    data_dir: str,
+    regions: Collection[str] = KNOWN_REGIONS,
+    year_quarter: int | None = None,
 ) -> DataFrame:
-    """The sectors from fastest shrinking to fastest growing in the newest quarter."""
-    return growth.growth_by_sector(growth_base(spark, data_dir, regions))
+    """The sectors from fastest shrinking to fastest growing, by default in the newest quarter."""
+    return growth.growth_by_sector(growth_base(spark, data_dir, regions), year_quarter)
 
 
 def turnover_per_employee_by_region(
@@ -64,9 +67,10 @@ def growth_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.growth_cube(_marts(spark, data_dir).sector_region_quarter)
 
 
-def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sectors by revenue per employee and by median margin in the last complete fiscal year."""
-    return fundamentals.sector_ranking(_marts(spark, data_dir).sector_fundamentals_year)
+def sector_ranking(spark: SparkSession, data_dir: str, fiscal_year: int | None = None) -> DataFrame:
+    """Sectors by revenue per employee and median margin, by default in the last complete year."""
+    sector_years = _marts(spark, data_dir).sector_fundamentals_year
+    return fundamentals.sector_ranking(sector_years, fiscal_year)
 
 
 def source_consistency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +89,7 @@ def turnover_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundamentals.turnover_ratio_histogram(reconciled)
 
 
-def company_search(
-    spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS
-) -> DataFrame:
+def company_search(spark: SparkSession, data_dir: str, terms: Sequence[str]) -> DataFrame:
     """The best fifty companies for each term, by exact code or by a piece of the name."""
     return companies.search(_marts(spark, data_dir).company_dimension, terms)
 
@@ -123,9 +125,28 @@ def newest_snapshot_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.newest_snapshot_times(_marts(spark, data_dir).snapshot_catalogue)
 
 
-def _marts(spark: SparkSession, folder: str) -> Models:
+def revisions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net and gross change that each release makes to companies' published quarters."""
+    return _marts(spark, data_dir).revisions_summary
+
+
+def data_quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each of the fourteen rules that drop, null or flag data has touched."""
+    shared = ["tax_years_released", "tax_quarters_latest", "reports_latest", "element_reports"]
+    return _marts(spark, data_dir, shared).data_quality_ledger
+
+
+def snapshot_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored snapshot with its conversion counts; malformed values are null and reported."""
+    if not TableGroup(spark, data_dir).current().tables:
+        bookkeeping = read_tables(spark, data_dir, "manifest", "conversion_log")
+        count_failures(malformed_values(**bookkeeping), "Malformed bookkeeping values")
+    return _marts(spark, data_dir).snapshot_catalogue
+
+
+def _marts(spark: SparkSession, folder: str, shared: Collection[str] = ()) -> Models:
     served = TableGroup(spark, folder).current()
     if not served.tables:
-        return Models.in_folder(spark, folder)
+        return Models.in_folder(spark, folder, shared)
     marts = {table.rpartition("/")[2]: served.read(table) for table in served.tables}
     return Models(served.read, given=marts)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +20,19 @@ CONVERTER_VERSION = "1"
 
 SCHEMA = (
     f"{SCHEMAS['conversion_log']}, table_name string, local_path string, header array<string>,"
-    " replaced_paths array<string>, merge_action string"
+    " header_mapping string, replaced_paths array<string>, merge_action string"
 )
 
 
-def up_to_date(log: DataFrame) -> DataFrame:
-    """The entries that this version of the converter made."""
-    return log.where(f"converter_version = '{CONVERTER_VERSION}'")
+def up_to_date(log: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
+    """The entries that this version of the converter made with this mapping of headers."""
+    same_mapping = f"header_mapping <=> {_digest(header_names)}"
+    return log.where(f"converter_version = '{CONVERTER_VERSION}' AND {same_mapping}")
 
 
-def new_entries(snapshots: DataFrame, kept: DataFrame) -> DataFrame:
+def new_entries(
+    snapshots: DataFrame, kept: DataFrame, header_names: Mapping[str, str]
+) -> DataFrame:
     """Log rows for snapshots just converted. `kept` is their rows as read back from the lake."""
     key = [*SNAPSHOT_KEY, "parquet_path"]
     return snapshots.join(aggregate(kept, key, "count(*) AS n_kept"), key, "left").selectExpr(
@@ -39,6 +46,7 @@ def new_entries(snapshots: DataFrame, kept: DataFrame) -> DataFrame:
         "table_name",
         "local_path",
         "header",
+        f"{_digest(header_names)} AS header_mapping",
     )
 
 
@@ -66,3 +74,8 @@ def upsert(log: DataFrame, entries: DataFrame | None) -> DataFrame:
             "action AS merge_action",
         )
     )
+
+
+def _digest(header_names: Mapping[str, str]) -> str:
+    digest = hashlib.sha256(json.dumps(sorted(header_names.items())).encode()).hexdigest()
+    return f"'{digest}'" if header_names else "string(NULL)"

@@ -2,28 +2,27 @@
 
 Spark's own CSV reader cannot open zips, and it repairs what must be refused here: open quotes and
 bytes that are not UTF-8. The rules are a header of distinct, non-empty names; an optional
-byte-order mark; double quotes, doubled inside, that may span lines; CRLF or LF; records of header
-width. Blank lines are skipped, and an empty field is null whether quoted or not.
+byte-order mark; double quotes, doubled inside, that may span lines; CRLF, LF or CR; records of
+header width. Blank lines are skipped, and an empty field is null whether quoted or not. No length
+is an error: memory grows with the longest record, and not with the file.
 """
 
 from __future__ import annotations
 
 import codecs
-import csv
-import io
 import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
 BLOCK_BYTES = 4 * 1024 * 1024
-LONGEST_RECORD_BYTES = 512 * 1024 * 1024
+LINE_BREAK = re.compile(rb"[\r\n]")
 
 # What the standard library raises on a damaged archive, and the message of bzip2's `OSError`.
 ARCHIVE_DAMAGE = (
@@ -45,6 +44,15 @@ class BadCsvError(Exception):
     """The text breaks a CSV rule."""
 
 
+class _Syntax(NamedTuple):
+    """Patterns for well-quoted text, for a field left open, for one record and for one field."""
+
+    closed: re.Pattern
+    open_field: re.Pattern
+    record: re.Pattern
+    field: re.Pattern
+
+
 @contextmanager
 def open_member(file: BinaryIO) -> Iterator[tuple[BinaryIO, int]]:
     """The one file in an archive, folders aside, inflated as it is read; and its inflated size.
@@ -89,8 +97,13 @@ def read_file(
         yield from read_tables(text, delimiter, header)
 
 
-def inspect(tables: Iterable[pa.Table]) -> dict[str, Any]:
-    """Read a file to its end for its `file_status` and, if 'ok', its `header` and `n_records`."""
+def inspect(
+    tables: Iterable[pa.Table], header_names: Mapping[str, str] | None = None
+) -> dict[str, Any]:
+    """Read a file to its end for its `file_status` and, if 'ok', its `header` and `n_records`.
+
+    The header's names must still be distinct once `header_names` has translated them.
+    """
     header, n_records = None, 0
     try:
         for table in tables:
@@ -99,6 +112,8 @@ def inspect(tables: Iterable[pa.Table]) -> dict[str, Any]:
         return {"file_status": "bad_archive"}
     except BadCsvError:
         return {"file_status": "bad_csv"}
+    if header and header_names and len(set(map(header_names.get, header, header))) < len(header):
+        return {"file_status": "bad_csv"}
     return {"file_status": "ok", "header": header, "n_records": n_records}
 
 
@@ -109,26 +124,21 @@ def read_tables(
     block_bytes: int = BLOCK_BYTES,
 ) -> Iterator[pa.Table]:
     """The data records in file order. Pass the header when `text` starts in mid-file."""
-    start = b"" if header else text.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    for block in _blocks(start, text, delimiter, block_bytes):
+    for block in _blocks(text, delimiter, block_bytes, is_start=not header):
         if header:
             yield parse_block(block, delimiter, header)
-        elif header := first_record(block, delimiter):
+        elif header := _first_record(block, delimiter):
             yield parse_block(block, delimiter, header).slice(1)
     if not header:
         raise BadCsvError("There is no header.")
 
 
-def first_record(block: bytes, delimiter: str) -> list[str]:
-    """The header at the start of a block; empty if the block holds only blank lines."""
-    lines = io.TextIOWrapper(io.BytesIO(block), encoding="utf-8", newline="")
-    try:
-        names = next(filter(None, csv.reader(lines, delimiter=delimiter)), [])
-    except (csv.Error, UnicodeDecodeError) as error:
-        raise BadCsvError(str(error)) from error
-    if "" in names or len(set(names)) < len(names):
-        raise BadCsvError("Header names must be distinct and not empty.")
-    return names
+def read_header(text: BinaryIO, delimiter: str, block_bytes: int = BLOCK_BYTES) -> list[str]:
+    """The names in the first record."""
+    for block in _blocks(text, delimiter, block_bytes, is_start=True):
+        if header := _first_record(block, delimiter):
+            return header
+    raise BadCsvError("There is no header.")
 
 
 def parse_block(block: bytes, delimiter: str, header: Sequence[str]) -> pa.Table:
@@ -150,32 +160,70 @@ def parse_block(block: bytes, delimiter: str, header: Sequence[str]) -> pa.Table
         raise BadCsvError("A record has the wrong width or is not UTF-8.") from error
 
 
-def whole_records(data: bytes, delimiter: str) -> bytes:
-    """The longest start of `data` that ends in a line break with all its quotes well closed."""
+def ends_quoted(lines: bytes, delimiter: str) -> bool:
+    """Whether lines that start with a record end in a quoted field, with no fault before it."""
+    syntax = _syntax(delimiter)
+    return bool(syntax.open_field.fullmatch(lines, syntax.closed.match(lines).end()))
+
+
+def rest_of_quoted_record(lines: bytes, delimiter: str) -> int | None:
+    """How many bytes finish a record if the lines start inside its quotes; None if they do not."""
+    record = _syntax(delimiter).record.match(b'"' + lines)
+    return record and record.end() - 1
+
+
+def _syntax(delimiter: str) -> _Syntax:
     in_field = rf"[^{re.escape(delimiter)}\r\n]"
-    quoted_field = rf'(?<!{in_field})"[^"]*+(?:""[^"]*+)*+"(?!{in_field})'
-    plain_quote = rf'(?<={in_field})"'
-    well_quoted = re.compile(rf'(?:[^"]++|{quoted_field}|{plain_quote})*+'.encode())
-    reached = len(data)
+    quoted_text = '[^"]*+(?:""[^"]*+)*+'
+    quotes = rf'(?<!{in_field})"{quoted_text}"(?!{in_field})|(?<={in_field})"'
+    patterns = (
+        rf'(?:[^"]++|{quotes})*+',
+        f'"{quoted_text}',
+        rf'(?:[^"\r\n]++|{quotes})*+[\r\n]',
+        rf'(?s)(?:"({quoted_text})"|({in_field}*+))(.)',
+    )
+    return _Syntax(*(re.compile(pattern.encode()) for pattern in patterns))
+
+
+def _first_record(block: bytes, delimiter: str) -> list[str]:
+    """The header at the start of whole records; empty if they are only blank lines."""
+    fields = []
+    for found in _syntax(delimiter).field.finditer(block.lstrip(b"\r\n")):
+        quoted, plain, separator = found.groups()
+        fields.append(plain if quoted is None else quoted.replace(b'""', b'"'))
+        if LINE_BREAK.match(separator):
+            break
+    if b"" in fields or len(set(fields)) < len(fields):
+        raise BadCsvError("Header names must be distinct and not empty.")
+    try:
+        return [field.decode() for field in fields]
+    except UnicodeDecodeError as error:
+        raise BadCsvError("The header is not UTF-8.") from error
+
+
+def _whole_records(data: bytes, delimiter: str) -> bytes:
+    """The longest start of `data` that ends in a line break with all its quotes closed."""
+    syntax, reached = _syntax(delimiter), len(data)
     while True:
         end = data.rfind(b"\n", 0, reached) + 1
-        reached = well_quoted.match(data, 0, end).end()
+        end = max(end, data.rfind(b"\r", end, reached) + 1)
+        reached = syntax.closed.match(data, 0, end).end()
         if reached == end:
             return data[:end]
+        if not syntax.open_field.fullmatch(data, reached, end):
+            raise BadCsvError("Text follows a closing quote.")
 
 
-def _blocks(start: bytes, text: BinaryIO, delimiter: str, block_bytes: int) -> Iterator[bytes]:
-    """Cut the stream between records, so that memory does not grow with the file."""
-    rest = start
+def _blocks(text: BinaryIO, delimiter: str, block_bytes: int, is_start: bool) -> Iterator[bytes]:
+    """Cut the stream between records. A record that a block leaves open goes on in the next."""
+    rest = text.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8) if is_start else b""
     while more := text.read(max(block_bytes, len(rest))):
         rest += more
-        if block := whole_records(rest, delimiter):
+        if block := _whole_records(rest, delimiter):
             yield block
             rest = rest[len(block) :]
-        if len(rest) > LONGEST_RECORD_BYTES:
-            raise BadCsvError("A quote is not closed.")
     if rest:
         last_line = rest + b"\n"
-        if whole_records(last_line, delimiter) != last_line:
-            raise BadCsvError("A quote is not closed, or text follows its end.")
+        if _whole_records(last_line, delimiter) != last_line:
+            raise BadCsvError("A quote is not closed.")
         yield last_line

@@ -13,18 +13,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from firmtrail.functions.measures import only_if
+from firmtrail.functions.parsing import ISO_DATE
 from firmtrail.functions.text import listed, literal, one_of
-from firmtrail.operators.frames import aggregate, union_all
+from firmtrail.operators.frames import aggregate, measure, union_all
 from firmtrail.operators.joins import broadcast_if_small
 from firmtrail.reporting import count_failures
 from firmtrail.session import concurrently
 from firmtrail.sources import conversion_log, large_files, raw_files
 from firmtrail.sources.families import FAMILY_BY_NAME, Family, belongs_to
+from firmtrail.sources.files import split_by_form
 from firmtrail.sources.tables import SCHEMAS, SNAPSHOT_KEY
-from firmtrail.storage.scratch import temporary_folder
-from firmtrail.storage.tables import Change, TableGroup, Version, empty_table
+from firmtrail.storage.scratch import materialize, temporary_folder
+from firmtrail.storage.tables import Change, TableGroup, Version, empty_table, parts_of
 
-# What a lake row has beyond its fields and lineage. Only files from a folder are numbered.
+# What a lake row has beyond its fields and lineage. Only files read by their path are numbered.
 ROW_ADDITIONS = (
     "extra_fields map<string,string>, file_number int, file_row bigint, parquet_path string"
 )
@@ -42,7 +45,9 @@ class Lake:
     """The lake under one folder.
 
     `earlier_log` lists conversions made before it was first used. `header_names` maps the headers
-    of publishers who word them differently, or have renamed one, to our field names.
+    of publishers who word them differently, or have renamed one, to our field names. The lake keeps
+    the mapping for later writers that give none. The privacy filter depends on it, so another
+    mapping makes every snapshot pending again.
     """
 
     def __init__(
@@ -55,7 +60,7 @@ class Lake:
         self.tables = TableGroup(spark, root)
         self._spark = spark
         self._earlier_log = earlier_log
-        self._header_names = dict(header_names or {})
+        self._header_names = header_names
 
     def rows(self, family: Family, extra_columns: Sequence[str] = ()) -> DataFrame:
         """All snapshots of a family as one table, with columns matched by name.
@@ -64,7 +69,7 @@ class Lake:
         are also given as columns of their own, null for files that lack them.
         """
         version = self.tables.current()
-        rows = version.read(family.table, f"{SCHEMAS[family.table]}, {ROW_ADDITIONS}")
+        rows = version.read(family.table, _row_schema(family))
         if len(version.folders(family.table)) > 1:
             replaced = self._log(version).selectExpr(
                 *SNAPSHOT_KEY, "explode(replaced_paths) AS parquet_path"
@@ -73,6 +78,26 @@ class Lake:
             rows = current.selectExpr(*rows.columns)
         return rows.withColumns({name: F.col("extra_fields")[name] for name in extra_columns})
 
+    def rows_since(self, family: Family, state: str) -> DataFrame | None:
+        """The family's rows that came after its entry in an earlier `state`.
+
+        None unless they only add snapshots, all of later days than the lake had then.
+        """
+        version = self.tables.current()
+        folders = version.folders(family.table)
+        if state not in folders:
+            return None
+        is_new, day = f"parquet_path > {literal(state)}", ISO_DATE.parse("left(snapshot_id, 10)")
+        first_new, last_old = only_if(day, is_new), only_if(day, f"NOT {is_new}")
+        news = measure(
+            self._log(version).where(f"table_name = '{family.table}'"),
+            replaces=f"some({is_new} AND replaced_paths IS NOT NULL)",
+            is_late=f"min({first_new}) <= max({last_old})",
+        )
+        if news.replaces or news.is_late:
+            return None
+        return version.read_folders([new for new in folders if new > state], _row_schema(family))
+
     def conversion_log(self) -> DataFrame:
         """One row per source and snapshot, with the `merge_action` of the last conversion."""
         return self._log(self.tables.current())
@@ -94,6 +119,10 @@ class Lake:
         folders = self.tables.current().notes.get("source_folders", {})
         return {folder: FAMILY_BY_NAME[name] for folder, name in folders.items()}
 
+    def folder_files(self) -> DataFrame | None:
+        """The files of the `source_folders` as they were last seen, with their hashes."""
+        return self.tables.current().get("folder_files")
+
     def convert(
         self,
         manifest: DataFrame,
@@ -109,7 +138,7 @@ class Lake:
         `families` and `sources` narrow the work. `force` converts finished snapshots again, and
         `start_over` forgets the earlier lake and log altogether.
         """
-        change = self.tables.change(start_over)
+        change, header_names = self._begin(start_over)
         log = self._log(change.base)
         if start_over:
             log = log.where("false")
@@ -119,18 +148,32 @@ class Lake:
         if sources is not None:
             entries = entries.where(one_of("source_name", sources))
         if not force:
-            done = conversion_log.up_to_date(log)
+            done = conversion_log.up_to_date(log, header_names)
             entries = entries.join(done, [*SNAPSHOT_KEY, "sha256"], "left_anti")
-        audit = _store_audit(change, raw_files.audit_files(entries, stored_files))
-        readable = audit.where("file_status = 'ok'")
-
-        def convert_family(work: Row) -> _Written:
-            family, files = FAMILY_BY_NAME[work.family], readable.where(f"family = '{work.family}'")
-            records = raw_files.stored_records(files, work, stored_files, self._header_names)
-            return _Written(family, files, _store_rows(change, family, records))
+        in_cells, by_path = split_by_form(stored_files)
 
-        work_by_family = raw_files.work_by_family(readable)
-        _commit(change, log, concurrently(self._spark, convert_family, work_by_family))
+        with temporary_folder(self._spark, "inflated") as work_folder:
+            verdicts, checked = [raw_files.check_contents(entries, in_cells, header_names)], None
+            if by_path is not None:
+                located = materialize(raw_files.locate_files(entries, by_path))
+                checked = large_files.check_files(
+                    located.where("is_intact"), None, work_folder, header_names=header_names
+                )
+                verdicts.append(_verdicts_by_local_path(located, checked))
+            audit = _store_audit(change, raw_files.audit_files(entries, *verdicts))
+            readable = audit.where("file_status = 'ok'")
+
+            def convert_family(work: Row) -> _Written:
+                family = FAMILY_BY_NAME[work.family]
+                files = readable.where(f"family = '{work.family}'")
+                records = [raw_files.stored_records(files, work, in_cells, header_names)]
+                if checked:
+                    records.append(checked.records(family, header_names, belongs_to([family])))
+                return _Written(family, files, _store_rows(change, family, union_all(records)))
+
+            work_by_family = raw_files.work_by_family(readable)
+            written = concurrently(self._spark, convert_family, work_by_family)
+        _commit(change, log, written, header_names)
         return sum(work.n_files for work in work_by_family)
 
     def convert_folder(
@@ -141,34 +184,40 @@ class Lake:
         force: bool = False,
         range_bytes: int = large_files.RANGE_BYTES,
     ) -> DataFrame:
-        """Convert files too large for the raw store, from `<folder>/<source>/<snapshot>/<file>`.
+        """Register and convert files where they lie, at `<folder>/<source>/<snapshot>/<file>`.
 
         A snapshot may come in several files, taken in order of name; one bad file fails it whole.
-        Returns a row per file with its status and its total, kept and dropped records.
+        It is converted again whenever one of its files changes, comes or goes. Returns a row per
+        pending file with its status and its total, kept and dropped records.
         """
-        change = self.tables.change()
-        log = self._log(change.base)
+        change, header_names = self._begin()
+        log, key = self._log(change.base), list(SNAPSHOT_KEY)
         files = large_files.list_files(self._spark, folder)
+        snapshots = large_files.snapshots_of(files)
         if not force:
-            files = files.join(conversion_log.up_to_date(log), list(SNAPSHOT_KEY), "left_anti")
-            if files.isEmpty():
-                return empty_table(self._spark, large_files.AUDIT_SCHEMA)
-        with temporary_folder(self._spark, "inflated") as work_folder:
-            checked = large_files.check_files(files, family, work_folder, range_bytes)
-            kept = _store_rows(change, family, checked.records(family, self._header_names))
+            done = conversion_log.up_to_date(log, header_names)
+            snapshots = materialize(snapshots.join(done, [*key, "sha256"], "left_anti"))
+        if snapshots.isEmpty():
+            return empty_table(self._spark, large_files.AUDIT_SCHEMA)
+        pending = files.join(snapshots, key, "left_semi")
+        with temporary_folder(self._spark, "inflated") as work:
+            checked = large_files.check_files(pending, family, work, range_bytes, header_names)
+            kept = _store_rows(change, family, checked.records(family, header_names))
         audit = _store_audit(change, checked.audit(kept))
-        snapshots = aggregate(
+        whole = aggregate(
             audit.where("is_snapshot_whole"),
-            SNAPSHOT_KEY,
+            key,
             "sum(n_records) AS n_records",
             "min_by(header, file_number) AS header",
-            "min(local_path) AS local_path",
-            "string(NULL) AS sha256",
         )
+
+        if (known := change.base.get("folder_files")) is not None:
+            files = union_all([files, known.join(files, key, "left_anti")])
+        change.replace("folder_files", files)
         change.note(
             source_folders=change.base.notes.get("source_folders", {}) | {folder: family.name}
         )
-        _commit(change, log, [_Written(family, snapshots, kept)])
+        _commit(change, log, [_Written(family, whole.join(snapshots, key), kept)], header_names)
         return audit
 
     def load(self, records: Mapping[Family, DataFrame]) -> None:
@@ -177,7 +226,7 @@ class Lake:
         Each snapshot gets a folder of its own, with rows in `source_row` order within each file.
         There is no shuffle, so a large snapshot stays spread over many tasks and files.
         """
-        change = self.tables.change()
+        change, header_names = self._begin()
 
         def load_family(family: Family) -> _Written:
             rows, folders = records[family], ["source", "snapshot"]
@@ -193,7 +242,13 @@ class Lake:
             )
             return _Written(family, snapshots, _store_rows(change, family, in_order, folders))
 
-        _commit(change, self._log(change.base), concurrently(self._spark, load_family, records))
+        written = concurrently(self._spark, load_family, records)
+        _commit(change, self._log(change.base), written, header_names)
+
+    def _begin(self, start_over: bool = False) -> tuple[Change, dict[str, str]]:
+        """The next change, and the mapping of headers that holds for it."""
+        change, given = self.tables.change(start_over), self._header_names
+        return change, dict(change.base.notes.get("header_names", {}) if given is None else given)
 
     def _log(self, version: Version) -> DataFrame:
         log = version.read("conversion_log", conversion_log.SCHEMA)
@@ -201,6 +256,18 @@ class Lake:
         return union_all([log, self._earlier_log]) if is_unused else log
 
 
+def _row_schema(family: Family) -> str:
+    return f"{SCHEMAS[family.table]}, {ROW_ADDITIONS}"
+
+
+def _verdicts_by_local_path(located: DataFrame, checked: large_files.CheckedFiles) -> DataFrame:
+    """A stored file is a snapshot of its own. Only the intact ones have been checked."""
+    verdicts = checked.verdicts().drop("local_path")
+    return located.join(verdicts, list(SNAPSHOT_KEY), "left").selectExpr(
+        "local_path", "coalesce(file_status, 'damaged') AS file_status", "header", "n_records"
+    )
+
+
 def _store_audit(change: Change, audit: DataFrame) -> DataFrame:
     """Write the audit and report the files that it finds unreadable."""
     stored = change.replace("file_audit", audit)
@@ -221,8 +288,13 @@ def _parquet_path(change: Change, family: Family) -> str:
     return f"{literal(change.folder_of(family.table))} AS parquet_path"
 
 
-def _commit(change: Change, log: DataFrame, written: Sequence[_Written]) -> None:
-    """Write the upserted log after the rows, and make both visible at once."""
+def _commit(
+    change: Change, log: DataFrame, written: Sequence[_Written], header_names: Mapping[str, str]
+) -> None:
+    """Write the upserted log after the rows, and make both visible at once.
+
+    A folder whose snapshots have all been replaced leaves its table, so that it can be deleted.
+    """
     entries = None
     if written:
         snapshots = union_all(
@@ -230,6 +302,10 @@ def _commit(change: Change, log: DataFrame, written: Sequence[_Written]) -> None
             for family, files, _ in written
         )
         kept = union_all(part.kept.selectExpr(*SNAPSHOT_KEY, "parquet_path") for part in written)
-        entries = conversion_log.new_entries(snapshots, kept)
-    change.replace("conversion_log", conversion_log.upsert(log, entries))
-    change.commit()
+        entries = conversion_log.new_entries(snapshots, kept, header_names)
+    log = change.replace("conversion_log", conversion_log.upsert(log, entries))
+    if grown := [part.family.table for part in written if change.base.folders(part.family.table)]:
+        in_use = set(parts_of(log.where("table_name IS NOT NULL"), "parquet_path"))
+        for table in grown:
+            change.narrow_to(table, in_use)
+    change.commit(header_names=header_names)

@@ -1,13 +1,13 @@
-"""CSV and zip files of any size, read from a folder with exact record numbers.
+"""CSV and zip files of any size, read by their paths with exact record numbers.
 
 A quoted field may hold line breaks, so a byte offset does not say where a record starts. The files
-are therefore read in two passes, both split into ranges:
+are therefore read in three passes, all split into ranges:
 
-1. Each range guesses its first record from a sample, checks the text up to the next range's guess
-   and counts the records. A range that starts at a true record and ends with all quotes closed
-   proves the next guess, so a file whose ranges all pass was split correctly. Any other file is
-   checked again from start to end, which tells a wrong guess from a bad file.
-2. A running sum of the counts numbers each range's records, and the ranges of sound files are read.
+1. A range's first line starts either outside quotes or inside. For both cases the range reports
+   where its first record would start and whether it would end inside quotes. Windows over these
+   small rows then settle which case holds.
+2. Each range checks and counts the records from its first one up to the next range's first.
+3. A running sum of the counts numbers each range's records, and the ranges of sound files are read.
 
 A zip cannot be entered midway, so a large one is first inflated to the shared folder.
 """
@@ -15,32 +15,37 @@ A zip cannot be entered midway, so a large one is first inflated to the shared f
 from __future__ import annotations
 
 import codecs
-import re
-import shutil
-import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.functions.measures import only_if
-from firmtrail.functions.parsing import snapshot_time
+from firmtrail.functions.parsing import snapshot_time, utc_text
 from firmtrail.functions.text import captured, listed, literal
-from firmtrail.operators.frames import aggregate, measure, union_all
+from firmtrail.operators.frames import aggregate
 from firmtrail.sources import delimited
 from firmtrail.sources.families import Family
-from firmtrail.sources.raw_files import VERDICT_SCHEMA, is_archive
-from firmtrail.sources.records import File, arrow_file_system, describe_files, read_records
-from firmtrail.sources.tables import SNAPSHOT_KEY
+from firmtrail.sources.files import (
+    CUTOFF_IN_NAME,
+    FILE_NAME,
+    TASK_BYTES,
+    list_folder,
+    open_file,
+    tasks_for,
+    with_size_and_hash,
+    write_under_new_name,
+)
+from firmtrail.sources.raw_files import DELIMITER, VERDICT_SCHEMA, is_archive
+from firmtrail.sources.records import File, describe_files, read_records
+from firmtrail.sources.tables import FILE_LINEAGE, SNAPSHOT_KEY
 from firmtrail.storage.scratch import materialize
 
-RANGE_BYTES = 32 * 1024 * 1024
-SAMPLE_BYTES = 256 * 1024
-GUESSES_PER_SAMPLE = 100
-FILE_COLUMNS = (*SNAPSHOT_KEY, "retrieved_at", "file_uri")
+RANGE_BYTES = TASK_BYTES
+LOOK_BYTES = 64 * 1024
+FILE_COLUMNS = (*FILE_LINEAGE, "file_uri")
 AUDIT_SCHEMA = (
     "source_name string, snapshot_id string, file_number int, local_path string,"
     f" is_snapshot_whole boolean, {VERDICT_SCHEMA}, rows_kept bigint, rows_dropped bigint"
@@ -49,32 +54,40 @@ AUDIT_SCHEMA = (
 
 @dataclass(frozen=True)
 class CheckedFiles:
-    """The outcome of the first pass: one row per range, and how many tasks should read them."""
+    """The outcome of the check: one row per range, and how many tasks should read them."""
 
     ranges: DataFrame
     n_tasks: int
 
-    def audit(self, kept: DataFrame) -> DataFrame:
-        """One row per file: its status, its header, and how many of its `records` were `kept`."""
-        key = [*SNAPSHOT_KEY, "file_number"]
-        files = aggregate(
+    def verdicts(self) -> DataFrame:
+        """One row per file: its status and, if that is 'ok', its header and number of records."""
+        is_sound = "every(file_status = 'ok')"
+        return aggregate(
             self.ranges,
-            [*key, "file_uri AS local_path", "is_snapshot_whole", "file_status"],
-            "min_by(header, offset) AS header",
-            "sum(n_records) AS n_records",
+            [*SNAPSHOT_KEY, "file_number", "file_uri AS local_path", "is_snapshot_whole"],
+            "min_by(file_status, file_status = 'ok') AS file_status",
+            f"{only_if('min_by(header, offset)', is_sound)} AS header",
+            f"{only_if('sum(n_records)', is_sound)} AS n_records",
         )
+
+    def audit(self, kept: DataFrame) -> DataFrame:
+        """The `verdicts`, with how many of each file's `records` were `kept`."""
+        key, files = [*SNAPSHOT_KEY, "file_number"], self.verdicts()
         rows_kept = only_if("coalesce(n_kept, 0)", "is_snapshot_whole")
         return files.join(aggregate(kept, key, "count(*) AS n_kept"), key, "left").selectExpr(
             *files.columns, f"{rows_kept} AS rows_kept", f"n_records - {rows_kept} AS rows_dropped"
         )
 
-    def records(self, family: Family, header_names: Mapping[str, str]) -> DataFrame:
+    def records(
+        self, family: Family, header_names: Mapping[str, str], only: str = "true"
+    ) -> DataFrame:
         """The records of the snapshots whose files are all sound, before the privacy filter.
 
         `file_row` numbers them within `file_number`, and `source_row` through the whole snapshot.
+        `only` is a condition on the snapshots.
         """
-        carried = [*SNAPSHOT_KEY, "retrieved_at", "file_number", "file_offset", "snapshot_offset"]
-        readable = self.ranges.where("is_snapshot_whole AND n_records > 0")
+        carried = [*FILE_LINEAGE, "file_number", "file_offset", "snapshot_offset"]
+        readable = self.ranges.where(f"is_snapshot_whole AND n_records > 0 AND {only}")
         spread = readable.repartitionByRange(self.n_tasks, "file_uri", "start")
         return read_records(spread, _read_range, carried, family.fields, header_names).selectExpr(
             "* EXCEPT (record_number, file_offset, snapshot_offset)",
@@ -84,53 +97,94 @@ class CheckedFiles:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at `<folder>/<source_name>/<snapshot_id>/<file>`, without reading them.
+    """The files at `<folder>/<source_name>/<snapshot_id>/<file>`, hashed and with their lineage.
 
     The two folder names may be percent-encoded and may be written as `source_name=...`. A snapshot
     was retrieved at the time in its id or, failing that, when its file was last modified.
     """
 
     def folder_name(position: int, column: str) -> str:
-        encoded = captured(f"split_part(path, '/', {position})", rf"(?s)\A(?:{column}=)?(.*)")
+        encoded = captured(f"split_part(file_uri, '/', {position})", rf"(?s)\A(?:{column}=)?(.*)")
         return f"coalesce(try_url_decode(replace({encoded}, '+', '%2B')), {encoded}) AS {column}"
 
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    modified = "convert_timezone('UTC', modificationTime)"
-    return files.selectExpr(
+    files = with_size_and_hash(list_folder(spark, folder)).selectExpr(
         folder_name(-3, "source_name"),
         folder_name(-2, "snapshot_id"),
-        f"coalesce({snapshot_time('snapshot_id')}, {modified}) AS retrieved_at",
-        "path AS file_uri",
-        "length AS file_bytes",
+        "sha256 AS file_sha256",
+        f"coalesce({snapshot_time('snapshot_id')}, modified_at) AS retrieved_at",
+        f"{CUTOFF_IN_NAME} AS cutoff_date",
+        "file_uri",
+        "size_bytes AS file_bytes",
+    )
+    return materialize(files)
+
+
+def snapshots_of(files: DataFrame) -> DataFrame:
+    """One manifest row, with its `snapshot_id`, for each snapshot of `list_files`.
+
+    Its hash is that of its file or, if it has several, that of their hashes in order.
+    """
+    hashes = "array_join(sort_array(collect_list(struct(file_uri, file_sha256))).file_sha256, '')"
+    folders = listed(f"replace({column}, '/', '%2F')" for column in SNAPSHOT_KEY)
+    return aggregate(
+        files,
+        SNAPSHOT_KEY,
+        f"concat_ws('/', 'raw', {folders}, min({FILE_NAME})) AS local_path",
+        "min(file_uri) AS url",
+        f"{utc_text('max(retrieved_at)')} AS retrieved_at_utc",
+        "string(max(cutoff_date)) AS cutoff_date",
+        "string(sum(file_bytes)) AS size_bytes",
+        f"if(count(*) = 1, {hashes}, sha2({hashes}, 256)) AS sha256",
     )
 
 
 def check_files(
-    files: DataFrame, family: Family, work_folder: str, range_bytes: int = RANGE_BYTES
+    files: DataFrame,
+    family: Family | None,
+    work_folder: str,
+    range_bytes: int = RANGE_BYTES,
+    header_names: Mapping[str, str] | None = None,
 ) -> CheckedFiles:
-    """Run the first pass over `list_files`. Large zips stay inflated in `work_folder`."""
+    """Run the first two passes over files like those of `list_files`.
+
+    Without a `family`, each source's name gives its own. Large zips stay inflated in `work_folder`.
+    """
     texts = _locate_texts(files, family, work_folder, range_bytes)
-    n_tasks = _tasks_for(texts, range_bytes)
-    ranges = materialize(_check_ranges(texts, f"{range_bytes}L", n_tasks))
-    doubtful = ranges.where("file_status <> 'ok' AND text_bytes > range_bytes")
-    if not doubtful.isEmpty():
-        proven = ranges.join(doubtful, "file_uri", "left_anti")
-        again = texts.join(doubtful, "file_uri", "left_semi")
-        ranges = materialize(union_all([proven, _check_ranges(again, "text_bytes", n_tasks)]))
-    return CheckedFiles(materialize(_number_ranges(ranges)), n_tasks)
+    n_tasks = tasks_for(texts, "text_bytes", range_bytes)
+    ranges = texts.selectExpr(
+        "*", f"explode(sequence(0L, greatest(text_bytes - 1, 0), {range_bytes}L)) AS offset"
+    )
+
+    def for_each(rows: DataFrame, describe, added: str) -> DataFrame:
+        spread = rows.repartitionByRange(n_tasks, "file_uri", "offset")
+        return describe_files(spread, describe, rows.columns, added)
+
+    scanned = for_each(
+        ranges,
+        partial(_scan_range, range_bytes),
+        "first_records array<bigint>, end_states array<int>",
+    )
+    checked = for_each(
+        materialize(_settle_bounds(scanned)), partial(_check_range, header_names), VERDICT_SCHEMA
+    )
+    return CheckedFiles(materialize(_number_ranges(checked)), n_tasks)
 
 
-def _locate_texts(files: DataFrame, family: Family, folder: str, range_bytes: int) -> DataFrame:
+def _locate_texts(
+    files: DataFrame, family: Family | None, folder: str, range_bytes: int
+) -> DataFrame:
     """Say where each file's text is, and how long it is."""
+    # The store gives its copies new names, and `local_path` has the one that they came with.
+    name = "local_path" if "local_path" in files.columns else "file_uri"
     texts = files.selectExpr(
         *FILE_COLUMNS,
-        f"{literal(family.delimiter)} AS delimiter",
+        f"{literal(family.delimiter) if family else DELIMITER} AS delimiter",
         "file_uri AS text_uri",
         "file_bytes AS text_bytes",
-        f"{is_archive('file_uri')} AS is_archive",
+        f"{is_archive(name)} AS is_archive",
     )
     inflated = describe_files(
-        texts.repartitionByRange(_tasks_for(texts, range_bytes), "file_uri"),
+        texts.repartitionByRange(tasks_for(files, task_bytes=range_bytes), "file_uri"),
         partial(_inflate_if_large, folder, range_bytes),
         [*FILE_COLUMNS, "delimiter"],
         "text_uri string, text_bytes bigint, is_archive boolean",
@@ -138,21 +192,27 @@ def _locate_texts(files: DataFrame, family: Family, folder: str, range_bytes: in
     return materialize(inflated)
 
 
-def _tasks_for(texts: DataFrame, range_bytes: int) -> int:
-    """Spark would size the tasks by these rows, and not by the files that they stand for."""
-    n_bytes = measure(texts, n_bytes="coalesce(sum(text_bytes), 0)").n_bytes
-    return texts.sparkSession.sparkContext.defaultParallelism + n_bytes // range_bytes
+def _settle_bounds(scanned: DataFrame) -> DataFrame:
+    """Give each range the `start` and `end` of its records, and say if the file `ends_quoted`.
 
-
-def _check_ranges(texts: DataFrame, range_bytes: str, n_tasks: int) -> DataFrame:
-    ranges = texts.selectExpr("*", f"{range_bytes} AS range_bytes").selectExpr(
-        "*", "explode(sequence(0L, greatest(text_bytes - 1, 0), range_bytes)) AS offset"
-    )
-    return describe_files(
-        ranges.repartitionByRange(n_tasks, "file_uri", "offset"),
-        _check_range,
-        ranges.columns,
-        f"start bigint, end bigint, {VERDICT_SCHEMA}",
+    A range either ends in a fixed state, or keeps the one it starts in, or flips it. So a state
+    is the last fixed one plus the flips since, modulo 2. These windows hold a row per range.
+    """
+    in_order = "PARTITION BY file_uri ORDER BY offset"
+    later = f"{in_order} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    fixed = only_if("end_states[0] + n_flips", "end_states[0] = end_states[1]")
+    state = f"int((coalesce(last({fixed}, true) OVER ({in_order}), 0) + n_flips) % 2)"
+    return (
+        scanned.selectExpr(
+            "*", f"count_if(end_states[0] > end_states[1]) OVER ({in_order}) AS n_flips"
+        )
+        .selectExpr("*", f"{state} AS end_state")
+        .selectExpr("*", f"first_records[lag(end_state, 1, 0) OVER ({in_order})] AS start")
+        .selectExpr(
+            "* EXCEPT (first_records, end_states, n_flips, end_state)",
+            f"coalesce(min(start) OVER ({later}), text_bytes) AS end",
+            f"first(end_state) OVER ({in_order} DESC) = 1 AS ends_quoted",
+        )
     )
 
 
@@ -169,79 +229,70 @@ def _number_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _open(uri: str) -> pa.NativeFile:
-    file_system, path = arrow_file_system(uri)
-    return file_system.open_input_file(path)
-
-
 def _inflate_if_large(folder: str, range_bytes: int, file: File) -> File:
-    """Every attempt writes under a new name, so a retried task cannot disturb an earlier one."""
     if not file["is_archive"]:
         return {}
     try:
-        with _open(file["text_uri"]) as source, delimited.open_member(source) as (text, size):
+        with open_file(file["text_uri"]) as source, delimited.open_member(source) as (text, size):
             if size <= range_bytes:
                 return {"text_bytes": size}
-            target = f"{folder}/{uuid.uuid4().hex}.csv"
-            file_system, path = arrow_file_system(target)
-            with file_system.open_output_stream(path) as copy:
-                shutil.copyfileobj(text, copy, delimited.BLOCK_BYTES)
+            name = write_under_new_name(text, folder)
     except delimited.BadArchiveError:
         # As a single range, the archive is opened again and then reported.
         return {"text_bytes": 0}
-    return {"text_uri": target, "text_bytes": size, "is_archive": False}
-
-
-def _check_range(piece: File) -> File:
-    if piece["text_bytes"] <= piece["range_bytes"]:
-        bounds = {"start": 0, "end": piece["text_bytes"]}
-    else:
-        try:
-            bounds = _guess_bounds(piece)
-        except delimited.BadCsvError:
-            return {"file_status": "bad_csv"}
-    return bounds | delimited.inspect(_read_range(piece | bounds))
-
-
-def _guess_bounds(piece: File) -> File:
-    """Where a range's records start and end. Without a start, the range before it reads on."""
-    size, step, delimiter = piece["text_bytes"], piece["range_bytes"], piece["delimiter"]
-    with _open(piece["text_uri"]) as file:
-        head = file.read_at(SAMPLE_BYTES, 0).removeprefix(codecs.BOM_UTF8)
-        header = delimited.first_record(delimited.whole_records(head, delimiter), delimiter)
-        if not header:
-            raise delimited.BadCsvError("The header does not end within the sample.")
-        guesses = (
-            _guess_record_start(file, offset, min(step, SAMPLE_BYTES), delimiter, header)
-            for offset in range(piece["offset"], size, step)
-        )
-        start = next(guesses)
-        end = None if start is None else next(filter(None, guesses), size)
-    return {"start": start, "end": end, "header": header}
-
-
-def _guess_record_start(
-    file: pa.NativeFile, offset: int, sample_bytes: int, delimiter: str, header: list[str]
-) -> int | None:
-    """The first line start after `offset` from which the sample reads as sound records."""
+    return {"text_uri": f"{folder}/{name}", "text_bytes": size, "is_archive": False}
+
+
+def _scan_range(range_bytes: int, piece: File) -> File:
+    """Follow the quotes through the lines that start in a range, from outside and from inside."""
+    offset, size = piece["offset"], piece["text_bytes"]
+    if size <= range_bytes:
+        return {"first_records": [0, None], "end_states": [0, 0]}
+    with open_file(piece["text_uri"]) as file:
+        stop = min(offset + range_bytes, size)
+        start = _line_start(file, offset, stop)
+        end = start if start == stop else _line_start(file, stop, size)
+        lines = file.read_at(end - start, start)
+    if not lines:
+        return {"first_records": [None, None], "end_states": [0, 1]}
+    lines = lines if offset else lines.removeprefix(codecs.BOM_UTF8)
+    n_leftover = delimited.rest_of_quoted_record(lines, piece["delimiter"])
+    cases = (lines, b'"' + lines)
+    return {
+        "first_records": [start, n_leftover and start + n_leftover],
+        "end_states": [int(delimited.ends_quoted(case, piece["delimiter"])) for case in cases],
+    }
+
+
+def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
+    """Where the first line from `offset` on starts, or `limit` if none does before that."""
     if not offset:
         return 0
-    sample = file.read_at(sample_bytes, offset)
-    for line_break in islice(re.finditer(b"\n", sample), GUESSES_PER_SAMPLE):
-        following = delimited.whole_records(sample[line_break.end() :], delimiter)
-        try:
-            if following and delimited.parse_block(following, delimiter, header).num_rows:
-                return offset + line_break.end()
-        except delimited.BadCsvError:
-            continue
-    return None
+    for place in range(offset - 1, limit, LOOK_BYTES):
+        if found := delimited.LINE_BREAK.search(file.read_at(LOOK_BYTES, place)):
+            return min(place + found.end(), limit)
+    return limit
+
+
+def _check_range(header_names: Mapping[str, str] | None, piece: File) -> File:
+    def tables() -> Iterator[pa.Table]:
+        if piece["ends_quoted"]:
+            raise delimited.BadCsvError("A quote is not closed.")
+        yield from _read_range(piece | {"header": _header(piece) if piece["start"] else None})
+
+    return delimited.inspect(tables(), header_names)
+
+
+def _header(piece: File) -> list[str]:
+    with open_file(piece["text_uri"]) as file:
+        return delimited.read_header(file, piece["delimiter"], LOOK_BYTES)
 
 
 def _read_range(piece: File) -> Iterator[pa.Table]:
     start, is_zip = piece["start"], piece["is_archive"]
     if start is None:
         return
-    with _open(piece["text_uri"]) as file:
+    with open_file(piece["text_uri"]) as file:
         part = file if is_zip else file.get_stream(start, piece["end"] - start)
         header = piece["header"] if start else None
         yield from delimited.read_file(part, is_zip, piece["delimiter"], header)

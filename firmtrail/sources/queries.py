@@ -9,7 +9,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmtrail.reporting import count_failures, report
+from firmtrail.functions.calendar import utc_now
+from firmtrail.reporting import report
 from firmtrail.sources import discovery, freshness, manifest, raw_files
 from firmtrail.sources.drift import schema_drift
 from firmtrail.sources.families import ELEMENTS, FAMILIES, REGISTER, REPORTS, TAX, Family
@@ -18,9 +19,6 @@ from firmtrail.sources.snapshots import SnapshotStore
 from firmtrail.sources.tables import LINEAGE, SNAPSHOT_KEY, read_table, read_tables
 from firmtrail.storage.scratch import scratch_folder
 
-# Ages are taken at a stated time, so that a report can be reproduced.
-REPORT_TIME = datetime(2026, 9, 24, 9, 0)
-
 
 def discover_download_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current download links on each publisher page; pages that lost one are reported."""
@@ -53,8 +51,8 @@ def verify_snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored snapshot can be converted and, if not, why."""
     entries = raw_files.manifest_entries(read_table(spark, data_dir, "manifest"))
-    audit = raw_files.audit_files(entries, read_table(spark, data_dir, "stored_files"))
-    return audit.selectExpr(
+    verdicts = raw_files.check_contents(entries, read_table(spark, data_dir, "stored_files"))
+    return raw_files.audit_files(entries, verdicts).selectExpr(
         "local_path", *SNAPSHOT_KEY, "family", "file_status", "array_size(header) AS n_columns"
     )
 
@@ -104,24 +102,17 @@ def privacy_filtered_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.selectExpr("table_name", *SNAPSHOT_KEY, *manifest.typed_row_counts())
 
 
-def snapshot_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored snapshot with its conversion counts; malformed values are null and reported."""
-    bookkeeping = read_tables(spark, data_dir, "manifest", "conversion_log")
-    count_failures(manifest.malformed_values(**bookkeeping), "Malformed bookkeeping values")
-    return manifest.snapshot_catalogue(**bookkeeping)
-
-
-def source_freshness(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """How long ago each source was last checked and last changed; those in error are reported."""
     contacts = read_tables(spark, data_dir, "manifest", "check_log")
-    ages = freshness.source_freshness(**contacts, now=now)
+    ages = freshness.source_freshness(**contacts, now=now or utc_now())
     return report(ages, "Sources that have gone stale", "freshness = 'error'").rows
 
 
-def lake_freshness(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+def lake_freshness(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Whether each lake feed has received rows recently enough."""
     lake_rows = {family: read_table(spark, data_dir, family.table) for family in FAMILIES}
-    return freshness.lake_freshness(lake_rows, now)
+    return freshness.lake_freshness(lake_rows, now or utc_now())
 
 
 def _converted_rows(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:

@@ -1,31 +1,32 @@
 """The raw store against its manifest: which files are intact, which are readable, what they hold.
 
-File bytes are hashed where they are scanned and only narrow rows are joined afterwards. Files that
-have to be parsed are first spread evenly over the tasks, whatever source they belong to.
+A stored file is a row that holds its `content` or names its `file_uri`. Bytes are hashed where they
+are read and only narrow rows are joined afterwards. This module parses the files that rows hold,
+spread evenly over the tasks; `large_files` parses those that rows name.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firmtrail.functions.text import all_known, first_label, literal
-from firmtrail.operators.frames import aggregate
+from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.joins import lookup
 from firmtrail.sources import delimited
 from firmtrail.sources.families import FAMILY_BY_NAME, family_name, family_setting
+from firmtrail.sources.files import with_size_and_hash
 from firmtrail.sources.manifest import typed_manifest
-from firmtrail.sources.records import File, describe_files, read_records, read_records_in_pieces
-from firmtrail.sources.tables import LINEAGE, SNAPSHOT_KEY
+from firmtrail.sources.records import File, describe_files, read_records
+from firmtrail.sources.tables import FILE_LINEAGE, SNAPSHOT_KEY
 
 VERDICT_SCHEMA = "file_status string, header array<string>, n_records bigint"
-
-# A file with more records than this is shared out between tasks.
-IS_LARGE = "n_records > 200000"
+DELIMITER = family_setting(lambda family: literal(family.delimiter))
 
 
 def is_archive(path: str) -> str:
@@ -39,10 +40,8 @@ def verify_store(manifest: DataFrame, stored_files: DataFrame) -> DataFrame:
     A file is 'missing', else has a 'size_mismatch', else a 'hash_mismatch'. Independently of that,
     every listing of a source's content after the first is 'duplicate_content'.
     """
-    found = stored_files.selectExpr(
-        "local_path",
-        "bigint(length(content)) AS actual_size_bytes",
-        "sha2(content, 256) AS actual_sha256",
+    found = with_size_and_hash(stored_files).selectExpr(
+        "local_path", "size_bytes AS actual_size_bytes", "sha256 AS actual_sha256"
     )
     content = ["source_name", "sha256"]
     first_listings = aggregate(manifest, content, "min(local_path) AS first_path")
@@ -74,16 +73,32 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
     return lookup(entries, last_claims, SNAPSHOT_KEY).selectExpr(*entries.columns, is_usable)
 
 
-def audit_files(entries: DataFrame, stored_files: DataFrame) -> DataFrame:
+def check_contents(
+    entries: DataFrame, stored_files: DataFrame, header_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The verdict, by `local_path`, on each usable entry whose `content` is there."""
+    files = _with_content(entries.where("is_usable"), stored_files, "sha256")
+    hashed = files.selectExpr("*", "sha2(content, 256) = sha256 AS is_intact")
+    return describe_files(hashed, partial(_inspect, header_names), ["local_path"], VERDICT_SCHEMA)
+
+
+def locate_files(entries: DataFrame, stored_files: DataFrame) -> DataFrame:
+    """The usable entries whose `file_uri` is there, with lineage and whether each `is_intact`."""
+    listed = entries.where("is_usable").withColumnRenamed("sha256", "file_sha256")
+    files = listed.select("local_path", *FILE_LINEAGE).join(
+        stored_files.select("local_path", "file_uri", "file_bytes"), "local_path"
+    )
+    found = with_size_and_hash(files).where("sha256 IS NOT NULL")
+    return found.selectExpr(*files.columns, "sha256 <=> file_sha256 AS is_intact")
+
+
+def audit_files(entries: DataFrame, *verdicts: DataFrame) -> DataFrame:
     """Add `file_status` to `manifest_entries` and, where it is 'ok', `header` and `n_records`.
 
     Otherwise it is the first of 'bad_entry', 'missing', 'damaged' (other bytes than registered),
     'bad_archive' and 'bad_csv'. A bad file is a result, not an error, so it stops no other.
     """
-    files = _with_content(entries.where("is_usable"), stored_files, "sha256")
-    hashed = files.selectExpr("*", "sha2(content, 256) = sha256 AS is_intact")
-    verdicts = describe_files(hashed, _inspect, ["local_path"], VERDICT_SCHEMA)
-    return entries.join(verdicts, "local_path", "left").selectExpr(
+    return entries.join(union_all(verdicts), "local_path", "left").selectExpr(
         *entries.columns,
         "coalesce(file_status, if(is_usable, 'missing', 'bad_entry')) AS file_status",
         "header",
@@ -99,7 +114,6 @@ def work_by_family(readable: DataFrame) -> list[Row]:
         "count(*) AS n_files",
         "min(local_path) AS first_path",
         "max(local_path) AS last_path",
-        f"some({IS_LARGE}) AS has_large_files",
     )
     return families.take(len(FAMILY_BY_NAME))
 
@@ -108,35 +122,30 @@ def stored_records(
     readable: DataFrame, work: Row, stored_files: DataFrame, header_names: Mapping[str, str]
 ) -> DataFrame:
     """The records of one family's 'ok' files as text with lineage, before the privacy filter."""
-    lineage = [column for column in LINEAGE if column != "source_row"]
     entries = readable.withColumnRenamed("sha256", "file_sha256")
     # This range reaches the scan, which then skips row groups that hold only other families.
     in_range = stored_files.where(F.col("local_path").between(work.first_path, work.last_path))
-
-    def read(reader: Callable[..., DataFrame], condition: str) -> DataFrame:
-        files = _with_content(entries.where(condition), in_range, *lineage)
-        return reader(files, _read, lineage, FAMILY_BY_NAME[work.family].fields, header_names)
-
-    records = read(read_records, f"NOT {IS_LARGE}")
-    if work.has_large_files:
-        records = records.unionByName(read(read_records_in_pieces, IS_LARGE))
+    files = _with_content(entries, in_range, *FILE_LINEAGE)
+    fields = FAMILY_BY_NAME[work.family].fields
+    records = read_records(files, _read, FILE_LINEAGE, fields, header_names, share_out=True)
     return records.withColumnRenamed("record_number", "source_row")
 
 
 def _with_content(entries: DataFrame, stored_files: DataFrame, *columns: str) -> DataFrame:
-    delimiter = family_setting(lambda family: literal(family.delimiter))
     files = stored_files.join(entries, "local_path").selectExpr(
         "local_path",
         *columns,
         "content",
         f"{is_archive('local_path')} AS is_archive",
-        f"{delimiter} AS delimiter",
+        f"{DELIMITER} AS delimiter",
     )
     return files.hint("rebalance", "local_path")
 
 
-def _inspect(file: File) -> File:
-    return delimited.inspect(_read(file)) if file["is_intact"] else {"file_status": "damaged"}
+def _inspect(header_names: Mapping[str, str] | None, file: File) -> File:
+    if not file["is_intact"]:
+        return {"file_status": "damaged"}
+    return delimited.inspect(_read(file), header_names)
 
 
 def _read(file: File) -> Iterator[pa.Table]:

@@ -48,12 +48,16 @@ def read_records(
     carried: Sequence[str],
     fields: Sequence[str],
     header_names: Mapping[str, str],
+    share_out: bool = False,
 ) -> DataFrame:
     """One row per record of each file, streamed so that memory does not grow with the file.
 
     A row has the file's `carried` columns, `record_number` from 1, and the `fields`, matched by
     header name and null where the file lacks one. Any other columns go to the map `extra_fields`.
     `header_names` translates the names that a publisher words differently into field names.
+
+    With `share_out`, a file's task only cuts it into blocks of columns, which is fast. The blocks
+    are then spread over all tasks for the slow part, turning them into rows and writing those.
     """
     added = f"record_number bigint, {text_columns(*fields)}, extra_fields map<string,string>"
     schema = _with_columns(files, carried, added)
@@ -66,37 +70,10 @@ def read_records(
                 of_file = batch.select(carried).take(owner)
                 yield pa.RecordBatch.from_arrays([*of_file.columns, *columns], names)
 
-    return files.mapInArrow(run, schema)
-
-
-def read_records_in_pieces(
-    files: DataFrame,
-    read: Callable[[File], Iterable[pa.Table]],
-    carried: Sequence[str],
-    fields: Sequence[str],
-    header_names: Mapping[str, str],
-) -> DataFrame:
-    """`read_records` for files with too many records for one task.
-
-    A file's task only cuts it into blocks of columns, which is fast. The blocks are then spread
-    over all tasks for the slow part, turning them into rows and writing those.
-    """
-    schema = _with_columns(files, carried, "n_before bigint, block binary")
-    arrow_schema = to_arrow_schema(schema)
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            n_before = 0
-            for table in read(file):
-                piece = file | {"n_before": n_before, "block": _packed(table)}
-                yield pa.RecordBatch.from_pylist([piece], arrow_schema)
-                n_before += table.num_rows
-
-    pieces = files.mapInArrow(cut, schema).repartition(*carried, "n_before")
-    records = read_records(pieces, _unpacked, [*carried, "n_before"], fields, header_names)
-    return records.selectExpr(
-        "* EXCEPT (n_before, record_number)", "n_before + record_number AS record_number"
-    )
+    if not share_out:
+        return files.mapInArrow(run, schema)
+    blocks = files.mapInArrow(lambda batches: map(_packed, run(batches)), "block binary")
+    return blocks.repartition("block").mapInArrow(_unpacked, schema)
 
 
 def arrow_file_system(location: str) -> tuple[FileSystem, str]:
@@ -104,15 +81,17 @@ def arrow_file_system(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
 
 
-def _packed(table: pa.Table) -> bytes:
+def _packed(records: pa.RecordBatch) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+    with pa.ipc.new_stream(sink, records.schema) as writer:
+        writer.write_batch(records)
+    return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
-def _unpacked(piece: File) -> list[pa.Table]:
-    return [pa.ipc.open_stream(piece["block"]).read_all()]
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_py())
 
 
 def _with_columns(files: DataFrame, carried: Sequence[str], added: str) -> StructType:

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from firmtrail.functions.measures import only_if
-from firmtrail.functions.parsing import COMPACT_DATE, utc_text
-from firmtrail.functions.text import captured, first_label
+from firmtrail.functions.parsing import utc_text
+from firmtrail.functions.text import first_label, literal
 from firmtrail.operators.frames import aggregate, union_all
 from firmtrail.operators.joins import broadcast_if_small, lookup
 from firmtrail.reporting import Report, count_failures
 from firmtrail.session import concurrently
+from firmtrail.sources.files import copy_files, split_by_form, with_size_and_hash
 from firmtrail.sources.manifest import SNAPSHOT_ID_IN_PATH
 from firmtrail.sources.tables import SCHEMAS
+from firmtrail.storage.folder import Folder
 from firmtrail.storage.scratch import materialize
-from firmtrail.storage.tables import TableGroup, Version
+from firmtrail.storage.tables import Change, TableGroup, Version
+
+logger = logging.getLogger(__name__)
 
 CONTENT_KEY = ("source_name", "sha256")
 DOWNLOAD_KEY = ("source_name", "retrieved_at", "download_id")
@@ -41,8 +49,12 @@ class SnapshotStore:
         self._earlier = earlier or {}
 
     def stored_files(self) -> DataFrame:
-        """The bytes of every snapshot, by `local_path`."""
-        own = self.tables.current().read("stored_files", SCHEMAS["stored_files"])
+        """Every snapshot by `local_path`, in the form it came in: as `content` or by `file_uri`."""
+        version = self.tables.current()
+        own = version.read("stored_files", SCHEMAS["stored_files"])
+        if (copies := version.get("stored_paths")) is not None:
+            uri = f"concat_ws('/', {literal(self._location())}, copy_path) AS file_uri"
+            own = union_all([own, copies.selectExpr("local_path", uri, "file_bytes")])
         if (earlier := self._earlier.get("stored_files")) is None:
             return own
         # A stray file, which no manifest lists, may lie at a path that a snapshot has since taken.
@@ -64,59 +76,59 @@ class SnapshotStore:
     def register(self, downloads: DataFrame) -> Report:
         """Store the new contents among the downloads and log them all, in one commit.
 
-        The report has each download's `outcome`, `sha256` and `local_path`; its failures are the
-        incomplete ones. A download that was registered before keeps its outcome and adds nothing.
+        A download holds its `content`, or has a `file_uri` and `file_bytes` and may then be of any
+        size. The report has each download's `outcome`, `sha256` and `local_path`; its failures are
+        the incomplete ones. One that was registered before keeps its outcome and adds nothing.
         """
         change, key = self.tables.change(), list(DOWNLOAD_KEY)
-        unseen = materialize(fingerprint(downloads).join(self.attempts(), key, "left_anti"))
+        in_cells, by_path = split_by_form(downloads)
+        # Bytes in cells are hashed where they are scanned, and files only if they are unseen.
+        hashed = [] if in_cells is None else [fingerprint(in_cells)]
+        if by_path is not None:
+            hashed.append(fingerprint(by_path.join(self.attempts(), key, "left_anti")))
+        unseen = materialize(union_all(hashed).join(self.attempts(), key, "left_anti"))
         if not unseen.isEmpty():
             manifest = self._read(change.base, "manifest")
-            attempts = change.append("attempts", classify(unseen, manifest))
+            attempts = materialize(classify(unseen, manifest))
             new = attempts.where("outcome = 'new'")
-            additions = {
-                "stored_files": downloads.join(new, key).select("local_path", "content"),
+            logs = {
+                "attempts": attempts.select(StructType.fromDDL(ATTEMPT_SCHEMA).names),
                 "manifest": manifest_rows(new),
-                "check_log": _check_rows(attempts),
+                "check_log": check_rows(attempts),
             }
-            concurrently(self.tables.spark, lambda table: change.append(*table), additions.items())
+            if by_path is not None:
+                logs["stored_paths"] = self._copied(change, new.where("file_uri IS NOT NULL"))
+            writes = [partial(change.accumulate, *log) for log in logs.items()]
+            if in_cells is not None:
+                contents = in_cells.join(new, key).select("local_path", "content")
+                writes.append(partial(change.append, "stored_files", contents))
+            concurrently(self.tables.spark, call, writes)
             change.commit()
         attempts = self.attempts().join(downloads, key, "left_semi")
         refused = count_failures(attempts, "Incomplete downloads", "outcome = 'incomplete'")
         return Report(attempts, refused)
 
+    def _copied(self, change: Change, files: DataFrame) -> DataFrame:
+        """Copy files into the store, and say where under its root each one lies."""
+        if n_files := files.where("content_length IS NULL").count():
+            logger.warning("Files without a declared length, which may be cut short: %d", n_files)
+        folder = change.add_plain_folder("copies")
+        return copy_files(files, f"{self._location()}/{folder}").selectExpr(
+            "local_path", f"concat_ws('/', '{folder}', copy_name) AS copy_path", "file_bytes"
+        )
+
+    def _location(self) -> str:
+        return Folder(self.tables.spark, self.tables.root).location
+
     def _read(self, version: Version, name: str) -> DataFrame:
         own = version.read(name, SCHEMAS[name])
         return union_all([own, self._earlier[name]]) if name in self._earlier else own
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that a downloader left at `<folder>/<source_name>/<file>`, as downloads.
-
-    A file counts as retrieved when it was last modified, and a cutoff date is taken from its name.
-    Files must be complete and stay as they are while the job runs. Spark does not list empty ones.
-    """
-    file_name = "split_part(path, '/', -1)"
-    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).selectExpr(
-        "shiftrightunsigned(xxhash64(path), 1) AS download_id",
-        "split_part(path, '/', -2) AS source_name",
-        "path AS url",
-        f"{file_name} AS file_name",
-        "convert_timezone('UTC', modificationTime) AS retrieved_at",
-        "cast(NULL AS timestamp_ntz) AS last_modified_at",
-        f"{COMPACT_DATE.parse(captured(file_name, '_until_([0-9]{8})'))} AS cutoff_date",
-        "bigint(NULL) AS content_length",
-        "content",
-    )
-
-
 def fingerprint(downloads: DataFrame) -> DataFrame:
     """Swap each download's bytes for their size and hash, and say whether all of them arrived."""
-    return downloads.selectExpr(
-        "* EXCEPT (content)",
-        "bigint(length(content)) AS size_bytes",
-        "sha2(content, 256) AS sha256",
-        "(content_length = length(content)) IS NOT FALSE AS is_complete",
-    )
+    is_complete = "(content_length = size_bytes) IS NOT FALSE AS is_complete"
+    return with_size_and_hash(downloads).selectExpr("*", is_complete)
 
 
 def classify(fingerprints: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -169,7 +181,8 @@ def manifest_rows(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _check_rows(attempts: DataFrame) -> DataFrame:
+def check_rows(attempts: DataFrame) -> DataFrame:
+    """The complete attempts in the all-text layout of the check log."""
     return attempts.where("outcome <> 'incomplete'").selectExpr(
         f"{utc_text('retrieved_at')} AS checked_at_utc",
         "source_name",

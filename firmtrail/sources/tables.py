@@ -16,6 +16,7 @@ LINEAGE_TYPES = {
     "source_row": "bigint",
 }
 LINEAGE = tuple(LINEAGE_TYPES)
+FILE_LINEAGE = tuple(column for column in LINEAGE if column != "source_row")
 SNAPSHOT_KEY = ("source_name", "snapshot_id")
 ROW_KEY = (*SNAPSHOT_KEY, "source_row")
 

@@ -97,7 +97,7 @@ class SourceRowsStream(StreamingTable):
         self.input_table = self.source.family.table
 
     def _apply(self, batch: DataFrame, change: Change) -> None:
-        quarantine = partial(change.append, "quarantine", self.source.rejected(batch))
+        quarantine = partial(change.accumulate, "quarantine", self.source.rejected(batch))
         update = partial(self._update, self.source.typed(batch), change)
         concurrently(self.spark, call, [quarantine, update])
 

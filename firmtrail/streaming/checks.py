@@ -3,33 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from firmtrail.functions.measures import sum_if
 from firmtrail.functions.parsing import COUNT, UTC_TIME
-from firmtrail.operators.frames import aggregate, union_all
+from firmtrail.operators.frames import aggregate
 from firmtrail.operators.latest import latest_per_key
-from firmtrail.storage.scratch import materialize
-from firmtrail.storage.tables import Change, parts_of
+from firmtrail.storage.tables import Change
 from firmtrail.streaming.base import StreamingTable
 
 WEEK_KEY = ("source_name", "week_start")
-MONTH = "trunc(week_start, 'month')"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class CheckActivityStream(StreamingTable):
     """Spark's state store removes repeated rows and keeps the weekly totals.
 
     There is no watermark, because no row is too late; the price is 32 bytes of state key for every
-    check ever seen. Each batch hands over only the totals that it changed, and only the months
-    that hold them are rewritten.
+    check ever seen, which RocksDB keeps off the heap. Each batch writes only the totals it changed.
     """
 
     name = "check-activity"
     input_table = "check_log"
 
+    def start(
+        self, landing: str, files_per_batch: int | None = None, interval: str | None = None
+    ) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they can be put back at once."""
+        before = self.spark.conf.get(STATE_STORE)
+        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            return super().start(landing, files_per_batch, interval)
+        finally:
+            self.spark.conf.set(STATE_STORE, before)
+
     def result(self) -> DataFrame:
         """One row per source and UTC week, which starts on Monday."""
-        return self.tables.current().read("weeks")
+        return _last_totals(self.tables.current().read("weeks"))
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         is_new = "check_result = 'new'"
@@ -51,8 +62,8 @@ class CheckActivityStream(StreamingTable):
         )
 
     def _apply(self, batch: DataFrame, change: Change) -> None:
-        totals = materialize(batch)
-        months = parts_of(totals, MONTH)
-        if (known := change.base.get("weeks", months)) is not None:
-            totals = latest_per_key(union_all([known, totals]), WEEK_KEY, ["n_checks"])
-        change.replace_parts("weeks", totals, MONTH, months)
+        change.accumulate("weeks", batch, _last_totals)
+
+
+def _last_totals(totals: DataFrame) -> DataFrame:
+    return latest_per_key(totals, WEEK_KEY, ["n_checks"])

@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from firmtrail.operators import eav
-from firmtrail.operators.frames import aggregate, union_all
-from firmtrail.operators.joins import lookup
+from firmtrail.operators.frames import aggregate
 from firmtrail.plans.staging import IS_LABELLED, REPORT_ELEMENTS
-from firmtrail.storage.tables import Change, parts_of
+from firmtrail.storage.tables import Change
 from firmtrail.streaming.base import SourceRowsStream
 
-FIGURE_KEY = ("report_id", "element_code")
+RELEASED_FIGURE = ("report_id", "element_code", "retrieved_at")
 
 
 class ElementValuesStream(SourceRowsStream):
     """Keeps the count and the extremes of each figure's copies in its report's newest release.
 
     Those merge in any order, so copies in different batches still count together and can conflict.
-    A newer release of a report removes all its older figures. They are stored by the fiscal year of
-    their file, and a batch rewrites only the years in which its reports have figures.
+    A newer release of a report removes all its older figures. A batch writes only its own
+    figures and reads no others; they are merged on reading and when folders are folded together.
     """
 
     name = "element-values"
@@ -27,7 +26,7 @@ class ElementValuesStream(SourceRowsStream):
 
     def result(self) -> DataFrame:
         """One value, or a conflict, per report and element code."""
-        figures = self.tables.current().read("figures")
+        figures = eav.resolve_copies(_newest_figures(self.tables.current().read("figures")))
         return figures.selectExpr(
             "report_id AS element_report_id",
             "element_code",
@@ -40,24 +39,14 @@ class ElementValuesStream(SourceRowsStream):
 
     def _update(self, rows: DataFrame, change: Change) -> None:
         copies = rows.where(IS_LABELLED).selectExpr(
-            *FIGURE_KEY,
-            "retrieved_at",
-            "coalesce(file_fiscal_year, 0) AS year",
-            "1L AS n_rows",
-            "value AS min_value",
-            "value AS max_value",
+            *RELEASED_FIGURE, "1L AS n_rows", "value AS min_value", "value AS max_value"
         )
-        years = []
-        if (known := change.base.get("figures")) is not None:
-            reports = copies.select("report_id").distinct()
-            years = parts_of(lookup(known, reports, ["report_id"], "left_semi"), "year")
-        if years:
-            copies = union_all([copies, change.base.read("figures", parts=years)])
-        figures = aggregate(
-            eav.newest_release(copies, "report_id", "retrieved_at"),
-            FIGURE_KEY,
-            "max(retrieved_at) AS retrieved_at",
-            "min(year) AS year",
-            *eav.merged_copy_measures(),
-        )
-        change.replace_parts("figures", eav.resolve_copies(figures), "year", years)
+        change.accumulate("figures", _merged(copies), _newest_figures)
+
+
+def _merged(copies: DataFrame) -> DataFrame:
+    return aggregate(copies, RELEASED_FIGURE, *eav.merged_copy_measures())
+
+
+def _newest_figures(copies: DataFrame) -> DataFrame:
+    return _merged(eav.newest_release(copies, "report_id", "retrieved_at"))

@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.operators.frames import aggregate
+from firmtrail.operators.joins import broadcast_if_small
 from firmtrail.sources.lake import Lake
 from firmtrail.sources.manifest import ROW_COUNTS, typed_row_counts
 from firmtrail.sources.raw_files import is_archive
 from firmtrail.sources.snapshots import CONTENT_KEY, DOWNLOAD_KEY, SnapshotStore, manifest_rows
+from firmtrail.storage.lease import writer_lease
 from firmtrail.storage.scratch import materialize
 from firmtrail.streaming.base import FolderStream
 
@@ -19,24 +21,29 @@ class DownloadStream(FolderStream):
     """Registers and converts each batch with the same steps, and in the same folders, as a run.
 
     Both steps skip what they have already committed, so a batch that comes again doubles nothing.
+    A batch waits while a run holds the lease. `header_names` is as for `Lake`.
     """
 
     name = "downloads"
     input_table = "downloads"
 
     def __init__(
-        self, spark: SparkSession, root: str, earlier: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        earlier: Mapping[str, DataFrame] | None = None,
+        header_names: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, root)
         self.snapshots = SnapshotStore(spark, f"{root}/snapshots", earlier)
-        self.lake = Lake(spark, f"{root}/lake")
+        self.lake = Lake(spark, f"{root}/lake", header_names=header_names)
 
     def result(self) -> DataFrame:
         """One row per content first stored here, with its downloads and its conversion's counts."""
         key = [*CONTENT_KEY, "is_archive"]
         kind = f"{is_archive('local_path')} AS is_archive"
         converted = self.lake.conversion_log().selectExpr(*CONTENT_KEY, kind, *typed_row_counts())
-        contents = self._contents().selectExpr("*", kind)
+        contents = self._contents(self.snapshots.attempts()).selectExpr("*", kind)
         return contents.join(converted, key, "left").selectExpr(
             *CONTENT_KEY,
             "retrieved_at AS first_retrieved_at",
@@ -47,18 +54,21 @@ class DownloadStream(FolderStream):
         )
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.snapshots.register(batch)
-        bodies = batch.select(*DOWNLOAD_KEY, "content")
-        files = materialize(self._contents().join(bodies, list(DOWNLOAD_KEY)))
-        self.lake.convert(manifest_rows(files), files.select("local_path", "content"))
+        with writer_lease(self.spark, self.root, wait=True):
+            registered, key = self.snapshots.register(batch).rows, list(CONTENT_KEY)
+            in_batch = broadcast_if_small(registered.select(key).distinct())
+            contents = self._contents(self.snapshots.attempts().join(in_batch, key, "left_semi"))
+            bodies = batch.select(*DOWNLOAD_KEY, "content")
+            files = materialize(contents.join(bodies, list(DOWNLOAD_KEY)))
+            self.lake.convert(manifest_rows(files), files.select("local_path", "content"))
 
-    def _contents(self) -> DataFrame:
+    def _contents(self, attempts: DataFrame) -> DataFrame:
         """The earliest download of each content first stored here.
 
         Its file name decides how the content is read, even if a later download landed before it.
         """
         contents = aggregate(
-            self.snapshots.attempts().where("outcome <> 'incomplete'"),
+            attempts.where("outcome <> 'incomplete'"),
             CONTENT_KEY,
             "min_by(struct(*), struct(retrieved_at, download_id)) AS earliest",
             "count(*) AS n_downloads",

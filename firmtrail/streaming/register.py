@@ -2,57 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
-from firmtrail.functions.calendar import date_literal
-from firmtrail.operators.frames import measure, union_all
-from firmtrail.plans.register import extend_company_history
+from firmtrail.jobs.incremental import merge_register_rows, merged_history
 from firmtrail.plans.staging import REGISTER_ENTRIES
 from firmtrail.storage.tables import Change
 from firmtrail.streaming.base import SourceRowsStream
 
-# The settled versions are stored by `is_current`, so the closed ones are written only once.
-OPEN, CLOSED = ["true"], ["false"]
-
-
-class LateSnapshotError(RuntimeError):
-    """A snapshot arrived after a later date had already closed its day."""
-
 
 class CompanyHistoryStream(SourceRowsStream):
-    """Keeps the history that is settled up to the day before the newest, and that day's rows.
-
-    More files may still come for the newest day, from other sources or in place of an earlier one,
-    so the day is laid over the settled history anew with each batch until a later date closes it.
-    """
+    """Takes files for the newest day until a later date closes it; an older one is an error."""
 
     name = "company-history"
     source = REGISTER_ENTRIES
 
     def result(self) -> DataFrame:
         """One row per company version; every company has exactly one open version."""
-        version = self.tables.current()
-        recent, closed = version.read("recent"), version.get("settled", CLOSED)
-        return recent if closed is None else union_all([recent, closed])
+        return merged_history(self.tables.current())
 
     def _update(self, rows: DataFrame, change: Change) -> None:
-        if (open_day := change.base.get("open_day")) is not None:
-            rows = union_all([rows, open_day])
-        first, newest = measure(rows, first="min(snapshot_date)", newest="max(snapshot_date)")
-        opened = change.base.notes.get("open_date")
-        if opened and first < date.fromisoformat(opened):
-            raise LateSnapshotError(
-                f"{first} came after {opened}; only a full build can take it in."
-            )
-
-        open_versions = change.base.get("settled", OPEN)
-        if first != newest:
-            past = rows.where(f"snapshot_date < {date_literal(newest)}")
-            settled = extend_company_history(open_versions, past, first)
-            stored = change.replace_parts("settled", settled, "is_current", OPEN)
-            open_versions = stored.where("is_current")
-        open_day = change.replace("open_day", rows.where(f"snapshot_date = {date_literal(newest)}"))
-        change.replace("recent", extend_company_history(open_versions, open_day, newest))
-        change.note(open_date=newest and newest.isoformat())
+        merge_register_rows(rows, change)

@@ -1,13 +1,17 @@
 """Latest tax figures and their revisions, from rows that arrive in any order and however late.
 
-Both tables are stored by tax year, and a batch reads and rewrites only the years that it holds.
+A batch writes rows only for its own keys. They are merged with the earlier ones on reading, and for
+good whenever `Change.accumulate` folds folders together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firmtrail.operators.frames import union_all
+from firmtrail.functions.text import listed
+from firmtrail.operators.frames import aggregate, union_all
+from firmtrail.operators.joins import broadcast_if_small
+from firmtrail.operators.latest import latest_per_key
 from firmtrail.plans import tax
 from firmtrail.plans.staging import TAX_YEARS
 from firmtrail.storage.scratch import materialize
@@ -28,13 +32,10 @@ class LatestQuartersStream(SourceRowsStream):
     def result(self) -> DataFrame:
         """The latest value of every published taxpayer-quarter."""
         years = self.tables.current().read("latest_years")
-        return tax.published_quarters(years, release_sets=years)
+        return tax.published_quarters(tax.merge_latest_years(years), release_sets=years)
 
     def _update(self, rows: DataFrame, change: Change) -> None:
-        rows = materialize(rows.selectExpr(*tax.YEAR_COLUMNS))
-        years = parts_of(rows, "tax_year")
-        merged = tax.latest_years(rows, known=change.base.get("latest_years", years))
-        change.replace_parts("latest_years", merged, "tax_year", years)
+        change.accumulate("latest_years", tax.latest_years(rows), tax.merge_latest_years)
 
 
 class RevisionsStream(SourceRowsStream):
@@ -48,18 +49,23 @@ class RevisionsStream(SourceRowsStream):
 
     def result(self) -> DataFrame:
         """Every published figure that changed from one release to the next."""
-        return self.tables.current().read("revisions")
+        findings = self.tables.current().read("findings")
+        return _last_findings(findings).selectExpr("inline(revisions)")
 
     def _update(self, rows: DataFrame, change: Change) -> None:
-        news = change.replace_parts("releases", tax.released_years(rows), "tax_year", replaced=[])
-        years, key = parts_of(news, "tax_year"), list(tax.YEAR_KEY)
-        touched = news.select(key)
-
-        releases = [news]
-        if (known := change.base.get("releases", years)) is not None:
-            releases.append(known.join(touched, key, "left_semi"))
-        revisions = [tax.revisions(union_all(releases))]
-        if (found := change.base.get("revisions", years)) is not None:
-            revisions.append(found.join(touched, key, "left_anti"))
-        in_few_files = union_all(revisions).hint("rebalance", "tax_year")
-        change.replace_parts("revisions", in_few_files, "tax_year", years)
+        news, key = materialize(tax.released_years(rows)), list(tax.YEAR_KEY)
+        touched, releases = broadcast_if_small(news.select(key).distinct()), news
+        if (known := change.base.get("releases")) is not None:
+            in_years = known.where(f"tax_year IN ({listed(parts_of(news, 'tax_year')) or 'NULL'})")
+            earlier = in_years.join(touched, key, "left_semi")
+            releases = tax.released_years(union_all([news, earlier]))
+        # The release calendar bounds a taxpayer-year's revisions.
+        found = aggregate(tax.revisions(releases), key, "collect_list(struct(*)) AS revisions")
+        batch = f"{change.base.number}L AS batch"
+        findings = touched.join(found, key, "left").selectExpr("*", batch)
+        change.accumulate("releases", news, tax.released_years)
+        change.accumulate("findings", findings, _last_findings)
+
+
+def _last_findings(findings: DataFrame) -> DataFrame:
+    return latest_per_key(findings, tax.YEAR_KEY, ["batch"])

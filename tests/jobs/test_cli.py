@@ -3,10 +3,11 @@
 import pytest
 
 from firmtrail.cli import main
+from firmtrail.jobs.runs import Workspace
 from firmtrail.streaming.checks import CheckActivityStream
 from tests.support import two_releases
-from tests.support.compare import assert_matches_definition
-from tests.support.made_up import SECTIONS, csv_bytes
+from tests.support.compare import assert_matches_definition, values_of
+from tests.support.made_up import SECTIONS, csv_bytes, download, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -32,10 +33,12 @@ def test_from_landed_files_to_served_tables(tmp_path, capsys):
     assert "|marts|company_dimension|6|18|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_findings_give_a_failing_exit_code(messy_dir, tmp_path):
+def test_findings_give_a_failing_exit_code(spark, messy_dir, tmp_path):
     workspace = ["--root", str(tmp_path), "--earlier", messy_dir]
     assert main(["discover", f"{messy_dir}/publisher_pages.parquet", "--years", "2025"]) == 1
-    assert main(["verify", *workspace]) == 1
+    assert main(["verify", *workspace, "--out", str(tmp_path / "problems")]) == 1
+    problems = spark.read.parquet(str(tmp_path / "problems"))
+    assert_matches_definition(problems, messy_dir, "verify_snapshot_store")
     assert main(["convert", *workspace, "--source", "tax_b"]) == 1
     assert main(["freshness", *workspace]) == 1
 
@@ -54,3 +57,21 @@ def test_a_stream_works_off_its_backlog_in_batches(spark, messy_dir, tmp_path):
 def test_a_query_can_be_written_out(spark, messy_dir, tmp_path):
     assert main(["query", "tax_source_checks", messy_dir, "--out", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+
+
+def test_a_query_takes_its_own_options_and_no_others(spark, sample_dir, tmp_path):
+    out = str(tmp_path / "out")
+    assert main(["query", "sector_ranking", sample_dir, "--year", "2023", "--out", out]) == 0
+    assert values_of(spark.read.parquet(out).select("fiscal_year").distinct()) == [(2023,)]
+    with pytest.raises(SystemExit, match="terms"):
+        main(["query", "sector_ranking", sample_dir, "--term", "a"])
+
+
+def test_only_the_chosen_years_element_files_are_registered(spark, tmp_path):
+    sources = ["elements_a_2024", "elements_a_2025", "tax_a"]
+    downloads = [download(n, source, "2026-09-24", b"A") for n, source in enumerate(sources)]
+    table, root = write_tables(tmp_path, {"downloads": downloads}), str(tmp_path / "root")
+    options = ["--downloads", f"{table}/downloads.parquet", "--years", "2025"]
+    assert main(["register", "--root", root, *options]) == 0
+    registered = values_of(Workspace(spark, root).manifest(), "source_name")
+    assert registered == [("elements_a_2025",), ("tax_a",)]

@@ -7,16 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from firmtrail.cli import main
 from firmtrail.jobs.runs import Workspace
-from firmtrail.jobs.warehouse import LAKE_INPUTS, UnsoundBuildError
+from firmtrail.jobs.warehouse import TABLE_INPUTS, Build, UnsoundBuildError
 from firmtrail.plans.staging import RejectedRowError
 from firmtrail.serving import growth, queries
-from firmtrail.sources.families import ELEMENTS, REGISTER
+from firmtrail.sources.families import ELEMENTS, FAMILIES, REGISTER
 from firmtrail.storage.lease import writer_lease
-from firmtrail.storage.tables import ConcurrentWriteError
+from firmtrail.storage.tables import Change, ConcurrentWriteError
 from tests.support import two_releases
-from tests.support.compare import final_plan, values_of
-from tests.support.made_up import SECTIONS, Stopped, download, frame, published
+from tests.support.compare import assert_same_rows, final_plan, rows_of, values_of
+from tests.support.made_up import SECTIONS, Stopped, download, frame, published, sha256
 from tests.support.two_releases import (
     CLOSED,
     CONFLICTING,
@@ -35,6 +36,10 @@ def run(workspace, downloads, **options):
     return workspace.run(*tables, now=datetime(2026, 7, 12), **options)
 
 
+def as_json(rows):
+    return rows.selectExpr("to_json(struct(*)) AS row")
+
+
 @pytest.fixture(scope="module")
 def workspace(spark, tmp_path_factory):
     workspace = Workspace(spark, str(tmp_path_factory.mktemp("workspace")))
@@ -116,6 +121,26 @@ def test_one_companys_timeline_is_filtered_in_the_served_files(spark, workspace)
     assert queries.company_quarter_timelines(spark, workspace.serving.root, CLOSED).count() == 17
 
 
+def test_the_command_line_asks_the_served_marts(spark, workspace, tmp_path):
+    def ask(name, *options):
+        out = str(tmp_path / name)
+        assert main(["query", name, workspace.serving.root, *options, "--out", out]) == 0
+        return spark.read.parquet(out)
+
+    found = ask("company_search", "--term", "firm 012")
+    assert values_of(found, "registry_code") == [(LEADING_ZERO,)]
+    sectors = ask("growth_by_sector", "--region", "Tallinn", "--quarter", "20261")
+    assert values_of(sectors.where("metric = 'employees'"), "yoy_growth") == [(136 / 127 - 1,)]
+    assert values_of(ask("data_quality_ledger").where("rule_number = 1"), "affected") == [(6,)]
+    assert values_of(ask("revisions_summary"), "net_delta") == [(555,)]
+    assert ask("snapshot_catalogue").count() == 8
+
+
+def test_a_build_stores_its_table_checks(workspace):
+    checks = Build(workspace.warehouse.current()).table_checks()
+    assert values_of(checks, "count(DISTINCT table_name)", "every(passed)") == [(17, True)]
+
+
 def test_persons_are_counted_but_stored_only_in_the_raw_files(workspace, served):
     ledger = served("data_quality_ledger").where("rule_number = 1")
     assert values_of(ledger, "affected", "out_of") == [(6, 72)]
@@ -156,6 +181,19 @@ def test_a_second_run_cannot_start_beside_the_first(spark, workspace):
         run(workspace, [])
 
 
+def test_no_single_step_writes_beside_a_run(spark, workspace):
+    steps = {
+        workspace.register: [frame(spark, "downloads", [])],
+        workspace.convert: [],
+        workspace.convert_folder: [workspace.root, ELEMENTS],
+        workspace.build: [frame(spark, "sections", SECTIONS)],
+        workspace.publish: [],
+    }
+    for step, arguments in steps.items():
+        with writer_lease(spark, workspace.root), pytest.raises(ConcurrentWriteError):
+            step(*arguments)
+
+
 def test_a_stop_before_the_switch_leaves_the_served_version(workspace, stop_at_commit):
     before = workspace.serving.current()
     stop_at_commit()
@@ -164,9 +202,16 @@ def test_a_stop_before_the_switch_leaves_the_served_version(workspace, stop_at_c
     assert workspace.serving.current() == before
 
 
-def test_a_broken_register_file_is_built_but_never_served(workspace):
+def test_a_broken_register_file_is_built_but_never_served(spark, workspace, monkeypatch):
     before, earlier_build = workspace.serving.current(), workspace.warehouse.current()
-    nearly_empty = published(REGISTER, [{"registry_code": REVISED}])
+    earlier_lake, files_read, replace = workspace.lake.tables.current(), set(), Change.replace
+
+    def replace_and_note_inputs(change, name, rows):
+        files_read.update(rows.inputFiles())
+        return replace(change, name, rows)
+
+    monkeypatch.setattr(Change, "replace", replace_and_note_inputs)
+    nearly_empty = published(REGISTER, [{"registry_code": REVISED}] * 2 + [{"street": "No code"}])
     status = run(
         workspace,
         [
@@ -187,11 +232,26 @@ def test_a_broken_register_file_is_built_but_never_served(workspace):
 
     # Only the register had news, so the costly tables of the other families were not built again.
     build = status.build.version
-    redone = [name for name in LAKE_INPUTS if build.folders(name) != earlier_build.folders(name)]
-    assert redone == ["intermediate/company_history", "quarantine/register_rows"]
+    redone = [name for name in TABLE_INPUTS if build.folders(name) != earlier_build.folders(name)]
+    assert redone == [
+        "intermediate/company_history",
+        "marts/company_quarter_facts",
+        "marts/company_dimension",
+        "marts/register_join_coverage",
+        "quarantine/register_rows",
+    ]
     assert status.build.model("company_dimension").where("is_in_register_now").count() == 1
     assert not [path for path in workspace.unused_folders(1) if path.endswith("/element_values")]
 
+    # Of the lake's rows it read only the new day's, and yet it equals a build from all of them.
+    old_rows = [folder for family in FAMILIES for folder in earlier_lake.folders(family.table)]
+    assert [path for path in files_read if "/lake/" in path and "/register_rows/" in path]
+    assert not [path for path in files_read for folder in old_rows if folder in path]
+    in_full = workspace.build(frame(spark, "sections", SECTIONS), in_full=True).version
+    assert in_full.tables.keys() == build.tables.keys()
+    for name in in_full.tables:
+        assert_same_rows(as_json(build.read(name)), rows_of(as_json(in_full.read(name))))
+
 
 def test_a_rebuild_also_takes_in_the_folders_of_large_files(spark, tmp_path):
     path = tmp_path / "large" / "elements_all_2025" / "2026-04-11" / "data.zip"
@@ -202,3 +262,8 @@ def test_a_rebuild_also_takes_in_the_folders_of_large_files(spark, tmp_path):
 
     status = workspace.rebuild(frame(spark, "sections", SECTIONS))
     assert values_of(status.build.model("element_values"), "count(*)", "sum(n_rows)") == [(6, 7)]
+    catalogue = values_of(status.build.model("snapshot_catalogue"), "sha256", "rows_total")
+    assert catalogue == [(sha256(two_releases.element_file()), 7)]
+    assert values_of(workspace.freshness().rows, "source_name") == [("elements_all_2025",)]
+    path.write_bytes(b"")
+    assert values_of(workspace.verify().rows, "problem") == [("size_mismatch",)]

@@ -2,10 +2,11 @@
 
 import pytest
 
+from firmtrail.jobs.incremental import LateSnapshotError
 from firmtrail.jobs.queries import history_incremental_merge, latest_quarters_upsert
 from firmtrail.storage.tables import TableGroup
-from tests.support.compare import assert_matches_definition
-from tests.support.made_up import Stopped, read_tables, write_tables
+from tests.support.compare import assert_matches_definition, values_of
+from tests.support.made_up import Stopped, read_tables, snapshot, write_tables
 
 JOBS = [history_incremental_merge, latest_quarters_upsert]
 
@@ -32,3 +33,38 @@ def test_the_very_first_date_goes_into_an_empty_table(spark, messy_dir, tmp_path
     }
     data_dir = write_tables(tmp_path, one_date)
     assert_matches_definition(job(spark, data_dir), data_dir, job.__name__)
+
+
+def test_a_reissued_and_a_late_release_are_merged(spark, tmp_path):
+    def release(snapshot_id, day, turnover):
+        record = {"registry_code": "1", "taxpayer_type": "Company", "tax_year": "2025"}
+        record |= {"data_date": day, "turnover_q1": turnover}
+        return snapshot("tax_a", snapshot_id, [record])
+
+    root = str(tmp_path / "root")
+    rows = release("2026-01-10", "10.01.2026", "50") + release("2026-07-10", "10.07.2026", "100")
+    latest_quarters_upsert(spark, write_tables(tmp_path / "before", {"tax_rows": rows}), root)
+
+    rows += release("2026-07-12", "10.07.2026", "999") + release("2026-07-13", "10.04.2026", "999")
+    data_dir = write_tables(tmp_path / "after", {"tax_rows": rows})
+    result = latest_quarters_upsert(spark, data_dir, root)
+    assert_matches_definition(result, data_dir, "latest_quarters_upsert")
+    first = values_of(result.where("quarter = 1"), "turnover", "n_releases_seen", "merge_action")
+    assert first == [(999, 3, "confirmed")]
+
+
+def test_a_days_second_snapshot_is_merged_and_an_older_day_refused(spark, tmp_path):
+    root = str(tmp_path / "root")
+    rows = snapshot("register_a", "2026-06-29", [{"registry_code": "1"}])
+
+    def merge(snapshot_id, code):
+        rows.extend(snapshot("register_a", snapshot_id, [{"registry_code": code}]))
+        data_dir = write_tables(tmp_path / snapshot_id, {"register_rows": rows})
+        result = history_incremental_merge(spark, data_dir, root)
+        assert_matches_definition(result, data_dir, "history_incremental_merge")
+        return result
+
+    assert merge("2026-06-30", "2").count() == 3
+    assert values_of(merge("2026-06-30T150000Z", "1"), "merge_action") == [("extended",)]
+    with pytest.raises(LateSnapshotError):
+        merge("2026-06-28", "1")

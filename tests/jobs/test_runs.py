@@ -3,8 +3,9 @@
 import pytest
 
 from firmtrail.jobs import queries
+from firmtrail.jobs.reuse import INPUTS
 from firmtrail.jobs.runs import Workspace
-from firmtrail.jobs.warehouse import HOME_TABLES, LAKE_INPUTS
+from firmtrail.jobs.warehouse import HOME_TABLES
 from firmtrail.plans.models import Models
 from firmtrail.session import concurrently
 from firmtrail.sources.families import FAMILIES
@@ -77,7 +78,7 @@ def test_a_scheduled_run_resumes_after_a_stop(spark, sample_dir, tmp_path, stop_
     assert workspace.lake.conversion_log().where("merge_action <> 'unchanged'").isEmpty()
 
 
-@pytest.mark.parametrize("name", [name for name in HOME_TABLES if HOME_TABLES[name] in LAKE_INPUTS])
+@pytest.mark.parametrize("name", [name for name in HOME_TABLES if name in INPUTS])
 def test_a_model_that_builds_may_keep_reads_just_its_declared_inputs(spark, empty_dir, name):
     tables_read = set()
 
@@ -86,4 +87,4 @@ def test_a_model_that_builds_may_keep_reads_just_its_declared_inputs(spark, empt
         return read_table(spark, empty_dir, table)
 
     getattr(Models(read), name)
-    assert tables_read == LAKE_INPUTS[HOME_TABLES[name]]
+    assert tables_read == INPUTS[name]

@@ -3,9 +3,9 @@
 import pytest
 
 from firmtrail.plans.models import Models
-from firmtrail.plans.queries import data_quality_ledger
 from firmtrail.quality import gate, queries
 from firmtrail.quality.table_checks import PROMISES, check_tables
+from firmtrail.serving.queries import data_quality_ledger
 from tests.support.compare import assert_matches_definition, defined_rows, defined_table, values_of
 
 

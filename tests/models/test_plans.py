@@ -9,6 +9,8 @@ from firmtrail.operators.eav import newest_release
 from firmtrail.operators.frames import aggregate
 from firmtrail.operators.joins import broadcast_if_small, lookup
 from firmtrail.operators.latest import latest_per_key
+from firmtrail.sources.families import FAMILIES
+from firmtrail.storage.scratch import materialize
 from tests.support.compare import assert_matches_definition, final_plan
 
 # With these, tables of a few thousand rows are planned and split as large ones would be.
@@ -68,7 +70,7 @@ def test_copies_are_dropped_before_the_shuffle(hot_rows):
 
 
 def test_a_search_keeps_only_the_best_matches_before_it_shuffles(spark, sample_dir):
-    plan = final_plan(QUERIES["company_search"](spark, sample_dir))
+    plan = final_plan(QUERIES["company_search"](spark, sample_dir, ["vär", "tor%cargo"]))
     assert re.search(r"WindowGroupLimit \[term[^\n]*50, Partial", plan)
 
 
@@ -92,3 +94,29 @@ def test_the_growth_mart_reads_only_what_it_needs(spark, sample_dir, settings):
     ]
     for scan in (scan for scan in scans if "tax_rows" in scan):
         assert re.search(r"PushedFilters: .*Not\(In\(taxpayer_type", scan)
+
+
+def test_the_ledger_scans_each_source_at_most_twice(spark, sample_dir, settings, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    plans = []
+
+    def planned_and_materialized(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("firmtrail.plans.models.materialize", planned_and_materialized)
+    plans.append(final_plan(QUERIES["data_quality_ledger"](spark, sample_dir)))
+    # The small job that lists the register's snapshots comes on top of these.
+    for family in FAMILIES:
+        assert len(re.findall(f"FileScan.*{family.table}", "".join(plans))) in (1, 2)
+
+
+def test_element_rows_are_folded_before_any_shuffle(spark, sample_dir, settings):
+    settings(AS_IF_LARGE)
+    stages = final_plan(QUERIES["element_values"](spark, sample_dir)).split("Exchange")
+    scanning = [stage.partition("FileScan")[0] for stage in stages if "FileScan" in stage]
+    assert ["Aggregate" in stage for stage in scanning] == [True, True]
+
+
+def test_quarters_meet_both_kinds_of_attribute_on_one_timeline(spark, sample_dir):
+    assert final_plan(QUERIES["company_quarter_facts"](spark, sample_dir)).count("Union") == 1

@@ -3,14 +3,11 @@
 import random
 import statistics
 
-import pytest
-
 from firmtrail.operators.medians import aggregate_with_medians
 from tests.support.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("rows_for_one_task", [0, 1_000_000])
-def test_medians_are_exact(spark, rows_for_one_task):
+def test_medians_are_exact(spark):
     draw = random.Random(7)
     groups = {
         "odd count": [draw.lognormvariate(0, 3) for _ in range(20_001)],
@@ -29,7 +26,6 @@ def test_medians_are_exact(spark, rows_for_one_task):
         ["name"],
         {"middle": "value", "negated": "-value"},
         "count(*) AS n",
-        rows_for_one_task=rows_for_one_task,
     )
     expected = []
     for name, values in groups.items():

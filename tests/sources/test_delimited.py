@@ -74,6 +74,24 @@ def test_a_field_may_be_longer_than_a_block():
     assert records(csv_bytes([["a"], [long], ["end"]]), 1024) == [{"a": long}, {"a": "end"}]
 
 
+def test_no_length_makes_a_valid_header_bad():
+    name = 'x"' * 100_000
+    assert records(csv_bytes([[name, "b"], ["1", "2"]]), 1024) == [{name: "1", "b": "2"}]
+
+
+def test_lone_carriage_returns_are_cut_into_blocks_too():
+    tables = list(delimited.read_tables(io.BytesIO(b"a;b\r" + b"1;2\r" * 999), ";", None, 100))
+    assert sum(map(len, tables)) == 999
+    assert max(map(len, tables)) <= 26
+
+
+def test_text_after_a_closing_quote_is_refused_without_reading_on():
+    text = io.BytesIO(b'a\n"1"x\n' + b"2\n" * 9_999)
+    tables = delimited.read_tables(text, ";", None, 100)
+    assert delimited.inspect(tables)["file_status"] == "bad_csv"
+    assert text.tell() < 200
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(FIELDS, FIELDS), max_size=8), st.integers(1, 40))
 def test_written_records_come_back_wherever_the_blocks_are_cut(lines, block_bytes):

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from firmtrail.sources.families import ELEMENTS, REGISTER, TAX
+from firmtrail.sources.families import ELEMENTS, NATURAL_PERSON_FORM, REGISTER, TAX
 from firmtrail.sources.lake import Lake
 from tests.support.compare import values_of
 from tests.support.made_up import Stopped, frame, published, sha256, snapshot, stored
@@ -117,6 +117,26 @@ def test_a_publishers_own_headers_are_translated_before_the_privacy_filter(spark
     assert values_of(lake.rows(REGISTER), "registry_code", "legal_form") == [("01", "Osaühing")]
 
 
+def test_a_changed_mapping_converts_again_and_is_kept_for_later_writers(spark, lake, tmp_path):
+    records = [{"Kood": "01"}, {"Nimi": PERSON["taxpayer_name"], "Vorm": NATURAL_PERSON_FORM}]
+    files = [
+        stored("register_a", "2026-04-10", published(REGISTER, records, ["Kood", "Nimi", "Vorm"])),
+        stored("register_b", "2026-04-10", published(REGISTER, [], ["Vorm", "legal_form"])),
+    ]
+    convert(spark, lake, files[:1])
+    header_names = {"Kood": "registry_code", "Vorm": "legal_form"}
+    mapped = Lake(spark, str(tmp_path), header_names=header_names)
+    assert convert(spark, mapped, files[:1]) == 1
+    assert values_of(lake.rows(REGISTER), "registry_code") == [("01",)]
+    [unmapped] = lake.tables.unused_folders(keep_versions=1)
+    for folder in tmp_path.glob("v*"):
+        assert (PERSON["taxpayer_name"] in all_stored_text(folder)) == (str(folder) == unmapped)
+
+    # Under the kept mapping, the second file has two headers for one field.
+    assert convert(spark, lake, files) == 0
+    assert values_of(lake.file_audit(), "source_name", "file_status") == [("register_b", "bad_csv")]
+
+
 def test_loaded_snapshots_get_a_sorted_folder_each_and_replace_whole(spark, lake, tmp_path):
     first = snapshot("0596", "2026-04-10", [company(f"{n:03d}") for n in range(200)] + [PERSON])
     second = snapshot("0596", "2026-07-10", [company("01"), company("02")])

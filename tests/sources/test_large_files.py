@@ -1,7 +1,7 @@
 """Files split into byte ranges must give the records and numbers of a plain read from the start."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -10,7 +10,7 @@ from firmtrail.sources.families import ELEMENTS, TAX
 from firmtrail.sources.lake import Lake
 from tests.support import by_hand
 from tests.support.compare import values_of
-from tests.support.made_up import csv_bytes, published, zipped
+from tests.support.made_up import csv_bytes, published, sha256, zipped
 
 RANGE_BYTES = 700
 
@@ -63,11 +63,44 @@ def test_records_keep_their_text_and_number(lake, place, labels, name):
     assert values_of(audit, "file_status", "n_records") == [("ok", len(labels))]
 
 
-def test_an_ordinary_file_is_read_in_many_ranges(spark, place, tmp_path):
-    folder = place({"elements_a_2025/2026-05-04/data.csv": element_text(ordinary_labels())})
+def test_ordinary_misleading_and_bad_files_all_stay_in_many_ranges(spark, place, tmp_path):
+    plain = element_text(["plain"] * 400)
+    texts = {
+        "ordinary": element_text(ordinary_labels()),
+        "decoy": element_text(DECOY_LABELS * 12),
+        "ragged": plain + b"1;2\r\n" + b"1;2;3;4;5\r\n" * 200,
+        "lone-cr": plain.replace(b"\r\n", b"\r"),
+        # Each line holds one quote, so the state at any range's end depends on that at its start.
+        "flips": csv_bytes([["report_id"], *[["\n"]] * 2000], lineterminator="\n"),
+    }
+    folder = place({f"elements_a_2025/{name}/data.csv": text for name, text in texts.items()})
     files = large_files.list_files(spark, folder)
-    checked = large_files.check_files(files, ELEMENTS, str(tmp_path), RANGE_BYTES)
-    assert checked.ranges.where("n_records > 0").count() > 10
+    checked = large_files.check_files(files, ELEMENTS, str(tmp_path), RANGE_BYTES + 2)
+
+    read = checked.ranges.where("n_records > 0").groupBy("snapshot_id").count()
+    assert values_of(read, "snapshot_id", "count > 10") == [(name, True) for name in sorted(texts)]
+    assert values_of(checked.verdicts(), "snapshot_id", "file_status", "n_records") == [
+        ("decoy", "ok", 12 * len(DECOY_LABELS)),
+        ("flips", "ok", 2000),
+        ("lone-cr", "ok", 400),
+        ("ordinary", "ok", 150),
+        ("ragged", "bad_csv", None),
+    ]
+
+
+def test_a_changed_file_and_a_late_part_are_converted(lake, place):
+    def part(value):
+        return published(ELEMENTS, [{"value_text": value}])
+
+    first, second = (f"elements_a_2025/2026-05-04/{n}_until_30042026.zip" for n in (1, 2))
+    lake.convert_folder(place({first: part(5)}), ELEMENTS)
+    lineage = [("5", sha256(part(5)), date(2026, 4, 30))]
+    assert values_of(lake.rows(ELEMENTS), "value_text", "file_sha256", "cutoff_date") == lineage
+
+    lake.convert_folder(place({first: part(777)}), ELEMENTS)
+    assert values_of(lake.rows(ELEMENTS), "value_text") == [("777",)]
+    lake.convert_folder(place({second: part(8)}), ELEMENTS)
+    assert values_of(lake.rows(ELEMENTS), "source_row", "value_text") == [(1, "777"), (2, "8")]
 
 
 def test_parts_are_numbered_through_and_dropped_records_counted(lake, place):
@@ -110,10 +143,14 @@ def test_a_bad_file_fails_its_snapshot_and_no_other(lake, place):
             "elements_a/open-quote/1.zip": zipped(sound + b'1;2;3;4;"5\r\n'),
             "elements_a/two-members/1.zip": zipped(sound, sound),
             "elements_a/no-archive/1.zip": b"<html>",
+            "elements_a/empty-part/1.zip": zipped(sound),
+            "elements_a/empty-part/2.csv": b"",
         }
     )
     audit = lake.convert_folder(folder, ELEMENTS, range_bytes=RANGE_BYTES)
     assert values_of(audit, "snapshot_id", "file_number", "file_status") == [
+        ("empty-part", 1, "ok"),
+        ("empty-part", 2, "bad_csv"),
         ("no-archive", 1, "bad_archive"),
         ("open-quote", 1, "bad_csv"),
         ("ragged", 1, "bad_csv"),

@@ -5,9 +5,10 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from firmtrail.sources.landing import read_landed_files
 from firmtrail.sources.manifest import malformed_values
 from firmtrail.sources.raw_files import verify_store
-from firmtrail.sources.snapshots import SnapshotStore, read_landed_files
+from firmtrail.sources.snapshots import SnapshotStore
 from firmtrail.sources.tables import read_table_at
 from tests.support.compare import values_of
 from tests.support.made_up import Stopped, download, frame, stored
@@ -80,13 +81,45 @@ def test_landed_files_become_downloads(spark, tmp_path):
     path.write_bytes(b"\x00\xff")
     os.utime(path, (0, datetime(2026, 9, 3, 11, tzinfo=UTC).timestamp()))
     landed = read_landed_files(spark, str(tmp_path))
-    assert landed.dtypes == frame(spark, "downloads", []).dtypes
-    columns = ["source_name", "file_name", "retrieved_at", "cutoff_date", "content"]
+    assert landed.dtypes[:-2] == frame(spark, "downloads", []).drop("content").dtypes
+    columns = ["source_name", "file_name", "retrieved_at", "cutoff_date", "file_uri", "file_bytes"]
     assert values_of(landed, *columns) == [
-        ("reports_a", path.name, datetime(2026, 9, 3, 11), date(2026, 8, 31), b"\x00\xff")
+        ("reports_a", path.name, datetime(2026, 9, 3, 11), date(2026, 8, 31), f"file:{path}", 2)
     ]
 
 
+def test_short_landed_files_are_refused_and_whole_ones_copied(spark, tmp_path, caplog):
+    # The responses are made up for the test; the first is a redirect.
+    headers = (
+        "HTTP/1.1 302 Found\r\nContent-Length: 0\r\n\r\n"
+        "HTTP/2 200\r\ncontent-length: 8\r\nLast-Modified: Thu, 03 Sep 2026 10:15:00 GMT\r\n\r\n"
+    )
+    folder = tmp_path / "landed" / "tax_a"
+    folder.mkdir(parents=True)
+    for name, content in {"whole": "a\n123456", "short": "a\n123", "empty": ""}.items():
+        (folder / name).write_text(content)
+        (folder / f"{name}.headers").write_text(headers)
+    (folder / "undeclared").write_text("a\n1")
+
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    report = store.register(read_landed_files(spark, str(folder.parent)))
+    modified = datetime(2026, 9, 3, 10, 15)
+    assert values_of(report.rows, "file_name", "outcome", "last_modified_at") == [
+        ("empty", "incomplete", modified),
+        ("short", "incomplete", modified),
+        ("undeclared", "new", None),
+        ("whole", "new", modified),
+    ]
+    assert "without a declared length, which may be cut short: 1" in caplog.text
+
+    copies = {path.read_text(): path for path in tmp_path.glob("store/*/copies/*")}
+    assert sorted(copies) == ["a\n1", "a\n123456"]
+    assert store.tables.unused_folders(1) == []
+    copies["a\n1"].write_text("a\n2")
+    problems = verify_store(store.manifest(), store.stored_files())
+    assert values_of(problems, "problem") == [("hash_mismatch",)]
+
+
 def test_a_table_in_csv_is_read_by_column_name_and_stays_text(spark, tmp_path):
     path = tmp_path / "sections.csv"
     path.write_text('section_name,section_code,activity_name\n,01,"FISH, ""FRESH"""\n')

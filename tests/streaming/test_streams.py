@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from firmtrail.operators.scd2 import history_soundness
 from firmtrail.sources import tables
-from firmtrail.sources.families import FAMILIES
+from firmtrail.sources.families import FAMILIES, NATURAL_PERSON_FORM, REGISTER
 from firmtrail.streaming.checks import CheckActivityStream
 from firmtrail.streaming.elements import ElementValuesStream
 from firmtrail.streaming.ingest import DownloadStream
@@ -23,7 +23,7 @@ from tests.support.compare import (
     defined_rows,
     values_of,
 )
-from tests.support.made_up import arrow_table, read_tables, snapshot
+from tests.support.made_up import arrow_table, download, published, read_tables, snapshot
 
 
 @pytest.fixture
@@ -42,8 +42,12 @@ def deliver(tmp_path):
 
 
 @pytest.fixture
-def deliver_with_stops(deliver, stop_at_commit, messy_dir):
-    """Three shuffled batches: one is stopped before its commit and one after."""
+def deliver_with_stops(deliver, stop_at_commit, messy_dir, monkeypatch):
+    """Three shuffled batches: one is stopped before its commit and one after.
+
+    The first two are folded together, and the third is merged with them on reading.
+    """
+    monkeypatch.setattr("firmtrail.storage.tables.FOLD_EVERY", 2)
 
     def run(stream):
         [rows] = read_tables(messy_dir, stream.input_table)
@@ -86,7 +90,7 @@ def test_order_and_stops_do_not_matter(
         assert values_of(quarantine, *tables.ROW_KEY) == sorted(rejected)
 
 
-def test_a_batch_rewrites_only_the_years_that_it_touches(spark, tmp_path, deliver):
+def test_a_batch_leaves_the_earlier_files_alone(spark, tmp_path, deliver):
     def figure(year, snapshot_id, report_id, code):
         record = {"statement_name": "Results", "element_code": code, "value_text": "1"}
         return snapshot(f"elements_a_{year}", snapshot_id, [record | {"report_id": report_id}])
@@ -102,9 +106,31 @@ def test_a_batch_rewrites_only_the_years_that_it_touches(spark, tmp_path, delive
         ("1", "Cash"),
         ("2", "Revenue"),
     ]
-    assert stream.tables.current().folders("figures", ["2023"]) == before.folders(
-        "figures", ["2023"]
-    )
+    assert stream.tables.current().folders("figures")[:-1] == before.folders("figures")
+
+
+@pytest.mark.parametrize("kind", [LatestQuartersStream, RevisionsStream])
+def test_a_batch_of_one_key_writes_one_row_per_table(spark, tmp_path, deliver, kind):
+    record = {"taxpayer_type": "Company", "tax_year": "2025", "data_date": "10.04.2026"}
+    records = [record | {"registry_code": str(code)} for code in range(50)]
+    stream = kind(spark, str(tmp_path))
+    deliver(stream, snapshot("tax_a", "2026-04-10", records))
+    deliver(stream, snapshot("tax_a", "2026-04-11", records[:1]))
+    written = tmp_path.glob("streams/*/tables/v00000002-*/*")
+    assert max(pq.read_table(folder).num_rows for folder in written) == 1
+
+
+def test_a_stream_maps_headers_before_the_privacy_filter(spark, tmp_path, deliver):
+    # The person is made up for the test.
+    records = [{"Kood": "01"}, {"Nimi": "Mari Näidis", "Vorm": NATURAL_PERSON_FORM}]
+    content = published(REGISTER, records, ["Kood", "Nimi", "Vorm"])
+    header_names = {"Kood": "registry_code", "Vorm": "legal_form"}
+    stream = DownloadStream(spark, str(tmp_path), header_names=header_names)
+    deliver(stream, [download(1, "register_a", "2026-09-24", content)])
+
+    assert values_of(stream.lake.rows(REGISTER), "registry_code") == [("01",)]
+    for path in tmp_path.glob("lake/**/*.parquet"):
+        assert "Mari" not in str(pq.ParquetFile(path).read().to_pylist())
 
 
 def test_each_content_is_stored_and_converted_once(spark, messy_dir, tmp_path, deliver_with_stops):
