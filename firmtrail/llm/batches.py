@@ -33,7 +33,7 @@ class Words(NamedTuple):
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of whole rows that hold at most `size` bytes plus one text. They bound working memory."""
+    """Runs of whole rows of at most `size` bytes plus one text, which bound working memory."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES)
     starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))

@@ -55,7 +55,7 @@ def margin_sql(trees: list[Tree], features: str) -> str:
 
 
 def fit_calibration(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that make `sigmoid` of held-out margins a probability (Platt, 1999)."""
+    """The slope and intercept that turn held-out margins into true log-odds (Platt, 1999)."""
     n_positive, n_negative = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
     inputs, line = np.column_stack([margin, np.ones(len(margin))]), np.zeros(2)

@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding of documents. Nothing is shuffled.
 
-A task cuts a chunk of texts into pieces, merges only the distinct pieces that it has not met lately,
+A task cuts a chunk of texts into pieces, merges only the distinct ones that it has not met lately,
 and gathers the ids of the rest from its cache.
 """
 
@@ -52,7 +52,8 @@ class Encoder:
         uses = np.bincount(places, minlength=len(known))
         uses[:n_cached] += self._uses
         kept = self._worth_keeping(coded.dictionary, uses)
-        self._pieces, self._ids, self._uses = coded.dictionary.take(kept), known.take(kept), uses[kept]
+        self._pieces = coded.dictionary.take(kept)
+        self._ids, self._uses = known.take(kept), uses[kept]
         return known.take(places)
 
     def _worth_keeping(self, pieces: pa.Array, uses: np.ndarray) -> np.ndarray:
@@ -79,14 +80,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fa
                 data, offsets = flat_bytes(vocabulary.tokens.take(ids))
                 text_offsets = offsets[first_ids]
                 within_text = offsets[:-1] - np.repeat(text_offsets[:-1], np.diff(first_ids))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows],
-                        "ids": as_lists(ids, first_ids),
-                        "offsets": as_lists(within_text.astype(np.int32), first_ids),
-                        **({"decoded": byte_slices(data, text_offsets).cast("binary")} if decoded else {}),
-                    }
-                )
+                columns = {
+                    "doc_id": batch["doc_id"][rows],
+                    "ids": as_lists(ids, first_ids),
+                    "offsets": as_lists(within_text.astype(np.int32), first_ids),
+                }
+                if decoded:
+                    columns["decoded"] = byte_slices(data, text_offsets).cast("binary")
+                yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>, offsets array<int>" + ", decoded binary" * decoded
     return docs.selectExpr("bigint(doc_id)", f"{TEXT} AS text").mapInArrow(encode, schema)

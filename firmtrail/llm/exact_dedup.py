@@ -47,7 +47,8 @@ def mark_copies(
 
     def with_witness(table: DataFrame) -> DataFrame:
         witness = F.when(F.col("is_collided"), F.col("content")).otherwise(F.lit(b""))
-        return table.join(collided, "hash", "left").withColumn("content", witness).drop("is_collided")
+        flagged = table.join(collided, "hash", "left")
+        return flagged.withColumn("content", witness).drop("is_collided")
 
     marked = lookup(with_witness(rows), with_witness(groups), ["hash", "content"])
     keep_id = F.coalesce("keep_id", "row.doc_id")
@@ -56,8 +57,8 @@ def mark_copies(
         "group_size": F.coalesce("group_size", F.lit(1)),
         "kept": keep_id.eqNullSafe(F.col("row.doc_id")),
     }
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in verdict]
-    return marked.select(*others, *(column.alias(name) for name, column in verdict.items()))
+    others = {name: F.col("row")[name] for name in docs.columns if name.lower() not in verdict}
+    return marked.select([column.alias(name) for name, column in (others | verdict).items()])
 
 
 def drop_copies(

@@ -82,9 +82,8 @@ class LanguageModel:
         """The bits of each whole text (row) in each language (column)."""
         data, offsets = flat_bytes(texts)
         place, distinct = pd.factorize(_longest_grams(data, offsets, self.order))
-        return np.column_stack(
-            [sums_by_row(tree.code_lengths(distinct)[place], offsets) for tree in self.trees.values()]
-        )
+        of_bytes = (tree.code_lengths(distinct)[place] for tree in self.trees.values())
+        return np.column_stack([sums_by_row(bits, offsets) for bits in of_bytes])
 
     def best(self, texts: pa.Array) -> pa.StructArray:
         """Each text's language, and its probability if all languages are equally likely."""
@@ -130,7 +129,7 @@ def fit_languages(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and its probability `score`, judging each whole text alone, without a shuffle.
+    """Add `lang_pred` and its probability `score`, from each whole text. Nothing is shuffled.
 
     They are 'und' and 0 for a text that is null or has no letter, and for all texts if the model
     knows no language. A tie goes to the language that sorts first. Columns with these two names are

@@ -102,16 +102,18 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """For each row, `doc_id`, `n_tokens`, `pseudo_log_likelihood` and `pseudo_perplexity`.
 
     Words are split at ASCII white space, with A-Z in lower case. One that the model has never seen
-    counts as seen once. A null or wordless text has no tokens, the sum 0 and a null perplexity. Rows
-    with repeated or null ids are scored each by itself. Other columns are ignored, and no rows give
-    no rows.
+    counts as seen once. A null or wordless text has no tokens, the sum 0 and a null perplexity.
+    Rows with repeated or null ids are scored each by itself. Other columns are ignored, and no rows
+    give no rows.
     """
     scores = for_each_text(
         partial(_score, network=model.network, vocabulary=model.vocabulary),
         "n_tokens bigint, known_sum double, tail array<bigint>",
     )
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scores.alias("s"))
-    scored = stored(numbered.select("row", "doc_id", "s.*"), "word-scores")
+    numbered = docs.select("doc_id", scores.alias("scores")).selectExpr(
+        "monotonically_increasing_id() AS row", "doc_id", "scores.*"
+    )
+    scored = stored(numbered, "word-scores")
 
     # A word that was seen once adds the logarithm of 1, which is nothing.
     tail = scored.selectExpr("row", "explode(tail) AS word")
@@ -188,10 +190,11 @@ def _score(texts: pa.Array, network: WindowNetwork, vocabulary: Vocabulary) -> p
 
     tokens = token[words.indices]
     log_probability = network.log_probabilities(network.windows(tokens, words.offsets), tokens)
+    log_probability += log_share[words.indices]
     tail = np.flatnonzero((place < 0)[words.indices])
     columns = {
         "n_tokens": pa.array(np.diff(words.offsets), pa.int64()),
-        "known_sum": pa.array(sums_by_row(log_probability + log_share[words.indices], words.offsets)),
+        "known_sum": pa.array(sums_by_row(log_probability, words.offsets)),
         "tail": as_lists(words.hashes[words.indices[tail]], np.searchsorted(tail, words.offsets)),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

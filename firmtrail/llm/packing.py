@@ -30,7 +30,7 @@ PLACES = ("length", "first_rank", "n_places", "first_sequence", "first_offset",
 
 
 class Pattern(NamedTuple):
-    """`n_sequences` sequences with `used` tokens each: `runs` of (length, pieces of that length)."""
+    """`n_sequences` sequences with `used` tokens each: `runs` of (length, number of pieces)."""
 
     used: int
     runs: tuple[tuple[int, int], ...]

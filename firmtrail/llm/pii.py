@@ -52,8 +52,8 @@ def _iban_check(account: str) -> str:
     return f"aggregate(split({rotated}, ''), 0, (rest, mark) -> {step}) = 1"
 
 
-# Per kind: the pattern, a cheap sign that it may match, and what a match must meet. Look-behinds and
-# possessive repeats change no match; they keep a long run from costing quadratic time or the stack.
+# Per kind: the pattern, a cheap sign that it may match, and what a match must meet. Look-behinds
+# and possessive repeats change no match; they keep long runs from costing quadratic time or stack.
 BASE_RULES = {
     "email": (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -184,7 +184,8 @@ def fit_pii(
     The rest calibrate them, and set each kind's threshold: the lowest from 0.5 on that reaches
     `precision`. A kind without such examples is left to the base rules.
     """
-    table = labelled_candidates(examples).orderBy("draw", "features").limit(max_candidates).toArrow()
+    candidates = labelled_candidates(examples)
+    table = candidates.orderBy("draw", "features").limit(max_candidates).toArrow()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     labels, kinds = table["label"].to_numpy(), table["kind"].to_numpy()
     held = table["draw"].to_numpy() % 4 == 0

@@ -143,6 +143,7 @@ def example_sentences(spark: SparkSession, n_examples: int = N_EXAMPLES) -> Data
     characters = f"split({any_of('scene.masks', '1')}, '')"
     value = f"transform({characters}, (mark, place) -> CASE mark {filled} ELSE mark END)"
     span = "struct(kind, length(lead) AS start, length(lead || value) AS stop)"
+    spans = f"if(kind = '', array(), array({span}))"
     return (
         spark.range(n_examples, numPartitions=4)
         .selectExpr("id", f"array({scenes})[int(id % {len(SCENES)})] AS scene")
@@ -152,5 +153,5 @@ def example_sentences(spark: SparkSession, n_examples: int = N_EXAMPLES) -> Data
             f"array_join({value}, '') AS value",
             f"{any_of('scene.ends', '3')} AS tail",
         )
-        .selectExpr("lead || value || tail AS text", f"if(kind = '', array(), array({span})) AS spans")
+        .selectExpr("lead || value || tail AS text", f"{spans} AS spans")
     )

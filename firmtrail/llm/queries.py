@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmtrail.llm import packing, pii, secret_scan
 from firmtrail.llm.bpe import encode_documents
@@ -43,7 +42,8 @@ with vectors as (
     from vectors q join vectors v on q.vec_id <> v.vec_id
     where q.vec_id % 50 = 0
 )
-select query_id, (row_number() over (partition by query_id order by score desc, vec_id))::int as rank,
+select query_id,
+    (row_number() over (partition by query_id order by score desc, vec_id))::int as rank,
     vec_id, score
 from scored
 qualify rank <= 5
@@ -115,7 +115,9 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, fit_masked_model(docs))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     vocabulary = named_vocabulary(PACKING_VOCABULARY, tokenizer_dir)
     pieces = packing.token_pieces(_documents(spark, data_dir), vocabulary, END_ID)
@@ -124,7 +126,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = named_vocabulary(ENCODING_VOCABULARY, tokenizer_dir)
     return encode_documents(_documents(spark, data_dir), vocabulary, decoded=True).selectExpr(

@@ -6,7 +6,7 @@ spans always stand. Other long tokens are secrets if they look like random draws
 A token's encoding is the smallest alphabet that holds it. Three tests then compare it with uniform
 draws: chi-squared over five parts of the alphabet, the number of runs of digits, capitals and other
 characters, and the correlation of neighbours. For a random token their statistics add up to about
-chi-squared with six degrees of freedom. For names, paths and words the sum is inflated in proportion
+chi-squared with six degrees of freedom. For names, paths and words it is inflated in proportion
 to the length. That gives each token a p-value, the chance that ordinary text of its length looks
 this random, so a short token needs a better fit than a long one. The procedure of Benjamini and
 Hochberg (1995) then bounds the expected share of false finds among each document's tokens.

@@ -89,10 +89,9 @@ def fingerprint_links(
     cells = materialize(_cells(fingerprints, max_distance // 2 + 1, cell_size))
     pairs = _cell_pairs(cells)
     for side in ("left", "right"):
-        content = cells.selectExpr(
-            "segment", f"value AS {side}_value", f"cell AS {side}_cell", f"members AS {side}_members"
-        )
-        pairs = pairs.join(content, ["segment", f"{side}_value", f"{side}_cell"])
+        key = ["segment", f"{side}_value", f"{side}_cell"]
+        content = cells.select("segment", "value", "cell", "members").toDF(*key, f"{side}_members")
+        pairs = pairs.join(content, key)
     within_cells = cells.where("size(members) > 1").select("members", "members")
     candidates = pairs.select("left_members", "right_members").union(within_cells)
     return candidates.mapInArrow(partial(_verify, max_distance=max_distance), LINKS)

@@ -1,7 +1,7 @@
 """SQL expressions for finding, weighing and replacing spans of a text within its own row.
 
-A span has a `kind`, a `start` and an exclusive `stop`, counted in code points from 0. All work stays
-in the JVM and needs no shuffle. It takes about linear time, also in a long text with many spans.
+A span has a `kind`, a `start` and an exclusive `stop`, counted in code points from 0. All work
+stays in the JVM and needs no shuffle. It takes about linear time, however many spans a text has.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def matches(text: str, kind: str, pattern: str, only_if: str = "true") -> str:
 
 
 def as_spans(found: str, is_base: bool, confidence: str = "1D") -> str:
-    """Cut matches, each called `hit`, down to `kind`, `start`, `stop`, `is_base` and `confidence`."""
+    """Turn each match, called `hit`, into `kind`, `start`, `stop`, `is_base` and `confidence`."""
     return (
         f"transform({found}, hit -> struct(hit.kind AS kind, hit.start AS start, hit.stop AS stop,"
         f" {is_base} AS is_base, {confidence} AS confidence))"
@@ -91,14 +91,16 @@ def without_covered(spans: str) -> str:
 
 def redacted(text: str, spans: str) -> str:
     """The text with `[KIND]` for each span. Overlapping spans go as one, named after the first."""
+
     # In UTF-32 a code point's place is known without reading the text up to it. The decoder drops
     # one leading byte-order mark, so it is given one that is not part of the text.
     def part(start: str, stop: str) -> str:
         cut = f"substr(wide, 4 * {start} + 1, 4 * ({stop} - {start}))"
         return f"decode(concat(X'0000FEFF', {cut}), 'UTF-32')"
 
+    tag = "'[' || upper(span.kind) || ']'"
     up_to_span = let(
-        f"if(span.start < done, '', {part('done', 'span.start')} || '[' || upper(span.kind) || ']')",
+        f"if(span.start < done, '', {part('done', 'span.start')} || {tag})",
         done="if(nth = 0, 0, reached[nth - 1])",
     )
     rest = part("array_max(reached)", f"length({text})")

@@ -68,7 +68,8 @@ class WindowNetwork:
             group, member = np.divmod(tokens[batch], self.branching)
             layers = self._forward(windows.take(batch, axis=1), group)
             each = np.arange(len(batch))
-            result[batch] = layers.of_group[group, each].astype(float) * layers.in_group[member, each]
+            result[batch] = layers.of_group[group, each]
+            result[batch] *= layers.in_group[member, each]
         return np.log(result)
 
     def train(
@@ -82,7 +83,7 @@ class WindowNetwork:
             self.weights[:] -= LEARNING_RATE * gradient / np.sqrt(squares + FIRST_SQUARES)
 
     def gradient(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative log-probability of tokens that are sorted by group."""
+        """The gradient of the summed negative log-probability of tokens sorted by group."""
         group, member = np.divmod(tokens, self.branching)
         hidden, group_error, member_error, group_examples = self._forward(windows, group)
         group_error[group, np.arange(len(tokens))] -= 1

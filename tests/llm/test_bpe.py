@@ -114,4 +114,5 @@ def test_the_query_on_the_sample(spark, sample_dir, library):
             "decoded_sha256": hashlib.sha256(row["text"].encode()).hexdigest(),
         }
 
-    assert_same_rows(queries.token_digests(spark, sample_dir), map(expected, sample_rows(sample_dir)))
+    found = queries.token_digests(spark, sample_dir)
+    assert_same_rows(found, map(expected, sample_rows(sample_dir)))

@@ -28,10 +28,11 @@ def test_groups_are_those_of_equal_texts(spark, keep, choose, content_hash):
     docs = documents(spark, ROWS)
 
     marked = mark_copies(docs, keep, content_hash)
+    assert marked.columns[:-3] == [name for name in docs.columns if name not in ("keep_id", "kept")]
     assert_same_rows(
-        marked.select("doc_id", "keep_id", "group_size", "kept", "hash"),
+        marked.select("doc_id", "keep_id", "group_size", "kept"),
         (
-            dict(doc_id=n, keep_id=kept[text], group_size=len(ids), kept=n == kept[text], hash="given")
+            dict(doc_id=n, keep_id=kept[text], group_size=len(ids), kept=n == kept[text])
             for text, ids in groups.items()
             for n in ids
         ),

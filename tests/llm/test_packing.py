@@ -37,7 +37,7 @@ def library_pieces(rows):
 
 
 def assert_packs(packed, rows):
-    """The pieces are those of the rows and leave no gaps. Returns the share of room that is used."""
+    """The pieces are those of the rows and leave no gaps. Returns the share of room used."""
     assert Counter(tuple(piece[name] for name in PIECE) for piece in packed) == library_pieces(rows)
     return np.mean(sequence_sizes(packed)) / CAPACITY
 

@@ -42,7 +42,8 @@ def test_the_vote_is_that_of_the_nearest_examples():
 
 
 def test_tied_examples_all_vote_and_unlike_ones_never():
-    model = QualityModel(np.eye(2), np.array([[1.0, 0]] * 4 + [[0, 1.0]]), np.array([1, 0, 0, 0, 1.0]))
+    examples = np.array([[1.0, 0]] * 4 + [[0, 1.0]])
+    model = QualityModel(np.eye(2), examples, np.array([1, 0, 0, 0, 1.0]))
     assert model.vote(np.array([[2.0, 0], [-1, -1], [0, 0]]), 1).tolist() == [0.25, 0.4, 0.4]
 
 

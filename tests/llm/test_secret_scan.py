@@ -80,7 +80,7 @@ def test_base_spans_are_those_of_the_plain_rules(spark, sample_dir, tmp_path):
 
 def test_statistics_are_exact_and_standard_for_random_tokens(spark):
     alphabet = ALPHABETS["base36"]
-    tokens = spark.createDataFrame([(t,) for t in random_tokens(alphabet, 60, 1000)], "token string")
+    tokens = spark.createDataFrame(random_tokens(alphabet, 60, 1000), "string").toDF("token")
     rows = tokens.selectExpr("token", f"{randomness_tests('token')} AS tests").collect()
     for token, tests in rows[:20]:
         expected = np.bincount([code * 5 // 36 for code in range(36)]) * 60 / 36
@@ -99,7 +99,8 @@ def test_random_tokens_are_found_the_better_the_longer_and_names_are_not(spark):
         length: [t for alphabet in ALPHABETS.values() for t in random_tokens(alphabet, length, 40)]
         for length in (16, 40)
     }
-    rows = [(n, f"see {token} here") for n, tokens in (groups | {0: ORDINARY}).items() for token in tokens]
+    groups[0] = ORDINARY
+    rows = [(n, f"see {token} here") for n, tokens in groups.items() for token in tokens]
     found = [row for row in find_secrets(documents(spark, rows)).collect() if row.spans]
     share = {n: sum(row.doc_id == n for row in found) / len(groups[n]) for n in groups}
     assert [row.text for row in found if row.doc_id == 0] == []

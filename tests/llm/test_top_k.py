@@ -30,7 +30,7 @@ def best_of_all_pairs(asked, corpus, k):
 
 def test_shards_ties_and_a_hot_vector(spark):
     draw = random.Random(1)
-    corpus = [(n, [draw.randint(-3, 3) for _ in range(draw.randint(0, 8))]) for n in range(-50, 400)]
+    corpus = [(n, draw.choices(range(-3, 4), k=draw.randint(0, 8))) for n in range(-50, 400)]
     corpus += [(n, [3, -3, 3]) for n in range(400, 650)]
     asked = corpus[::9]
     found = top_k(vectors(spark, asked), vectors(spark, corpus), 5, True, 300, 40)
@@ -40,7 +40,8 @@ def test_shards_ties_and_a_hot_vector(spark):
 def test_odd_rows_and_fewer_than_k(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (1, [0]), (2, [-1]), (3, None), (4, [1, None]), (None, [9])]
     odd = vectors(spark, rows)
-    assert values_of(top_k(odd, odd, 5)) == [(1, 1, 1, 5), (1, 2, 2, -1), (2, 1, 2, 1), (2, 2, 1, -1)]
+    found = values_of(top_k(odd, odd, 5))
+    assert found == [(1, 1, 1, 5), (1, 2, 2, -1), (2, 1, 2, 1), (2, 2, 1, -1)]
     assert top_k(odd, vectors(spark, []), 5).collect() == []
     assert top_k(vectors(spark, []), odd, 5).collect() == []
 
