@@ -43,7 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum and its place in a sequence."""
+    """One row per piece of a document: its ids, their checksum and its place in a sequence."""
     pieces = token_pieces(docs, named_vocabulary(PACKING_VOCABULARY), END_ID)
     return pack(pieces).selectExpr(
         "doc_id",
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to `documents`. Each result goes through Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
