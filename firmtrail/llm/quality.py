@@ -88,22 +88,26 @@ def fit_quality(
     """Learn from up to `max_examples` labelled documents, chosen by a hash of their id.
 
     `labels` has `doc_id` and `quality`, 0 or 1. Null ids, null labels and labels without a document
-    are left out. An id with several labels gets their mean, and one with several texts the greatest.
+    are left out. An id with several labels gets their mean, and of several texts the greatest.
+    The sample's terms take 4 KB a document. One task factorises them and returns only the model.
     """
     known = aggregate(labels.where("quality IN (0, 1)"), ["doc_id"], "avg(quality) AS label")
     usable = known.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = aggregate(texts, ["doc_id", "label"], "max(text) AS text")
-    table = (
-        sample.select("doc_id", "label", for_each_text(_term_lists, "array<float>").alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
+    terms = sample.select("doc_id", "label", for_each_text(_term_lists, "array<float>").alias("t"))
+    fitted = terms.groupBy().applyInArrow(
+        lambda table: _latent_space(table, dimensions),
+        "projection array<double>, examples array<double>, labels array<double>",
+    )
+    projection, examples, votes = (
+        column.combine_chunks().flatten().to_numpy() for column in fitted.toArrow().columns
+    )
+    width = len(projection) // N_TERMS
+    return QualityModel(
+        projection.reshape(N_TERMS, width), examples.reshape(len(votes), width), votes
     )
-    terms = table["terms"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS).astype(float)
-    _, axes = np.linalg.eigh(terms.T @ terms)
-    projection = np.ascontiguousarray(axes[:, ::-1][:, : min(dimensions, len(terms))])
-    return QualityModel(projection, _unit_rows(terms @ projection), table["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -153,6 +157,18 @@ def _score(spark: SparkSession, model: QualityModel, neighbours: int) -> Column:
     return for_each_text(scores, "double")
 
 
+def _latent_space(sample: pa.Table, dimensions: int) -> pa.Table:
+    """One row with the parts of a `QualityModel`, from the terms' leading singular vectors."""
+    sample = sample.sort_by("doc_id")
+    terms = sample["t"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS)
+    blocks = np.array_split(terms, len(terms) // N_TERMS + 1)
+    _, axes = np.linalg.eigh(sum(block.T.astype(float) @ block for block in blocks))
+    projection = np.ascontiguousarray(axes[:, ::-1][:, : min(dimensions, len(terms))])
+    examples = _unit_rows(np.vstack([block @ projection for block in blocks]))
+    model = QualityModel(projection, examples, sample["label"].to_numpy())
+    return pa.table({name: [part.ravel()] for name, part in vars(model).items()})
+
+
 def _term_lists(texts: pa.Array) -> pa.ListArray:
     weights = term_weights(texts).astype(np.float32)
     return as_lists(weights.ravel(), np.arange(len(texts) + 1) * N_TERMS)
