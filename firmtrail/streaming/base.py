@@ -14,6 +14,9 @@ from firmtrail.session import concurrently
 from firmtrail.sources.tables import SCHEMAS
 from firmtrail.storage.tables import Change, TableGroup
 
+# Raise this when a stream's stored tables change in meaning.
+STATE_LAYOUT = 2
+
 
 class FolderStream(ABC):
     """Follows a folder of files in the layout of `input_table`.
@@ -75,9 +78,11 @@ class StreamingTable(FolderStream):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         change = self.tables.change()
+        if change.base.number and change.base.notes.get("layout") != STATE_LAYOUT:
+            raise RuntimeError(f"{self.folder} has an older layout; start again in a new root.")
         if batch_id > change.base.notes.get("batch_id", -1):
             self._apply(batch, change)
-            change.commit(batch_id=batch_id)
+            change.commit(batch_id=batch_id, layout=STATE_LAYOUT)
         else:
             # Spark's own state moves on only when the batch is read.
             batch.write.format("noop").mode("append").save()

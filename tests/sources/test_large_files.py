@@ -88,6 +88,29 @@ def test_ordinary_misleading_and_bad_files_all_stay_in_many_ranges(spark, place,
     ]
 
 
+def test_any_text_reads_as_from_the_start_however_small_the_ranges(lake, place, monkeypatch):
+    monkeypatch.setattr(large_files, "tasks_for", lambda *_, **__: 4)
+    # Random texts, made up for the test; about half of them break the CSV rules.
+    draw = random.Random(3)
+    pieces = ['1;"\n"\n', '"";2\r', '3";\r\n', '"\n4;""\n";"5"\n', "\n", "õ;\n"] * 5 + ['"', ";"]
+    texts = {
+        f"{n:03d}": ("report_id;value_text\n" + "".join(draw.choices(pieces, k=9))).encode()
+        for n in range(150)
+    }
+    folder = place({f"elements_a/{name}/data.csv": text for name, text in texts.items()})
+    audit = lake.convert_folder(folder, ELEMENTS, range_bytes=5)
+
+    read = {name: by_hand.read_file("elements_a", "data.csv", text) for name, text in texts.items()}
+    statuses = [(name, file.status) for name, file in read.items()]
+    assert values_of(audit, "snapshot_id", "file_status") == statuses
+    assert values_of(lake.rows(ELEMENTS), "snapshot_id", "file_row", "report_id", "value_text") == [
+        (name, number, *record.values())
+        for name, file in read.items()
+        if file.status == "ok"
+        for number, record in enumerate(file.records, 1)
+    ]
+
+
 def test_a_changed_file_and_a_late_part_are_converted(lake, place):
     def part(value):
         return published(ELEMENTS, [{"value_text": value}])

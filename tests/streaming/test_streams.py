@@ -120,6 +120,13 @@ def test_a_batch_of_one_key_writes_one_row_per_table(spark, tmp_path, deliver, k
     assert max(pq.read_table(folder).num_rows for folder in written) == 1
 
 
+def test_state_in_an_older_layout_is_refused(spark, tmp_path, deliver):
+    stream = RevisionsStream(spark, str(tmp_path))
+    stream.tables.change().commit(batch_id=-1)
+    with pytest.raises(StreamingQueryException, match="older layout"):
+        deliver(stream, [])
+
+
 def test_a_stream_maps_headers_before_the_privacy_filter(spark, tmp_path, deliver):
     # The person is made up for the test.
     records = [{"Kood": "01"}, {"Nimi": "Mari Näidis", "Vorm": NATURAL_PERSON_FORM}]
