@@ -4,7 +4,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from firmtrail.llm import queries
 from firmtrail.llm.corpus import stored
+from firmtrail.session import concurrently
 from tests.llm.corpora import ODD_ROWS, document_table, documents, junk, prose
 from tests.llm.test_packing import assert_packs
 
@@ -50,3 +52,17 @@ def test_stage_by_stage(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
+
+
+def test_a_corpus_of_only_null_texts_has_a_row_for_each(spark, tmp_path):
+    rows = [(2, None), (3, None), (None, None)]
+    folder = write_corpus(tmp_path, rows, rows[:2])
+    in_python = [
+        queries.document_quality,
+        queries.near_copy_components,
+        queries.pseudo_likelihoods,
+        queries.packed_pieces,
+        queries.token_digests,
+    ]
+    found = concurrently(spark, lambda query: query(spark, folder).collect(), in_python)
+    assert list(map(len, found)) == [len(rows)] * len(in_python)
