@@ -6,6 +6,7 @@ Trees are fitted to the logistic loss by second-order steps (Friedman, 2001; Che
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,15 +44,28 @@ def margins(trees: list[Tree], features: np.ndarray) -> np.ndarray:
 
 
 def margin_sql(trees: list[Tree], features: str) -> str:
-    """`margins` for an array of features in SQL. The sum is balanced, to keep it shallow."""
-    if len(trees) > 1:
-        half = len(trees) // 2
-        return f"({margin_sql(trees[:half], features)} + {margin_sql(trees[half:], features)})"
-    tree = trees[0] if trees else 0.0
-    if not isinstance(tree, Split):
-        return f"{tree!r}D"
-    low, high = margin_sql([tree.low], features), margin_sql([tree.high], features)
-    return f"CASE WHEN {features}[{tree.feature}] <= {tree.threshold!r}D THEN {low} ELSE {high} END"
+    """`margins` for an array of features in SQL.
+
+    The nodes are constant arrays that a small loop walks, so the plan does not grow with them.
+    """
+    nodes: list[tuple[int, float, int, int, float, int]] = []
+
+    def add(tree: Tree) -> int:
+        if isinstance(tree, Split):
+            low, high = add(tree.low), add(tree.high)
+            height = 1 + max(nodes[low][-1], nodes[high][-1])
+            nodes.append((tree.feature, tree.threshold, low, high, 0.0, height))
+        else:
+            # A leaf leads to itself, so all walks can take the same number of steps.
+            nodes.append((0, 0.0, len(nodes), len(nodes), tree, 0))
+        return len(nodes) - 1
+
+    roots = [add(tree) for tree in trees or [0.0]]
+    *columns, heights = zip(*nodes)
+    feature, threshold, low, high, value = map(_constant_array, columns)
+    step = f"if({features}[{feature}[node]] <= {threshold}[node], {low}[node], {high}[node])"
+    leaf = f"aggregate(array_repeat(0, {max(heights)}), root, (node, level) -> {step})"
+    return f"aggregate({_constant_array(roots)}, 0D, (so_far, root) -> so_far + {value}[{leaf}])"
 
 
 def fit_calibration(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -97,3 +111,8 @@ def _predict(tree: Tree, features: np.ndarray) -> np.ndarray | float:
         return tree
     is_low = features[:, tree.feature] <= tree.threshold
     return np.where(is_low, _predict(tree.low, features), _predict(tree.high, features))
+
+
+def _constant_array(numbers: Sequence[float]) -> str:
+    kind = "int" if isinstance(numbers[0], int) else "double"
+    return f"cast(split('{','.join(map(repr, numbers))}', ',') AS array<{kind}>)"

@@ -235,7 +235,8 @@ def _spans(model: PiiModel) -> str:
         for kind, (pattern, sign, test) in BASE_RULES.items()
     )
     margin = let(boosting.margin_sql(model.trees, "features"), features=FEATURE_ARRAY)
-    chance = f"1 / (1 + exp(-({model.slope!r}D * {margin} + {model.intercept!r}D)))"
+    log_odds = f"{model.slope!r}D * margin + {model.intercept!r}D"
+    chance = let(f"1 / (1 + exp(-({log_odds})))", margin=margin)
     needed = listed(f"'{kind}', double('{value!r}')" for kind, value in model.thresholds.items())
     weighed = as_spans(_candidates(), False, chance)
     chosen = f"filter({weighed}, span -> span.confidence >= map({needed})[span.kind])"

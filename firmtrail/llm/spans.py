@@ -2,6 +2,9 @@
 
 A span has a `kind`, a `start` and an exclusive `stop`, counted in code points from 0. All work
 stays in the JVM and needs no shuffle. It takes about linear time, however many spans a text has.
+
+Long expressions stand only in the arguments of plain functions. At a bracket, `CASE` or `struct`,
+Spark's parser looks ahead to the end, and keeps some kilobytes per token for as long as it runs.
 """
 
 from __future__ import annotations
@@ -60,8 +63,8 @@ def matches(text: str, kind: str, pattern: str, only_if: str = "true") -> str:
 def as_spans(found: str, is_base: bool, confidence: str = "1D") -> str:
     """Turn each match, called `hit`, into `kind`, `start`, `stop`, `is_base` and `confidence`."""
     return (
-        f"transform({found}, hit -> struct(hit.kind AS kind, hit.start AS start, hit.stop AS stop,"
-        f" {is_base} AS is_base, {confidence} AS confidence))"
+        f"transform({found}, hit -> named_struct('kind', hit.kind, 'start', hit.start,"
+        f" 'stop', hit.stop, 'is_base', {is_base}, 'confidence', {confidence}))"
     )
 
 
