@@ -107,10 +107,10 @@ def fit_languages(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}.")
     labelled = docs.where("lang IS NOT NULL AND text <> ''").selectExpr(
-        "xxhash64(doc_id) AS draw", "string(lang)", f"{TEXT} AS text"
+        "shiftrightunsigned(xxhash64(doc_id), 1) AS draw", "string(lang)", f"{TEXT} AS text"
     )
     drawn = labelled.select("lang", "draw").distinct()
-    chosen = broadcast_if_small(_first_per_language(drawn, docs_per_language, "draw"))
+    chosen = broadcast_if_small(_lowest_draws(drawn, docs_per_language))
     n_languages = measure(chosen, n="count(DISTINCT lang)").n
 
     sample = labelled.join(chosen, ["lang", "draw"], "left_semi").hint("rebalance")
@@ -142,6 +142,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
 
+def _lowest_draws(drawn: DataFrame, n_rows: int) -> DataFrame:
+    """Counts by power of two first rule out all but about twice as many as a language needs."""
+    key, scaled = ["lang", "scale"], drawn.selectExpr("*", "int(log2(draw + 1D)) AS scale")
+    n_lower = "sum(n) OVER (PARTITION BY lang ORDER BY scale) - n AS n_lower"
+    scales = aggregate(scaled, key, "count(*) AS n").selectExpr(*key, n_lower)
+    low = scaled.join(broadcast_if_small(scales.where(f"n_lower < {n_rows}")), key, "left_semi")
+    return _first_per_language(low.drop("scale"), n_rows, "draw")
+
+
 def _first_per_language(rows: DataFrame, n_rows: int, *order) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {n_rows}").drop("place")
