@@ -2,6 +2,7 @@
 
 The first pass shuffles only hashes. Texts are compared only where a hash repeats, by making them
 part of the grouping key, so each task folds its own copies of a text before any of them is sent.
+Where rows are shuffled to meet the repeated hashes, those of a hot group are salted by their id.
 """
 
 from __future__ import annotations
@@ -12,12 +13,18 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmtrail.operators.frames import measure
 from firmtrail.operators.joins import broadcast_if_small, lookup
 from firmtrail.storage.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
 Hash = Callable[[Column], Column]
 
+# A group is hot above `HOT_ROWS` rows and one part in `MAX_HOT_GROUPS` of all copies. So there are
+# never more hot groups than that, and their hashes can be broadcast.
+HOT_ROWS = 1_024
+MAX_HOT_GROUPS = 262_144
+
 
 def md5_bytes(content: Column) -> Column:
     """The 16 bytes of MD5. Forged collisions do no harm, since bytes are compared as well."""
@@ -35,22 +42,24 @@ def mark_copies(
     """
     rows = _hashed(docs, content_hash)
     groups = materialize(
-        rows.join(_repeated(rows), "hash", "left_semi")
-        .groupBy("hash", "content")
+        flag_repeats(rows)
+        .where("is_repeated")
+        .groupBy("hash", _content("row.text"))
         .agg(
             {"smallest": F.min, "largest": F.max}[keep]("row.doc_id").alias("keep_id"),
             F.count("*").alias("group_size"),
         )
     )
     # The hash alone leads a row back to its group, unless different texts share it.
-    collided = _repeated(groups).withColumn("is_collided", F.lit(True))
+    collided = broadcast_if_small(_repeated(groups).selectExpr("hash", "true AS is_collided"))
 
     def with_witness(table: DataFrame) -> DataFrame:
         witness = F.when(F.col("is_collided"), F.col("content")).otherwise(F.lit(b""))
         flagged = table.join(collided, "hash", "left")
         return flagged.withColumn("content", witness).drop("is_collided")
 
-    marked = lookup(with_witness(rows), with_witness(groups), ["hash", "content"])
+    members = with_witness(rows.select("*", _content("row.text")))
+    marked = lookup(members, with_witness(groups), ["hash", "content"])
     keep_id = F.coalesce("keep_id", "row.doc_id")
     verdict = {
         "keep_id": keep_id,
@@ -68,24 +77,41 @@ def drop_copies(
 
     Of rows that repeat both id and text, one stays.
     """
-    rows = _hashed(docs, content_hash)
-    repeated = _repeated(rows)
+    rows = flag_repeats(_hashed(docs, content_hash))
     doc_id = F.col("row.doc_id")
     choice = {
         "smallest": F.min_by("row", F.struct(doc_id.isNull(), doc_id)),
         "largest": F.max_by("row", F.struct(doc_id)),
     }[keep]
-    chosen = rows.join(repeated, "hash", "left_semi").groupBy("hash", "content")
-    alone = rows.join(repeated, "hash", "left_anti")
+    chosen = rows.where("is_repeated").groupBy("hash", _content("row.text"))
+    alone = rows.where("NOT is_repeated")
     return alone.select("row.*").union(chosen.agg(choice.alias("row")).select("row.*"))
 
 
-def _hashed(docs: DataFrame, content_hash: Hash) -> DataFrame:
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.select(
-        content_hash(content).alias("hash"), content.alias("content"), F.struct("*").alias("row")
+def flag_repeats(rows: DataFrame) -> DataFrame:
+    """Add `is_repeated`: whether another row has the same `hash`. No task gets a hot group whole.
+
+    A hot hash is known to repeat, so its rows need no partner and may go to any task.
+    """
+    counts = materialize(_repeated(rows))
+    n_copies = measure(counts, n="coalesce(sum(count), 0)").n
+    hot = counts.where(F.col("count") > max(HOT_ROWS, n_copies // MAX_HOT_GROUPS))
+    salted = rows.join(F.broadcast(hot), "hash", "left").selectExpr(
+        "*", "if(count IS NULL, 0, xxhash64(row.doc_id)) AS salt"
+    )
+    repeated = broadcast_if_small(counts.selectExpr("hash", "0L AS salt", "true AS is_listed"))
+    return salted.join(repeated, ["hash", "salt"], "left").selectExpr(
+        *rows.columns, "count IS NOT NULL OR is_listed IS TRUE AS is_repeated"
     )
 
 
+def _hashed(docs: DataFrame, content_hash: Hash) -> DataFrame:
+    return docs.select(content_hash(_content("text")).alias("hash"), F.struct("*").alias("row"))
+
+
+def _content(text: str) -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary").alias("content")
+
+
 def _repeated(rows: DataFrame) -> DataFrame:
-    return broadcast_if_small(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    return rows.groupBy("hash").count().where("count > 1")

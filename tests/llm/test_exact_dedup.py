@@ -1,11 +1,15 @@
 """Only equal bytes make copies, whatever the hash says."""
 
 import duckdb
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from firmtrail.llm import queries
+from firmtrail.llm import exact_dedup
 from firmtrail.llm.exact_dedup import drop_copies, mark_copies, md5_bytes
+from firmtrail.operators.joins import broadcast_if_small
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows, values_of
 
@@ -51,3 +55,24 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     table = duckdb.connect().read_parquet(f"{sample_dir}/documents.parquet")
     expected = table.query("documents", queries.EXACT_COPIES_SQL).to_arrow_table()
     assert_same_rows(queries.exact_copies(spark, sample_dir), expected.to_pylist())
+
+
+def test_a_hot_group_is_spread_when_the_repeats_are_too_many_to_broadcast(
+    spark, settings, monkeypatch
+):
+    never_broadcast = partial(broadcast_if_small, limit_bytes=0)
+    monkeypatch.setattr(exact_dedup, "broadcast_if_small", never_broadcast)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # A third of the rows are one text, a third are pairs, and the rest stand alone.
+    text = "CASE WHEN id < 3000 THEN 'hot' WHEN id < 6000 THEN string(id div 2) ELSE string(id) END"
+    docs = spark.range(9000, numPartitions=1).selectExpr("id AS doc_id", f"{text} AS text")
+
+    flagged = exact_dedup.flag_repeats(docs.selectExpr("md5(text) AS hash", "struct(*) AS row"))
+    tasks = flagged.groupBy(F.spark_partition_id()).agg(F.expr("count_if(row.text = 'hot') AS n"))
+    assert max(task.n for task in tasks.collect()) < 500
+
+    kept = [2999, *range(3001, 6000, 2), *range(6000, 9000)]
+    assert sorted(row.doc_id for row in drop_copies(docs, "largest").collect()) == kept
+    marked = sorted(mark_copies(docs, "largest").collect())
+    assert [row.doc_id for row in marked if row.kept] == kept
+    assert [row.group_size for row in marked] == [3000] * 3000 + [2] * 3000 + [1] * 3000
