@@ -11,19 +11,23 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.catalog import QUERIES, STREAMS
+from firmtrail.jobs.deliveries import ingest_deliveries
+from firmtrail.jobs.refresh import RECORD_TABLES, refresh_in_steps, table_changes
 from firmtrail.jobs.runs import RunStatus, Workspace
 from firmtrail.jobs.warehouse import SERVED_LAYERS, table_sizes
 from firmtrail.reporting import Report, report
+from firmtrail.serving import dashboard
 from firmtrail.session import get_session
 from firmtrail.sources.discovery import discover_links
 from firmtrail.sources.families import FAMILY_BY_NAME, Family
-from firmtrail.sources.landing import read_landed_files
-from firmtrail.sources.tables import read_table_at, read_tables
+from firmtrail.sources.landing import read_declared_files, read_landed_files
+from firmtrail.sources.tables import read_table, read_table_at, read_tables
 from firmtrail.storage.scratch import materialize
 from firmtrail.streaming.ingest import DownloadStream
 
@@ -38,6 +42,12 @@ QUERY_OPTIONS = {
     "--company": {"dest": "registry_code", "help": "only the company with this code"},
     "--date": {"dest": "dates", "action": "append", "type": date.fromisoformat, "help": "a day"},
     "--now": {"dest": "now", "type": datetime.fromisoformat, "help": "UTC time to take ages at"},
+    "--cutoff": {
+        "dest": "cutoffs",
+        "action": "append",
+        "type": datetime.fromisoformat,
+        "help": "first take only the records retrieved before this UTC time",
+    },
 }
 ARGUMENTS = {
     **QUERY_OPTIONS,
@@ -45,6 +55,7 @@ ARGUMENTS = {
     "--earlier": {"help": "folder with the manifest, stored files and check log of earlier times"},
     "--header-names": {"type": Path, "help": "JSON file that maps publishers' headers to fields"},
     "--downloads": {"required": True, "help": "Parquet table, or folder of <source>/<file>"},
+    "--declarations": {"help": "Parquet table of what the downloader says of each landed file"},
     "--sections": {"required": True, "help": "the sector list, as Parquet or CSV"},
     "--family": {"action": "append", "choices": FAMILY_BY_NAME, "help": "only this family"},
     "--source": {"action": "append", "help": "only this source"},
@@ -80,6 +91,12 @@ def register(spark: SparkSession, args: Namespace) -> bool:
     return _show(Report(outcomes.groupBy(outcomes.columns).count(), done.n_failures))
 
 
+def ingest(spark: SparkSession, args: Namespace) -> bool:
+    """Register, verify, convert and catalogue, and account for every delivery."""
+    workspace, downloads = _workspace(spark, args), _downloads(spark, args)
+    return _show(ingest_deliveries(workspace, downloads, _families(args), args.years), args.out)
+
+
 def verify(spark: SparkSession, args: Namespace) -> bool:
     """Hash the stored files again and compare them with the manifest."""
     return _show(_workspace(spark, args).verify(), args.out)
@@ -111,6 +128,29 @@ def publish(spark: SparkSession, args: Namespace) -> bool:
     return _show(Report(table_sizes(served, SERVED_LAYERS)))
 
 
+def refresh(spark: SparkSession, args: Namespace) -> bool:
+    """Bring the warehouse up to date with a folder of input tables, and count what changed."""
+    read = partial(read_table, spark, args.folder)
+    built = refresh_in_steps(Workspace(spark, args.root), read, args.cutoffs or ())
+    return _show(Report(table_changes(built)), args.out) and built.is_sound
+
+
+def export(spark: SparkSession, args: Namespace) -> bool:
+    """Write all panels of a reader's dashboard, from the published marts alone."""
+    workspace = Workspace(spark, args.root)
+    choices = dashboard.Choices(
+        args.regions or (), args.year_quarter, args.fiscal_year, args.terms or ()
+    )
+    panels = dashboard.export(workspace.serving.current(), choices, workspace.exports)
+    return _show(Report(dashboard.cells(panels)), args.out)
+
+
+def audit_privacy(spark: SparkSession, args: Namespace) -> bool:
+    """Search lake and warehouse for the private persons of a folder of unfiltered records."""
+    records = read_tables(spark, args.folder, *RECORD_TABLES)
+    return _show(Workspace(spark, args.root).audit_privacy(records), args.out)
+
+
 def freshness(spark: SparkSession, args: Namespace) -> bool:
     """Say how recently each source was checked and changed."""
     return _show(_workspace(spark, args).freshness(args.now), args.out)
@@ -165,26 +205,21 @@ def query(spark: SparkSession, args: Namespace) -> bool:
 
 
 WORKSPACE = ("--root", "--earlier", "--header-names")
+DOWNLOADS = ("--downloads", "--declarations", "--family", "--years")
 COMMANDS = {
     discover: ("pages", "--years", "--out"),
-    register: (*WORKSPACE, "--downloads", "--family", "--years"),
+    register: (*WORKSPACE, *DOWNLOADS),
+    ingest: (*WORKSPACE, *DOWNLOADS, "--out"),
     verify: (*WORKSPACE, "--out"),
     convert: (*WORKSPACE, "--source", "--force", "--out"),
     convert_folder: (*WORKSPACE, "family", "folder", "--force", "--out"),
     build: (*WORKSPACE, "--sections", "--strict", "--in-full"),
     publish: (*WORKSPACE, "--despite-checks"),
+    refresh: ("--root", "folder", "--cutoff", "--out"),
+    export: ("--root", "--region", "--quarter", "--year", "--term", "--out"),
+    audit_privacy: ("--root", "folder", "--out"),
     freshness: (*WORKSPACE, "--now", "--out"),
-    run: (
-        *WORKSPACE,
-        "--downloads",
-        "--sections",
-        "--family",
-        "--years",
-        "--keep-going",
-        "--strict",
-        "--take-over",
-        "--out",
-    ),
+    run: (*WORKSPACE, *DOWNLOADS, "--sections", "--keep-going", "--strict", "--take-over", "--out"),
     rebuild: (*WORKSPACE, "--sections", "--take-over", "--out"),
     unused: (*WORKSPACE, "--keep"),
     stream: (*WORKSPACE, "stream", "folder", "--files-per-batch", "--interval"),
@@ -223,6 +258,8 @@ def _header_names(args: Namespace) -> dict[str, str] | None:
 def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.downloads.rstrip("/").endswith(".parquet"):
         return read_table_at(spark, args.downloads, "downloads")
+    if args.declarations:
+        return read_declared_files(args.downloads, spark.read.parquet(args.declarations))
     return read_landed_files(spark, args.downloads)
 
 

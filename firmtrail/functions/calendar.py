@@ -18,11 +18,14 @@ def date_literal(day: date | None) -> str:
     return f"DATE '{day.isoformat()}'" if day else "cast(NULL AS date)"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The time in UTC without a zone; one that has no zone is taken to be UTC."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime) -> str:
-    """A UTC timestamp constant; a time without zone is taken to be UTC."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+    """A timestamp constant, `in_utc`."""
+    return f"TIMESTAMP_NTZ '{in_utc(moment).isoformat()}'"
 
 
 def year_quarter(year: str, quarter: str) -> str:

@@ -6,20 +6,26 @@ and to go on from an earlier run.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtrail.functions.calendar import date_literal
-from firmtrail.jobs import warehouse
+from firmtrail.jobs import refresh, warehouse
 from firmtrail.jobs.incremental import CompanyHistoryTable, IncrementalTable, LatestQuartersTable
 from firmtrail.jobs.runs import Workspace
 from firmtrail.operators.frames import measure
 from firmtrail.plans.models import Models
 from firmtrail.plans.tax import YEAR_COLUMNS
-from firmtrail.sources.families import ELEMENTS, REGISTER, REPORTS, TAX, Family
+from firmtrail.serving import dashboard
+from firmtrail.session import concurrently
+from firmtrail.sources.families import ELEMENTS, FAMILIES, REGISTER, REPORTS, TAX, Family
 from firmtrail.sources.tables import read_table, read_tables
 from firmtrail.storage.scratch import materialize, scratch_folder
+from firmtrail.storage.tables import TableGroup, Version
 
 
 def scheduled_run(
@@ -61,9 +67,10 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, root: str | None = None
 def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store all models of the parsed records and publish if sound; returns each table's size."""
     workspace = _workspace(spark, data_dir, root)
-    built = warehouse.build(Models.in_folder(spark, data_dir), workspace.warehouse)
-    if built.is_sound:
-        workspace.publish()
+    with workspace.writing():
+        built = warehouse.build(Models.in_folder(spark, data_dir), workspace.warehouse)
+        if built.is_sound:
+            workspace.publish()
     sizes = warehouse.table_sizes(built.version, ["intermediate", *warehouse.SERVED_LAYERS])
     return sizes.selectExpr("* EXCEPT (n_columns)", f"{built.is_sound} AS is_published")
 
@@ -72,9 +79,55 @@ def publish_serving_tables(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Build, and serve the marts whatever the checks say; returns the size of each served table."""
+    served = _build_and_serve(_workspace(spark, data_dir, root), data_dir)
+    return warehouse.table_sizes(served, warehouse.SERVED_LAYERS)
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoffs: Sequence[datetime] = ()
+) -> DataFrame:
+    """Redo what new files affect and publish if sound; returns what each refresh changed.
+
+    With `cutoffs` it gets there in steps, each taking the records retrieved before its time.
+    """
+    workspace, read = _workspace(spark, data_dir, root), partial(read_table, spark, data_dir)
+    return refresh.table_changes(refresh.refresh_in_steps(workspace, read, cutoffs))
+
+
+def export_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    regions: Collection[str] = (),
+    year_quarter: int | None = None,
+    fiscal_year: int | None = None,
+    terms: Sequence[str] = (),
+) -> DataFrame:
+    """Write a reader's twelve panels to `<root>/exports`; returns all their cells.
+
+    Given a `serving` folder it reads only that. Given input tables it builds and publishes first.
+    """
+    workspace, served = _workspace(spark, data_dir, root), TableGroup(spark, data_dir).current()
+    if not served.tables:
+        served = _build_and_serve(workspace, data_dir)
+    choices = dashboard.Choices(regions, year_quarter, fiscal_year, terms)
+    return dashboard.cells(dashboard.export(served, choices, workspace.exports))
+
+
+def privacy_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the rows of private persons in the records, the lake and each table; report any stored.
+
+    A `root` is only read. Without one, lake and warehouse are made from the records first.
+    """
     workspace = _workspace(spark, data_dir, root)
-    warehouse.build(Models.in_folder(spark, data_dir), workspace.warehouse)
-    return warehouse.table_sizes(workspace.publish(despite_checks=True), warehouse.SERVED_LAYERS)
+    records = read_tables(spark, data_dir, *refresh.RECORD_TABLES)
+    if root is None:
+        steps = [
+            partial(workspace.lake.load, {family: records[family.table] for family in FAMILIES}),
+            partial(warehouse.build, Models.in_folder(spark, data_dir), workspace.warehouse),
+        ]
+        concurrently(spark, call, steps)
+    return workspace.audit_privacy(records).rows
 
 
 def history_incremental_merge(
@@ -99,6 +152,12 @@ def _workspace(spark: SparkSession, data_dir: str, root: str | None, *earlier: s
     return Workspace(spark, root or scratch_folder(spark, "workspace"), tables)
 
 
+def _build_and_serve(workspace: Workspace, data_dir: str) -> Version:
+    with workspace.writing():
+        warehouse.build(Models.in_folder(workspace.spark, data_dir), workspace.warehouse)
+        return workspace.publish(despite_checks=True)
+
+
 def _run(
     spark: SparkSession, data_dir: str, root: str | None, families: Collection[Family] | None
 ) -> warehouse.Build:

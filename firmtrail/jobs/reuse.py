@@ -50,6 +50,12 @@ TYPED_FROM = {
     "register_typed": REGISTER.table,
     "reports_typed": REPORTS.table,
 }
+ROWS_DIGEST = "sum(cast(xxhash64(to_json(struct(*))) AS decimal(38)))"
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A text that changes with the rows, and not with their order."""
+    return str(measure(rows, digest=ROWS_DIGEST).digest)
 
 
 @dataclass(frozen=True)

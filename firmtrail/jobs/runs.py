@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from firmtrail.functions.calendar import utc_now
 from firmtrail.functions.text import one_of
 from firmtrail.jobs import warehouse
-from firmtrail.jobs.reuse import Reuse
+from firmtrail.jobs.reuse import Reuse, content_digest
 from firmtrail.jobs.warehouse import Build
-from firmtrail.operators.frames import measure, union_all
+from firmtrail.operators.frames import union_all
 from firmtrail.plans.models import Models
+from firmtrail.quality import privacy
 from firmtrail.reporting import Report, report, store_report
 from firmtrail.sources.families import ELEMENTS, FAMILIES, REGISTER, TAX, Family, belongs_to
 from firmtrail.sources.freshness import source_freshness
@@ -72,6 +73,7 @@ class Workspace:
         self.warehouse = TableGroup(spark, f"{root}/warehouse")
         self.serving = TableGroup(spark, f"{root}/serving")
         self.status = TableGroup(spark, f"{root}/status")
+        self.exports = TableGroup(spark, f"{root}/exports")
         self._lease_holder: int | None = None
 
     @contextmanager
@@ -151,7 +153,7 @@ class Workspace:
     def build(self, sections: DataFrame, strict: bool = False, in_full: bool = False) -> Build:
         """Build and check the models. `in_full` also redoes those of families without news."""
         with self.writing():
-            state = self.lake.state() | {"sections": _content_digest(sections)}
+            state = self.lake.state() | {"sections": content_digest(sections)}
             added_since = partial(self.lake.rows_since, REGISTER)
             reuse = Reuse() if in_full else Reuse.of(self.warehouse.current(), state, added_since)
             return warehouse.build(self.models(sections), self.warehouse, strict, state, reuse)
@@ -166,6 +168,23 @@ class Workspace:
         ages = source_freshness(self.manifest(), self.snapshots.check_log(), now or utc_now())
         return report(ages, "Sources that have gone stale", "freshness = 'error'")
 
+    def audit_privacy(self, records: Mapping[str, DataFrame]) -> Report:
+        """Report the stored tables that hold a code which the unfiltered `records` show as private.
+
+        It only reads. The lake must have been filled and the warehouse built.
+        """
+        built = self.warehouse.current()
+        if not (built.tables and self.lake.tables.current().tables):
+            raise LookupError(f"{self.root} needs both a lake and a warehouse to be audited.")
+        tables = {f"{privacy.INPUT_LAYER}/{table}": rows for table, rows in records.items()}
+        tables |= {f"lake/{family.table}": self.lake.rows(family) for family in FAMILIES}
+        for layer in ("intermediate", "marts"):
+            paths = [f"{layer}/{name}" for name in warehouse.LAYERS[layer]]
+            tables |= {path: built.read(path) for path in paths}
+        codes = privacy.private_codes(records[REGISTER.table], records[TAX.table])
+        counts = privacy.count_private_rows(tables, codes)
+        return report(counts, "Stored tables that hold private persons", "NOT passed")
+
     def run(
         self,
         downloads: DataFrame,
@@ -208,6 +227,7 @@ class Workspace:
             self.warehouse,
             self.serving,
             self.status,
+            self.exports,
         ]
         return [folder for tables in groups for folder in tables.unused_folders(keep_versions)]
 
@@ -235,11 +255,6 @@ class Workspace:
         return RunStatus(stored, built)
 
 
-def _content_digest(rows: DataFrame) -> str:
-    row_hash = "cast(xxhash64(to_json(struct(*))) AS decimal(38))"
-    return str(measure(rows, digest=f"sum({row_hash})").digest)
-
-
 def _failures(step: str, rows: DataFrame, subject: str, problem: str) -> DataFrame:
     return rows.selectExpr(
         f"'{step}' AS step", "source_name", f"{subject} AS subject", f"{problem} AS problem"

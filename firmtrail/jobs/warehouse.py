@@ -20,7 +20,7 @@ from firmtrail.quality.gate import model_checks
 from firmtrail.quality.table_checks import PROMISES, check_tables
 from firmtrail.reporting import count_failures
 from firmtrail.session import concurrently
-from firmtrail.storage.tables import TableGroup, Version
+from firmtrail.storage.tables import Change, TableGroup, Version
 
 LAYERS = {
     # The other typed sources stay views: few models read them, and typing them is cheap.
@@ -56,6 +56,7 @@ SERVED_LAYERS = ("marts", "reference")
 HOME_TABLES = {name: f"{layer}/{name}" for layer in reversed(LAYERS) for name in LAYERS[layer]}
 MODEL_CHECKS = "checks/model_checks"
 TABLE_CHECKS = "checks/table_checks"
+TABLE_CHANGES = "checks/table_changes"
 
 # The tables that a build keeps as long as these inputs stay the same.
 TABLE_INPUTS = {
@@ -98,6 +99,7 @@ def build(
     strict: bool = False,
     input_state: Mapping[str, str] | None = None,
     reuse: Reuse = Reuse(),
+    before_commit: Callable[[Change, Models], None] | None = None,
 ) -> Build:
     """Store all models, the quarantine and the check results as one new version.
 
@@ -107,10 +109,13 @@ def build(
 
     `input_state` is stored for the next build's `reuse`. With that, tables without news are kept
     and the company history is continued, so a daily register file costs one pass over its own rows.
+    `before_commit` sees the stored models, and what it writes is part of the same version.
     """
     for source in STAGINGS if strict else ():
         source.require_none_rejected(models.read(source.family.table))
-    change = warehouse.change(start_over=True)
+    previous, change = warehouse.current(), warehouse.change(start_over=True)
+    if TABLE_CHANGES in previous.tables:
+        change.keep(TABLE_CHANGES, previous)
     kept = {
         table: change.keep(table, reuse.previous)
         for table, inputs in TABLE_INPUTS.items()
@@ -142,6 +147,8 @@ def build(
     )
     n_failed = count_failures(checks, "Model checks that failed", "NOT passed")
     count_failures(of_tables, "Table checks that failed", "NOT passed")
+    if before_commit:
+        before_commit(change, stored)
     return Build(change.commit(n_failed_checks=n_failed, input_state=input_state, code=__version__))
 
 

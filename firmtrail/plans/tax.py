@@ -24,6 +24,14 @@ from firmtrail.sources.tables import ROW_KEY
 IS_COMPANY = "taxpayer_type = 'Company'"
 YEAR_KEY = ("registry_code", "tax_year")
 QUARTER_KEY = (*YEAR_KEY, "quarter")
+REVISIONS_SUMMARY_KEY = (
+    "previous_release_date",
+    "release_date",
+    "tax_year",
+    "quarter",
+    "metric",
+    "revision_kind",
+)
 PERIOD = ("tax_year", "quarter", "year_quarter", "quarter_end_date")
 YEAR_COLUMNS = (*YEAR_KEY, "taxpayer_type", "release_date", *TAX_FIGURES, *TYPED_LINEAGE)
 # The release calendar bounds this set, however many rows a key has.
@@ -156,7 +164,7 @@ def revisions_summary(revised: DataFrame) -> DataFrame:
     """How much each release rewrites companies' quarters. Opposite changes cancel only in net."""
     return aggregate(
         revised.where(IS_COMPANY),
-        ["previous_release_date", "release_date", "tax_year", "quarter", "metric", "revision_kind"],
+        REVISIONS_SUMMARY_KEY,
         "count(*) AS n_revisions",
         "sum(delta) AS net_delta",
         "sum(abs(delta)) AS gross_delta",

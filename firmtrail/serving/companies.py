@@ -26,7 +26,8 @@ def search(dimension: DataFrame, terms: Sequence[str], limit: int = SEARCH_RESUL
         return only_if(literal(term), matches)
 
     distinct_terms = dict.fromkeys(term.strip(" ") for term in terms)
-    matched_terms = f"explode(array({listed(map(if_matched, distinct_terms))})) AS term"
+    candidates = listed(map(if_matched, distinct_terms)) or "string(NULL)"
+    matched_terms = f"explode(array({candidates})) AS term"
     best_first = "is_in_register_now DESC, company_name NULLS LAST, registry_code"
     return (
         dimension.selectExpr("*", matched_terms)

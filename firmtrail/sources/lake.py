@@ -23,7 +23,7 @@ from firmtrail.session import concurrently
 from firmtrail.sources import conversion_log, large_files, raw_files
 from firmtrail.sources.families import FAMILY_BY_NAME, Family, belongs_to
 from firmtrail.sources.files import split_by_form
-from firmtrail.sources.tables import SCHEMAS, SNAPSHOT_KEY
+from firmtrail.sources.tables import SCHEMAS, SNAPSHOT_KEY, text_columns
 from firmtrail.storage.scratch import materialize, temporary_folder
 from firmtrail.storage.tables import Change, TableGroup, Version, empty_table, parts_of
 
@@ -98,6 +98,19 @@ class Lake:
             return None
         return version.read_folders([new for new in folders if new > state], _row_schema(family))
 
+    def last_kept_rows(self, snapshots: DataFrame) -> DataFrame:
+        """The greatest `source_row` of each of the snapshots that has rows, as `last_kept_row`.
+
+        Only the folders that hold them are read, which is one per family and conversion.
+        """
+        version, key = self.tables.current(), [*SNAPSHOT_KEY, "parquet_path"]
+        own = self._log(version).where("table_name IS NOT NULL")
+        entries = own.join(snapshots, list(SNAPSHOT_KEY), "left_semi")
+        schema = f"{text_columns(*key)}, source_row bigint"
+        rows = version.read_folders(parts_of(entries, "parquet_path"), schema)
+        last = aggregate(rows, key, "max(source_row) AS last_kept_row")
+        return last.join(entries, key, "left_semi").drop("parquet_path")
+
     def conversion_log(self) -> DataFrame:
         """One row per source and snapshot, with the `merge_action` of the last conversion."""
         return self._log(self.tables.current())

@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmtrail.functions.calendar import time_literal, utc_now
 from firmtrail.functions.parsing import COUNT
 from firmtrail.functions.text import captured, literal
 from firmtrail.sources.files import CUTOFF_IN_NAME, FILE_NAME, list_folder, open_file
 from firmtrail.sources.records import File, describe_files
+from firmtrail.storage.folder import Folder
 from firmtrail.storage.scratch import materialize
 
 HEADERS_SUFFIX = ".headers"
+DECLARABLE = (
+    "download_id",
+    "source_name",
+    "url",
+    "retrieved_at",
+    "last_modified_at",
+    "cutoff_date",
+    "content_length",
+)
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +32,33 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     the publisher's modification time. A file counts as retrieved when it was last modified, and a
     cutoff date is taken from its name. Files must stay as they are while the job runs.
     """
-    listing = list_folder(spark, folder)
+    return materialize(_as_downloads(list_folder(spark, folder)))
+
+
+def read_declared_files(folder: str, declarations: DataFrame) -> DataFrame:
+    """`read_landed_files` for a downloader that keeps a table of what it has delivered.
+
+    The table has one row per `landed_path` under the folder, and any of the `DECLARABLE` columns.
+    What it declares outranks what the file and its headers say. Undeclared files are taken too, and
+    a declared one that never landed is a download without bytes, which the store calls incomplete.
+    """
+    spark = declarations.sparkSession
+    stated = [column for column in DECLARABLE if column in declarations.columns]
+    declared = declarations.selectExpr(
+        f"concat_ws('/', {literal(Folder(spark, folder).location)}, landed_path) AS file_uri",
+        *(f"{column} AS declared_{column}" for column in stated),
+    )
+    listing = list_folder(spark, folder).join(declared, "file_uri", "full")
+    modified = f"coalesce(modified_at, {time_literal(utc_now())}) AS modified_at"
+    downloads = _as_downloads(listing.selectExpr("file_uri", "file_bytes", modified))
+    columns = (
+        f"coalesce(declared_{column}, {column}) AS {column}" if column in stated else column
+        for column in downloads.columns
+    )
+    return materialize(downloads.join(declared, "file_uri", "left").selectExpr(*columns))
+
+
+def _as_downloads(listing: DataFrame) -> DataFrame:
     is_headers = f"endswith(file_uri, '{HEADERS_SUFFIX}')"
     responses = describe_files(listing.where(is_headers), _read_text, ["file_uri"], "text string")
     # After redirects the text holds several responses, and the last one brought the file.
@@ -31,20 +68,18 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     modified = _header("last-modified", r"\w+, (.*) GMT")
     downloads = listing.where(f"NOT {is_headers}").join(last_responses, "file_uri", "left")
-    return materialize(
-        downloads.selectExpr(
-            "shiftrightunsigned(xxhash64(file_uri), 1) AS download_id",
-            "split_part(file_uri, '/', -2) AS source_name",
-            "file_uri AS url",
-            f"{FILE_NAME} AS file_name",
-            "modified_at AS retrieved_at",
-            f"from_csv({modified}, 'at timestamp_ntz',"
-            " map('timestampNTZFormat', 'd MMM yyyy HH:mm:ss')).at AS last_modified_at",
-            f"{CUTOFF_IN_NAME} AS cutoff_date",
-            f"{COUNT.parse(_header('content-length', '([0-9]+)'))} AS content_length",
-            "file_uri",
-            "file_bytes",
-        )
+    return downloads.selectExpr(
+        "shiftrightunsigned(xxhash64(file_uri), 1) AS download_id",
+        "split_part(file_uri, '/', -2) AS source_name",
+        "file_uri AS url",
+        f"{FILE_NAME} AS file_name",
+        "modified_at AS retrieved_at",
+        f"from_csv({modified}, 'at timestamp_ntz',"
+        " map('timestampNTZFormat', 'd MMM yyyy HH:mm:ss')).at AS last_modified_at",
+        f"{CUTOFF_IN_NAME} AS cutoff_date",
+        f"{COUNT.parse(_header('content-length', '([0-9]+)'))} AS content_length",
+        "file_uri",
+        "file_bytes",
     )
 
 

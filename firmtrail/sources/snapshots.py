@@ -127,7 +127,7 @@ class SnapshotStore:
 
 def fingerprint(downloads: DataFrame) -> DataFrame:
     """Swap each download's bytes for their size and hash, and say whether all of them arrived."""
-    is_complete = "(content_length = size_bytes) IS NOT FALSE AS is_complete"
+    is_complete = "(coalesce(content_length, size_bytes) = size_bytes) IS TRUE AS is_complete"
     return with_size_and_hash(downloads).selectExpr("*", is_complete)
 
 
