@@ -8,22 +8,25 @@ Where rows are shuffled to meet the repeated hashes, those of a hot group are sa
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmtrail.llm.hot_groups import hot_groups, salted_lookup
 from firmtrail.operators.frames import measure
-from firmtrail.operators.joins import broadcast_if_small, lookup
+from firmtrail.operators.joins import broadcast_if_small
 from firmtrail.storage.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
 Hash = Callable[[Column], Column]
 
-# A group is hot above `HOT_ROWS` rows and one part in `MAX_HOT_GROUPS` of all copies. So there are
-# never more hot groups than that, and their hashes can be broadcast.
-HOT_ROWS = 1_024
-MAX_HOT_GROUPS = 262_144
+
+class Repeats(NamedTuple):
+    """Each `hash` that repeats with its `count`, and the hot ones among them."""
+
+    counts: DataFrame
+    hot: DataFrame
 
 
 def md5_bytes(content: Column) -> Column:
@@ -41,8 +44,9 @@ def mark_copies(
     are replaced, and all others pass through. An empty table gives an empty one.
     """
     rows = _hashed(docs, content_hash)
+    repeats = _count_repeats(rows)
     groups = materialize(
-        flag_repeats(rows)
+        flag_repeats(rows, repeats)
         .where("is_repeated")
         .groupBy("hash", _content("row.text"))
         .agg(
@@ -59,7 +63,9 @@ def mark_copies(
         return flagged.withColumn("content", witness).drop("is_collided")
 
     members = with_witness(rows.select("*", _content("row.text")))
-    marked = lookup(members, with_witness(groups), ["hash", "content"])
+    marked = salted_lookup(
+        members, with_witness(groups), ["hash", "content"], repeats.hot, "row.doc_id"
+    )
     keep_id = F.coalesce("keep_id", "row.doc_id")
     verdict = {
         "keep_id": keep_id,
@@ -88,15 +94,13 @@ def drop_copies(
     return alone.select("row.*").union(chosen.agg(choice.alias("row")).select("row.*"))
 
 
-def flag_repeats(rows: DataFrame) -> DataFrame:
+def flag_repeats(rows: DataFrame, repeats: Repeats | None = None) -> DataFrame:
     """Add `is_repeated`: whether another row has the same `hash`. No task gets a hot group whole.
 
     A hot hash is known to repeat, so its rows need no partner and may go to any task.
     """
-    counts = materialize(_repeated(rows))
-    n_copies = measure(counts, n="coalesce(sum(count), 0)").n
-    hot = counts.where(F.col("count") > max(HOT_ROWS, n_copies // MAX_HOT_GROUPS))
-    salted = rows.join(F.broadcast(hot), "hash", "left").selectExpr(
+    counts, hot = repeats or _count_repeats(rows)
+    salted = rows.join(hot, "hash", "left").selectExpr(
         "*", "if(count IS NULL, 0, xxhash64(row.doc_id)) AS salt"
     )
     repeated = broadcast_if_small(counts.selectExpr("hash", "0L AS salt", "true AS is_listed"))
@@ -105,6 +109,11 @@ def flag_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+def _count_repeats(rows: DataFrame) -> Repeats:
+    counts = materialize(_repeated(rows))
+    return Repeats(counts, hot_groups(counts, measure(counts, n="coalesce(sum(count), 0)").n))
+
+
 def _hashed(docs: DataFrame, content_hash: Hash) -> DataFrame:
     return docs.select(content_hash(_content("text")).alias("hash"), F.struct("*").alias("row"))
 

@@ -1,13 +1,12 @@
 """Only equal bytes make copies, whatever the hash says."""
 
-import duckdb
 from functools import partial
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from firmtrail.llm import queries
-from firmtrail.llm import exact_dedup
+from firmtrail.llm import exact_dedup, queries
 from firmtrail.llm.exact_dedup import drop_copies, mark_copies, md5_bytes
 from firmtrail.operators.joins import broadcast_if_small
 from tests.llm.corpora import ODD_ROWS, documents
