@@ -3,7 +3,7 @@
 Each pass moves a node's links from its parent on to that parent's lowest parent, then lets every
 task contract the links of its own nodes. These are the large-star and small-star steps of Kiveris
 et al. (2014), so long chains need few passes. No step gathers a component in one place: links are
-dealt out by child, and the many links to one root meet only in an aggregate.
+dealt out by child, and the many links to one parent are aggregated or salted.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from firmtrail.operators.frames import aggregate
-from firmtrail.operators.joins import broadcast_if_small
+from firmtrail.llm.hot_groups import hot_groups, salted_lookup
+from firmtrail.operators.frames import aggregate, measure
 from firmtrail.storage.scratch import materialize
 
 LINKS = "node bigint, parent bigint"
+# So many pairs of numbers take about 64 MB as a hash table.
+MAX_BROADCAST_MOVES = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,12 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         by_child = links.repartition("node").sortWithinPartitions("node")
         links = materialize(by_child.mapInArrow(_contract, LINKS))
-        unsettled = broadcast_if_small(_unsettled(links))
-        if not unsettled.count():
+        unsettled = materialize(_unsettled(links))
+        n_moves, n_ends = measure(unsettled, n_moves="count(*)", n_ends="sum(count)")
+        if not n_moves:
             return links.toDF("node", "root")
-        links = links.join(unsettled, "parent", "left").selectExpr(
-            "node", "coalesce(lowest, parent) AS parent"
-        )
+        moves = unsettled.drop("count")
+        if n_moves <= MAX_BROADCAST_MOVES:
+            moved = links.join(F.broadcast(moves), "parent", "left")
+        else:
+            moved = salted_lookup(links, moves, ["parent"], hot_groups(unsettled, n_ends), "node")
+        links = moved.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def star_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -60,5 +67,5 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unsettled(links: DataFrame) -> DataFrame:
     """The nodes that keep the links from being stars: they have a parent and some other link."""
     ends = links.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
-    roles = aggregate(ends, ["node"], "min(parent) AS lowest", "count(*) AS n_links")
-    return roles.where("lowest IS NOT NULL AND n_links > 1").selectExpr("node AS parent", "lowest")
+    roles = aggregate(ends, ["node"], "min(parent) AS lowest", "count(*) AS count")
+    return roles.where("lowest IS NOT NULL AND count > 1").withColumnRenamed("node", "parent")

@@ -6,7 +6,8 @@ segments leave far fewer chance candidates than the usual d + 1 short ones.
 
 Copies never multiply. Equal fingerprints are folded first. Variants are made per distinct segment
 value, so at most two values share a signature. The fingerprints of a crowded value are dealt into
-cells of bounded size, and a pair of cells yields only links enough to connect its matches.
+cells of bounded size, and a pair of cells yields only links enough to connect its matches. On the
+way back to the documents, those of a hot fingerprint or component are salted by their id.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from firmtrail.functions.text import listed
 from firmtrail.llm.batches import counts_by_row, for_each_text, offsets_of, row_of_each
 from firmtrail.llm.components import LINKS, connected_components, star_links
 from firmtrail.llm.corpus import stored
+from firmtrail.llm.hot_groups import hot_groups, salted_lookup, with_smallest
 from firmtrail.operators.frames import aggregate
-from firmtrail.operators.joins import broadcast_if_small, lookup
+from firmtrail.operators.joins import broadcast_if_small
 from firmtrail.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -56,9 +58,11 @@ def near_copies(
     Null ids join components but name none. Other columns are ignored; no rows give no rows.
     """
     rows = stored(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")), "simhash")
-    members = _with_root(rows, max_distance)
-    smallest = aggregate(members, ["root"], "min(doc_id) AS component_id")
-    return lookup(members, smallest, ["root"]).select("doc_id", "fingerprint", "component_id")
+    n_rows = rows.count()
+    members = _with_root(rows, "doc_id", n_rows, max_distance)
+    return with_smallest(members, "root", "doc_id", n_rows).selectExpr(
+        "doc_id", "fingerprint", "smallest AS component_id"
+    )
 
 
 def drop_near_copies(
@@ -70,10 +74,12 @@ def drop_near_copies(
     """
     key = F.expr("struct(doc_id IS NULL AS has_no_id, doc_id, xxhash64(text) AS text_hash) AS key")
     keyed = stored(docs.select(key, fingerprint(shingle_words).alias("fingerprint")), "simhash")
-    members = aggregate(_with_root(keyed, max_distance), ["root", "key"], "count(*) AS n_rows")
-    verdicts = lookup(members, aggregate(members, ["root"], "min(key) AS kept_key"), ["root"])
+    n_rows = keyed.count()
+    rooted = _with_root(keyed, "key", n_rows, max_distance)
+    members = aggregate(rooted, ["root", "key"], "count(*) AS n_rows")
+    verdicts = with_smallest(members, "root", "key", n_rows)
     contested = broadcast_if_small(
-        verdicts.where("key <> kept_key OR n_rows > 1").selectExpr("key", "key = kept_key AS stays")
+        verdicts.where("key <> smallest OR n_rows > 1").selectExpr("key", "key = smallest AS stays")
     )
     rows = docs.select(key, F.struct("*").alias("row"))
     once = rows.join(contested.where("stays"), "key", "left_semi").dropDuplicates(["key"])
@@ -83,7 +89,10 @@ def drop_near_copies(
 def fingerprint_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """Links (`node`, `parent`) that connect just what the pairs of near `fingerprint`s connect."""
+    """Links (`node`, `parent`) that connect just what the pairs of near `fingerprint`s connect.
+
+    Pass each fingerprint once. Repeats connect nothing more, but make more cells than are needed.
+    """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63.")
     cells = materialize(_cells(fingerprints, max_distance // 2 + 1, cell_size))
@@ -97,11 +106,13 @@ def fingerprint_links(
     return candidates.mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
 
 
-def _with_root(rows: DataFrame, max_distance: int) -> DataFrame:
-    roots = connected_components(fingerprint_links(rows, max_distance)).toDF("fingerprint", "root")
-    return rows.join(roots, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+def _with_root(rows: DataFrame, row_id: str, n_rows: int, max_distance: int) -> DataFrame:
+    """Add `root`, the smallest fingerprint of each row's component."""
+    counts = stored(rows.groupBy("fingerprint").count(), "fingerprints")
+    links = fingerprint_links(counts, max_distance)
+    roots = connected_components(links).toDF("fingerprint", "root")
+    linked = salted_lookup(rows, roots, ["fingerprint"], hot_groups(counts, n_rows), row_id)
+    return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _cells(fingerprints: DataFrame, n_segments: int, cell_size: int) -> DataFrame:
@@ -111,14 +122,13 @@ def _cells(fingerprints: DataFrame, n_segments: int, cell_size: int) -> DataFram
         f" shiftrightunsigned(shiftleft(fingerprint, {64 - high}), {64 - high + low}) AS value)"
         for low, high in pairwise(64 * n // n_segments for n in range(n_segments + 1))
     )
-    distinct = fingerprints.select("fingerprint").distinct()
-    parts = distinct.selectExpr("fingerprint", f"inline(array({segments}))")
+    parts = fingerprints.selectExpr("fingerprint", f"inline(array({segments}))")
     sizes = aggregate(parts, ["segment", "value"], f"int(ceil(count(*) / {cell_size})) AS n_cells")
     crowded = broadcast_if_small(sizes.where("n_cells > 1"))
     return aggregate(
         parts.join(crowded, ["segment", "value"], "left").fillna({"n_cells": 1}),
         ["segment", "width", "value", "n_cells", "pmod(hash(fingerprint), n_cells) AS cell"],
-        "collect_list(fingerprint) AS members",
+        "collect_set(fingerprint) AS members",
     )
 
 

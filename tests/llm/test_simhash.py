@@ -91,5 +91,21 @@ def test_chains_and_hubs_are_joined_across_tasks(spark, settings):
     assert values_of(found) == sorted((n, root) for n, root in roots_of(links).items() if n != root)
 
 
+def test_a_hot_hub_is_moved_when_the_moves_are_too_many_to_broadcast(spark, monkeypatch, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("firmtrail.llm.components.MAX_BROADCAST_MOVES", 0)
+    links = [(5, 3), (3, 1), *((n, 5) for n in range(10, 3000))]
+    found = connected_components(spark.createDataFrame(links, LINKS))
+    assert values_of(found) == [(n, 1) for n in (3, 5, *range(10, 3000))]
+
+
+def test_hot_fingerprints_keep_all_their_documents(spark):
+    rows = [(n, [None, "one hot text", f"text number {n // 60}"][n % 3]) for n in range(3600)]
+    docs, expected = documents(spark, rows), components_of_all_pairs(rows)
+    components = [(row["doc_id"], row["component_id"]) for row in expected]
+    assert values_of(near_copies(docs), "doc_id", "component_id") == components
+    assert values_of(drop_near_copies(docs), "doc_id") == sorted({(n,) for _, n in components})
+
+
 def test_no_rows(spark):
     assert near_copies(documents(spark, [])).collect() == []
