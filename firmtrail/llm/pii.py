@@ -185,10 +185,11 @@ def fit_pii(
     `precision`. A kind without such examples is left to the base rules.
     """
     candidates = labelled_candidates(examples)
-    table = candidates.orderBy("draw", "features").limit(max_candidates).toArrow()
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    labels, kinds = table["label"].to_numpy(), table["kind"].to_numpy()
-    held = table["draw"].to_numpy() % 4 == 0
+    drawn = candidates.orderBy("draw", "features").limit(max_candidates).collect()
+    features = np.array([row.features for row in drawn], float).reshape(-1, len(FEATURES))
+    labels = np.array([row.label for row in drawn], int)
+    kinds = np.array([row.kind for row in drawn], str)
+    held = np.array([row.draw % 4 == 0 for row in drawn], bool)
 
     trees = boosting.fit_trees(features[~held], labels[~held], N_TREES, DEPTH)
     margins = boosting.margins(trees, features)
