@@ -1,4 +1,4 @@
-"""Finding and redacting secrets, in SQL alone and without a shuffle.
+"""Finding and redacting secrets, in SQL alone and without shuffling any text.
 
 Base rules find assigned passwords and tokens, cloud access keys and long hex strings, and their
 spans always stand. Other long tokens are secrets if they look like random draws from an encoding.
@@ -9,13 +9,15 @@ characters, and the correlation of neighbours. For a random token their statisti
 chi-squared with six degrees of freedom. For names, paths and words it is inflated in proportion
 to the length. That gives each token a p-value, the chance that ordinary text of its length looks
 this random, so a short token needs a better fit than a long one. The procedure of Benjamini and
-Hochberg (1995) then bounds the expected share of false finds among each document's tokens.
+Hochberg (1995) then bounds the expected share of false finds in the whole corpus. It runs once for
+each class of length, so that many sure long tokens do not let doubtful short ones through.
 """
 
 from __future__ import annotations
 
 import string
 from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from firmtrail.functions.text import listed, literal
 from firmtrail.llm.corpus import TEXT
 from firmtrail.llm.spans import as_spans, joined, let, matches, redacted, total, without_covered
+from firmtrail.operators.frames import aggregate
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
@@ -34,6 +37,12 @@ REJECT_BELOW = 0.001
 # What each character of ordinary text adds to the expected sum of the statistics.
 EXCESS_PER_CHARACTER = 1.5
 
+# Lengths count by their power of two, and p-values are rounded up by about 1 % at most. So the
+# histogram of any corpus has at most 2,561 bins for each class.
+N_LENGTH_CLASSES = 32
+LENGTH_CLASS = "int(log2(span.stop - span.start))"
+P_VALUE = "pow(2, ceil(64 * log2(greatest(1 - span.confidence, pow(2, -40)))) / 64)"
+
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
 # Per kind: the pattern, a cheap sign that it may match, and what a match must meet.
 BASE_RULES = {
@@ -71,18 +80,18 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     """Add `spans`: the secrets in each whole text, by start, as `spans.as_spans` describes.
 
     An 'assign' span covers the name as well as the value. Spans of different kinds may overlap, but
-    a random token within another span is left out. Tokens with equal p-values share their verdict.
-    A null or empty text has no spans. A column called `spans` is replaced; all other columns, and
-    all rows, pass through.
+    a token within a base span is not tested. Tokens with equal class and p-value share a verdict,
+    and repeated ones count each time. A null or empty text has no spans. A column called `spans` is
+    replaced; all other columns, and all rows, pass through. The texts are read twice.
     """
-    return docs.withColumn("spans", F.expr(_spans(false_discovery_rate)))
+    return docs.withColumn("spans", F.expr(_spans(docs, false_discovery_rate)))
 
 
 def redact_secrets(
     docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
 ) -> DataFrame:
     """Replace what `find_secrets` finds in `text` by tags such as `[HEX]`. Null stays null."""
-    spans = _spans(false_discovery_rate)
+    spans = _spans(docs, false_discovery_rate)
     return docs.withColumn("text", F.expr(redacted("make_valid_utf8(text)", spans)))
 
 
@@ -120,18 +129,35 @@ def randomness_tests(token: str) -> str:
     return let(f"if(coding IS NULL, NULL, {tested})", coding=f"get({fitting}, 0)")
 
 
-def discoveries(spans: str, rate: float) -> str:
-    """The spans that the step-up procedure accepts, taking 1 - `confidence` as their p-value."""
-    passing = f"filter(p_values, (p, nth) -> p <= (nth + 1) * {rate!r}D / size(p_values))"
-    return let(
-        "filter(tested, span -> 1 - span.confidence <= cutoff)",
-        tested=spans,
-        p_values="sort_array(transform(tested, span -> 1 - span.confidence))",
-        cutoff=f"array_max({passing})",
-    )
+def step_up_cutoffs(tokens: DataFrame, rate: float) -> dict[int, float]:
+    """For each class of length that has any, the greatest p-value that the procedure accepts.
+
+    Each row is a tested `span`, whose p-value is 1 - `confidence`. Only a histogram is shuffled.
+    """
+    by = [f"{LENGTH_CLASS} AS length_class", f"{P_VALUE} AS p_value"]
+    rank = "sum(n) OVER (PARTITION BY length_class ORDER BY p_value) AS rank"
+    n_tested = "sum(n) OVER (PARTITION BY length_class) AS n_tested"
+    ranked = aggregate(tokens, by, "count(*) AS n").selectExpr("*", rank, n_tested)
+    passing = ranked.where(f"p_value <= {rate!r}D * rank / n_tested")
+    return dict(aggregate(passing, ["length_class"], "max(p_value)").collect())
+
+
+def discoveries(spans: str, cutoffs: Mapping[int, float]) -> str:
+    """The base spans, and the others whose p-value is within the `step_up_cutoffs`."""
+    by_class = listed(f"{cutoffs.get(n, 0.0)!r}D" for n in range(N_LENGTH_CLASSES))
+    cutoff = f"get(array({by_class}), {LENGTH_CLASS})"
+    return f"filter({spans}, span -> span.is_base OR {P_VALUE} <= {cutoff})"
+
+
+def _spans(docs: DataFrame, rate: float) -> str:
+    candidates = _candidates()
+    with_tokens = docs.where(f"{TEXT} RLIKE {literal(TOKEN)}")
+    tokens = with_tokens.selectExpr(f"explode({candidates}) AS span").where("NOT span.is_base")
+    return discoveries(candidates, step_up_cutoffs(tokens, rate))
 
 
-def _spans(rate: float) -> str:
+def _candidates() -> str:
+    """The base spans of `text`, and every other long token with the outcome of its tests."""
     base = joined(
         f"filter({matches('body', kind, pattern, sign)}, hit -> {test})"
         for kind, (pattern, sign, test) in BASE_RULES.items()
@@ -143,7 +169,7 @@ def _spans(rate: float) -> str:
         tests=randomness_tests("token"),
         misfit="tests.chi_squared + pow(tests.runs, 2) + pow(tests.serial, 2)",
     )
-    random = discoveries(as_spans(matches("body", "random", TOKEN), False, confidence), rate)
+    random = as_spans(matches("body", "random", TOKEN), False, confidence)
     return without_covered(let(joined([as_spans(base, True), random]), body=TEXT))
 
 

@@ -16,6 +16,7 @@ from firmtrail.llm.secret_scan import (
     find_secrets,
     randomness_tests,
     redact_secrets,
+    step_up_cutoffs,
 )
 from tests.llm.corpora import ODD_ROWS, document_table, documents, sample_rows
 from tests.support.compare import assert_same_rows, final_plan, values_of
@@ -107,12 +108,42 @@ def test_random_tokens_are_found_the_better_the_longer_and_names_are_not(spark):
     assert 0.5 < share[16] < share[40] and share[40] > 0.95
 
 
+def n_accepted(spark, cases):
+    """Each list of p-values is a class of length, with each of its tokens in a row of its own."""
+    rows = [(n, (0, 24 << n, False, 1 - p)) for n, case in enumerate(cases) for p in case]
+    span = "struct<start: int, stop: int, is_base: boolean, confidence: double>"
+    tokens = spark.createDataFrame(rows, f"n int, span {span}")
+    accepted = discoveries("array(span)", step_up_cutoffs(tokens, 0.05))
+    found = values_of(tokens.where(f"size({accepted}) = 1"), "n")
+    return [found.count((n,)) for n in range(len(cases))]
+
+
 def test_the_step_up_procedure(spark):
-    cases = [[0.04, 0.03, 0.001], [0.001, 0.04, 0.9], [0.04, 0.04], [0.03, 0.9], []]
-    rows = [(n, [(1 - p,) for p in case]) for n, case in enumerate(cases)]
-    frame = spark.createDataFrame(rows, "n int, spans array<struct<confidence: double>>")
-    found = values_of(frame, "n", f"size({discoveries('spans', 0.05)})")
-    assert [n_accepted for _, n_accepted in found] == [3, 1, 2, 0, 0]
+    cases = [[0.04, 0.03, 0.001], [0.001, 0.04, 0.9], [0.04, 0.04], [0.03, 0.9], [], [0.0, 1.0]]
+    assert n_accepted(spark, cases) == [3, 1, 2, 0, 0, 1]
+
+
+def test_the_histogram_accepts_what_sorting_all_p_values_does(spark):
+    draw = np.random.default_rng(1)
+    cases = [(draw.random(800) ** power).tolist() for power in (1, 2, 4)]
+    rounded = [np.sort(2 ** (np.ceil(64 * np.log2(case)) / 64)) for case in cases]
+    ranks = np.arange(1, 801)
+    expected = [ranks[case <= 0.05 * ranks / 800].max(initial=0) for case in rounded]
+    assert n_accepted(spark, cases) == expected
+    assert expected[0] < expected[1] < expected[2] < 800
+
+
+def test_names_elsewhere_in_the_corpus_raise_the_bar_for_their_own_length_only(spark):
+    rows = [(n, token) for n in (16, 70) for token in random_tokens(ALPHABETS["base62"], n, 200)]
+    names = [(0, "getElementsByTagNameNS")] * 2000
+
+    def found_in(corpus):
+        spans = find_secrets(documents(spark, corpus, clashing=False))
+        return [row.doc_id for row in spans.collect() if row.spans]
+
+    alone, among_names = found_in(rows), found_in(rows + names)
+    assert among_names.count(16) < 30 and alone.count(16) > 80
+    assert among_names.count(70) == alone.count(70) > 0.95 * 200
 
 
 def test_redaction_of_odd_rows(spark):
