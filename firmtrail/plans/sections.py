@@ -21,7 +21,8 @@ REGION_OR_UNKNOWN = f"coalesce(region_group, '{UNKNOWN_PLACE}') AS region_group"
 
 def with_section_code(rows: DataFrame, sections: DataFrame) -> DataFrame:
     """Add the `section_code` of exactly this `activity_name`, or null. No row is ever doubled."""
-    codes = aggregate(sections, ["activity_name"], "min(section_code) AS section_code")
+    # In one partition, the list is grouped without a shuffle.
+    codes = aggregate(sections.coalesce(1), ["activity_name"], "min(section_code) AS section_code")
     return rows.join(F.broadcast(codes), "activity_name", "left")
 
 

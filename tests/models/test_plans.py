@@ -118,5 +118,9 @@ def test_element_rows_are_folded_before_any_shuffle(spark, sample_dir, settings)
     assert ["Aggregate" in stage for stage in scanning] == [True, True]
 
 
+def test_the_sector_list_costs_no_shuffle(spark, sample_dir):
+    assert final_plan(QUERIES["release_attributes"](spark, sample_dir)).count("ShuffleQuery") == 1
+
+
 def test_quarters_meet_both_kinds_of_attribute_on_one_timeline(spark, sample_dir):
     assert final_plan(QUERIES["company_quarter_facts"](spark, sample_dir)).count("Union") == 1
