@@ -10,14 +10,15 @@ chi-squared with six degrees of freedom. For names, paths and words it is inflat
 to the length. That gives each token a p-value, the chance that ordinary text of its length looks
 this random, so a short token needs a better fit than a long one. The procedure of Benjamini and
 Hochberg (1995) then bounds the expected share of false finds in the whole corpus. It runs once for
-each class of length, so that many sure long tokens do not let doubtful short ones through.
+each class of length, so that many sure long tokens do not let doubtful short ones through. A token
+is one test however often it occurs, so that a much-copied passage does not decide for the others.
 """
 
 from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
     An 'assign' span covers the name as well as the value. Spans of different kinds may overlap, but
     a token within a base span is not tested. Tokens with equal class and p-value share a verdict,
-    and repeated ones count each time. A null or empty text has no spans. A column called `spans` is
+    and a repeated one counts once. A null or empty text has no spans. A column called `spans` is
     replaced; all other columns, and all rows, pass through. The texts are read twice.
     """
     return docs.withColumn("spans", F.expr(_spans(docs, false_discovery_rate)))
@@ -132,7 +133,7 @@ def randomness_tests(token: str) -> str:
 def step_up_cutoffs(tokens: DataFrame, rate: float) -> dict[int, float]:
     """For each class of length that has any, the greatest p-value that the procedure accepts.
 
-    Each row is a tested `span`, whose p-value is 1 - `confidence`. Only a histogram is shuffled.
+    Each row is one test: a `span` whose p-value is 1 - `confidence`. Only a histogram is shuffled.
     """
     by = [f"{LENGTH_CLASS} AS length_class", f"{P_VALUE} AS p_value"]
     rank = "sum(n) OVER (PARTITION BY length_class ORDER BY p_value) AS rank"
@@ -150,13 +151,26 @@ def discoveries(spans: str, cutoffs: Mapping[int, float]) -> str:
 
 
 def _spans(docs: DataFrame, rate: float) -> str:
-    candidates = _candidates()
+    return discoveries(_candidates(as_spans), step_up_cutoffs(_distinct_tokens(docs), rate))
+
+
+def _distinct_tokens(docs: DataFrame) -> DataFrame:
+    """A `span` from 0 for each distinct tested token. Tasks fold their repeats before shuffling."""
     with_tokens = docs.where(f"{TEXT} RLIKE {literal(TOKEN)}")
-    tokens = with_tokens.selectExpr(f"explode({candidates}) AS span").where("NOT span.is_base")
-    return discoveries(candidates, step_up_cutoffs(tokens, rate))
+    tokens = with_tokens.selectExpr(f"inline({_candidates(_as_hashed_spans)})").where("NOT is_base")
+    distinct = tokens.selectExpr("hash", "stop - start AS stop", "confidence").distinct()
+    return distinct.selectExpr("struct(0 AS start, stop, confidence) AS span")
+
+
+def _as_hashed_spans(found: str, is_base: bool, confidence: str = "1D") -> str:
+    """Like `as_spans`, with the `hash` of each match in place of its kind."""
+    return (
+        f"transform({found}, hit -> named_struct('hash', unhex(sha2(hit.value, 256)),"
+        f" 'start', hit.start, 'stop', hit.stop, 'is_base', {is_base}, 'confidence', {confidence}))"
+    )
 
 
-def _candidates() -> str:
+def _candidates(spans_of: Callable[..., str]) -> str:
     """The base spans of `text`, and every other long token with the outcome of its tests."""
     base = joined(
         f"filter({matches('body', kind, pattern, sign)}, hit -> {test})"
@@ -169,8 +183,8 @@ def _candidates() -> str:
         tests=randomness_tests("token"),
         misfit="tests.chi_squared + pow(tests.runs, 2) + pow(tests.serial, 2)",
     )
-    random = as_spans(matches("body", "random", TOKEN), False, confidence)
-    return without_covered(let(joined([as_spans(base, True), random]), body=TEXT))
+    random = spans_of(matches("body", "random", TOKEN), False, confidence)
+    return without_covered(let(joined([spans_of(base, True), random]), body=TEXT))
 
 
 def _random_part(token: str) -> str:

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -135,7 +135,8 @@ def test_the_histogram_accepts_what_sorting_all_p_values_does(spark):
 
 def test_names_elsewhere_in_the_corpus_raise_the_bar_for_their_own_length_only(spark):
     rows = [(n, token) for n in (16, 70) for token in random_tokens(ALPHABETS["base62"], n, 200)]
-    names = [(0, "getElementsByTagNameNS")] * 2000
+    words = "Element Tag Name Node Item Text Line Note Title State Site Tree Rest Last".split()
+    names = [(0, "get{}sBy{}{}NS".format(*three)) for three in permutations(words, 3)][:2000]
 
     def found_in(corpus):
         spans = find_secrets(documents(spark, corpus, clashing=False))
@@ -146,6 +147,22 @@ def test_names_elsewhere_in_the_corpus_raise_the_bar_for_their_own_length_only(s
     assert among_names.count(70) == alone.count(70) > 0.95 * 200
 
 
+def test_a_much_repeated_url_does_not_hide_keys_of_its_length(spark):
+    # The address and the keys are made up for the test.
+    line = "see https://example.org/docs/release-notes/version2/installation"
+    keys = [(n, key) for n in (32, 40) for key in random_tokens(ALPHABETS["base62"], n, 25)]
+    others = [(0, line)] * 4000 + [(0, "plain words")] * 7950
+
+    def found_in(docs):
+        return sorted((row.doc_id, row.text) for row in find_secrets(docs).collect() if row.spans)
+
+    docs = documents(spark, keys + others, clashing=False)
+    found = found_in(docs)
+    assert found == found_in(documents(spark, keys)) and len(found) > 0.9 * len(keys)
+    expected = others + [(n, "[RANDOM]" if (n, key) in found else key) for n, key in keys]
+    assert values_of(redact_secrets(docs), "doc_id", "text") == sorted(expected)
+
+
 def test_redaction_of_odd_rows(spark):
     [key], [blob] = (random_tokens(ALPHABETS["base62"], length, 1) for length in (32, 100_000))
     expected = {
