@@ -45,7 +45,7 @@ class Settings:
 
     reach: int = 2
     n_hidden: int = 16
-    branching: int = 32
+    branching: int = 80
     head_words: int = 65_536
     epochs: int = 1
     averagings: int = 3
@@ -174,7 +174,8 @@ def _train_and_average(
     schema = ", ".join(["row bigint", "n_seen bigint", *(f"{unit} float" for unit in units)])
     copies = docs.selectExpr(f"{TEXT} AS text").mapInArrow(train_a_copy, schema)
     means = (f"float(sum(double({unit}) * n_seen) / sum(n_seen)) AS {unit}" for unit in units)
-    averaged = aggregate(copies, ["row"], *means).toArrow().sort_by("row")
+    # A task has each row once, so there is nothing to sum before the shuffle.
+    averaged = aggregate(copies.repartition("row"), ["row"], *means).toArrow().sort_by("row")
     if not averaged.num_rows:
         return network
     weights = np.column_stack([averaged[unit].to_numpy() for unit in units])

@@ -9,10 +9,11 @@ All parameters are rows of one matrix, which lets Spark average them with a plai
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from firmtrail.llm.batches import offsets_of, row_of_each
 
@@ -75,12 +76,23 @@ class WindowNetwork:
     def train(
         self, windows: np.ndarray, tokens: np.ndarray, squares: np.ndarray, batch_size: int
     ) -> None:
-        """One shuffled pass of Adagrad, in place. `squares` sums the squared gradients so far."""
+        """One shuffled pass of Adagrad, in place. `squares` sums the squared gradients so far.
+
+        A step works only on the embeddings in its windows, since the others have no gradient.
+        """
         shuffled = np.random.default_rng(0).permutation(len(tokens))
+        outputs = np.arange(len(self._layers(self.weights)[0]), len(self.weights))
         for batch in self._batches(shuffled, tokens, batch_size):
-            gradient = self.gradient(windows.take(batch, axis=1), tokens[batch])
-            squares += np.square(gradient)
-            self.weights[:] -= LEARNING_RATE * gradient / np.sqrt(squares + FIRST_SQUARES)
+            places, used = pd.factorize(windows.take(batch, axis=1).ravel())
+            rows = np.concatenate([used, outputs])
+            part = replace(self, weights=self.weights.take(rows, axis=0))
+            gradient = part.gradient(places.reshape(len(windows), -1), tokens[batch])
+            summed = squares.take(rows, axis=0) + np.square(gradient)
+            _put_rows(squares, rows, summed)
+            summed += FIRST_SQUARES
+            gradient *= LEARNING_RATE
+            gradient /= np.sqrt(summed, out=summed)
+            _put_rows(self.weights, rows, np.subtract(part.weights, gradient, out=gradient))
 
     def gradient(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probability of tokens sorted by group."""
@@ -115,9 +127,9 @@ class WindowNetwork:
         hidden[:, -1] = 1
         starts = offsets_of(np.bincount(group, minlength=self.branching)).tolist()
         group_examples = list(map(slice, starts, starts[1:]))
-        member_logits = np.hstack(
-            [weights @ hidden[examples].T for weights, examples in zip(members, group_examples)]
-        )
+        member_logits = np.empty((self.branching, len(group)), hidden.dtype)
+        for weights, examples in zip(members, group_examples):
+            np.matmul(weights, hidden[examples].T, out=member_logits[:, examples])
         return Forward(hidden, _softmax(groups @ hidden.T), _softmax(member_logits), group_examples)
 
     def _layers(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,6 +138,12 @@ class WindowNetwork:
         return matrix[: -n * n - n], matrix[-n * n - n : -n * n], matrix[-n * n :].reshape(n, n, -1)
 
 
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`matrix[rows] = values`, but faster, because each row is copied as one item."""
+    whole_row = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(whole_row).put(rows, values.view(whole_row))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     """By column and in place. The floor keeps every probability above zero."""
     logits -= logits.max(axis=0)

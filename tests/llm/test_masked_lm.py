@@ -11,7 +11,7 @@ import xxhash
 
 from firmtrail.llm import queries
 from firmtrail.llm.masked_lm import Settings, fit_masked_model, score_documents
-from firmtrail.llm.window_network import WindowNetwork
+from firmtrail.llm.window_network import FIRST_SQUARES, LEARNING_RATE, WindowNetwork
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
 from tests.support.compare import values_of
 
@@ -59,6 +59,25 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
         assert gradient[place] == pytest.approx(slope, abs=1e-4)
 
 
+def test_steps_on_the_used_rows_equal_steps_on_all_rows(network):
+    whole = dataclasses.replace(network, weights=network.weights.copy())
+    squares, all_squares = np.zeros_like(whole.weights), np.zeros_like(whole.weights)
+    for tokens in np.array([[0, 2, 1, 7], [2, 4, 4, 8]]):
+        windows = network.windows(tokens, np.array([0, 4]))
+        network.train(windows, tokens, squares, batch_size=4)
+        gradient = whole.gradient(windows, tokens)
+        all_squares += gradient**2
+        whole.weights[:] -= LEARNING_RATE * gradient / np.sqrt(all_squares + FIRST_SQUARES)
+    assert network.weights == pytest.approx(whole.weights)
+
+
+def test_thousands_of_words_have_a_token_of_their_own(spark):
+    text = " ".join(f"w{n}" for n in range(4_800))
+    vocabulary = fit_masked_model(documents(spark, [(1, text)])).vocabulary
+    tokens, _ = vocabulary.look_up(vocabulary.head.to_numpy())
+    assert len(set(tokens)) == 4_800
+
+
 def test_a_score_is_the_sum_over_head_tail_and_unseen_words(spark, model):
     words = f"{counting(3, 50)} twice once never".split()
     counts = Counter(word for _, text in TRAINING for word in text.split())
