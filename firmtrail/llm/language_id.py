@@ -29,7 +29,6 @@ from firmtrail.operators.joins import broadcast_if_small
 ORDER = 3
 MAX_ORDER = 6
 DOCS_PER_LANGUAGE = 1_000
-MAX_GRAMS = 1_000_000
 UNDETERMINED = "und"
 EMPTY_STRING = 1
 
@@ -97,12 +96,14 @@ def fit_languages(
     docs: DataFrame,
     order: int = ORDER,
     docs_per_language: int = DOCS_PER_LANGUAGE,
-    max_grams: int = MAX_GRAMS,
+    max_grams: int | None = None,
 ) -> LanguageModel:
     """Learn from the whole `text` of up to `docs_per_language` ids of each `lang`, chosen by hash.
 
-    Rows without a language or a text teach nothing. The model has at most `max_grams` byte strings,
-    the commonest of each language in equal shares, which bounds what every task must hold.
+    Rows without a language or a text teach nothing. The model has every byte string of that sample,
+    so its code lengths are exact, and the sample alone bounds what every task must hold. Giving
+    `max_grams` trades exactness for size: only so many strings are kept, the commonest of each
+    language in equal shares, and the others count as never seen.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}.")
@@ -111,16 +112,17 @@ def fit_languages(
     )
     drawn = labelled.select("lang", "draw").distinct()
     chosen = broadcast_if_small(_lowest_draws(drawn, docs_per_language))
-    n_languages = measure(chosen, n="count(DISTINCT lang)").n
 
     sample = labelled.join(chosen, ["lang", "draw"], "left_semi").hint("rebalance")
     partial_counts = sample.mapInArrow(
         partial(_count_grams, order=order), "lang string, gram bigint, n bigint"
     )
     counts = aggregate(partial_counts, ["lang", "gram"], "sum(n) AS n")
-    # A suffix is no rarer than its string and sorts before it, so it is never cut off first.
-    kept = _first_per_language(counts, max_grams // max(n_languages, 1), F.desc("n"), "gram")
-    table = kept.toArrow().to_pandas().sort_values("gram")
+    if max_grams is not None:
+        n_languages = measure(chosen, n="count(DISTINCT lang)").n
+        # A suffix is no rarer than its string and sorts before it, so it is never cut off first.
+        counts = _first_per_language(counts, max_grams // max(n_languages, 1), F.desc("n"), "gram")
+    table = counts.toArrow().to_pandas().sort_values("gram")
     trees = {
         language: ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy())
         for language, rows in table.groupby("lang")

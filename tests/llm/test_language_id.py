@@ -1,6 +1,7 @@
 """Code lengths against the textbook procedure, and accuracy on held-out documents."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -47,6 +48,16 @@ def test_code_lengths_are_exact(model):
         assert bits == pytest.approx([plain_code_length(training, text.encode()) for text in texts])
 
 
+def test_code_lengths_stay_exact_with_many_languages_and_a_large_alphabet(spark):
+    # Random ideographs, made up for the test.
+    known = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0xA000), k=6_000)))
+    rows = [(0, known, "zh"), *((n, prose(n, 5), f"l{n}") for n in range(1, 100))]
+    model = fit_languages(documents(spark, rows))
+    texts = [known[:300], known[:-300:-1]]
+    bits = model.code_lengths(pa.array(texts))[:, list(model.trees).index("zh")]
+    assert bits == pytest.approx([plain_code_length([known.encode()], t.encode()) for t in texts])
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*ODD_ROWS, (20, "12 + 3"), (21, prose(21, 5, "el"), "en")])
     found = rows_of(identify_language(docs, model).select("text", "lang_pred", "score", "draw"))
