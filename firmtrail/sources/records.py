@@ -9,9 +9,11 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,7 @@ cloudpickle.register_pickle_by_value(sources)
 File = dict[str, Any]
 
 BYTES_PER_BATCH = 2 * 1024 * 1024
+FILES_AT_ONCE = 256
 EXTRA_FIELDS_TYPE = pa.map_(pa.string(), pa.string())
 
 
@@ -35,7 +38,7 @@ def describe_files(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             described = [file | describe(file) for file in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(described, arrow_schema)
 
@@ -56,24 +59,23 @@ def read_records(
     header name and null where the file lacks one. Any other columns go to the map `extra_fields`.
     `header_names` translates the names that a publisher words differently into field names.
 
-    With `share_out`, a file's task only cuts it into blocks of columns, which is fast. The blocks
-    are then spread over all tasks for the slow part, turning them into rows and writing those.
+    With `share_out`, a file's task only cuts it into blocks of records. The blocks are then spread
+    over all tasks for the slow part, writing them. They are arrays that Spark unpacks itself, so
+    no Python worker has to take in a task's share of the records.
     """
     added = f"record_number bigint, {text_columns(*fields)}, extra_fields map<string,string>"
-    schema = _with_columns(files, carried, added)
-    names = schema.names
+    lay_out = _as_blocks if share_out else _as_rows
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             for records in _gathered(_numbered_records(batch, read, fields, header_names)):
-                owner, *columns = records.columns
-                of_file = batch.select(carried).take(owner)
-                yield pa.RecordBatch.from_arrays([*of_file.columns, *columns], names)
+                yield lay_out(batch.select(carried), records["owner"], records.remove_column(0))
 
     if not share_out:
-        return files.mapInArrow(run, schema)
-    blocks = files.mapInArrow(lambda batches: map(_packed, run(batches)), "block binary")
-    return blocks.repartition("block").mapInArrow(_unpacked, schema)
+        return files.mapInArrow(run, _with_columns(files, carried, added))
+    blocks = files.mapInArrow(run, _with_columns(files, carried, f"block array<struct<{added}>>"))
+    spread = blocks.repartition(*carried, F.expr("block[0].record_number"))
+    return spread.selectExpr(*carried, "inline(block)")
 
 
 def arrow_file_system(location: str) -> tuple[FileSystem, str]:
@@ -81,17 +83,25 @@ def arrow_file_system(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
 
 
-def _packed(records: pa.RecordBatch) -> pa.RecordBatch:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, records.schema) as writer:
-        writer.write_batch(records)
-    return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark sends thousands of files at once; only a few of them become Python objects together."""
+    for batch in batches:
+        n_fitting = batch.num_rows * BYTES_PER_BATCH // max(batch.nbytes, 1)
+        size = max(1, min(FILES_AT_ONCE, n_fitting))
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in batch["block"]:
-            yield from pa.ipc.open_stream(block.as_py())
+def _as_rows(files: pa.RecordBatch, owners: pa.Array, records: pa.RecordBatch) -> pa.RecordBatch:
+    names = [*files.column_names, *records.column_names]
+    return pa.RecordBatch.from_arrays([*files.take(owners).columns, *records.columns], names)
+
+
+def _as_blocks(files: pa.RecordBatch, owners: pa.Array, records: pa.RecordBatch) -> pa.RecordBatch:
+    runs = pc.run_end_encode(owners)
+    blocks = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], records.to_struct_array())
+    names = [*files.column_names, "block"]
+    return pa.RecordBatch.from_arrays([*files.take(runs.values).columns, blocks], names)
 
 
 def _with_columns(files: DataFrame, carried: Sequence[str], added: str) -> StructType:
