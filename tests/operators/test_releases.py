@@ -1,12 +1,14 @@
 """Reshaping, latest appearances, revisions, panels and figures that come in copies."""
 
+import pytest
+
 from firmtrail.operators import eav
 from firmtrail.operators.frames import aggregate
 from firmtrail.operators.latest import latest_appearance, latest_per_key
 from firmtrail.operators.panel import matched_count, matched_sums, with_earlier_values
 from firmtrail.operators.reshape import histogram, pivot_measures, unpivot_groups
 from firmtrail.operators.revisions import changed_values
-from tests.support.compare import values_of
+from tests.support.compare import final_plan, values_of
 
 RELEASES = "unit string, release int, sales int, staff int"
 COPIES = "report string, release int, code string, figure int"
@@ -112,3 +114,17 @@ def test_differences_between_releases(spark):
         ("r", "Returns", 1, 4, "removed", 2, None),
         ("r", "Returns", 4, 6, "added", None, 2),
     ]
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr("firmtrail.operators.frames.TASK_ROWS", 100, raising=False)
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * n_tasks).selectExpr(
+        "string(id DIV 1000000) AS report", "id % 2 AS release", "id DIV 2 AS code", "id AS figure"
+    )
+    differences = eav.release_differences(rows, "report", "code", "figure", "release")
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in final_plan(differences)
+    assert values_of(differences) == [
+        ("0", code, 0, 1, "changed", 2 * code, 2 * code + 1) for code in range(50 * n_tasks)
+    ]
