@@ -118,6 +118,15 @@ def test_element_rows_are_folded_before_any_shuffle(spark, sample_dir, settings)
     assert ["Aggregate" in stage for stage in scanning] == [True, True]
 
 
+def test_superseded_element_rows_are_left_out_before_they_are_sorted(spark, messy_dir, settings):
+    settings(AS_IF_LARGE)
+    result = QUERIES["element_values"](spark, messy_dir)
+    stages = final_plan(result).split("Exchange")
+    folding = next(stage for stage in stages if "FileScan" in stage)
+    assert re.search(r"Aggregate.*BroadcastHashJoin[^\n]*LeftSemi.*FileScan", folding, re.DOTALL)
+    assert_matches_definition(result, messy_dir, "element_values")
+
+
 def test_the_sector_list_costs_no_shuffle(spark, sample_dir):
     assert final_plan(QUERIES["release_attributes"](spark, sample_dir)).count("ShuffleQuery") == 1
 
