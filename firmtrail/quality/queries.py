@@ -66,6 +66,25 @@ def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every model keeps its grain, its required columns and its accepted values."""
-    models = Models.in_folder(spark, data_dir, shared=["tax_years_typed", *PROMISES])
+    """Whether every model keeps its grain, its required columns and its accepted values.
+
+    Only the models that others build on are stored, and the largest without the texts that no check
+    reads. The rest are checked as they are computed, mostly while still partitioned by their key.
+    """
+    shared = (
+        "tax_years_typed",
+        "tax_quarters_latest",
+        "tax_revisions",
+        "release_attributes",
+        "company_history",
+        "reports_latest",
+        "element_reports",
+        "element_values",
+        "report_link_coverage",
+        "company_quarter_facts",
+        "annual_fundamentals",
+        "register_join_coverage",
+    )
+    figures = (*PROMISES["element_values"].key, "value", "resolution")
+    models = Models.in_folder(spark, data_dir, shared, {"element_values": figures})
     return check_tables({name: getattr(models, name) for name in PROMISES})

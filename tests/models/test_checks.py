@@ -6,6 +6,7 @@ from firmtrail.plans.models import Models
 from firmtrail.quality import gate, queries
 from firmtrail.quality.table_checks import PROMISES, check_tables
 from firmtrail.serving.queries import data_quality_ledger
+from firmtrail.storage.scratch import materialize
 from tests.support.compare import assert_matches_definition, defined_rows, defined_table, values_of
 
 
@@ -35,6 +36,21 @@ def test_every_model_keeps_its_promises_even_on_messy_input(spark, messy_dir):
     assert n_keys == {name: len(defined_rows(messy_dir, name)) for name in n_keys}
 
 
+def test_the_checks_store_neither_figure_labels_nor_every_released_quarter(
+    spark, empty_dir, monkeypatch
+):
+    stored = set()
+
+    def noted_and_materialized(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr("firmtrail.plans.models.materialize", noted_and_materialized)
+    queries.table_checks(spark, empty_dir)
+    assert "resolution" in stored
+    assert not stored & {"element_label", "first_statement_name", "is_published"}
+
+
 def test_damage_is_measured_and_not_assumed_away(sound_tables):
     # Damaged on purpose: lost rows, a doubled company, an unlisted sector and no absent versions.
     facts = sound_tables["company_quarter_facts"]
